@@ -1,0 +1,42 @@
+"""Random values that depend only on a seed and a row's key.
+
+``rand`` depends on how rows are partitioned, so a task that is run again can make other rows. A
+hash of the key gives the same table on any cluster and after any failure.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Chances are resolved to one part in this many.
+_RESOLUTION = 1_000_000
+
+
+class Draws:
+    """A source of draws for each value of ``key``. Draws with different purposes are independent."""
+
+    def __init__(self, seed: int, *key: Column | str) -> None:
+        self._seed, self._key = seed, key
+
+    def _hash(self, purpose: str) -> Column:
+        return F.xxhash64(*self._key, F.lit(f"{self._seed}:{purpose}"))
+
+    def integer(self, purpose: str, low: int, high: int) -> Column:
+        """A whole number from ``low`` to ``high``, both included."""
+        return F.pmod(self._hash(purpose), high - low + 1) + low
+
+    def happens(self, purpose: str, chance: float) -> Column:
+        return self.integer(purpose, 1, _RESOLUTION) <= chance * _RESOLUTION
+
+    def choice(self, purpose: str, options: Sequence[str]) -> Column:
+        return F.get(F.lit(list(options)), self.integer(purpose, 0, len(options) - 1).cast("int"))
+
+    def uuid(self, purpose: str) -> Column:
+        """128 random bits in the usual 8-4-4-4-12 form."""
+        halves = [F.lpad(F.hex(self._hash(f"{purpose}:{half}")), 16, "0") for half in (1, 2)]
+        digits = F.lower(F.concat(*halves))
+        groups = [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]
+        return F.concat_ws("-", *[digits.substr(start, length) for start, length in groups])

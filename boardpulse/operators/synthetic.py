@@ -1,0 +1,108 @@
+"""Invented users and activity, for filling a staging store or sizing a cluster.
+
+Every value is a function of the seed and the row's key, and no step shuffles, so the output grows
+with users times days on as many executors as there are.
+"""
+
+from __future__ import annotations
+
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boardpulse.functions.draws import Draws
+from boardpulse.functions.events import is_allowed, is_anonymous, object_type_of
+from boardpulse.functions.times import midnight_of, wall_time
+from boardpulse.model import LOGS, MEMBER_EVENTS, VISITOR_EVENTS, VISITOR_REFUSED_EVENTS
+from boardpulse.period import Period
+
+# The shape of the invented traffic: shares, and ranges with both ends included.
+MEMBER_SHARE = 0.55
+ACTIVE_DAY_SHARE = 0.65
+SUCCESS_SHARE = 0.73
+EVENTS_PER_DAY = (5, 12)
+START_SECOND = (0, 11 * 3600 - 1)
+PAUSE_SECONDS = (15, 1400)
+# With this share of allowed actions, visitors write about half of all messages.
+VISITOR_ALLOWED_SHARE = 0.8
+
+GIVEN_NAMES = ("Ada", "Boris", "Chen", "Dara", "Emil", "Farah", "Goran", "Hana", "Ivo", "Jun")
+FAMILY_NAMES = ("Alder", "Birch", "Cedar", "Elm", "Fir", "Hazel", "Larch", "Maple", "Oak", "Pine")
+
+
+def _seconds(count: Column) -> Column:
+    return F.make_dt_interval(secs=count)
+
+
+def synthetic_user_ids(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
+    """``count`` invented values of ``user_id``."""
+    return spark.range(count).select(Draws(seed, "id").uuid("user").alias("user_id"))
+
+
+def synthetic_users(user_ids: DataFrame, signups: Period, seed: int = 0) -> DataFrame:
+    """An invented profile for each ``user_id``.
+
+    Members get a name, an email and a sign-up time within ``signups``; visitors keep only their id.
+    """
+    draws = Draws(seed, "user_id")
+    signup_second = draws.integer("signup", 0, signups.day_count * 86_400 - 1)
+    profile = {
+        "username": F.concat_ws(
+            " ", draws.choice("given", GIVEN_NAMES), draws.choice("family", FAMILY_NAMES)
+        ),
+        "email": F.concat(draws.uuid("mailbox"), F.lit("@example.com")),
+        "created_at": wall_time(signups.start) + _seconds(signup_second),
+    }
+    member = draws.happens("member", MEMBER_SHARE)
+    return user_ids.select(
+        "user_id", *[F.when(member, value).alias(name) for name, value in profile.items()]
+    )
+
+
+def _event_times(users: DataFrame, period: Period, seed: int) -> DataFrame:
+    """One row per action. Pauses are positive, so ``(user_id, log_time)`` is a key."""
+    draws = Draws(seed, "user_id", "day")
+    pauses = [draws.integer(f"pause {n}", *PAUSE_SECONDS) for n in range(EVENTS_PER_DAY[1])]
+    count = draws.integer("events", *EVENTS_PER_DAY).cast("int")
+    start = midnight_of("day") + _seconds(draws.integer("start", *START_SECOND))
+    days = F.sequence(F.lit(period.first), F.lit(period.last))
+    return (
+        users.select("user_id", is_anonymous().alias("anonymous"), F.explode(days).alias("day"))
+        .where(draws.happens("active", ACTIVE_DAY_SHARE))
+        .withColumns({"start": start, "offsets": F.slice(F.array(*accumulate(pauses)), 1, count)})
+        .select("user_id", "anonymous", "start", F.explode_outer("offsets").alias("offset"))
+        .withColumn("log_time", F.col("start") + _seconds(F.col("offset")))
+    )
+
+
+def synthetic_logs(
+    users: DataFrame, period: Period, seed: int = 0, topic_count: int = 10_000
+) -> DataFrame:
+    """Invented log rows for ``users`` on each day of ``period``.
+
+    Each action is drawn from the list for the user's role, so validation finds plenty to drop.
+    Visitors also try what they may not do, which always fails. Topics recur; messages do not.
+    """
+    draws = Draws(seed, "user_id", "log_time")
+    anonymous, object_type = F.col("anonymous"), F.col("object_type")
+    event_type = (
+        F.when(~anonymous, draws.choice("event", MEMBER_EVENTS))
+        .when(draws.happens("allowed", VISITOR_ALLOWED_SHARE), draws.choice("event", VISITOR_EVENTS))
+        .otherwise(draws.choice("event", VISITOR_REFUSED_EVENTS))
+    )
+    object_no = F.when(object_type == "topic", draws.integer("topic", 1, topic_count)).when(
+        object_type == "message", draws.integer("message", 1, 2**62)
+    )
+    object_id = Draws(seed, "object_type", "object_no").uuid("object")
+    served = is_allowed(anonymous) & draws.happens("success", SUCCESS_SHARE)
+    return (
+        _event_times(users, period, seed)
+        .withColumn("event_type", event_type)
+        .withColumn("object_type", object_type_of(F.col("event_type")))
+        .withColumn("object_no", object_no)
+        .withColumn("object_id", F.when(object_type.isNotNull(), object_id))
+        .withColumn("server_response", F.when(served, "success").otherwise("error"))
+        .withColumn("response_details", F.lit("{}"))
+        .select(*LOGS.columns)
+    )

@@ -1,0 +1,42 @@
+"""The generation job: invent users and activity, validate them and load them."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boardpulse.functions.times import wall_time
+from boardpulse.model import LOGS, USERS, Entity
+from boardpulse.operators.synthetic import synthetic_logs, synthetic_users
+from boardpulse.period import Period
+from boardpulse.plans.load_job import LoadRun, load_users_and_logs
+from boardpulse.sources.store import ForumStore
+
+# Invented members signed up within this many days before their activity starts.
+SIGNUP_DAYS = 55
+
+
+def signups_before(period: Period) -> Period:
+    return Period.of_day(period.first - timedelta(days=1)).with_lookback(SIGNUP_DAYS - 1)
+
+
+def generate_forum(store: ForumStore, user_ids: DataFrame, period: Period, seed: int = 0) -> LoadRun:
+    """Fill a store with invented profiles for ``user_ids`` and their activity during ``period``.
+
+    The rows go through the ordinary load job as one delivery, so they meet every rule that real
+    ones do. The same arguments give the same store, also when the job is run again.
+    """
+
+    def as_delivery(rows: DataFrame, entity: Entity) -> DataFrame:
+        envelope = {
+            "record_no": F.xxhash64(*entity.key),
+            "batch_id": F.lit(seed).cast("long"),
+            "received_at": wall_time(period.end),
+        }
+        return rows.withColumns(envelope)
+
+    users = synthetic_users(user_ids, signups_before(period), seed)
+    logs = synthetic_logs(users, period, seed)
+    return load_users_and_logs(store, as_delivery(users, USERS), as_delivery(logs, LOGS))

@@ -1,0 +1,28 @@
+"""Log retention, a calendar month at a time."""
+
+from __future__ import annotations
+
+import logging
+import re
+
+from boardpulse.sources.store import Table
+
+logger = logging.getLogger(__name__)
+
+
+def expire_months(log: Table, cutoff: str) -> list[str]:
+    """Take every month before ``cutoff`` (``yyyy-MM``) out of the log, and return those months.
+
+    No row is read or rewritten. Expired files that this run wrote are removed from disk. The
+    library never removes what an earlier run wrote: such folders are named in a warning and by
+    ``log.unused_folders()``, for the owner of the storage to delete.
+    """
+    if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", cutoff):
+        raise ValueError(f"the cut-off must be a month as yyyy-MM, not {cutoff!r}")
+    expired = [month for month in log.partitions if month < cutoff]
+    log.drop_partitions(expired)
+    log.discard_unused()
+    logger.info("expired the months %s of %s", expired, log.path)
+    if left_behind := log.unused_folders():
+        logger.warning("no longer part of the log and safe to delete: %s", ", ".join(left_behind))
+    return expired
