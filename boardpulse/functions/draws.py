@@ -37,6 +37,7 @@ class Draws:
     def uuid(self, purpose: str) -> Column:
         """128 random bits in the usual 8-4-4-4-12 form."""
         halves = [F.lpad(F.hex(self._hash(f"{purpose}:{half}")), 16, "0") for half in (1, 2)]
-        digits = F.lower(F.concat(*halves))
-        groups = [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]
-        return F.concat_ws("-", *[digits.substr(start, length) for start, length in groups])
+        text = F.lower(F.concat(*halves))
+        for position in (9, 14, 19, 24):
+            text = F.overlay(text, F.lit("-"), position, 0)
+        return text

@@ -47,10 +47,13 @@ def auth_events(logs: DataFrame) -> DataFrame:
     return logs.where(is_auth())
 
 
-def enrich_logs(logs: DataFrame, users: DataFrame) -> DataFrame:
+def enrich_logs(
+    logs: DataFrame, users: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``username`` and ``known_user`` to every log row; an unknown user has a null name."""
     names = users.select("user_id", "username", F.lit(True).alias("known_user"))
-    return lookup(logs, names, ["user_id"], spread_by="log_time").fillna({"known_user": False})
+    named = lookup(logs, names, ["user_id"], spread_by="log_time", skewed_like=skewed_like)
+    return named.fillna({"known_user": False})
 
 
 def known_user_logs(logs: DataFrame, users: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def _with_context(logs: DataFrame, policy: Policy) -> DataFrame:
     require_columns(logs.schema, LOGS.schema, "log rows")
     also = ["create_topic"] if "logged_out_topic" in (*policy.drop, *policy.warn) else []
     checked = logs.withColumn("reason", first_broken(policy.row_rules()))
-    in_sequence = is_accepted() & is_event(*AUTH_EVENTS, *also)
+    in_sequence = is_event(*AUTH_EVENTS, *also) & is_accepted()
     return union_all(
         [checked.where(~in_sequence), with_previous_auth(checked.where(in_sequence), also)]
     )
@@ -101,7 +101,8 @@ def judge_logs(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) ->
     Schema rules come first, and a row that they drop is no part of any sequence. A logout that a
     sequence rule drops still precedes the next one.
     """
-    judged = _with_verdict(enrich_logs(_with_context(logs, policy), users), is_anonymous(), policy)
+    named = enrich_logs(_with_context(logs, policy), users, skewed_like=logs)
+    judged = _with_verdict(named, is_anonymous(), policy)
     return judged.select(*logs.columns, "username", "reason", "warning")
 
 

@@ -1,7 +1,7 @@
 """Invented users and activity, for filling a staging store or sizing a cluster.
 
-Every value is a function of the seed and the row's key, and no step shuffles, so the output grows
-with users times days on as many executors as there are.
+Every value is a function of the seed and the row's key. Only the user ids are shuffled, to spread
+them over the executors, where each one grows into its days and actions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from boardpulse.functions.draws import Draws
 from boardpulse.functions.events import is_allowed, is_anonymous, object_type_of
 from boardpulse.functions.times import midnight_of, wall_time
 from boardpulse.model import LOGS, MEMBER_EVENTS, VISITOR_EVENTS, VISITOR_REFUSED_EVENTS
+from boardpulse.operators.skew import shuffle_partitions
 from boardpulse.period import Period
 
 # The shape of the invented traffic: shares, and ranges with both ends included.
@@ -68,7 +69,9 @@ def _event_times(users: DataFrame, period: Period, seed: int) -> DataFrame:
     start = midnight_of("day") + _seconds(draws.integer("start", *START_SECOND))
     days = F.sequence(F.lit(period.first), F.lit(period.last))
     return (
-        users.select("user_id", is_anonymous().alias("anonymous"), F.explode(days).alias("day"))
+        users.select("user_id", is_anonymous().alias("anonymous"))
+        .repartition(shuffle_partitions(users), "user_id")
+        .withColumn("day", F.explode(days))
         .where(draws.happens("active", ACTIVE_DAY_SHARE))
         .withColumns({"start": start, "offsets": F.slice(F.array(*accumulate(pauses)), 1, count)})
         .select("user_id", "anonymous", "start", F.explode_outer("offsets").alias("offset"))

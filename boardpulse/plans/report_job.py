@@ -71,9 +71,9 @@ def run_report(
 
     with Workspace(logs.sparkSession) as workspace:
         totals = daily_totals(judged_activity(extract, users, policy), count_rules=rules)
-        totals = workspace.save(totals.where(F.col("day") >= period.first))
-
-        counts = totals.agg(*[F.sum(rule).alias(rule) for rule in rules]).first()
+        totals, counts = workspace.save_and_measure(
+            totals.where(F.col("day") >= period.first), **{rule: F.sum(rule) for rule in rules}
+        )
         dropped = {rule: counts[rule] for rule in dropping}
         warned = {rule: counts[rule] for rule in policy.warn}
         logger.info("%s: rows dropped by rule: %s", period, dropped)

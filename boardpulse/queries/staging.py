@@ -11,17 +11,17 @@ from boardpulse.period import Period
 from boardpulse.plans.generate_job import signups_before
 from boardpulse.sources.tables import ForumData
 
-FIVE_WEEKS = Period(date(2026, 7, 20), date(2026, 8, 23))
+STAGED_WEEK = Period(date(2026, 7, 20), date(2026, 7, 26))
 
 
 def synthetic_users(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """An invented profile for each of the forum's user ids; over half of them become members."""
     user_ids = ForumData(spark, data_dir).users
-    return synthetic.synthetic_users(user_ids, signups_before(FIVE_WEEKS), seed)
+    return synthetic.synthetic_users(user_ids, signups_before(STAGED_WEEK), seed)
 
 
 def synthetic_logs(
-    spark: SparkSession, data_dir: str, period: Period = FIVE_WEEKS, seed: int = 0
+    spark: SparkSession, data_dir: str, period: Period = STAGED_WEEK, seed: int = 0
 ) -> DataFrame:
     """Invented activity for each of the forum's users, by the role that they have."""
     return synthetic.synthetic_logs(ForumData(spark, data_dir).users, period, seed)

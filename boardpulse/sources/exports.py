@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boardpulse.operators.report import REPORT_SCHEMA
 from boardpulse.sources.files import Files, unique_name
@@ -16,47 +14,38 @@ REPORT_FILE = "result_file_%Y-%m-%d_%H-%M-%S.csv"
 ALERT_FILE = "report_%Y-%m-%d_%H-%M-%S.txt"
 
 
-def _publish_single_file(
-    spark: SparkSession, folder: str, name: str, write: Callable[[str], None]
-) -> str:
-    """Let ``write`` fill a hidden draft folder, then give its one part file the final name."""
-    files = Files(spark, folder)
-    draft, path = f"{folder}/{unique_name('_draft')}", f"{folder}/{name}"
+def export_report(report: DataFrame, folder: str, run_time: datetime) -> str:
+    """Write a report as one CSV file with a header, in day order, and return its path.
+
+    A report has one row per day, so one task can write it at any size of the log. The file is
+    written into a hidden folder and gets its name only when it is complete.
+    """
+    files = Files(report.sparkSession, folder)
+    draft, path = f"{folder}/{unique_name('_draft')}", f"{folder}/{run_time.strftime(REPORT_FILE)}"
+    rows = report.select(*REPORT_SCHEMA.names).coalesce(1).sortWithinPartitions("day")
     try:
-        write(draft)
-        (part,) = [entry for entry in files.names_in(draft) if entry.startswith("part-")]
+        rows.write.csv(draft, header=True)
+        (part,) = [name for name in files.names_in(draft) if name.startswith("part-")]
         files.publish(f"{draft}/{part}", path)
     finally:
         files.remove_own(draft)
     return path
 
 
-def export_report(report: DataFrame, folder: str, run_time: datetime) -> str:
-    """Write a report as one CSV file with a header, in day order, and return its path.
-
-    A report has one row per day, so one task can write it at any size of the log.
-    """
-    rows = report.select(*REPORT_SCHEMA.fieldNames()).repartition(1).sortWithinPartitions("day")
-    write = rows.write.option("header", True).csv
-    return _publish_single_file(report.sparkSession, folder, run_time.strftime(REPORT_FILE), write)
-
-
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported report, failing on another header or a malformed line."""
     return spark.read.csv(path, REPORT_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
 
 
-def alert_lines(alerts: DataFrame) -> DataFrame:
-    """One ``line`` of text per daily alert, in day order. A day has at most one per rule."""
-    line = F.format_string(
-        "%s %s %s is above %s", F.col("day").cast("string"), "rule", "value", "threshold"
-    )
-    return alerts.repartition(1).sortWithinPartitions("day", "rule").select(line.alias("line"))
-
-
 def export_alerts(alerts: DataFrame, folder: str, run_time: datetime) -> str | None:
-    """Write one line per alert to a text file and return its path. No alerts, no file."""
-    if alerts.isEmpty():
+    """Write one line per daily alert to a text file and return its path. No alerts, no file.
+
+    A day has at most one alert per rule, so the text is small at any size of the log.
+    """
+    found = sorted(alerts.select("day", "rule", "value", "threshold").collect())
+    if not found:
         return None
-    write = alert_lines(alerts).write.text
-    return _publish_single_file(alerts.sparkSession, folder, run_time.strftime(ALERT_FILE), write)
+    lines = [f"{day} {rule} {value} is above {limit}\n" for day, rule, value, limit in found]
+    path = f"{folder}/{run_time.strftime(ALERT_FILE)}"
+    Files(alerts.sparkSession, folder).publish_text(path, "".join(lines))
+    return path

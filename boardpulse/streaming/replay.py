@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,30 +12,39 @@ from boardpulse.sources.files import Files, unique_name
 from boardpulse.streaming.runner import StreamJob, read_inbox
 
 
-def replay(job: StreamJob, tables: Sequence[DataFrame], order: Column, batches: int = 3) -> DataFrame:
-    """Feed ``tables`` to a job in about ``batches`` micro-batches, and return its result.
+def _slice_numbers(rows: DataFrame, order: Column, slices: int) -> Column:
+    """Which of ``slices`` about equally large ranges of ``order`` a row is in, from 0."""
+    quantiles = [number / slices for number in range(1, slices)]
+    cuts = rows.select(order.alias("position")).approxQuantile("position", quantiles, 0.01)
+    return sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
 
-    ``order`` is a number for each row; earlier micro-batches get the lower ones. Each slice is
-    written by the whole cluster and then moved into the job's inbox in one step.
+
+def replay(
+    job: StreamJob, tables: Sequence[DataFrame], order: Column, slices: int = 3
+) -> DataFrame:
+    """Feed ``tables`` to a job in ``slices`` deliveries, and return its result.
+
+    ``order`` is a non-null number for each row; earlier deliveries get the lower ones. All slices
+    are written by the whole cluster, and each is then moved into the job's inbox in one step.
     """
     files = Files(job.spark, job.folder)
-    inboxes = [f"{job.folder}/inbox-{number}" for number in range(len(tables))]
-    quantiles = [n / batches for n in range(1, batches)]
-    cuts = tables[0].select(order.alias("order")).approxQuantile("order", quantiles, 0.01)
-    slice_no = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-
     staging = f"{job.folder}/{unique_name('_replay')}"
-    try:
-        for number, (rows, inbox) in enumerate(zip(tables, inboxes)):
-            sliced = rows.withColumn("slice", F.zeroifnull(slice_no))
-            sliced.write.partitionBy("slice").parquet(f"{staging}/{number}")
-            files.make_folder(inbox)
-        streams = [read_inbox(job.spark, inbox, rows.schema) for rows, inbox in zip(tables, inboxes)]
-        for position in range(len(cuts) + 1):
-            for number, inbox in enumerate(inboxes):
-                if files.exists(part := f"{staging}/{number}/slice={position}"):
-                    files.publish(part, f"{inbox}/{unique_name('slice')}")
-            job.start(*streams).awaitTermination()
-    finally:
-        files.remove_own(staging)
+    inboxes = {f"inbox-{number}": rows for number, rows in enumerate(tables)}
+    slice_number = _slice_numbers(tables[0], order, slices)
+    with ExitStack() as cleanup:
+        cleanup.callback(files.remove_own, staging)
+        streams = []
+        for inbox, rows in inboxes.items():
+            sliced = rows.withColumn("slice", slice_number)
+            sliced.write.partitionBy("slice").parquet(f"{staging}/{inbox}")
+            files.make_folder(f"{job.folder}/{inbox}")
+            streams.append(read_inbox(job.spark, f"{job.folder}/{inbox}", rows.schema))
+
+        query = job.start(*streams, every="0 seconds")
+        cleanup.callback(query.stop)
+        for number in range(slices):
+            for inbox in inboxes:
+                if files.exists(part := f"{staging}/{inbox}/slice={number}"):
+                    files.publish(part, f"{job.folder}/{inbox}/{unique_name('slice')}")
+            query.processAllAvailable()
     return job.result()
