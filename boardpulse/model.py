@@ -17,6 +17,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from boardpulse.exceptions import SchemaMismatchError
+
 # The actions that the forum logs, and which of them each role may take.
 EVENT_TYPES = (
     "first_visit",
@@ -51,6 +53,27 @@ def schema_of(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def part_of(schema: StructType, *names: str) -> StructType:
+    """The named fields of ``schema``."""
+    return StructType([schema[name] for name in names])
+
+
+def require_columns(actual: StructType, declared: StructType, what: str) -> None:
+    """Fail, naming each declared column that is missing or mistyped. Extra columns pass."""
+    found = {column.name: column.dataType for column in actual.fields}
+    problems = []
+    for column in declared.fields:
+        if column.name not in found:
+            problems.append(f"column {column.name} is missing")
+        elif found[column.name] != column.dataType:
+            problems.append(
+                f"column {column.name} is {found[column.name].simpleString()}, "
+                f"not {column.dataType.simpleString()}"
+            )
+    if problems:
+        raise SchemaMismatchError(f"{what}: {'; '.join(problems)}")
+
+
 # The columns that the delivery queue puts in front of every raw record.
 ENVELOPE = schema_of(record_no=INTEGER, batch_id=INTEGER, received_at=TIME)
 

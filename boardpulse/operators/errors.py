@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpulse.functions.events import failed
@@ -13,8 +13,9 @@ from boardpulse.functions.ratios import fraction
 from boardpulse.functions.times import day_of, hour_of, interval
 from boardpulse.operators.alerts import THRESHOLDS
 from boardpulse.operators.calendar import in_period
-from boardpulse.operators.histories import History, runs
+from boardpulse.operators.skew import lookup
 from boardpulse.period import Period
+from boardpulse.sources.workspace import materialize
 
 
 def error_analysis(logs: DataFrame, period: Period) -> DataFrame:
@@ -52,36 +53,32 @@ def error_incidents(
     logs: DataFrame, threshold: float = THRESHOLDS["error_rate"], min_responses: int = 5
 ) -> DataFrame:
     """Unbroken runs of clock hours with an error rate above ``threshold``, and the users hit."""
-    one_hour = interval(timedelta(hours=1))
-    bad_hours = (
+    hour, one_hour = F.col("hour"), interval(timedelta(hours=1))
+    # The windows see at most 24 rows per day, whatever the traffic. Consecutive hours keep the same
+    # distance from their place in the list, which tells the incidents apart.
+    place = F.row_number().over(Window.orderBy("hour"))
+    incident = Window.partitionBy("incident")
+    bad_hours = materialize(
         logs.groupBy(hour_of().alias("hour"))
         .agg(F.count("*").alias("responses"), F.count_if(failed()).alias("errors"))
         .withColumn("rate", fraction("errors", "responses"))
         .where((F.col("responses") >= min_responses) & (F.col("rate") > threshold))
+        .withColumn("incident", hour - place * one_hour)
+        .select(
+            "hour",
+            "rate",
+            F.min(hour).over(incident).alias("start_time"),
+            F.max(hour + one_hour).over(incident).alias("end_time"),
+            F.sum("responses").over(incident).alias("responses"),
+        )
     )
-    incident_hours = runs(
-        bad_hours,
-        History(keys=[], order=["hour"], slice=day_of("hour")),
-        columns=[],
-        breaks=lambda earlier, later: later.hour - earlier.hour > one_hour,
-        sums={"responses": F.col("responses"), "errors": F.col("errors")},
-        maxima={"peak_error_rate": F.col("rate")},
-    ).select(
-        F.explode(F.sequence("first.hour", "last.hour", one_hour)).alias("hour"),
-        F.col("first.hour").alias("start_time"),
-        (F.col("last.hour") + one_hour).alias("end_time"),
-        "responses",
-        "errors",
-        "peak_error_rate",
-    )
-    # At most 24 rows per day, whatever the traffic, so this side is always small.
+    errors = logs.where(failed()).withColumn("hour", hour_of())
     return (
-        logs.where(failed())
-        .select(hour_of().alias("hour"), "user_id")
-        .join(F.broadcast(incident_hours), "hour")
-        .groupBy("start_time", "end_time", "responses", "errors")
+        lookup(errors, bad_hours, ["hour"], spread_by="log_time", how="inner")
+        .groupBy("start_time", "end_time", "responses")
         .agg(
+            F.count("*").alias("errors"),
             F.count_distinct("user_id").alias("affected_users"),
-            F.max("peak_error_rate").alias("peak_error_rate"),
+            F.max("rate").alias("peak_error_rate"),
         )
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from boardpulse.functions.events import is_anonymous, is_auth
 from boardpulse.functions.times import day_of
 from boardpulse.model import LOGS
 from boardpulse.operators.calendar import in_period, period_calendar, with_previous_day
-from boardpulse.operators.skew import lookup, union_all
+from boardpulse.operators.skew import lookup, one_per_key, union_all
 from boardpulse.period import Period
 
 
@@ -77,10 +79,17 @@ def union_logs(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def members(*user_tables: DataFrame) -> DataFrame:
-    """The ``user_id`` of everybody to whom any row of the given tables gives a name."""
-    named = [users.where(~is_anonymous()).select("user_id") for users in user_tables]
-    return union_all(named).distinct()
+def one_per_log_key(records: DataFrame, keep: Literal["first", "last"]) -> DataFrame:
+    """Of the delivered log records with one key, the one that was delivered first or last."""
+    order = F.col("record_no") if keep == "first" else F.bitwise_not("record_no")
+    # With the time first, the sort rarely has to compare the equal ids of a busy account.
+    return one_per_key(records, ["log_time", "user_id"], lowest=order)
+
+
+def members(users: DataFrame, *deliveries: DataFrame) -> DataFrame:
+    """The ``user_id`` of everybody who has a name in the user table or in any delivered record."""
+    named = union_all([users, *deliveries]).where(~is_anonymous()).select("user_id")
+    return named.distinct() if deliveries else named
 
 
 def with_anonymous(tallies: DataFrame, member_ids: DataFrame) -> DataFrame:

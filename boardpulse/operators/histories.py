@@ -1,6 +1,6 @@
-"""Order-dependent calculations over a key's rows that never put a whole key into one task.
+"""Order-dependent calculations over a key's rows that never put a busy key into one task.
 
-A window partitioned by user hands everything that a busy account did to a single task. Here each
+A window partitioned by user hands everything that a busy account did to a single task. Here such a
 history is cut into short slices. A first window works inside the slices, in parallel. A second one
 joins them up, and sees at most two rows for each slice of a key. The results are exactly those of
 the plain window, whatever the width of the slices.
@@ -8,7 +8,7 @@ the plain window, whatever the width of the slices.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boardpulse.functions.times import time_slice
+from boardpulse.operators.skew import hot_key_hashes, is_hot
 
 # Spreads an account that is always active over 144 groups a day.
 SLICE_WIDTH = timedelta(minutes=10)
 
 Named = Mapping[str, Column]
+Breaks = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,9 @@ class History:
     order: Sequence[Column | str]
     slice: Column
 
-    def window(self, *within: Column | str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
+    def window(self, part: str) -> WindowSpec:
+        # With the part first, the sort rarely has to compare the equal ids of a busy key.
+        return Window.partitionBy(part, *self.keys).orderBy(*self.order)
 
 
 def user_timeline() -> History:
@@ -44,103 +47,120 @@ def user_timeline() -> History:
     return History(["user_id"], ["log_time"], time_slice("log_time", SLICE_WIDTH))
 
 
-def _lane(at_edge: Column) -> Column:
-    """Groups the rows at the edges of a key's slices together and leaves the rest by slice."""
-    return F.when(~at_edge, F.col("_slice"))
+def _lane(before: str, after: str) -> Column:
+    """Groups the rows at the edges of a key's slices together, and leaves the rest by slice.
+
+    A row is at an edge if its slice gave it no neighbour ``before`` or none ``after``.
+    """
+    return F.when(F.col(before).isNotNull() & F.col(after).isNotNull(), F.col("_slice"))
 
 
 def with_previous(rows: DataFrame, history: History, columns: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the row before, null for a key's first row."""
-    value = F.struct(*columns)
-    in_slice = history.window("_slice")
-    marked = rows.withColumn("_slice", history.slice).withColumns(
-        {"previous": F.lag(value).over(in_slice), "_next": F.lead("_slice").over(in_slice)}
-    )
-    at_edge = F.col("previous").isNull() | F.col("_next").isNull()
+    row_before = F.lag(F.struct(*columns))
+    in_slice, in_lane = history.window("_slice"), history.window("_lane")
+    neighbours = {"previous": row_before.over(in_slice), "_next": F.lead("_slice").over(in_slice)}
     return (
-        marked.withColumn("_lane", _lane(at_edge))
-        .withColumn("previous", F.coalesce("previous", F.lag(value).over(history.window("_lane"))))
+        rows.withColumn("_slice", history.slice)
+        .withColumns(neighbours)
+        .withColumn("_lane", _lane("previous", "_next"))
+        .withColumn("previous", F.coalesce("previous", row_before.over(in_lane)))
         .drop("_slice", "_next", "_lane")
     )
 
 
 def with_running(
-    rows: DataFrame, history: History, sums: Named | None = None, maxima: Named | None = None
+    rows: DataFrame,
+    history: History,
+    sums: Named | None = None,
+    maxima: Named | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the named sums (0 without rows) and maxima (null) over each row's earlier rows.
 
-    ``history.slice`` must rise with the order.
+    Every row of a slice needs the totals of the slices before, which takes a join. So only hot keys
+    are sliced, and the rows are shuffled once. They are looked for in ``skewed_like`` if that is
+    cheaper to read than ``rows``. ``history.slice`` must rise with the order.
     """
     sums, maxima = sums or {}, maxima or {}
-    measures = [(name, F.sum, value) for name, value in sums.items()]
-    measures += [(name, F.max, value) for name, value in maxima.items()]
+    folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    values, group = {**sums, **maxima}, ["_slice", *history.keys]
     before = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*history.keys).orderBy("_slice").rowsBetween(*before)
     earlier_rows = history.window("_slice").rowsBetween(*before)
-    group = [*history.keys, "_slice"]
+    earlier_slices = Window.partitionBy(*history.keys).orderBy("_slice").rowsBetween(*before)
 
-    sliced = rows.withColumn("_slice", history.slice)
-    totals = sliced.groupBy(*group).agg(*[fold(value).alias(name) for name, fold, value in measures])
-    carry = F.struct(*[fold(name).over(earlier_slices).alias(name) for name, fold, _ in measures])
-    carried = totals.select(*group, carry.alias("_carry")).dropna(
-        how="all", subset=[f"_carry.{name}" for name, _, _ in measures]
+    sampled = rows if skewed_like is None else skewed_like
+    hot = is_hot(history.keys, hot_key_hashes(sampled, history.keys))
+    sliced = rows.withColumn("_slice", F.when(hot, history.slice))
+    carry = [fold(name).over(earlier_slices).alias(name) for name, fold in folds.items()]
+    carried = (
+        sliced.where(hot)
+        .groupBy(*group)
+        .agg(*[fold(values[name]).alias(name) for name, fold in folds.items()])
+        .select(*group, F.struct(*carry).alias("_carry"))
     )
 
-    local = {name: fold(value).over(earlier_rows) for name, fold, value in measures}
-    running = {name: F.zeroifnull(local[name]) + F.zeroifnull(f"_carry.{name}") for name in sums}
-    running |= {name: F.greatest(local[name], f"_carry.{name}") for name in maxima}
-    return sliced.join(carried, group, "left").withColumns(running).drop("_slice", "_carry")
+    in_slice = {name: fold(values[name]).over(earlier_rows) for name, fold in folds.items()}
+    overall = {name: F.zeroifnull(name) + F.zeroifnull(f"_carry.{name}") for name in sums}
+    overall |= {name: F.greatest(name, f"_carry.{name}") for name in maxima}
+    joined = sliced.withColumns(in_slice).join(carried, group, "left")
+    return joined.withColumns(overall).select(*rows.columns, *overall)
+
+
+def _join_pieces(
+    pieces: DataFrame, window: WindowSpec, breaks: Breaks, sums: Collection[str]
+) -> DataFrame:
+    """Join up the adjacent pieces of a run within each group of ``window``.
+
+    A piece knows its ``first`` and ``last`` row and the rows ``preceding`` and ``following`` it.
+    Only the two ends of each run are kept, and its sums are differences of running totals.
+    """
+    preceding, following = F.col("preceding"), F.col("following")
+    starts = preceding.isNull() | breaks(preceding, F.col("first"))
+    ends = following.isNull() | breaks(F.col("last"), following)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals_before = [(F.col(f"_{name}") - F.col(name)).alias(name) for name in sums]
+    start = F.struct("first", "preceding", *totals_before)
+    whole_run = {name: F.col(f"_start.{name}") for name in ("first", "preceding")}
+    whole_run |= {name: F.col(f"_{name}") - F.col(f"_start.{name}") for name in sums}
+    return (
+        pieces.withColumns({f"_{name}": F.sum(name).over(so_far) for name in sums})
+        .where(starts | ends)
+        .withColumn("_start", F.when(starts, start).otherwise(F.lag(start).over(window)))
+        .where(ends)
+        .withColumns(whole_run)
+    )
 
 
 def runs(
     rows: DataFrame,
     history: History,
     columns: Sequence[str],
-    breaks: Callable[[Column, Column], Column],
+    breaks: Breaks,
     sums: Named | None = None,
-    maxima: Named | None = None,
 ) -> DataFrame:
     """Collapse each history into runs of consecutive rows.
 
-    ``breaks(earlier, later)`` gets two neighbouring rows as structs of the history's order columns
-    and ``columns``, and says whether the later one starts a new run. The result has one row per
-    run: the keys, such structs of its ``first`` and ``last`` row, and the named sums and maxima.
+    ``breaks(earlier, later)`` gets two neighbouring rows as structs of ``columns``, and says
+    whether the later one starts a new run. Neither it nor the whole numbers in ``sums`` may be
+    null. The result has one row per run: the keys, such structs of its ``first`` and ``last`` row
+    and of the row ``following`` it, if any, and the named sums.
     """
-    sums, maxima = sums or {}, maxima or {}
-    row = F.struct(*history.order, *columns)
-
-    def in_order(group: str) -> WindowSpec:
-        return Window.partitionBy(*history.keys, group).orderBy(
-            *[F.col("first")[name] for name in history.order]
-        )
-
-    def merge(pieces: DataFrame, group: str, apart: Column) -> DataFrame:
-        window = in_order(group)
-        earlier = F.lag("last").over(window)
-        starts = earlier.isNull() | apart | breaks(earlier, F.col("first"))
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            pieces.withColumns(
-                {"_starts": starts, "_edge": earlier.isNull() | F.lead(group).over(window).isNull()}
-            )
-            .withColumn("_run", F.count_if("_starts").over(so_far))
-            .groupBy(*history.keys, group, "_run")
-            .agg(
-                F.min("first").alias("first"),
-                *[F.max(name).alias(name) for name in ("last", "_edge", *maxima)],
-                *[F.sum(name).alias(name) for name in sums],
-            )
-        )
-
-    single_rows = rows.select(
-        *history.keys,
-        history.slice.alias("_slice"),
-        row.alias("first"),
-        row.alias("last"),
-        *[value.alias(name) for name, value in {**sums, **maxima}.items()],
+    sums, row = sums or {}, F.struct(*columns)
+    in_slice, in_lane = history.window("_slice"), history.window("_lane")
+    single_rows = rows.withColumns({"_slice": history.slice, **sums}).withColumns(
+        {
+            "preceding": F.lag(row).over(in_slice),
+            "following": F.lead(row).over(in_slice),
+        }
+    )
+    single_rows = single_rows.withColumns({"first": row, "last": row})
+    pieces = _join_pieces(single_rows, in_slice, breaks, sums)
+    pieces = pieces.withColumn("_lane", _lane("preceding", "following")).withColumns(
+        {
+            "preceding": F.coalesce("preceding", F.lag("last").over(in_lane)),
+            "following": F.coalesce("following", F.lead("first").over(in_lane)),
+        }
     )
-    pieces = merge(single_rows, "_slice", apart=F.lit(False))
-    # The first pass has already found a break between any two pieces of one slice.
-    same_slice = F.lag("_slice").over(in_order("_lane")) == F.col("_slice")
-    whole = merge(pieces.withColumn("_lane", _lane(F.col("_edge"))), "_lane", apart=same_slice)
-    return whole.drop("_lane", "_run", "_edge")
+    whole = _join_pieces(pieces, in_lane, breaks, sums)
+    return whole.select(*history.keys, "first", "last", "following", *sums)

@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boardpulse.functions.events import is_event
+from boardpulse.functions.events import failed, is_auth, is_event
 from boardpulse.functions.ratios import (
     fraction,
     percent,
     percent_change,
-    sum_if,
     whole_seconds_each,
     wide_sum,
 )
-from boardpulse.functions.times import day_of, enclosing_periods
+from boardpulse.functions.times import day_of, enclosing_periods, micros_between
 from boardpulse.model import DAY, INTEGER, REAL, schema_of
 from boardpulse.operators.calendar import on_days, widen_days, with_previous_day
+from boardpulse.operators.extracts import members, with_anonymous
+from boardpulse.operators.histories import runs, user_timeline
 from boardpulse.operators.schema_rules import is_well_formed
 from boardpulse.operators.sequence_rules import (
     STANDARD,
     Policy,
-    accepted_activity,
+    accepted_counts,
+    in_context,
     is_accepted,
+    sequence_rules,
 )
-from boardpulse.operators.sessions import auth_gaps, ends_session, follows
+from boardpulse.operators.sessions import ends_session, is_recent
 
 REPORT_SCHEMA = schema_of(
     day=DAY,
@@ -40,45 +43,91 @@ REPORT_SCHEMA = schema_of(
 )
 METRICS = tuple(REPORT_SCHEMA.fieldNames()[1:])
 
+# The counts from which the error rate and the anonymous share follow, for any span of time.
+TRAFFIC_COUNTS = ("responses", "errors", "messages", "anon_messages")
+
 # Two values of a metric that lie closer than this differ only by floating-point noise.
 TOLERANCE = 1e-9
 
 
-def _user_days(activity: DataFrame, **extra: Column) -> DataFrame:
-    """What each user did on each day, counting accepted rows only."""
-    accepted = is_accepted()
-    message = accepted & is_event("write_message")
-    return activity.groupBy("user_id", "day").agg(
-        sum_if(accepted, "events").alias("responses"),
-        sum_if(accepted, "errors").alias("errors"),
-        sum_if(message, "events").alias("messages"),
-        sum_if(message & F.col("anonymous"), "events").alias("anon_messages"),
-        sum_if(accepted & is_event("create_topic"), "events").alias("topics"),
-        sum_if(accepted & ends_session(), "events").alias("sessions"),
-        sum_if(accepted & ends_session(), "gap_us").alias("session_us"),
-        F.max(accepted & is_event("registration")).alias("registered"),
-        *[value.alias(name) for name, value in extra.items()],
+def user_days(
+    logs: DataFrame, users: DataFrame, policy: Policy = STANDARD, count_rules: bool = False
+) -> DataFrame:
+    """Validate the log and sum up what each user did on each day.
+
+    Rows are summed before they meet the users, so however busy an account is, it brings one row per
+    day to the join. The counts that depend on who the user is are taken for both roles, and the
+    join picks one. ``count_rules`` adds a column per rule with the rows that break it.
+    """
+    policy = policy if count_rules else policy.without_warnings()
+    usable = is_accepted()
+
+    def counts(conditions: Mapping[str, Column]) -> list[Column]:
+        return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+
+    def as_role(anonymous: Column) -> Column:
+        kept = policy.reason(anonymous).isNull()
+        conditions = {
+            "responses": kept,
+            "errors": kept & failed(),
+            "topics": kept & is_event("create_topic"),
+        }
+        if count_rules:
+            conditions |= {name: usable & rule for name, rule in sequence_rules(anonymous).items()}
+        return F.struct(*counts(conditions))
+
+    # No sequence rule drops a message, a registration or the logout that ends a session.
+    for_any_role = {"messages": usable & is_event("write_message"), "sessions": ends_session()}
+    if count_rules:
+        for_any_role |= {name: F.col("reason") == name for name in policy.row_rules()}
+    session_us = F.when(ends_session(), micros_between("previous_time", "log_time"))
+    tallies = (
+        in_context(logs, policy)
+        .groupBy("user_id", day_of().alias("day"))
+        .agg(
+            *counts(for_any_role),
+            F.sum(session_us).alias("session_us"),
+            F.max(usable & is_event("registration")).alias("registered"),
+            as_role(F.lit(True)).alias("as_visitor"),
+            as_role(F.lit(False)).alias("as_member"),
+        )
+    )
+    anonymous = F.col("anonymous")
+    return (
+        with_anonymous(tallies, members(users))
+        .withColumn("own", F.when(anonymous, F.col("as_visitor")).otherwise(F.col("as_member")))
+        .withColumn("anon_messages", F.when(anonymous, F.col("messages")).otherwise(0))
+        .select("*", "own.*")
+        .drop("as_visitor", "as_member", "own")
     )
 
 
-def daily_totals(activity: DataFrame, count_rules: Collection[str] = ()) -> DataFrame:
-    """The counts behind both the report and the alerts, one row per day of judged activity.
+def _is_active() -> Column:
+    """Validation left some of the rows that this one sums up."""
+    return F.col("responses") > 0
 
-    Each of ``count_rules`` adds a column of that name with the rows that it dropped or warned of.
+
+def _each_users_days() -> WindowSpec:
+    """A window over :func:`user_days`, which is small even for the busiest account."""
+    return Window.partitionBy("user_id").orderBy("day")
+
+
+def daily_totals(
+    logs: DataFrame, users: DataFrame, policy: Policy = STANDARD, count_rules: bool = False
+) -> DataFrame:
+    """The counts behind both the report and the alerts, one row per day with log rows.
+
+    ``count_rules`` adds a column for each of the policy's rules, with the rows that break it.
     """
-    flagged_by = F.coalesce("reason", "warning")
-    rule_counts = {rule: sum_if(flagged_by == rule, "events") for rule in count_rules}
     registration_day = F.when(F.col("registered"), F.col("day"))
-    # A user has one row per day here, so this window is small even for the busiest account.
-    last_registration = F.lag(registration_day).over(Window.partitionBy("user_id").orderBy("day"))
-    returned = (last_registration == F.date_sub("day", 1)) & (F.col("responses") > 0)
-    additive = ("responses", "errors", "messages", "anon_messages", "topics", "sessions")
+    registered_yesterday = F.lag(registration_day).over(_each_users_days()) == F.date_sub("day", 1)
+    rules = [*policy.row_rules(), *policy.drop, *policy.warn] if count_rules else []
     totals = (
-        _user_days(activity, **rule_counts)
-        .withColumn("returned", returned)
+        user_days(logs, users, policy, count_rules)
+        .withColumn("returned", registered_yesterday & _is_active())
         .groupBy("day")
         .agg(
-            *[F.sum(name).alias(name) for name in (*additive, *rule_counts)],
+            *[F.sum(name).alias(name) for name in (*TRAFFIC_COUNTS, "topics", "sessions", *rules)],
             wide_sum("session_us").alias("session_us"),
             F.count_if("registered").alias("registrants"),
             F.count_if("returned").alias("returned"),
@@ -89,13 +138,14 @@ def daily_totals(activity: DataFrame, count_rules: Collection[str] = ()) -> Data
 
 def report_from_totals(totals: DataFrame) -> DataFrame:
     """The seven report columns for each day of :func:`daily_totals` that has accepted rows."""
-    return totals.where(F.col("responses") > 0).select(
+    mean_session = whole_seconds_each(F.col("session_us"), F.col("sessions"))
+    return totals.where(_is_active()).select(
         "day",
         F.col("registrants").alias("new_accounts"),
         percent("anon_messages", "messages").alias("anon_messages_pct"),
         F.col("messages").alias("total_messages"),
         percent_change(F.col("previous_topics"), F.col("topics")).alias("topics_growth_pct"),
-        whole_seconds_each(F.col("session_us"), F.col("sessions")).alias("avg_session_duration_sec"),
+        mean_session.alias("avg_session_duration_sec"),
         percent("returned", "previous_registrants").alias("d1_retention_pct"),
     )
 
@@ -111,7 +161,7 @@ def daily_report(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -
 
     A metric whose denominator is zero is null.
     """
-    return report_from_totals(daily_totals(accepted_activity(logs, users, policy)))
+    return report_from_totals(daily_totals(logs, users, policy))
 
 
 def days_affected_by(log_days: Collection[date], policy: Policy = STANDARD) -> set[date]:
@@ -145,15 +195,15 @@ def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def report_rollup(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Weekly, monthly and all-time figures, with each user counted once per period."""
-    additive = ("responses", "errors", "messages", "anon_messages", "topics")
     user_periods = (
-        _user_days(accepted_activity(logs, users, policy))
+        user_days(logs, users, policy)
+        .where(_is_active())
         .select("*", enclosing_periods("day", "week", "month", "all"))
         .groupBy("user_id", "grain", "period")
         .agg(
             F.min("day").alias("day"),
             F.max("registered").alias("registered"),
-            *[F.sum(name).alias(name) for name in additive],
+            *[F.sum(name).alias(name) for name in (*TRAFFIC_COUNTS, "topics")],
         )
     )
     return (
@@ -174,10 +224,10 @@ def report_rollup(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD)
 def error_rate(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The fraction of failed responses per day, for each event type and for ``all`` of them."""
     return (
-        accepted_activity(logs, users, policy)
+        accepted_counts(logs, users, policy)
         .withColumn("event_type", F.explode(F.array("event_type", F.lit("all"))))
         .groupBy("day", "event_type")
-        .agg(F.sum("events").alias("responses"), F.sum("errors").alias("errors"))
+        .agg(F.sum("responses").alias("responses"), F.sum("errors").alias("errors"))
         .withColumn("error_rate", fraction("errors", "responses"))
     )
 
@@ -186,15 +236,16 @@ def pre_registration_visitors(
     logs: DataFrame, users: DataFrame, policy: Policy = STANDARD
 ) -> DataFrame:
     """How many of each day's registrants were active on the day before, and on any earlier day."""
-    registered, last_active = F.col("registered"), F.col("last_active")
+    registered, days_away = F.col("registered"), F.col("days_away")
     return (
-        _user_days(accepted_activity(logs, users, policy))
-        .withColumn("last_active", F.lag("day").over(Window.partitionBy("user_id").orderBy("day")))
+        user_days(logs, users, policy)
+        .where(_is_active())
+        .withColumn("days_away", F.datediff("day", F.lag("day").over(_each_users_days())))
         .groupBy("day")
         .agg(
             F.count_if(registered).alias("registrants"),
-            F.count_if(registered & (last_active == F.date_sub("day", 1))).alias("active_day_before"),
-            F.count_if(registered & last_active.isNotNull()).alias("active_earlier"),
+            F.count_if(registered & (days_away == 1)).alias("active_day_before"),
+            F.count_if(registered & days_away.isNotNull()).alias("active_earlier"),
         )
     )
 
@@ -217,17 +268,24 @@ def avg_auth_gap(logs: DataFrame, users: DataFrame) -> DataFrame:
     Unlike the session length, this also counts the time from a logout to the next login. A gap
     counts for every day whose two-day span holds both of its ends.
     """
-    kept = auth_gaps(logs.where(is_well_formed())).where(~(is_event("logout") & follows("logout")))
-    spans = F.sequence(day_of(), F.date_add(day_of("previous_time"), 1))
+
+    def is_kept(earlier: Column, later: Column) -> Column:
+        both_logouts = (earlier.event_type == "logout") & (later.event_type == "logout")
+        return ~(both_logouts & is_recent(earlier.log_time, later.log_time))
+
+    # Each run is one accepted login or logout, with the repeated logouts that validation drops.
+    usable = logs.where(is_auth() & is_well_formed())
+    start, end = F.col("first.log_time"), F.col("following.log_time")
+    spans = F.sequence(day_of(end), F.date_add(day_of(start), 1))
     gaps = (
-        auth_gaps(kept)
-        .dropna(subset="gap_us")
-        .select(F.explode(spans).alias("day"), "gap_us")
+        runs(usable, user_timeline(), ["log_time", "event_type"], breaks=is_kept)
+        .where(is_recent(start, end))
+        .select(F.explode(spans).alias("day"), micros_between(start, end).alias("gap_us"))
         .groupBy("day")
         .agg(
             F.count("*").alias("gap_count"),
             whole_seconds_each(wide_sum("gap_us"), F.count("*")).alias("avg_gap_sec"),
         )
     )
-    report_days = accepted_activity(logs, users).select("day").distinct()
+    report_days = accepted_counts(logs, users).select("day").distinct()
     return report_days.join(gaps, "day", "left").fillna({"gap_count": 0})

@@ -4,34 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from boardpulse.exceptions import SchemaMismatchError
 from boardpulse.functions.json_text import is_valid_json
 from boardpulse.functions.rules import Rules, all_broken, first_broken
 from boardpulse.functions.times import day_of
-from boardpulse.model import LOGS
+from boardpulse.model import LOGS, require_columns
 
 # Validation is stricter than the table, which tolerates null details.
 REQUIRED_COLUMNS = (*LOGS.required, "response_details")
 
 
-def require_columns(actual: StructType, declared: StructType, what: str) -> None:
-    """Fail, naming each declared column that is missing or mistyped. Extra columns pass."""
-    found = {column.name: column.dataType for column in actual.fields}
-    problems = []
-    for column in declared.fields:
-        if column.name not in found:
-            problems.append(f"column {column.name} is missing")
-        elif found[column.name] != column.dataType:
-            problems.append(
-                f"column {column.name} is {found[column.name].simpleString()}, "
-                f"not {column.dataType.simpleString()}"
-            )
-    if problems:
-        raise SchemaMismatchError(f"{what}: {'; '.join(problems)}")
-
-
 def schema_rules() -> Rules:
     """The eight rules on a log row. Text compares exactly, so padding makes a value unknown."""
     nulls = {f"{name}_null": F.col(name).isNull() for name in REQUIRED_COLUMNS}

@@ -1,4 +1,4 @@
-"""The rules on the order of a user's actions, and the validation that applies all rules in turn."""
+"""The rules on the order of a user's actions, and the validation that applies all rules."""
 
 from __future__ import annotations
 
@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions.events import failed, is_anonymous, is_event, succeeded
 from boardpulse.functions.rules import Rules, first_broken
-from boardpulse.functions.times import day_of, micros_between
-from boardpulse.model import AUTH_EVENTS, LOGS
-from boardpulse.operators.extracts import enrich_logs, members, with_anonymous
-from boardpulse.operators.schema_rules import is_well_formed, require_columns, schema_rules
+from boardpulse.functions.times import day_of
+from boardpulse.model import AUTH_EVENTS, LOGS, require_columns
+from boardpulse.operators.extracts import enrich_logs, members, one_per_log_key, with_anonymous
+from boardpulse.operators.schema_rules import is_well_formed, schema_rules
 from boardpulse.operators.sessions import follows, is_recent, with_last_auth, with_previous_auth
-from boardpulse.operators.skew import lookup, one_per_key, union_all
+from boardpulse.operators.skew import lookup, union_all
 
 SEQUENCE_RULES = ("repeated_logout", "unregistered_topic", "orphan_logout", "logged_out_topic")
 
@@ -51,7 +51,7 @@ class Policy:
     def lookback_days(self) -> int:
         """How many earlier days a day's report depends on.
 
-        Growth needs the topics of the day before. If those need a login, so is the day before that.
+        Growth needs the topics of the day before, and their logins can lie another day back.
         """
         return 2 if "logged_out_topic" in self.drop else 1
 
@@ -61,7 +61,18 @@ class Policy:
 
     def row_rules(self) -> Rules:
         """The rules that drop a row before its place in a sequence is looked at."""
-        return {**schema_rules(), **({"failed_attempt": ~succeeded()} if self.success_only else {})}
+        failures = {"failed_attempt": ~succeeded()} if self.success_only else {}
+        return {**schema_rules(), **failures}
+
+    def reason(self, anonymous: Column) -> Column:
+        """For a row of :func:`in_context`, the rule that drops it, or null."""
+        rules = sequence_rules(anonymous)
+        return F.coalesce("reason", first_broken({name: rules[name] for name in self.drop}))
+
+    def warning(self, anonymous: Column) -> Column:
+        """For a row of :func:`in_context`, the rule that warns of it, or null."""
+        rules = sequence_rules(anonymous)
+        return F.when(is_accepted(), first_broken({name: rules[name] for name in self.warn}))
 
 
 STANDARD = Policy()
@@ -73,7 +84,7 @@ def is_accepted() -> Column:
     return F.col("reason").isNull()
 
 
-def _with_context(logs: DataFrame, policy: Policy) -> DataFrame:
+def in_context(logs: DataFrame, policy: Policy) -> DataFrame:
     """Add the broken row rule as ``reason``, and the previous login or logout where it matters.
 
     Only the event types that the policy's rules look at are shuffled and sorted.
@@ -87,49 +98,37 @@ def _with_context(logs: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _with_verdict(rows: DataFrame, anonymous: Column, policy: Policy) -> DataFrame:
-    rules = sequence_rules(anonymous)
-    dropped_by = first_broken({name: rules[name] for name in policy.drop})
-    warned_by = first_broken({name: rules[name] for name in policy.warn})
-    judged = rows.withColumn("reason", F.coalesce("reason", dropped_by))
-    return judged.withColumn("warning", F.when(is_accepted(), warned_by))
-
-
 def judge_logs(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Every log row with its ``username``, the ``reason`` that drops it and any ``warning``.
 
     Schema rules come first, and a row that they drop is no part of any sequence. A logout that a
     sequence rule drops still precedes the next one.
     """
-    named = enrich_logs(_with_context(logs, policy), users, skewed_like=logs)
-    judged = _with_verdict(named, is_anonymous(), policy)
-    return judged.select(*logs.columns, "username", "reason", "warning")
+    return enrich_logs(in_context(logs, policy), users, skewed_like=logs).select(
+        *logs.columns,
+        "username",
+        policy.reason(is_anonymous()).alias("reason"),
+        policy.warning(is_anonymous()).alias("warning"),
+    )
 
 
-def judged_activity(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The verdicts of :func:`judge_logs`, summed up per user, day and event type.
+def accepted_counts(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The ``responses`` and ``errors`` that :func:`judge_logs` accepts, per day and event type.
 
-    ``events`` counts the rows, ``errors`` the failed ones, and ``gap_us`` adds up their time since
-    ``previous_event``. Rows are summed before they meet the users, so however busy an account is,
-    it brings a few rows per day to the join. The result is partitioned by user.
+    Only the verdict on a topic depends on its user, so all other rows collapse before the join.
     """
+    author = F.when(is_event("create_topic"), F.col("user_id")).alias("user_id")
     tallies = (
-        _with_context(logs, policy)
-        .groupBy("user_id", day_of().alias("day"), "event_type", "previous_event", "reason")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(failed()).alias("errors"),
-            F.sum(micros_between("previous_time", "log_time")).alias("gap_us"),
-        )
-        .repartition("user_id")
+        in_context(logs, policy.without_warnings())
+        .groupBy(day_of().alias("day"), "event_type", "previous_event", "reason", author)
+        .agg(F.count("*").alias("responses"), F.count_if(failed()).alias("errors"))
+    )
+    return (
+        with_anonymous(tallies, members(users))
+        .where(policy.reason(F.col("anonymous")).isNull())
+        .groupBy("day", "event_type")
+        .agg(F.sum("responses").alias("responses"), F.sum("errors").alias("errors"))
     )
-    flagged = with_anonymous(tallies, users.where(~is_anonymous()))
-    return _with_verdict(flagged, F.col("anonymous"), policy)
-
-
-def accepted_activity(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The part of :func:`judged_activity` that counts for reports."""
-    return judged_activity(logs, users, policy.without_warnings()).where(is_accepted())
 
 
 def repeated_logouts(logs: DataFrame) -> DataFrame:
@@ -186,7 +185,7 @@ def sequence_violations(incoming_logs: DataFrame, *user_tables: DataFrame) -> Da
     Of several records with one key, only the first delivered is looked at.
     """
     keyed = incoming_logs.dropna(subset=list(LOGS.key)).select("record_no", *LOGS.key, "event_type")
-    records = one_per_key(keyed, LOGS.key, lowest="record_no")
+    records = one_per_log_key(keyed, keep="first")
     found = [
         repeated_logouts(records).withColumn("rule", F.lit("repeated_logout")),
         unregistered_topics(records, *user_tables).withColumn("rule", F.lit("unregistered_topic")),

@@ -40,7 +40,7 @@ def is_recent(earlier: Column | str, later: Column | str) -> Column:
 def with_last_auth(logs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The logins, logouts and rows of the event types ``also``, with what came before them.
 
-    ``last_event`` and ``last_time`` describe the user's latest earlier login or logout, however old.
+    ``last_event`` and ``last_time`` are the user's latest earlier login or logout, however old.
     """
     if not also:
         rows = with_previous(auth_events(logs), user_timeline(), ["event_type", "log_time"])
@@ -49,8 +49,9 @@ def with_last_auth(logs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     times = {f"_{event}": F.when(is_event(event), F.col("log_time")) for event in AUTH_EVENTS}
     rows = with_running(logs.where(is_event(*AUTH_EVENTS, *also)), user_timeline(), maxima=times)
     last_time = F.greatest(*times)
-    last_event = F.coalesce(*[F.when(F.col(f"_{event}") == last_time, event) for event in AUTH_EVENTS])
-    return rows.withColumns({"last_event": last_event, "last_time": last_time}).drop(*times)
+    last_event = [F.when(F.col(f"_{event}") == last_time, event) for event in AUTH_EVENTS]
+    last = {"last_event": F.coalesce(*last_event), "last_time": last_time}
+    return rows.withColumns(last).drop(*times)
 
 
 def with_previous_auth(logs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -83,12 +84,16 @@ def sessions(logs: DataFrame) -> DataFrame:
 
     Of two logins in a row the later one counts, and a second logout ends nothing.
     """
+
+    def breaks(earlier: Column, later: Column) -> Column:
+        return (earlier.event_type == "logout") | (later.event_type == "login")
+
     stretches = runs(
         logs.where(is_event(*AUTH_EVENTS, *SESSION_ACTIONS.values())),
         user_timeline(),
-        ["event_type"],
-        breaks=lambda earlier, later: (earlier.event_type == "logout") | (later.event_type == "login"),
-        sums={name: is_event(event).cast("long") for name, event in SESSION_ACTIONS.items()},
+        ["log_time", "event_type"],
+        breaks,
+        sums={name: is_event(event).cast("int") for name, event in SESSION_ACTIONS.items()},
     )
     return stretches.where(
         (F.col("first.event_type") == "login")
@@ -163,7 +168,7 @@ def idle_visits(logs: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataFram
     visits = runs(
         logs,
         user_timeline(),
-        ["event_type"],
+        ["log_time", "event_type"],
         breaks=lambda earlier, later: later.log_time - earlier.log_time > interval(idle_limit),
         sums={"event_count": F.lit(1), "error_count": failed().cast("int")},
     )
@@ -183,25 +188,27 @@ def failed_login_bursts(
 ) -> DataFrame:
     """Runs of failed logins in quick succession on one account, and whether one then got in."""
 
+    def soon_after(earlier: Column, later: Column) -> Column:
+        return later.log_time - earlier.log_time <= interval(max_pause)
+
     def breaks(earlier: Column, later: Column) -> Column:
-        paused = later.log_time - earlier.log_time > interval(max_pause)
-        return paused | (earlier.server_response != "error")
+        return ~soon_after(earlier, later) | (earlier.server_response != later.server_response)
 
-    # A run takes in the login that ends it, so its last row tells how it ended.
     attempts = runs(
         logs.where(is_event("login")),
         user_timeline(),
-        ["server_response"],
+        ["log_time", "server_response"],
         breaks,
         sums={"failures": failed().cast("int")},
-        maxima={"last_time": F.when(failed(), F.col("log_time"))},
     )
+    last, following = F.col("last"), F.col("following")
+    got_in = (following.server_response == "success") & soon_after(last, following)
     return attempts.where(F.col("failures") >= min_failures).select(
         "user_id",
         F.col("first.log_time").alias("first_time"),
-        "last_time",
+        last.log_time.alias("last_time"),
         "failures",
-        (F.col("last.server_response") == "success").alias("then_succeeded"),
+        got_in.eqNullSafe(True).alias("then_succeeded"),
     )
 
 
@@ -212,7 +219,8 @@ def event_transitions(logs: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> Da
     )
     counted = (
         pairs.withColumn("gap_us", micros_between("previous.log_time", "log_time"))
-        .groupBy(F.col("previous.event_type").alias("from_event"), F.col("event_type").alias("to_event"))
+        .withColumns({"from_event": F.col("previous.event_type"), "to_event": F.col("event_type")})
+        .groupBy("from_event", "to_event")
         .agg(F.count("*").alias("transitions"), wide_sum("gap_us").cast("double").alias("gap_us"))
     )
     leaving = F.sum("transitions").over(Window.partitionBy("from_event"))

@@ -13,7 +13,7 @@ HOT_KEY_SAMPLE = 0.01
 # A key that misses this list holds under a thousandth of the rows, and joins without salt.
 MAX_HOT_KEYS = 1_000
 # A key with fewer rows than this troubles no task, whatever its share.
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 1_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,7 +26,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from file sizes, is within the session's limit."""
+    """Whether Spark's size estimate, based on file sizes, is within the session's limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
@@ -41,6 +41,11 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in counts.items() if count > enough]
 
 
+def is_hot(keys: Sequence[str], hot_keys: Sequence[int]) -> Column:
+    """The row's key is among those that :func:`hot_key_hashes` found."""
+    return F.xxhash64(*keys).isin(*hot_keys)
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -55,7 +60,7 @@ def salted_join(
     """
     if not hot_keys:
         return facts.join(dimension, list(keys), how)
-    pieces = F.when(F.xxhash64(*keys).isin(*hot_keys), shuffle_partitions(facts)).otherwise(1)
+    pieces = F.when(is_hot(keys, hot_keys), shuffle_partitions(facts)).otherwise(1)
     scattered = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")

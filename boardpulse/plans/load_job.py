@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardpulse.model import LOGS, USERS
+from boardpulse.functions.events import is_event
+from boardpulse.model import AUTH_EVENTS, LOGS, USERS
 from boardpulse.operators.defaults import normalize_users
 from boardpulse.operators.deliveries import check_log_records, refuse, refuse_unknown
 from boardpulse.operators.merges import check_user_records, refuse_superseded
-from boardpulse.operators.sequence_rules import STANDARD, Policy, is_accepted, judge_logs
+from boardpulse.operators.sequence_rules import STANDARD, is_accepted, judge_logs
 from boardpulse.operators.skew import union_all
 from boardpulse.plans.log_loads import check_keys
 from boardpulse.plans.validation_job import log_reasons
@@ -28,8 +29,24 @@ class LoadRun:
     dropped_logs: Mapping[str, int]
 
 
+def _held_back(records: DataFrame, users: DataFrame) -> DataFrame:
+    """The ``record_no`` and ``reason`` of the log records that are not to be stored.
+
+    ``records`` carry their key status. One that an earlier run has stored has no reason.
+    """
+    records = refuse(
+        records,
+        duplicate=F.col("key_repeated"),
+        already_stored=F.col("key_stored") & ~F.col("self_stored"),
+    )
+    in_sequence = records.where(is_accepted() & is_event(*AUTH_EVENTS, "create_topic"))
+    judged = judge_logs(in_sequence.drop("reason"), users, STANDARD.without_warnings())
+    found = [records.where(~is_accepted() | F.col("self_stored")), judged.where(~is_accepted())]
+    return union_all(found).select("record_no", "reason")
+
+
 def load_users_and_logs(
-    store: ForumStore, incoming_users: DataFrame, incoming_logs: DataFrame, policy: Policy = STANDARD
+    store: ForumStore, incoming_users: DataFrame, incoming_logs: DataFrame
 ) -> LoadRun:
     """Store each user's latest valid record and those users' valid log rows.
 
@@ -45,21 +62,19 @@ def load_users_and_logs(
         delivered = normalize_users(user_records.where(is_accepted())).select(*USERS.columns)
         users = delivered.unionByName(store.users.read().join(delivered, "user_id", "left_anti"))
 
-        log_records = refuse_unknown(
-            log_records, "user_id", users.select("user_id"), "unknown_user", incoming_logs
+        user_ids = users.select("user_id")
+        log_records = workspace.save(
+            refuse_unknown(log_records, "user_id", user_ids, "unknown_user", incoming_logs)
         )
-        log_records = refuse(
-            check_keys(log_records, store.logs, workspace),
-            duplicate=F.col("key_repeated"),
-            already_stored=F.col("key_stored") & ~F.col("self_stored"),
+        keyed = check_keys(log_records, store.logs, workspace)
+        held_back = workspace.save(_held_back(keyed, users))
+        run = LoadRun(
+            dropped_users=log_reasons("user records", user_records),
+            dropped_logs=log_reasons("log records", held_back),
         )
-        candidates = log_records.where(is_accepted()).drop("reason")
-        in_sequence = judge_logs(candidates, users, policy.without_warnings())
-        log_records = workspace.save(union_all([log_records.where(~is_accepted()), in_sequence]))
 
-        run = LoadRun(log_reasons("user records", user_records), log_reasons("log records", log_records))
         store.keep_refused(USERS, user_records)
-        store.keep_refused(LOGS, log_records)
+        store.keep_refused(LOGS, log_records.drop("reason").join(held_back, "record_no"))
         store.users.replace(users)
-        store.logs.append(log_records.where(is_accepted() & ~F.col("self_stored")))
+        store.logs.append(log_records.join(held_back, "record_no", "left_anti"))
     return run

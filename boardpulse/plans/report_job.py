@@ -15,10 +15,9 @@ from boardpulse.operators.alerts import THRESHOLDS, metric_range_checks, thresho
 from boardpulse.operators.calendar import in_period
 from boardpulse.operators.extracts import require_logs
 from boardpulse.operators.report import daily_totals, report_from_totals
-from boardpulse.operators.sequence_rules import STANDARD, Policy, judged_activity
+from boardpulse.operators.sequence_rules import STANDARD, Policy
 from boardpulse.period import Period, utc_now
 from boardpulse.sources.exports import export_alerts, export_report
-from boardpulse.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -66,25 +65,21 @@ def run_report(
     period, run_time = period or Period.yesterday(), run_time or utc_now()
     require_logs(logs, period)
     extract = in_period(logs, period.with_lookback(policy.lookback_days))
-    dropping = [*policy.row_rules(), *policy.drop]
-    rules = [*dropping, *policy.warn]
-
-    with Workspace(logs.sparkSession) as workspace:
-        totals = daily_totals(judged_activity(extract, users, policy), count_rules=rules)
-        totals, counts = workspace.save_and_measure(
-            totals.where(F.col("day") >= period.first), **{rule: F.sum(rule) for rule in rules}
-        )
-        dropped = {rule: counts[rule] for rule in dropping}
-        warned = {rule: counts[rule] for rule in policy.warn}
-        logger.info("%s: rows dropped by rule: %s", period, dropped)
-        logger.info("%s: rows kept with a warning: %s", period, warned)
-
-        report = report_from_totals(totals)
-        warn_out_of_range(metric_range_checks(report))
-        report_path = export_report(report, folder, run_time)
-        logger.info("%s: report written to %s", period, report_path)
-        alert_path = raise_alerts(threshold_breaches(totals, "day", thresholds), folder, run_time)
-
+    totals = daily_totals(extract, users, policy, count_rules=True)
+    # One row for each day of the period, whatever the size of the log.
+    days = totals.where(F.col("day") >= period.first).toArrow()
+    totals = logs.sparkSession.createDataFrame(days)
+
+    dropped = {rule: sum(days[rule].to_pylist()) for rule in (*policy.row_rules(), *policy.drop)}
+    warned = {rule: sum(days[rule].to_pylist()) for rule in policy.warn}
+    logger.info("%s: rows dropped by rule: %s", period, dropped)
+    logger.info("%s: rows kept with a warning: %s", period, warned)
+
+    report = report_from_totals(totals)
+    warn_out_of_range(metric_range_checks(report))
+    report_path = export_report(report, folder, run_time)
+    logger.info("%s: report written to %s", period, report_path)
+    alert_path = raise_alerts(threshold_breaches(totals, "day", thresholds), folder, run_time)
     if alert_path and fail_on_alert:
         raise AnomalyError(f"anomalies found, see {alert_path}")
     return ReportRun(report_path, alert_path, dropped, warned)

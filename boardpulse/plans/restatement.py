@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from boardpulse.functions.times import wall_time
 from boardpulse.model import LOGS
 from boardpulse.operators.calendar import distinct_days, on_days
+from boardpulse.operators.extracts import one_per_log_key
 from boardpulse.operators.report import days_affected_by, report_changes, report_for_days
 from boardpulse.operators.schema_rules import is_loadable
 from boardpulse.operators.sequence_rules import STANDARD, Policy
-from boardpulse.operators.skew import one_per_key
 from boardpulse.sources.store import with_log_layout
 from boardpulse.sources.workspace import materialize
 
@@ -32,7 +32,7 @@ def restate_reports(
     """
     past = incoming_logs.where(F.col("log_time") < wall_time(published_before))
     days = distinct_days(past)
-    first_records = one_per_key(past.where(is_loadable()), LOGS.key, lowest="record_no")
+    first_records = one_per_log_key(past.where(is_loadable()), keep="first")
     late = first_records.join(on_days(logs, days), list(LOGS.key), "left_anti")
     completed = logs.unionByName(materialize(with_log_layout(late).select(*logs.columns)))
     affected = days_affected_by(days, policy)

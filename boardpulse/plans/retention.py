@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import re
 
-from boardpulse.sources.store import Table
+from boardpulse.sources.atomic import Table
 
 logger = logging.getLogger(__name__)
 

@@ -1,4 +1,4 @@
-"""Validation as a job of its own: write the accepted and the dropped log rows apart."""
+"""Validation as a stage of its own: keep the dropped log rows and pass the accepted ones on."""
 
 from __future__ import annotations
 
@@ -31,22 +31,27 @@ def log_reasons(what: str, rows: DataFrame, reason: str = "reason") -> dict[str,
     return counts
 
 
-def _write_apart(rows: DataFrame, folder: str, reason: str) -> Validated:
-    """Write ``accepted=true`` and ``accepted=false`` into a new ``folder`` in one pass."""
-    rows.write.partitionBy("accepted").parquet(folder)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    dropped = stored.where(~F.col("accepted"))
-    return Validated(stored.where("accepted"), dropped, log_reasons("log rows", dropped, reason))
-
-
 def run_schema_validation(logs: DataFrame, folder: str) -> Validated:
-    """Split raw rows by the schema rules alone; ``violations`` lists all that a row breaks."""
-    return _write_apart(schema_validate(logs), folder, "violations")
+    """Split raw rows by the schema rules alone; ``violations`` lists all that a row breaks.
+
+    One pass writes both parts into a new ``folder``, as ``accepted=true`` and ``accepted=false``.
+    """
+    checked = schema_validate(logs)
+    checked.write.partitionBy("accepted").parquet(folder)
+    stored = logs.sparkSession.read.schema(checked.schema).parquet(folder)
+    accepted, dropped = stored.where("accepted"), stored.where(~F.col("accepted"))
+    return Validated(accepted, dropped, log_reasons("log rows", dropped, "violations"))
 
 
 def run_validation(
     logs: DataFrame, users: DataFrame, folder: str, policy: Policy = STANDARD
 ) -> Validated:
-    """Split a log by the schema and then the sequence rules; ``reason`` is the rule that drops."""
-    judged = judge_logs(logs, users, policy).withColumn("accepted", is_accepted())
-    return _write_apart(judged, folder, "reason")
+    """Split a log by the schema and then the sequence rules.
+
+    The dropped rows are written into a new ``folder``, each with the rule as its ``reason``. The
+    accepted ones, which are nearly the whole log, are not copied but left for the next stage.
+    """
+    judged = judge_logs(logs, users, policy)
+    judged.where(~is_accepted()).hint("rebalance").write.parquet(folder)
+    dropped = logs.sparkSession.read.schema(judged.schema).parquet(folder)
+    return Validated(judged.where(is_accepted()), dropped, log_reasons("log rows", dropped))

@@ -90,7 +90,7 @@ FROM (SELECT *, user_id IN {KNOWN_USERS} AS known FROM {CHECKED_RECORDS})
 def atomic_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each log delivery whole or not at all, and return the verdict on each."""
     data = ForumData(spark, data_dir)
-    return log_loads.load_whole_batches(new_store(spark, logs=data.logs).logs, data.incoming_logs)
+    return log_loads.load_whole_batches(new_store(spark, logs=data.logs), data.incoming_logs)
 
 
 ATOMIC_BATCH_LOAD_SQL = f"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boardpulse.operators import alerts, errors, report
-from boardpulse.operators.sequence_rules import accepted_activity
 from boardpulse.period import Period, utc_now
 from boardpulse.plans.report_job import raise_alerts, warn_out_of_range
 from boardpulse.queries.reports import DAILY_REPORT_SQL, REPORT_PERIOD
@@ -17,7 +16,7 @@ from boardpulse.sources.workspace import materialize, new_folder
 def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with too many anonymous messages or errors, which also go into an alert file."""
     data = ForumData(spark, data_dir)
-    totals = report.daily_totals(accepted_activity(data.logs, data.users))
+    totals = report.daily_totals(data.logs, data.users)
     breaches = materialize(alerts.threshold_breaches(totals).drop("base_count"))
     raise_alerts(breaches, new_folder(spark, "alerts"), utc_now())
     return breaches

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from boardpulse.model import DELETION_REQUESTS, LOGS, MESSAGES, TOPICS, USERS, Entity
-from boardpulse.operators.schema_rules import require_columns
+from boardpulse.model import (
+    DELETION_REQUESTS,
+    LOGS,
+    MESSAGES,
+    TOPICS,
+    USERS,
+    Entity,
+    require_columns,
+)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

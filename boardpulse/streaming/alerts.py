@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from boardpulse.functions.times import hour_of
 from boardpulse.model import INTEGER, LOGS, REAL, SERVER_RESPONSES, TEXT, TIME, schema_of
 from boardpulse.operators.alerts import THRESHOLDS, threshold_breaches, traffic_totals
-from boardpulse.sources.store import StreamBatch, Table
-from boardpulse.streaming.runner import StreamJob, drain, each_record_once
+from boardpulse.operators.report import TRAFFIC_COUNTS
+from boardpulse.sources.atomic import StreamBatch, Table
+from boardpulse.streaming.runner import StreamJob, drain, each_record_once, log_records
 
-COUNTS = ("responses", "errors", "messages", "anon_messages")
-HOURLY_TOTALS = schema_of(hour_start=TIME, **dict.fromkeys(COUNTS, INTEGER))
-HOURLY_ALERTS = schema_of(hour_start=TIME, rule=TEXT, value=REAL, threshold=REAL, base_count=INTEGER)
+HOURLY_TOTALS = schema_of(hour_start=TIME, **dict.fromkeys(TRAFFIC_COUNTS, INTEGER))
+HOURLY_ALERTS = schema_of(
+    hour_start=TIME, rule=TEXT, value=REAL, threshold=REAL, base_count=INTEGER
+)
 
 
 class HourlyAlerts(StreamJob):
@@ -25,6 +27,8 @@ class HourlyAlerts(StreamJob):
     from those again. So an alert is withdrawn when later rows bring its ratio back down.
     """
 
+    inputs = (log_records("user_id", "event_type", "server_response", "log_time"),)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -42,18 +46,22 @@ class HourlyAlerts(StreamJob):
     def transform(self, incoming_logs: DataFrame) -> DataFrame:
         answered = F.col("server_response").isin(*SERVER_RESPONSES)
         usable = incoming_logs.dropna(subset=list(LOGS.key)).where(answered)
-        needed = usable.select("record_no", "received_at", *LOGS.key, "event_type", "server_response")
-        return each_record_once(needed, self.redelivery_limit)
+        return each_record_once(usable, self.redelivery_limit)
 
     def store(self, rows: DataFrame, batch: StreamBatch) -> None:
         if self.totals.has_applied(batch):
             drain(rows)
-        added = traffic_totals(rows, self.member_ids, "hour_start", hour_of())
-        totals = added.unionByName(self.totals.read()).groupBy("hour_start")
         for table in (self.totals, self.alerts):
             table.discard_unused()
-        self.totals.replace(totals.agg(*[F.sum(name).alias(name) for name in COUNTS]), batch)
-        self.alerts.replace(threshold_breaches(self.totals.read(), "hour_start", self.thresholds), batch)
+        totals = (
+            traffic_totals(rows, self.member_ids, "hour_start", hour_of())
+            .unionByName(self.totals.read())
+            .groupBy("hour_start")
+            .agg(*[F.sum(name).alias(name) for name in TRAFFIC_COUNTS])
+        )
+        self.totals.replace(totals, batch)
+        breaches = threshold_breaches(self.totals.read(), "hour_start", self.thresholds)
+        self.alerts.replace(breaches, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

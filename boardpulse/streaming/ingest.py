@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from boardpulse.model import LOGS
 from boardpulse.operators.deliveries import check_log_records
 from boardpulse.plans.log_loads import append_records
-from boardpulse.sources.store import ForumStore, StreamBatch
+from boardpulse.sources.atomic import StreamBatch
+from boardpulse.sources.store import ForumStore
 from boardpulse.sources.workspace import Workspace
 from boardpulse.streaming.runner import StreamJob
 
@@ -19,6 +21,8 @@ class LogIngest(StreamJob):
     stream has no state to grow. The same check makes a repeated micro-batch harmless.
     """
 
+    inputs = (LOGS.incoming_schema,)
+
     def __init__(self, store: ForumStore) -> None:
         super().__init__(store.spark, f"{store.root}/streams/log_ingest")
         self.target = store

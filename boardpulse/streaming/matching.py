@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions.events import is_event, succeeded
 from boardpulse.functions.times import day_of, interval, micros_between, time_slice
-from boardpulse.model import DAY, FLAG, INTEGER, TEXT, TIME, schema_of
+from boardpulse.model import DAY, FLAG, INTEGER, MESSAGES, TEXT, TIME, part_of, schema_of
 from boardpulse.operators.calendar import distinct_days, widen_days
 from boardpulse.operators.skew import union_all
-from boardpulse.sources.store import StreamBatch, Table
-from boardpulse.streaming.runner import StreamJob
+from boardpulse.sources.atomic import StreamBatch, Table
+from boardpulse.streaming.runner import StreamJob, log_records
 
 # The writes and the message records seen so far, reduced to what matching needs.
 SIGHTINGS = schema_of(
@@ -57,8 +57,11 @@ def match_writes(sightings: DataFrame, max_delay: timedelta) -> DataFrame:
         & (time_slice(log_time, max_delay) == F.col("stretch"))
         & F.col("created_at").between(log_time, log_time + interval(max_delay))
     )
-    joined = writes.join(records, matches, "left")
-    return joined.withColumn("delay_us", micros_between(log_time, "created_at")).select(*MATCHES.names)
+    return (
+        writes.join(records, matches, "left")
+        .withColumn("delay_us", micros_between(log_time, "created_at"))
+        .select(*MATCHES.names)
+    )
 
 
 def _by_day(rows: DataFrame) -> DataFrame:
@@ -73,13 +76,18 @@ class MessageMatcher(StreamJob):
     the days that it touches again. A write shows as unmatched at once, until its message arrives.
     """
 
+    inputs = (
+        log_records("event_type", "object_id", "server_response", "log_time"),
+        part_of(MESSAGES.incoming_schema, "record_no", "id", "topic_id", "created_at"),
+    )
+
     def __init__(
         self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(minutes=10)
     ) -> None:
         super().__init__(spark, folder)
         self.max_delay = max_delay
-        self.sightings = Table(spark, f"{self.folder}/sightings", SIGHTINGS, "day", _by_day)
-        self.matches = Table(spark, f"{self.folder}/matches", MATCHES, "day", _by_day)
+        self.sightings = Table(spark, f"{self.folder}/sightings", SIGHTINGS, "day", prepare=_by_day)
+        self.matches = Table(spark, f"{self.folder}/matches", MATCHES, "day", prepare=_by_day)
 
     def transform(self, incoming_logs: DataFrame, incoming_messages: DataFrame) -> DataFrame:
         writes = incoming_logs.where(is_event("write_message") & succeeded()).select(

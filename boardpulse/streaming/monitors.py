@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardpulse.functions.times import day_of, interval, micros_between, midnight_of
 from boardpulse.model import DAY, INTEGER, TEXT, TIME, schema_of
 from boardpulse.operators.topics import topic_views
-from boardpulse.streaming.runner import AggregateJob, each_record_once
+from boardpulse.streaming.runner import AggregateJob, each_record_once, log_records
 
 
 class BusyTopics(AggregateJob):
@@ -19,6 +19,7 @@ class BusyTopics(AggregateJob):
     Counts only rise, so a window is stored from the moment that it qualifies.
     """
 
+    inputs = (log_records("event_type", "object_id", "server_response", "log_time"),)
     schema = schema_of(window_start=TIME, topic_id=TEXT, views=INTEGER, last_view=TIME)
     keys = ("window_start", "topic_id")
 
@@ -36,9 +37,9 @@ class BusyTopics(AggregateJob):
         self.redelivery_limit = redelivery_limit
 
     def transform(self, incoming_logs: DataFrame) -> DataFrame:
-        views = topic_views(incoming_logs).select("record_no", "received_at", "topic_id", "log_time")
+        views = topic_views(incoming_logs).dropna(subset="log_time")
         return (
-            each_record_once(views.dropna(subset="log_time"), self.redelivery_limit)
+            each_record_once(views, self.redelivery_limit)
             .groupBy(F.window("log_time", self.length, self.slide), "topic_id")
             .agg(F.count("*").alias("views"), F.max("log_time").alias("last_view"))
             .where(F.col("views") >= self.min_views)
@@ -52,6 +53,7 @@ class LateRows(AggregateJob):
     ``due_after`` is counted from the start of the day. A day with late records needs a rerun.
     """
 
+    inputs = (log_records("log_time"),)
     schema = schema_of(
         day=DAY,
         on_time=INTEGER,
@@ -73,7 +75,7 @@ class LateRows(AggregateJob):
         self.due_after, self.redelivery_limit = due_after, redelivery_limit
 
     def transform(self, incoming_logs: DataFrame) -> DataFrame:
-        timed = incoming_logs.select("record_no", "received_at", "log_time").dropna(subset="log_time")
+        timed = incoming_logs.dropna(subset="log_time")
         received, due = F.col("received_at"), midnight_of("log_time") + interval(self.due_after)
         return (
             each_record_once(timed, self.redelivery_limit)

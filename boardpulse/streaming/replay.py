@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.sources.files import Files, unique_name
-from boardpulse.streaming.runner import StreamJob, read_inbox
+from boardpulse.streaming.runner import StreamJob
 
 
 def _slice_numbers(rows: DataFrame, order: Column, slices: int) -> Column:
@@ -29,22 +29,19 @@ def replay(
     """
     files = Files(job.spark, job.folder)
     staging = f"{job.folder}/{unique_name('_replay')}"
-    inboxes = {f"inbox-{number}": rows for number, rows in enumerate(tables)}
-    slice_number = _slice_numbers(tables[0], order, slices)
+    inboxes = {f"{staging}/{n}": f"{job.folder}/inbox-{n}" for n in range(len(tables))}
+    slice_number = _slice_numbers(tables[0], order, slices).alias("slice")
     with ExitStack() as cleanup:
         cleanup.callback(files.remove_own, staging)
-        streams = []
-        for inbox, rows in inboxes.items():
-            sliced = rows.withColumn("slice", slice_number)
-            sliced.write.partitionBy("slice").parquet(f"{staging}/{inbox}")
-            files.make_folder(f"{job.folder}/{inbox}")
-            streams.append(read_inbox(job.spark, f"{job.folder}/{inbox}", rows.schema))
-
-        query = job.start(*streams, every="0 seconds")
+        for (staged, inbox), rows, schema in zip(inboxes.items(), tables, job.inputs, strict=True):
+            rows.select(*schema.names, slice_number).write.partitionBy("slice").parquet(staged)
+            files.make_folder(inbox)
+
+        query = job.start(*inboxes.values(), every="0 seconds")
         cleanup.callback(query.stop)
         for number in range(slices):
-            for inbox in inboxes:
-                if files.exists(part := f"{staging}/{inbox}/slice={number}"):
-                    files.publish(part, f"{job.folder}/{inbox}/{unique_name('slice')}")
+            for staged, inbox in inboxes.items():
+                if files.exists(part := f"{staged}/slice={number}"):
+                    files.publish(part, f"{inbox}/{unique_name('slice')}")
             query.processAllAvailable()
     return job.result()

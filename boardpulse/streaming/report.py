@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardpulse.model import LOGS
 from boardpulse.operators.calendar import distinct_days
 from boardpulse.operators.report import REPORT_SCHEMA, days_affected_by, report_for_days
 from boardpulse.operators.sequence_rules import STANDARD, Policy
-from boardpulse.sources.store import StreamBatch, Table, log_table
+from boardpulse.sources.atomic import StreamBatch, Table
+from boardpulse.sources.store import log_table
 from boardpulse.streaming.runner import StreamJob
 
 
@@ -20,6 +22,8 @@ class IncrementalReport(StreamJob):
     no watermark, and no row is ever too late.
     """
 
+    inputs = (LOGS.schema,)
+
     def __init__(
         self, spark: SparkSession, folder: str, users: DataFrame, policy: Policy = STANDARD
     ) -> None:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from boardpulse.model import INTEGER, schema_of
+from boardpulse.model import INTEGER, LOGS, part_of, schema_of
 from boardpulse.operators.skew import one_per_key
-from boardpulse.sources.store import StreamBatch, Table
+from boardpulse.sources.atomic import StreamBatch, Table
 
 # Unless the session chooses otherwise, state lives on the executors' disks rather than their heaps,
 # and each micro-batch saves only what it changed to the checkpoint.
@@ -33,6 +33,11 @@ STATE_SETTINGS = {
 COMPACT_AFTER = 20
 
 
+def log_records(*columns: str) -> StructType:
+    """The schema of delivered log records, reduced to their place in the queue and ``columns``."""
+    return part_of(LOGS.incoming_schema, "record_no", "received_at", *columns)
+
+
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -75,9 +80,11 @@ def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 class StreamJob(ABC):
     """A stream that maintains tables below ``folder``, where it also keeps its checkpoint.
 
-    Spark repeats a micro-batch that was cut short, so :meth:`store` must be safe to repeat.
+    ``inputs`` declares, for each inbox, the columns that the job reads from it. Spark repeats a
+    micro-batch that was cut short, so :meth:`store` must be safe to repeat.
     """
 
+    inputs: Sequence[StructType]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -96,13 +103,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, *inboxes: str, every: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Start the job. With an interval such as ``"1 minute"`` it runs until it is stopped."""
 
         def store_batch(rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.store(rows, StreamBatch(query_id, number))
 
+        streams = [
+            read_inbox(self.spark, inbox, schema, files_per_batch)
+            for inbox, schema in zip(inboxes, self.inputs, strict=True)
+        ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _default_settings(self.spark, STATE_SETTINGS):
             return (

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions.events import is_auth, is_event, succeeded
 from boardpulse.functions.times import day_of, micros_between
-from boardpulse.model import FLAG, INTEGER, LOGS, TEXT, TIME, schema_of
+from boardpulse.model import FLAG, INTEGER, LOGS, TEXT, TIME, part_of, schema_of
 from boardpulse.operators.extracts import auth_events
 from boardpulse.operators.histories import user_timeline, with_previous
 from boardpulse.operators.sessions import is_recent
-from boardpulse.sources.store import StreamBatch, Table
-from boardpulse.streaming.runner import AggregateJob, StreamJob
+from boardpulse.sources.atomic import StreamBatch, Table
+from boardpulse.streaming.runner import AggregateJob, StreamJob, log_records
 
 TRACKED_SESSIONS = schema_of(
     user_id=TEXT, login_time=TIME, end_time=TIME, outcome=TEXT, duration_us=INTEGER
@@ -29,13 +29,12 @@ class SessionTracker(StreamJob):
     state function per user, this spreads a busy account's micro-batch over many tasks.
     """
 
+    inputs = (part_of(LOGS.schema, "user_id", "log_time", "event_type"),)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = Table(spark, f"{self.folder}/sessions", TRACKED_SESSIONS, "outcome")
 
-    def transform(self, logs: DataFrame) -> DataFrame:
-        return logs.select("user_id", "log_time", "event_type")
-
     def store(self, rows: DataFrame, batch: StreamBatch) -> None:
         today = rows.agg(day_of(F.max("log_time"))).first()[0]
         if today is None:
@@ -43,7 +42,8 @@ class SessionTracker(StreamJob):
         still_open = self.table.read().where(F.col("outcome") == "open")
         carried = still_open.select("user_id", "login_time", F.lit("login"))
         backwards = replace(user_timeline(), order=[F.desc("log_time")])
-        events = with_previous(auth_events(rows).union(carried), backwards, ["event_type", "log_time"])
+        events = auth_events(rows).union(carried)
+        events = with_previous(events, backwards, ["event_type", "log_time"])
 
         following = F.col("previous")
         ended = is_recent("log_time", following.log_time)
@@ -74,7 +74,10 @@ class LoginState(AggregateJob):
     The state is two maxima per user, so neither a repeated nor a late row can set it back.
     """
 
-    schema = schema_of(user_id=TEXT, last_time=TIME, last_event=TEXT, auth_time=TIME, logged_in=FLAG)
+    inputs = (log_records("user_id", "event_type", "server_response", "log_time"),)
+    schema = schema_of(
+        user_id=TEXT, last_time=TIME, last_event=TEXT, auth_time=TIME, logged_in=FLAG
+    )
     keys = ("user_id",)
 
     def transform(self, incoming_logs: DataFrame) -> DataFrame:
