@@ -16,7 +16,7 @@ _RESOLUTION = 1_000_000
 
 
 class Draws:
-    """A source of draws for each value of ``key``. Draws with different purposes are independent."""
+    """Draws for each value of ``key``. Those with different purposes are independent."""
 
     def __init__(self, seed: int, *key: Column | str) -> None:
         self._seed, self._key = seed, key

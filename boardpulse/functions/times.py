@@ -64,7 +64,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 
 def time_slice(time: Column | str, width: timedelta) -> Column:
-    """The number of the ``width``-long stretch that holds ``time``; it never falls as time rises."""
+    """The number of the ``width``-long stretch that holds ``time``. It rises with the time."""
     return F.call_function("div", _column(time) - wall_time(EPOCH), interval(width))
 
 

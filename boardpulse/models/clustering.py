@@ -66,6 +66,17 @@ def _without_empty_groups(
     return centres, list(means.values())
 
 
+def _fit(profiles: DataFrame, k: int, seed: int) -> tuple[list[Point], list[Point]]:
+    """The centres and their groups' means. Up to ``k`` distinct profiles are their own centres."""
+    distinct = sorted(map(list, profiles.select(*EVENT_TYPES).distinct().take(k + 1)))
+    if len(distinct) <= k:
+        centres = distinct or [[0.0] * len(EVENT_TYPES)]
+        return centres, centres
+    vectors = profiles.select(array_to_vector(F.array(*EVENT_TYPES)).alias("features"))
+    fitted = KMeans(k=k, seed=seed, maxIter=100).fit(vectors).clusterCenters()
+    return _without_empty_groups(profiles, [centre.tolist() for centre in fitted], k)
+
+
 def cluster_users(logs: DataFrame, k: int = 4, min_events: int = 10, seed: int = 0) -> DataFrame:
     """Split the users with at least ``min_events`` rows into ``k`` groups by their mix of actions.
 
@@ -73,11 +84,7 @@ def cluster_users(logs: DataFrame, k: int = 4, min_events: int = 10, seed: int =
     distance from the user's profile to the mean of their group.
     """
     profiles = materialize(_profiles(logs, min_events))
-    centres = means = [[0.0] * len(EVENT_TYPES)]
-    if not profiles.isEmpty():
-        vectors = profiles.select(array_to_vector(F.array(*EVENT_TYPES)).alias("features"))
-        fitted = KMeans(k=k, seed=seed, maxIter=100).fit(vectors).clusterCenters()
-        centres, means = _without_empty_groups(profiles, [centre.tolist() for centre in fitted], k)
+    centres, means = _fit(profiles, k, seed)
     return (
         profiles.withColumn("cluster_id", _nearest(centres))
         .withColumn("distance", F.get(_distances(means), "cluster_id"))

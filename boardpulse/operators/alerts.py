@@ -17,7 +17,10 @@ from boardpulse.operators.report import TOLERANCE, metric_values
 THRESHOLDS = {"anon_message_share": 0.8, "error_rate": 0.5}
 
 # The numerator and denominator of each ratio.
-RATIOS = {"anon_message_share": ("anon_messages", "messages"), "error_rate": ("errors", "responses")}
+RATIOS = {
+    "anon_message_share": ("anon_messages", "messages"),
+    "error_rate": ("errors", "responses"),
+}
 
 # The least and greatest valid value of each report metric; None is no limit.
 METRIC_RANGES = {
@@ -32,8 +35,8 @@ METRIC_RANGES = {
 
 def _number_for(name: str, numbers: Mapping[str, float | None]) -> Column:
     """The number that ``numbers`` gives for the value of the column ``name``."""
-    choices = [F.when(F.col(name) == key, number) for key, number in numbers.items()]
-    return F.coalesce(*choices).cast("double")
+    values = [F.lit(number).cast("double") for number in numbers.values()]
+    return F.map_from_arrays(F.lit(list(numbers)), F.array(*values))[F.col(name)]
 
 
 def traffic_totals(logs: DataFrame, member_ids: DataFrame, period: str, start: Column) -> DataFrame:
@@ -97,7 +100,8 @@ def adaptive_alerts(
     from it, so one earlier outage does not hide the next.
     """
     ratios = alert_ratios(traffic_totals(logs, members(users), "day", day_of()), "day")
-    preceding = Window.partitionBy("rule").orderBy(F.unix_date("day")).rangeBetween(-history_days, -1)
+    by_day = Window.partitionBy("rule").orderBy(F.unix_date("day"))
+    preceding = by_day.rangeBetween(-history_days, -1)
     history, baseline = F.col("history"), F.col("baseline")
     excess = F.col("value") - (baseline + spreads * F.col("spread"))
     return (

@@ -48,14 +48,14 @@ def rolling_active_users(logs: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -
     An active day vouches for its user until that user's next active day. So on any day each user is
     vouched for at most once, and the distinct counts become sums over a calendar-sized table.
     """
-    longest = max(spans)
     timeline = Window.partitionBy("user_id").orderBy("day")
+    days_to_next = F.datediff(F.lead("day").over(timeline), "day")
     stretches = (
         logs.select("user_id", day_of().alias("day"))
         .distinct()
         .select(
             "day",
-            F.least(F.datediff(F.lead("day").over(timeline), "day"), F.lit(longest)).alias("length"),
+            F.least(days_to_next, F.lit(max(spans))).alias("length"),
             F.lag("day").over(timeline).isNull().alias("is_first"),
         )
         .groupBy("day", "length", "is_first")
@@ -95,7 +95,7 @@ def retention_cohorts(logs: DataFrame, horizon_days: int = 30) -> DataFrame:
     return (
         registrants.groupBy("cohort_day")
         .agg(F.count("*").alias("cohort_size"), F.array(*returns).alias("returns"))
-        .select("cohort_day", "cohort_size", F.posexplode("returns").alias("index", "returned_users"))
+        .select("*", F.posexplode("returns").alias("index", "returned_users"))
         .select(
             "cohort_day",
             (F.col("index") + 1).alias("day_offset"),
@@ -128,11 +128,12 @@ def _funnel_candidates(logs: DataFrame) -> DataFrame:
         }
         rows, stage_before = rows.withColumns(firsts), list(firsts)
         candidates += stage_before
-    return rows.where(time.isin(*map(F.col, candidates))).select("user_id", "event_type", "log_time")
+    is_candidate = time.isin(*map(F.col, candidates))
+    return rows.where(is_candidate).select("user_id", "event_type", "log_time")
 
 
 def signup_funnel(logs: DataFrame, limit: timedelta = timedelta(hours=168)) -> DataFrame:
-    """For each day's first-time visitors, how many go on to each stage, in order, within ``limit``."""
+    """How many of each day's new visitors go on to each stage, in order, within ``limit``."""
     time, whole_user = F.col("log_time"), Window.partitionBy("user_id")
     entry = F.min(F.when(is_event(FUNNEL["visited"]), time)).over(whole_user)
     rows = _funnel_candidates(logs).withColumn("visited", entry)
@@ -144,5 +145,8 @@ def signup_funnel(logs: DataFrame, limit: timedelta = timedelta(hours=168)) -> D
     return (
         rows.where(time == F.col("visited"))
         .groupBy(day_of("visited").alias("entry_day"))
-        .agg(*[F.count(stage).alias(stage) for stage in FUNNEL], F.avg(signup_sec).alias("avg_signup_sec"))
+        .agg(
+            *[F.count(stage).alias(stage) for stage in FUNNEL],
+            F.avg(signup_sec).alias("avg_signup_sec"),
+        )
     )

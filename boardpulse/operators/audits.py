@@ -22,7 +22,7 @@ def _newest_first() -> list[Column]:
 
 
 def recent_first_visits(logs: DataFrame, k: int) -> DataFrame:
-    """The ``k`` newest first visits. Each task keeps ``k`` rows, and only the winners are numbered."""
+    """The ``k`` newest first visits. Each task keeps ``k`` rows; the winners are numbered."""
     newest = logs.where(is_event("first_visit")).orderBy(*_newest_first()).limit(k)
     place = F.row_number().over(Window.orderBy(*_newest_first())).cast("long")
     return newest.select(place.alias("place"), "user_id", "log_time", "server_response")
@@ -50,7 +50,8 @@ def object_audit(
     history = History(
         ["object_type", "object_id"], ["log_time", "user_id"], time_slice("log_time", SLICE_WIDTH)
     )
-    counters = {"steps": F.lit(1), "deletions": (is_event("delete_topic") & succeeded()).cast("int")}
+    deletes = is_event("delete_topic") & succeeded()
+    counters = {"steps": F.lit(1), "deletions": deletes.cast("int")}
     return with_running(rows, history, sums=counters).select(
         "object_type",
         "object_id",
@@ -191,4 +192,4 @@ def reconcile_log_with_objects(
         "deletion_differs": is_topic & is_stored & (F.col("is_deleted") != F.col("deleted")),
     }
     finding = F.explode(F.array(*[F.when(found, name) for name, found in findings.items()]))
-    return objects.select("object_type", "object_id", finding.alias("finding")).dropna(subset="finding")
+    return objects.select("object_type", "object_id", finding.alias("finding")).dropna()

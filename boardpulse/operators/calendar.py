@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardpulse.functions.ratios import sum_if
 from boardpulse.functions.times import day_of, month_label, wall_time
 from boardpulse.period import Period
 
@@ -59,8 +60,8 @@ def period_calendar(spark: SparkSession, period: Period) -> DataFrame:
 
 def log_calendar(logs: DataFrame) -> DataFrame:
     """One ``day`` row for each day from the log's first to its last, empty days included."""
-    span = logs.agg(day_of(F.min("log_time")).alias("first"), day_of(F.max("log_time")).alias("last"))
-    return span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    span = logs.agg(F.min("log_time").alias("first"), F.max("log_time").alias("last"))
+    return span.select(F.explode(F.sequence(day_of("first"), day_of("last"))).alias("day"))
 
 
 def with_previous_day(daily: DataFrame, **counts: str) -> DataFrame:
@@ -77,7 +78,7 @@ def with_previous_day(daily: DataFrame, **counts: str) -> DataFrame:
         .agg(
             F.min("_ahead").alias("_ahead"),
             *[F.max(F.when(own, F.col(name))).alias(name) for name in kept],
-            *[F.sum(F.col(source) * F.col("_ahead")).alias(name) for name, source in counts.items()],
+            *[sum_if(~own, source).alias(name) for name, source in counts.items()],
         )
         .where(own)
         .drop("_ahead")

@@ -27,6 +27,10 @@ def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
+def _table_name(entity: Entity) -> Column:
+    return F.lit(entity.incoming_name).alias("table_name")
+
+
 def duplicate_keys(records: DataFrame, entity: Entity) -> DataFrame:
     """The keys that more than one delivered row holds. Rows with a null in the key are left out."""
     key_id, *key_time = entity.key
@@ -40,7 +44,7 @@ def duplicate_keys(records: DataFrame, entity: Entity) -> DataFrame:
         )
         .where(F.col("row_count") > 1)
         .select(
-            F.lit(entity.incoming_name).alias("table_name"),
+            _table_name(entity),
             F.col(key_id).alias("key_id"),
             F.coalesce(*key_time, F.lit(None).cast("timestamp_ntz")).alias("key_time"),
             "row_count",
@@ -59,14 +63,13 @@ def orphan_references(
     """
 
     def orphans(column: str, parent: Entity) -> DataFrame:
+        known = known_ids[parent].select(*parent.key).toDF("missing_id")
         return (
             records.dropna(subset=column)
             .groupBy(F.col(column).alias("missing_id"))
             .agg(F.count("*").alias("row_count"), F.min("record_no").alias("first_record_no"))
-            .join(known_ids[parent].select(*parent.key).toDF("missing_id"), "missing_id", "left_anti")
-            .select(
-                F.lit(entity.incoming_name).alias("table_name"), F.lit(column).alias("column_name"), "*"
-            )
+            .join(known, "missing_id", "left_anti")
+            .select(_table_name(entity), F.lit(column).alias("column_name"), "*")
         )
 
     return union_all(orphans(column, parent) for column, parent in entity.foreign_keys.items())
@@ -90,6 +93,5 @@ def column_constraints(records: DataFrame, entity: Entity) -> DataFrame:
         F.when(broken, F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule")))
         for name, rule, broken in _column_rules(entity)
     ]
-    table_name = F.lit(entity.incoming_name).alias("table_name")
-    exploded = records.select(table_name, "record_no", F.inline(F.array(*findings)))
+    exploded = records.select(_table_name(entity), "record_no", F.inline(F.array(*findings)))
     return exploded.dropna(subset="rule").distinct()

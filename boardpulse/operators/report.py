@@ -179,8 +179,11 @@ def report_for_days(
 
 def metric_values(report: DataFrame) -> DataFrame:
     """A report as ``(day, metric, value)`` rows, nulls included."""
-    numbers = report.select("day", *[F.col(name).cast("double") for name in METRICS])
-    return numbers.unpivot("day", list(METRICS), "metric", "value")
+    values = [
+        F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias("value"))
+        for name in METRICS
+    ]
+    return report.select("day", F.inline(F.array(*values)))
 
 
 def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:

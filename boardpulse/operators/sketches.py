@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches. Each task ships a summary of fixed size instead of its rows."""
+"""Estimates from mergeable sketches. Each task ships a summary of fixed size, not its rows."""
 
 from __future__ import annotations
 
@@ -117,7 +117,8 @@ def approx_heavy_hitters(logs: DataFrame, share: float = 0.0045) -> DataFrame:
         logs.groupBy(month_of().alias("log_month"))
         .agg(F.array(*summaries).alias("summaries"))
         .select("log_month", F.inline("summaries"))
-        .select("log_month", "kind", "total_rows", F.inline("top").alias("key_id", "estimated_rows"))
-        .where(F.col("key_id").isNotNull() & (F.col("estimated_rows") >= share * F.col("total_rows")))
+        .select("*", F.inline("top").alias("key_id", "estimated_rows"))
+        .dropna(subset="key_id")
+        .where(F.col("estimated_rows") >= share * F.col("total_rows"))
         .select("log_month", "kind", "key_id", "total_rows", "estimated_rows")
     )

@@ -89,9 +89,10 @@ def synthetic_logs(
     """
     draws = Draws(seed, "user_id", "log_time")
     anonymous, object_type = F.col("anonymous"), F.col("object_type")
+    keeps_to_the_rules = draws.happens("allowed", VISITOR_ALLOWED_SHARE)
     event_type = (
         F.when(~anonymous, draws.choice("event", MEMBER_EVENTS))
-        .when(draws.happens("allowed", VISITOR_ALLOWED_SHARE), draws.choice("event", VISITOR_EVENTS))
+        .when(keeps_to_the_rules, draws.choice("event", VISITOR_EVENTS))
         .otherwise(draws.choice("event", VISITOR_REFUSED_EVENTS))
     )
     object_no = F.when(object_type == "topic", draws.integer("topic", 1, topic_count)).when(

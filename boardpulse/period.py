@@ -29,6 +29,12 @@ class Period:
     def of_day(cls, day: date) -> Period:
         return cls(day, day)
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """``2026-07-01`` is one day, and ``2026-06-01..2026-07-15`` a range."""
+        first, _, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last or first))
+
     @classmethod
     def yesterday(cls) -> Period:
         return cls.of_day(utc_now().date() - timedelta(days=1))

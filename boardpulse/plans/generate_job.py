@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,16 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions.times import wall_time
 from boardpulse.model import LOGS, USERS, Entity
+from boardpulse.operators.audits import coverage_audit
 from boardpulse.operators.synthetic import synthetic_logs, synthetic_users
 from boardpulse.period import Period
 from boardpulse.plans.load_job import LoadRun, load_users_and_logs
 from boardpulse.sources.store import ForumStore
 
+logger = logging.getLogger(__name__)
+
+# How many days of activity are invented unless a period is given.
+GENERATED_DAYS = 35
 # Invented members signed up within this many days before their activity starts.
 SIGNUP_DAYS = 55
 
@@ -22,7 +28,9 @@ def signups_before(period: Period) -> Period:
     return Period.of_day(period.first - timedelta(days=1)).with_lookback(SIGNUP_DAYS - 1)
 
 
-def generate_forum(store: ForumStore, user_ids: DataFrame, period: Period, seed: int = 0) -> LoadRun:
+def generate_forum(
+    store: ForumStore, user_ids: DataFrame, period: Period, seed: int = 0
+) -> LoadRun:
     """Fill a store with invented profiles for ``user_ids`` and their activity during ``period``.
 
     The rows go through the ordinary load job as one delivery, so they meet every rule that real
@@ -39,4 +47,6 @@ def generate_forum(store: ForumStore, user_ids: DataFrame, period: Period, seed:
 
     users = synthetic_users(user_ids, signups_before(period), seed)
     logs = synthetic_logs(users, period, seed)
+    if thin_days := coverage_audit(logs, users).where(~F.col("passed")).count():
+        logger.warning("%s invented days fail the coverage audit; more users would help", thin_days)
     return load_users_and_logs(store, as_delivery(users, USERS), as_delivery(logs, LOGS))

@@ -9,7 +9,7 @@ from boardpulse.functions.events import failed
 from boardpulse.functions.times import month_of
 from boardpulse.model import LOGS, USERS
 from boardpulse.operators.extracts import known_user_logs
-from boardpulse.plans import load_job, log_loads, retention
+from boardpulse.plans import load_job, log_loads, upkeep
 from boardpulse.queries.shared_sql import KNOWN_USERS, LOADABLE, LOG_COLUMNS, accepted_sql
 from boardpulse.sources.store import new_store
 from boardpulse.sources.tables import ForumData
@@ -139,7 +139,7 @@ def expire_months(spark: SparkSession, data_dir: str, cutoff: str = "2026-06") -
     """Remove the log's months before a cut-off, and count each month's rows before and after."""
     log = new_store(spark, logs=ForumData(spark, data_dir).logs).logs
     before = materialize(log.read().groupBy("log_month").agg(F.count("*").alias("rows_before")))
-    expired = retention.expire_months(log, cutoff)
+    expired = upkeep.expire_months(log, cutoff)
     after = log.read().groupBy("log_month").agg(F.count("*").alias("rows_after"))
     return before.join(after, "log_month", "left").select(
         "log_month",

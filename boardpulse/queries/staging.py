@@ -6,9 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardpulse.model import LOGS
 from boardpulse.operators import synthetic
+from boardpulse.operators.extracts import known_user_logs
 from boardpulse.period import Period
-from boardpulse.plans.generate_job import signups_before
+from boardpulse.plans import generate_job
+from boardpulse.sources.store import new_store
 from boardpulse.sources.tables import ForumData
 
 STAGED_WEEK = Period(date(2026, 7, 20), date(2026, 7, 26))
@@ -17,7 +20,7 @@ STAGED_WEEK = Period(date(2026, 7, 20), date(2026, 7, 26))
 def synthetic_users(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """An invented profile for each of the forum's user ids; over half of them become members."""
     user_ids = ForumData(spark, data_dir).users
-    return synthetic.synthetic_users(user_ids, signups_before(STAGED_WEEK), seed)
+    return synthetic.synthetic_users(user_ids, generate_job.signups_before(STAGED_WEEK), seed)
 
 
 def synthetic_logs(
@@ -25,3 +28,13 @@ def synthetic_logs(
 ) -> DataFrame:
     """Invented activity for each of the forum's users, by the role that they have."""
     return synthetic.synthetic_logs(ForumData(spark, data_dir).users, period, seed)
+
+
+def generate_forum(
+    spark: SparkSession, data_dir: str, period: Period = STAGED_WEEK, seed: int = 0
+) -> DataFrame:
+    """Invent profiles and activity, validate and load them, and read the staging log back."""
+    store = new_store(spark)
+    generate_job.generate_forum(store, ForumData(spark, data_dir).users, period, seed)
+    loaded = known_user_logs(store.logs.read(), store.users.read())
+    return loaded.select(*LOGS.columns, "username")

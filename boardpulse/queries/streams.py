@@ -43,7 +43,7 @@ INCREMENTAL_REPORT_SQL = DAILY_REPORT_SQL
 
 def stream_ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log deliveries loaded continuously into the monthly store, each key once."""
-    job = LogIngest(new_store(spark))
+    job = LogIngest(spark, new_folder(spark, "ingest"), new_store(spark))
     stored = _in_delivery_order(job, ForumData(spark, data_dir).incoming_logs)
     return stored.select(*LOGS.columns, "record_no", "log_month")
 

@@ -11,6 +11,7 @@ folders of its own, and a small listing that is published last names the folders
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -65,9 +66,14 @@ class Table:
         """The folders that hold the table's rows, relative to its path."""
         return list(self._listing["folders"])
 
+    @property
+    def writes_by_partition(self) -> Counter[str]:
+        """How many of the folders belong to each partition."""
+        return Counter(sorted(map(self._partition_of, self.folders)))
+
     @property
     def partitions(self) -> list[str]:
-        return sorted({self._partition_of(folder) for folder in self.folders})
+        return list(self.writes_by_partition)
 
     def has_applied(self, batch: StreamBatch) -> bool:
         """Whether a change of this micro-batch is already in the table."""

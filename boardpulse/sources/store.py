@@ -72,6 +72,11 @@ class ForumStore:
         """The log deliveries that were refused as a whole, with what was wrong with each."""
         return Table(self.spark, f"{self.root}/quarantine/batches", REFUSED_BATCHES)
 
+    def fill(self, **contents: DataFrame) -> None:
+        """Make the given rows the whole of the table that each keyword names."""
+        for name, rows in contents.items():
+            getattr(self, name).replace(rows)
+
     def quarantine(self, entity: Entity) -> Table:
         """The refused raw records of an entity, each with its ``reason``."""
         schema = schema_of(entity.incoming_schema, reason=TEXT)
@@ -87,6 +92,5 @@ class ForumStore:
 def new_store(spark: SparkSession, **contents: DataFrame) -> ForumStore:
     """A store in a new shared folder. Each keyword names a table and gives its first rows."""
     store = ForumStore(spark, new_folder(spark, "store"))
-    for name, rows in contents.items():
-        getattr(store, name).append(rows)
+    store.fill(**contents)
     return store

@@ -52,7 +52,8 @@ class ForumData:
 
     def known_ids(self, entity: Entity) -> DataFrame:
         """The key of every stored or delivered row, valid or not, repeats included."""
-        return self.stored(entity).select(*entity.key).union(self.incoming(entity).select(*entity.key))
+        stored, delivered = self.stored(entity), self.incoming(entity)
+        return stored.select(*entity.key).union(delivered.select(*entity.key))
 
     @property
     def logs(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from boardpulse.model import LOGS
 from boardpulse.operators.deliveries import check_log_records
@@ -23,9 +23,9 @@ class LogIngest(StreamJob):
 
     inputs = (LOGS.incoming_schema,)
 
-    def __init__(self, store: ForumStore) -> None:
-        super().__init__(store.spark, f"{store.root}/streams/log_ingest")
-        self.target = store
+    def __init__(self, spark: SparkSession, folder: str, target: ForumStore) -> None:
+        super().__init__(spark, folder)
+        self.target = target
 
     def store(self, rows: DataFrame, batch: StreamBatch) -> None:
         with Workspace(self.spark) as workspace:

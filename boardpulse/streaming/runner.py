@@ -41,7 +41,7 @@ def log_records(*columns: str) -> StructType:
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere below ``inbox``, as a stream with a declared schema."""
+    """The Parquet files that arrive below ``inbox``, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -82,10 +82,11 @@ class LoginState(AggregateJob):
 
     def transform(self, incoming_logs: DataFrame) -> DataFrame:
         row = F.struct("log_time", "record_no", "event_type")
+        state_change = F.when(is_auth() & succeeded(), row)
         return (
             incoming_logs.dropna(subset=list(LOGS.key))
             .groupBy("user_id")
-            .agg(F.max(row).alias("last"), F.max(F.when(is_auth() & succeeded(), row)).alias("auth"))
+            .agg(F.max(row).alias("last"), F.max(state_change).alias("auth"))
             .select(
                 "user_id",
                 F.col("last.log_time").alias("last_time"),

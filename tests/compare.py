@@ -1,4 +1,4 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Reading results, and comparing them with one another and with DuckDB's."""
 
 from __future__ import annotations
 
@@ -10,20 +10,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """A connection in which each Parquet file of ``folder`` is a view."""
-    connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-    return connection
+def run_sql(sql: str, folder: str) -> pa.Table:
+    """Run a statement in DuckDB, with each Parquet file of ``folder`` as a view."""
+    with duckdb.connect() as connection:
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+        return connection.sql(sql).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> list[tuple]:
-    exact = [column.name for column in table.schema if not pa.types.is_floating(column.type)]
-    ordered = table.sort_by([(name, "ascending") for name in exact])
+    """Sorted by the exact columns first, so that floating-point noise does not move a row."""
+    columns = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
+    ordered = table.sort_by([(column.name, "ascending") for column in columns])
     return list(zip(*[column.to_pylist() for column in ordered.columns]))
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    return _in_order(run_sql(sql, folder))
+
+
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a frame as sorted tuples, with nulls last."""
+    return _in_order((frame.select(*columns) if columns else frame).toArrow())
+
+
+def values(frame: DataFrame, column: str) -> list:
+    return [value for (value,) in rows(frame, column)]
+
+
+def files_below(folder: str | Path) -> dict[Path, bytes]:
+    """The contents of each Parquet file, to see that a job left it alone."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*.parquet")}
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
@@ -41,5 +60,5 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
         assert all(map(_same, row, wanted_row)), (row, wanted_row)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
-    assert_same_rows(actual, duckdb_over(folder).sql(sql).to_arrow_table())
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+    assert_same_rows(actual, run_sql(sql, folder))

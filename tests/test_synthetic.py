@@ -1,0 +1,72 @@
+"""Invented data has the intended shape, repeats exactly, and loads like real data."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from boardpulse.functions.times import day_of
+from boardpulse.model import LOGS
+from boardpulse.operators import synthetic
+from boardpulse.operators.audits import coverage_audit, event_permissions
+from boardpulse.operators.schema_rules import is_loadable
+from boardpulse.period import Period
+from boardpulse.queries import staging
+from boardpulse.queries.quality import CLEAN_LOGS_SQL
+from tests.builders import write_forum
+from tests.compare import assert_matches_sql, assert_same_rows, rows
+
+USER_COUNT = 4_000
+DAYS = Period.parse("2026-06-29..2026-07-02")
+
+
+@pytest.fixture
+def users(spark):
+    user_ids = synthetic.synthetic_user_ids(spark, USER_COUNT)
+    return synthetic.synthetic_users(user_ids, Period.parse("2026-05-01..2026-05-31"))
+
+
+def test_members_have_a_whole_profile_and_visitors_only_an_id(users):
+    members = users.dropna()
+    assert members.count() == users.dropna(thresh=2).count()
+    assert members.count() / USER_COUNT == pytest.approx(synthetic.MEMBER_SHARE, abs=0.03)
+    assert members.where(F.month("created_at") != 5).isEmpty()
+    is_uuid = F.col("user_id").rlike("^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$")
+    assert users.where(is_uuid).select("user_id").distinct().count() == USER_COUNT
+
+
+def test_activity_is_loadable_has_a_key_and_the_intended_volume(users):
+    logs = synthetic.synthetic_logs(users, DAYS)
+    assert logs.where(is_loadable()).select(*LOGS.key).distinct().count() == logs.count()
+    per_day = logs.groupBy("user_id", day_of()).count()
+    active_days, fewest, most = per_day.agg(F.count("*"), F.min("count"), F.max("count")).first()
+    assert (fewest, most) == synthetic.EVENTS_PER_DAY
+    active_share = active_days / (USER_COUNT * DAYS.day_count)
+    assert active_share == pytest.approx(synthetic.ACTIVE_DAY_SHARE, abs=0.02)
+
+
+def test_every_day_passes_the_coverage_audit_and_forbidden_actions_fail(users):
+    logs = synthetic.synthetic_logs(users, DAYS)
+    assert rows(coverage_audit(logs, users), "passed") == [(True,)] * DAYS.day_count
+    success_share = (F.sum("succeeded") / F.sum("attempts")).alias("share")
+    assert rows(event_permissions(logs, users).groupBy("allowed").agg(success_share)) == [
+        (False, 0),
+        (True, pytest.approx(synthetic.SUCCESS_SHARE, abs=0.01)),
+    ]
+
+
+def test_rows_depend_on_the_seed_and_not_on_partitioning(users, configure):
+    day = Period.of_day(DAYS.first)
+    logs = synthetic.synthetic_logs(users, day).toArrow()
+    configure("spark.sql.shuffle.partitions", 3)
+    assert_same_rows(synthetic.synthetic_logs(users.repartition(5), day), logs)
+    assert synthetic.synthetic_logs(users, day, seed=1).count() != logs.num_rows
+
+
+def test_the_staging_log_is_the_invented_log_after_validation(spark, awkward, tmp_path):
+    users = staging.synthetic_users(spark, awkward)
+    logs = synthetic.synthetic_logs(users, staging.STAGED_WEEK)
+    invented = write_forum(
+        tmp_path, forum_users=users.toArrow().to_pylist(), forum_logs=logs.toArrow().to_pylist()
+    )
+    assert_matches_sql(staging.generate_forum(spark, awkward), CLEAN_LOGS_SQL, invented)
