@@ -39,3 +39,8 @@ def array_median(values: Column) -> Column:
     """The median of a non-empty array; an even count takes the mean of the middle two."""
     ordered, size = F.sort_array(values), F.size(values)
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
+def index_of_max(values: Column) -> Column:
+    """Where in an array its greatest value first stands, counted from 0."""
+    return (F.array_position(values, F.array_max(values)) - 1).cast("int")

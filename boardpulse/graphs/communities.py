@@ -19,13 +19,21 @@ from boardpulse.sources.workspace import Workspace, materialize
 
 
 def _ties(replies: DataFrame) -> DataFrame:
-    """Every tie in both directions, weighted by the replies between its two users."""
+    """Every tie in both directions, weighted by the replies between ``user_id`` and ``partner``.
+
+    The sweeps use their hashes, ``node`` and ``other``. Users with equal hashes would move as one,
+    and be told apart again when communities are split into their connected parts.
+    """
     directions = F.array(
-        F.struct(F.col("writer").alias("node"), F.col("author").alias("other")),
-        F.struct(F.col("author").alias("node"), F.col("writer").alias("other")),
+        F.struct(F.col("writer").alias("user_id"), F.col("author").alias("partner")),
+        F.struct(F.col("author").alias("user_id"), F.col("writer").alias("partner")),
+    )
+    return (
+        replies.select(F.inline(directions), "replies")
+        .groupBy("user_id", "partner")
+        .agg(F.sum("replies").alias("weight"))
+        .withColumns({"node": F.xxhash64("user_id"), "other": F.xxhash64("partner")})
     )
-    directed = replies.select(F.inline(directions), "replies")
-    return directed.groupBy("node", "other").agg(F.sum("replies").alias("weight"))
 
 
 def _singletons(ties: DataFrame) -> DataFrame:
@@ -70,7 +78,7 @@ def _follow(grouping: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move each user to where their community, as a node of the level, has gone."""
     gone_to = nodes.select("node", "community").toDF("community", "into")
     moved = lookup(grouping, gone_to, ["community"], spread_by="node")
-    return moved.select("node", "degree", F.col("into").alias("community"))
+    return moved.select("node", F.col("into").alias("community"))
 
 
 def _modularity(coarse_ties: DataFrame, total_weight: int) -> float:
@@ -84,7 +92,7 @@ def _modularity(coarse_ties: DataFrame, total_weight: int) -> float:
 def _group_nodes(
     ties: DataFrame, total_weight: int, sweeps: int, min_gain: float, workspace: Workspace
 ) -> DataFrame:
-    """Each node's ``degree`` and ``community``, after the last level that was worth its cost."""
+    """Each node's ``community`` after the last level that was worth its cost."""
     grouping = nodes = workspace.save(_singletons(ties))
     modularity, turns = -1.0, count()
     while True:
@@ -114,11 +122,10 @@ def discussion_communities(
         )
         grouping = _group_nodes(ties, sums["weight"] or 1, sweeps_per_level, min_gain, workspace)
         inner = _with_communities(ties, grouping).where("community = other_community")
-        parts = connected_components(inner.select("node", "other"), workspace)
+        parts = connected_components(inner.select("user_id", "partner"), workspace)
         return materialize(
-            grouping.join(parts, "node", "left").select(
-                F.col("node").alias("user_id"),
-                F.col("degree").alias("replies"),
-                F.coalesce("component", "node").alias("community_id"),
-            )
+            ties.groupBy("user_id")
+            .agg(F.sum("weight").alias("replies"))
+            .join(parts.toDF("user_id", "community_id"), "user_id", "left")
+            .withColumn("community_id", F.coalesce("community_id", "user_id"))
         )

@@ -2,18 +2,24 @@
 
 What users without replies pass on is spread evenly, just like the base score. So the ranks are
 proportional to the solution of ``score = 1 + damping * inflow(score)``, in which those users need
-no special treatment. That form also bounds its own error: if one more step moves no score by more
-than ``e``, every score is within the fraction ``e`` of its true value.
+no special treatment. That form has two more merits:
+
+- Whoever got no reply scores exactly 1, so only the replied-to authors take part in the steps.
+- It bounds its own error: if one more step moves no score by more than ``e``, every score is within
+  the fraction ``e`` of its true value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.exceptions import ConvergenceError
 from boardpulse.graphs.replies import reply_counts
-from boardpulse.operators.skew import hot_key_hashes, salted_join, union_all
+from boardpulse.operators.skew import hot_key_hashes, lookup, salted_join, union_all
 from boardpulse.sources.workspace import Workspace, materialize
 
 # Scores are written out, and checked, after this many steps.
@@ -32,24 +38,89 @@ def _participants(replies: DataFrame) -> DataFrame:
     )
 
 
-def _step(
-    scores: DataFrame, users: DataFrame, replies: DataFrame, hot: list[int], damping: float
-) -> DataFrame:
-    """``users`` with their score after each writer has passed theirs on, equally per reply."""
-    shares = scores.select(
-        F.col("user_id").alias("writer"), F.try_divide("score", "replies_written").alias("share")
+def _node(user_id: str, seed: int) -> Column:
+    """A number that stands for a user in the steps, at a fraction of the size of an id."""
+    return F.xxhash64(F.lit(seed), user_id)
+
+
+def _collision_free_seed(users: DataFrame) -> int:
+    def is_free(seed: int) -> bool:
+        return users.groupBy(_node("user_id", seed)).count().where("count > 1").isEmpty()
+
+    return next(filter(is_free, count()))
+
+
+@dataclass(frozen=True)
+class _AuthorGraph:
+    """The replied-to authors and the replies among them.
+
+    Each of ``links`` carries the ``share`` of its ``source``'s score that goes to a ``node``.
+    ``authors`` has each node's fixed ``inflow`` from all other users, and whether it ``writes``.
+    """
+
+    authors: DataFrame
+    links: DataFrame
+    hot_sources: list[int]
+
+    def step(self, scores: DataFrame, damping: float) -> DataFrame:
+        """Each author's ``score`` after all of them have passed theirs on once."""
+        sources = scores.select(F.col("node").alias("source"), "score")
+        flows = salted_join(self.links, sources, ["source"], "node", self.hot_sources, how="inner")
+        inflow = (F.col("share") * F.col("score")).alias("inflow")
+        return (
+            union_all([self.authors, flows.select("node", inflow)])
+            .groupBy("node")
+            .agg(F.max("writes").alias("writes"), (1 + damping * F.sum("inflow")).alias("score"))
+        )
+
+
+def _author_graph(
+    replies: DataFrame, users: DataFrame, seed: int, workspace: Workspace
+) -> _AuthorGraph:
+    replied_to = F.col("replies_received") > 0
+    writers = users.withColumnRenamed("user_id", "writer")
+    links = workspace.save(
+        lookup(replies, writers, ["writer"], spread_by="author").select(
+            F.when(replied_to, _node("writer", seed)).alias("source"),
+            _node("author", seed).alias("node"),
+            (F.col("replies") / F.col("replies_written")).alias("share"),
+        )
     )
-    flows = salted_join(replies, shares, ["writer"], "author", hot, how="inner").select(
-        F.col("author").alias("user_id"), (F.col("share") * F.col("replies")).alias("inflow")
+    own = users.where(replied_to).select(
+        _node("user_id", seed).alias("node"), (F.col("replies_written") > 0).alias("writes")
     )
-    return (
-        union_all([users, flows])
-        .groupBy("user_id")
-        .agg(
-            *[F.max(name).alias(name) for name in users.columns if name != "user_id"],
-            (1 + damping * F.zeroifnull(F.sum("inflow"))).alias("score"),
-        )
+    authors = (
+        union_all([own, links.where(F.col("source").isNull())])
+        .groupBy("node")
+        .agg(F.max("writes").alias("writes"), F.zeroifnull(F.sum("share")).alias("inflow"))
     )
+    links = links.dropna(subset="source")
+    return _AuthorGraph(workspace.save(authors), links, hot_key_hashes(links, ["source"]))
+
+
+def _settle(
+    graph: _AuthorGraph, damping: float, error: float, max_steps: int, workspace: Workspace
+) -> DataFrame:
+    """The authors' scores, once a step moves none of them by more than ``error``."""
+    score = F.col("score")
+    change, passed_on = score - F.col("before"), F.when(F.col("writes"), damping).otherwise(0)
+    scores = graph.authors.withColumn("score", 1 + damping * F.col("inflow"))
+    for _ in range(0, max_steps, STEPS_PER_CHECK):
+        for _ in range(STEPS_PER_CHECK - 1):
+            scores = graph.step(scores, damping)
+        before = workspace.save(scores.select("node", "score"))
+        scores, sums = workspace.save_and_measure(
+            graph.step(before, damping).join(before.toDF("node", "before"), "node"),
+            moved=F.zeroifnull(F.max(F.abs(change))),
+            kept=F.sum(score * (1 - passed_on)),
+            still_to_come=F.sum(change * passed_on),
+        )
+        if sums["moved"] <= error:
+            return scores
+        # The total is what the steps are slowest to get right. This factor makes what the authors
+        # keep equal to what they get from outside, as it is in the solution.
+        scores = scores.withColumn("score", score * (1 + sums["still_to_come"] / sums["kept"]))
+    raise ConvergenceError(f"influence has not settled after {max_steps} steps")
 
 
 def user_influence(
@@ -60,29 +131,14 @@ def user_influence(
     max_steps: int = 600,
 ) -> DataFrame:
     """Each replier's and replied-to author's PageRank, within the fraction ``tolerance``."""
-    score = F.col("score")
-    passed_on = F.when(F.col("replies_written") > 0, damping * score).otherwise(0)
     with Workspace(messages.sparkSession) as workspace:
         replies = workspace.save(reply_counts(messages, topics))
-        hot = hot_key_hashes(replies, ["writer"])
         users = workspace.save(_participants(replies))
-        scores = users.withColumn("score", F.lit(1.0))
-        for _ in range(0, max_steps, STEPS_PER_CHECK):
-            for _ in range(STEPS_PER_CHECK - 1):
-                scores = _step(scores, users, replies, hot, damping)
-            before = workspace.save(scores)
-            scores, sums = workspace.save_and_measure(
-                _step(before, before.withColumnRenamed("score", "before"), replies, hot, damping),
-                users=F.count("*"),
-                total=F.sum(score),
-                retained=F.sum(score - passed_on),
-                moved=F.max(F.abs(score - F.col("before"))),
-            )
-            # Dividing by the total can double the relative error.
-            if not sums["users"] or sums["moved"] <= tolerance / (2 + tolerance):
-                influence = (score / (sums["total"] or 1)).alias("influence")
-                return materialize(scores.select("user_id", *COUNTS, influence))
-            # In the solution, what is not passed on adds up to one per user. Scaling to that
-            # removes the error that the steps are slowest to remove.
-            scores = scores.withColumn("score", score * sums["users"] / sums["retained"])
-    raise ConvergenceError(f"influence is not within {tolerance} after {max_steps} steps")
+        seed = _collision_free_seed(users)
+        graph = _author_graph(replies, users, seed, workspace)
+        # Dividing by the total can double the relative error.
+        scores = _settle(graph, damping, tolerance / (2 + tolerance), max_steps, workspace)
+        scored = users.join(scores, _node("user_id", seed) == F.col("node"), "left")
+        scored = materialize(scored.select("user_id", *COUNTS, "score").fillna({"score": 1.0}))
+    influence = F.col("score") / scored.agg(F.sum("score")).scalar()
+    return scored.select("user_id", *COUNTS, influence.alias("influence"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardpulse.functions.ratios import sum_if
+from boardpulse.functions.ratios import index_of_max, sum_if
 from boardpulse.functions.times import MICROS_PER_SECOND, micros_between, wall_time
 from boardpulse.operators.histories import History, with_running
 from boardpulse.operators.skew import lookup, top_per_group
@@ -53,15 +53,17 @@ def _regroup(reads: DataFrame, readers: DataFrame, groups: int, workspace: Works
         shares=F.array(*[F.sum(F.col("votes")[n]) / F.sum("all_votes") for n in numbers]),
     )
 
-    def excess(n: int) -> Column:
-        from_others = F.col("votes")[n] - F.when(taste == n, F.col("vote")).otherwise(0)
-        by = F.avg(from_others / F.col("all_votes")) - (totals["shares"][n] or 0.0)
-        return F.struct(by.alias("by"), F.lit(n).alias("taste"))
-
+    from_others = [F.col("votes")[n] - (taste == n).cast("int") * F.col("vote") for n in numbers]
+    pulls = [F.sum(others / F.col("all_votes")) for others in from_others]
+    excess = F.zip_with(
+        "pulls", F.lit(totals["shares"]), lambda pull, share: pull / F.col("read") - share
+    )
     return (
         lookup(votes, audiences, ["topic_id"], spread_by="user_id", skewed_like=reads)
         .groupBy("user_id", "read")
-        .agg(F.array_max(F.array(*map(excess, numbers))).taste.alias("taste"))
+        .agg(F.array(*pulls).alias("pulls"))
+        .select("user_id", "read", excess.alias("excess"))
+        .select("user_id", "read", index_of_max(F.col("excess")).alias("taste"))
     )
 
 
@@ -112,7 +114,8 @@ def recommend_topics(
     Only views from before the day ``before`` are learned from.
     """
     with Workspace(logs.sparkSession) as workspace:
-        reads = workspace.save(_reads(logs, before))
+        # Ranges keep most readers' rows in one task, where they are summed before any shuffle.
+        reads = workspace.save(_reads(logs, before).repartitionByRange("user_id", "topic_id"))
         any_group = F.pmod(F.xxhash64("user_id"), groups).cast("int")
         readers = reads.groupBy("user_id").agg(F.count("*").alias("read"), any_group.alias("taste"))
         for _ in range(iterations):

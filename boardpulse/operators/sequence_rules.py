@@ -112,6 +112,12 @@ def judge_logs(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) ->
     )
 
 
+def dropped_rows(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The rows that :func:`judge_logs` drops. Rows that cannot matter stay out of the join."""
+    matters = is_event(*AUTH_EVENTS, "create_topic") | first_broken(policy.row_rules()).isNotNull()
+    return judge_logs(logs.where(matters), users, policy.without_warnings()).where(~is_accepted())
+
+
 def accepted_counts(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The ``responses`` and ``errors`` that :func:`judge_logs` accepts, per day and event type.
 

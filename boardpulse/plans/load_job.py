@@ -8,12 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardpulse.functions.events import is_event
-from boardpulse.model import AUTH_EVENTS, LOGS, USERS
+from boardpulse.model import LOGS, USERS
 from boardpulse.operators.defaults import normalize_users
 from boardpulse.operators.deliveries import check_log_records, refuse, refuse_unknown
 from boardpulse.operators.merges import check_user_records, refuse_superseded
-from boardpulse.operators.sequence_rules import STANDARD, is_accepted, judge_logs
+from boardpulse.operators.sequence_rules import dropped_rows, is_accepted
 from boardpulse.operators.skew import union_all
 from boardpulse.plans.log_loads import check_keys
 from boardpulse.plans.validation_job import log_reasons
@@ -39,10 +38,9 @@ def _held_back(records: DataFrame, users: DataFrame) -> DataFrame:
         duplicate=F.col("key_repeated"),
         already_stored=F.col("key_stored") & ~F.col("self_stored"),
     )
-    in_sequence = records.where(is_accepted() & is_event(*AUTH_EVENTS, "create_topic"))
-    judged = judge_logs(in_sequence.drop("reason"), users, STANDARD.without_warnings())
-    found = [records.where(~is_accepted() | F.col("self_stored")), judged.where(~is_accepted())]
-    return union_all(found).select("record_no", "reason")
+    out_of_sequence = dropped_rows(records.where(is_accepted()).drop("reason"), users)
+    found = union_all([records.where(~is_accepted() | F.col("self_stored")), out_of_sequence])
+    return found.select("record_no", "reason")
 
 
 def load_users_and_logs(

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.operators.schema_rules import schema_validate
-from boardpulse.operators.sequence_rules import STANDARD, Policy, is_accepted, judge_logs
+from boardpulse.operators.sequence_rules import (
+    STANDARD,
+    Policy,
+    dropped_rows,
+    is_accepted,
+    judge_logs,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -51,7 +57,7 @@ def run_validation(
     The dropped rows are written into a new ``folder``, each with the rule as its ``reason``. The
     accepted ones, which are nearly the whole log, are not copied but left for the next stage.
     """
+    dropped_rows(logs, users, policy).hint("rebalance").write.parquet(folder)
     judged = judge_logs(logs, users, policy)
-    judged.where(~is_accepted()).hint("rebalance").write.parquet(folder)
     dropped = logs.sparkSession.read.schema(judged.schema).parquet(folder)
     return Validated(judged.where(is_accepted()), dropped, log_reasons("log rows", dropped))

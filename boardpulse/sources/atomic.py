@@ -11,6 +11,7 @@ folders of its own, and a small listing that is published last names the folders
 from __future__ import annotations
 
 import json
+import secrets
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boardpulse.model import require_columns
-from boardpulse.sources.files import Files, unique_name
+from boardpulse.sources.files import Files
 from boardpulse.sources.workspace import no_rows
 
 
@@ -144,7 +145,7 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         rows = self._prepare(rows) if self._prepare else rows
         require_columns(rows.schema, self.schema, self.path)
-        write_id = unique_name(f"v{self._listing['version'] + 1}")
+        write_id = secrets.randbits(63)
         levels = [self._partition_column, "write"] if self._partition_column else ["write"]
         labelled = rows.select(*self.schema.names, F.lit(write_id).alias("write"))
         if self._sort_by:

@@ -37,7 +37,7 @@ class BusyTopics(AggregateJob):
         self.redelivery_limit = redelivery_limit
 
     def transform(self, incoming_logs: DataFrame) -> DataFrame:
-        views = topic_views(incoming_logs).dropna(subset="log_time")
+        views = topic_views(incoming_logs).drop("event_type", "server_response").dropna()
         return (
             each_record_once(views, self.redelivery_limit)
             .groupBy(F.window("log_time", self.length, self.slide), "topic_id")

@@ -32,6 +32,12 @@ class IncrementalReport(StreamJob):
         self.logs = log_table(spark, f"{self.folder}/logs")
         self.report = Table(spark, f"{self.folder}/report", REPORT_SCHEMA)
 
+    def transform(self, logs: DataFrame) -> DataFrame:
+        """Leave out the bulk of each row. The report only asks whether there are details."""
+        has_details = F.when(F.col("response_details").isNotNull(), "{}")
+        no_object = F.lit(None).cast("string")
+        return logs.withColumns({"response_details": has_details, "object_id": no_object})
+
     def store(self, rows: DataFrame, batch: StreamBatch) -> None:
         self.logs.append(rows, batch)
         days = days_affected_by(distinct_days(rows), self.policy)
