@@ -101,6 +101,11 @@ class Entity:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def id_columns(self) -> list[str]:
+        """The columns that are meant to hold UUIDs."""
+        return [name for name in self.columns if name == "id" or name.endswith("_id")]
+
     @property
     def stored_name(self) -> str:
         return f"forum_{self.name}"

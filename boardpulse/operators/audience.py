@@ -17,6 +17,7 @@ from boardpulse.functions.ratios import percent, sum_if
 from boardpulse.functions.times import MICROS_PER_SECOND, day_of, interval, micros_between
 from boardpulse.operators.calendar import log_calendar
 from boardpulse.operators.histories import user_timeline
+from boardpulse.operators.skew import lookup
 
 # The stages of the sign-up funnel, in order, and the event that reaches each.
 FUNNEL = {
@@ -42,6 +43,23 @@ def user_segments(logs: DataFrame, users: DataFrame) -> DataFrame:
     return known.join(activity, "user_id", "full").fillna({"segment": "unknown"}).fillna(0)
 
 
+def pre_signup_messages(logs: DataFrame, users: DataFrame) -> DataFrame:
+    """Each day's messages by people who are members now but were still visitors when they wrote.
+
+    The report goes by a user's current record, so its anonymous share of a past day sinks as that
+    day's visitors register. ``anon_then_pct`` is the share that does not change.
+    """
+    messages = lookup(logs.where(is_event("write_message")), users, ["user_id"], "log_time")
+    by_visitors = F.count_if(is_anonymous())
+    before_signup = F.count_if(~is_anonymous() & (F.col("log_time") < F.col("created_at")))
+    return messages.groupBy(day_of().alias("day")).agg(
+        F.count("*").alias("total_messages"),
+        before_signup.alias("pre_signup_messages"),
+        percent(by_visitors, F.count("*")).alias("anon_now_pct"),
+        percent(by_visitors + before_signup, F.count("*")).alias("anon_then_pct"),
+    )
+
+
 def rolling_active_users(logs: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
     """The exact distinct users of the last ``spans`` days, and the newcomers, for every day.
 

@@ -1,4 +1,4 @@
-"""Audits of raw deliveries against the keys and column constraints of the stored tables."""
+"""Audits of deliveries and stored tables against the constraints that a database enforces."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from boardpulse.functions.json_text import is_valid_json
 from boardpulse.model import Entity
 from boardpulse.operators.skew import union_all
 
+# A UUID in its usual 8-4-4-4-12 form, in either case.
+UUID_PATTERN = r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
+
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     """One row per column with its type, the table's row count and the column's nulls."""
@@ -95,3 +98,49 @@ def column_constraints(records: DataFrame, entity: Entity) -> DataFrame:
     ]
     exploded = records.select(_table_name(entity), "record_no", F.inline(F.array(*findings)))
     return exploded.dropna(subset="rule").distinct()
+
+
+def malformed_ids(records: DataFrame, entity: Entity) -> DataFrame:
+    """One row per delivered record and id column whose non-null ``value`` is no UUID."""
+    ids = [
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"))
+        for name in entity.id_columns
+    ]
+    exploded = records.select(_table_name(entity), "record_no", F.inline(F.array(*ids)))
+    return exploded.where(~F.col("value").rlike(UUID_PATTERN)).distinct()
+
+
+def _violations(rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """One row for each ``(column_name, rule)`` in ``counts``, with the value of its aggregate."""
+    findings = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(rule).alias("rule"),
+            F.zeroifnull(count).alias("violations"),
+        )
+        for (name, rule), count in counts.items()
+    ]
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def _table_integrity(entity: Entity, tables: Mapping[Entity, DataFrame]) -> Iterator[DataFrame]:
+    rows = tables[entity]
+    by_column = {(name, rule): F.count_if(broken) for name, rule, broken in _column_rules(entity)}
+    yield _violations(rows, by_column)
+
+    shared_keys = rows.groupBy(*entity.key).count().where(F.col("count") > 1)
+    yield _violations(shared_keys, {(",".join(entity.key), "primary_key"): F.sum("count")})
+
+    for name, parent in entity.foreign_keys.items():
+        known = tables[parent].select(*parent.key).toDF(name)
+        orphans = rows.dropna(subset=name).groupBy(name).count().join(known, name, "left_anti")
+        yield _violations(orphans, {(name, "foreign_key"): F.sum("count")})
+
+
+def integrity_report(tables: Mapping[Entity, DataFrame]) -> DataFrame:
+    """For every constraint of the stored tables, how many rows break it, zeros included."""
+    return union_all(
+        findings.select(F.lit(entity.stored_name).alias("table_name"), "*")
+        for entity in tables
+        for findings in _table_integrity(entity, tables)
+    )

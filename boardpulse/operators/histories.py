@@ -9,7 +9,7 @@ the plain window, whatever the width of the slices.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -37,6 +37,10 @@ class History:
     order: Sequence[Column | str]
     slice: Column
 
+    def backwards(self) -> History:
+        """The same histories from their end, so that a row's previous one is really its next."""
+        return replace(self, order=[F.desc(column) for column in self.order])
+
     def window(self, part: str) -> WindowSpec:
         # With the part first, the sort rarely has to compare the equal ids of a busy key.
         return Window.partitionBy(part, *self.keys).orderBy(*self.order)

@@ -86,6 +86,13 @@ def lookup(
     return salted_join(facts, dimension, keys, spread_by, hot_keys, how)
 
 
+def even_cuts(rows: DataFrame, number: Column, ranges: int) -> list[float]:
+    """Ascending values of ``number`` that cut the rows into about equally large ``ranges``."""
+    shares = [place / ranges for place in range(1, ranges)]
+    numbers = rows.select(number.alias("number"))
+    return sorted(set(numbers.approxQuantile("number", shares, relativeError=0.1 / ranges)))
+
+
 def one_per_key(rows: DataFrame, keys: Sequence[str], lowest: Column | str) -> DataFrame:
     """For each key, the row with the least value of ``lowest``.
 

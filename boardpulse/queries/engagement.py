@@ -27,6 +27,22 @@ FROM forum_logs FULL JOIN forum_users u USING (user_id) GROUP BY ALL
 """
 
 
+def pre_signup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily anonymous share by who was a visitor then, beside that by who is one now."""
+    data = ForumData(spark, data_dir)
+    return audience.pre_signup_messages(data.logs, data.users)
+
+
+PRE_SIGNUP_MESSAGES_SQL = f"""
+SELECT log_time::DATE AS day, count(*) AS total_messages,
+    count(*) FILTER (username <> '' AND log_time < created_at) AS pre_signup_messages,
+    100 * avg(({ANONYMOUS})::INT) AS anon_now_pct,
+    100 * avg(({ANONYMOUS} OR log_time < created_at)::INT) AS anon_then_pct
+FROM forum_logs LEFT JOIN forum_users USING (user_id)
+WHERE event_type = 'write_message' GROUP BY day
+"""
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, 7-day and 30-day active users, and newcomers, for every day."""
     return audience.rolling_active_users(ForumData(spark, data_dir).logs)

@@ -9,6 +9,7 @@ from boardpulse.period import Period, utc_now
 from boardpulse.plans.report_job import raise_alerts, warn_out_of_range
 from boardpulse.queries.reports import DAILY_REPORT_SQL, REPORT_PERIOD
 from boardpulse.queries.shared_sql import ACCEPTED, ANONYMOUS, string_member_sql
+from boardpulse.sources.exports import read_alerts
 from boardpulse.sources.tables import ForumData
 from boardpulse.sources.workspace import materialize, new_folder
 
@@ -33,6 +34,16 @@ WHERE value > threshold
 """
 
 
+def export_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the alert file for the whole log, and read the alerts back from its lines."""
+    data = ForumData(spark, data_dir)
+    breaches = alerts.threshold_breaches(report.daily_totals(data.logs, data.users))
+    return read_alerts(spark, raise_alerts(breaches, new_folder(spark, "alerts"), utc_now()))
+
+
+EXPORT_ALERTS_SQL = ANOMALY_ALERTS_SQL
+
+
 def adaptive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two alert ratios of each day, judged against their own last two weeks."""
     data = ForumData(spark, data_dir)

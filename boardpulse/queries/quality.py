@@ -242,3 +242,72 @@ FROM (
     FROM incoming_messages)
 WHERE found[3]
 """
+
+
+def malformed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered ids that the store takes, but a database's UUID columns would refuse."""
+    data = ForumData(spark, data_dir)
+    return union_all(
+        constraints.malformed_ids(data.incoming(entity), entity) for entity in ENTITIES
+    )
+
+
+MALFORMED_IDS_SQL = """
+SELECT DISTINCT table_name, record_no, column_name, value
+FROM (
+    SELECT 'incoming_logs' AS table_name, * FROM incoming_logs
+    UNION ALL BY NAME SELECT 'incoming_users' AS table_name, * FROM incoming_users
+    UNION ALL BY NAME SELECT 'incoming_topics' AS table_name, * FROM incoming_topics
+    UNION ALL BY NAME SELECT 'incoming_messages' AS table_name, * FROM incoming_messages)
+UNPIVOT (value FOR column_name IN (id, user_id, topic_id, object_id))
+WHERE lower(value) IS DISTINCT FROM try_cast(value AS UUID)::VARCHAR
+"""
+
+
+def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each key, reference and column constraint of the four tables."""
+    data = ForumData(spark, data_dir)
+    return constraints.integrity_report({entity: data.stored(entity) for entity in ENTITIES})
+
+
+STORE_INTEGRITY_SQL = f"""
+WITH checks AS (
+    SELECT 'forum_logs' AS table_name, [
+        ('user_id,log_time', 'primary_key', count_if(holders > 1)),
+        ('user_id', 'foreign_key', count_if(user_id NOT IN (SELECT user_id FROM forum_users))),
+        ('user_id', 'not_null', count_if(user_id IS NULL)),
+        ('event_type', 'not_null', count_if(event_type IS NULL)),
+        ('server_response', 'not_null', count_if(server_response IS NULL)),
+        ('log_time', 'not_null', count_if(log_time IS NULL)),
+        ('event_type', 'value_list', count_if(event_type NOT IN {EVENT_TYPE_LIST})),
+        ('object_type', 'value_list', count_if(object_type NOT IN ('topic', 'message'))),
+        ('server_response', 'value_list', count_if(server_response NOT IN ('success', 'error'))),
+        ('response_details', 'valid_json', count_if(NOT json_valid(response_details)))] AS found
+    FROM (SELECT *, count(*) OVER (PARTITION BY user_id, log_time) AS holders FROM forum_logs)
+    UNION ALL
+    SELECT 'forum_users', [
+        ('user_id', 'primary_key', count_if(holders > 1)),
+        ('user_id', 'not_null', count_if(user_id IS NULL)),
+        ('created_at', 'not_null', count_if(created_at IS NULL)),
+        ('username', 'max_length', count_if(length(username) > 50)),
+        ('email', 'max_length', count_if(length(email) > 100))]
+    FROM (SELECT *, count(*) OVER (PARTITION BY user_id) AS holders FROM forum_users)
+    UNION ALL
+    SELECT 'forum_topics', [
+        ('id', 'primary_key', count_if(holders > 1)),
+        ('user_id', 'foreign_key', count_if(user_id NOT IN (SELECT user_id FROM forum_users))),
+        ('id', 'not_null', count_if(id IS NULL)),
+        ('title', 'not_null', count_if(title IS NULL))]
+    FROM (SELECT *, count(*) OVER (PARTITION BY id) AS holders FROM forum_topics)
+    UNION ALL
+    SELECT 'forum_messages', [
+        ('id', 'primary_key', count_if(holders > 1)),
+        ('user_id', 'foreign_key', count_if(user_id NOT IN (SELECT user_id FROM forum_users))),
+        ('topic_id', 'foreign_key', count_if(topic_id NOT IN (SELECT id FROM forum_topics))),
+        ('id', 'not_null', count_if(id IS NULL)),
+        ('content', 'not_null', count_if(content IS NULL))]
+    FROM (SELECT *, count(*) OVER (PARTITION BY id) AS holders FROM forum_messages))
+SELECT table_name, finding[1] AS column_name, finding[2] AS rule,
+    coalesce(finding[3], 0)::BIGINT AS violations
+FROM (SELECT table_name, unnest(found) AS finding FROM checks)
+"""

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from boardpulse.model import require_columns
 from boardpulse.sources.files import Files
-from boardpulse.sources.workspace import no_rows
+from boardpulse.sources.workspace import no_rows, parquet_writer
 
 
 class StreamBatch(NamedTuple):
@@ -150,7 +150,7 @@ class Table:
         labelled = rows.select(*self.schema.names, F.lit(write_id).alias("write"))
         if self._sort_by:
             labelled = labelled.sortWithinPartitions(*levels, *self._sort_by)
-        labelled.write.partitionBy(*levels).mode("append").parquet(self.path)
+        parquet_writer(labelled).partitionBy(*levels).mode("append").parquet(self.path)
         candidates = [f"{parent}write={write_id}" for parent in self._parents()]
         written = [folder for folder in candidates if self._files.exists(f"{self.path}/{folder}")]
         self._own_folders.update(written)

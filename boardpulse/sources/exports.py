@@ -6,13 +6,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardpulse.model import DAY, REAL, TEXT, schema_of
 from boardpulse.operators.report import REPORT_SCHEMA
 from boardpulse.sources.files import Files, unique_name
+from boardpulse.sources.workspace import no_rows
 
 # The names of the exported files, as strftime patterns for the time of the run.
 REPORT_FILE = "result_file_%Y-%m-%d_%H-%M-%S.csv"
 ALERT_FILE = "report_%Y-%m-%d_%H-%M-%S.txt"
 
+# The words of an alert line, such as "2026-07-01 error_rate 0.75 exceeds 0.5".
+ALERT_LINE = schema_of(day=DAY, rule=TEXT, value=REAL, verb=TEXT, threshold=REAL)
+
 
 def export_report(report: DataFrame, folder: str, run_time: datetime) -> str:
     """Write a report as one CSV file with a header, in day order, and return its path.
@@ -45,7 +50,14 @@ def export_alerts(alerts: DataFrame, folder: str, run_time: datetime) -> str | N
     found = sorted(alerts.select("day", "rule", "value", "threshold").collect())
     if not found:
         return None
-    lines = [f"{day} {rule} {value} is above {limit}\n" for day, rule, value, limit in found]
+    lines = [f"{day} {rule} {value} exceeds {limit}\n" for day, rule, value, limit in found]
     path = f"{folder}/{run_time.strftime(ALERT_FILE)}"
     Files(alerts.sparkSession, folder).publish_text(path, "".join(lines))
     return path
+
+
+def read_alerts(spark: SparkSession, path: str | None) -> DataFrame:
+    """The alerts in what :func:`export_alerts` returned."""
+    if path is None:
+        return no_rows(spark, ALERT_LINE).drop("verb")
+    return spark.read.csv(path, ALERT_LINE, sep=" ", mode="FAILFAST").drop("verb")

@@ -9,13 +9,20 @@ from __future__ import annotations
 import tempfile
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boardpulse.exceptions import ConfigurationError
 from boardpulse.sources.files import Files, unique_name
 
+ROWS_PER_GROUP = 200_000
+
+
+def parquet_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer of moderate row groups, so that several tasks can share a file or skip parts."""
+    return frame.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs all of its tasks in its own process."""
@@ -46,7 +53,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+    parquet_writer(frame).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

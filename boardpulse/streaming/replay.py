@@ -8,17 +8,12 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardpulse.operators.skew import even_cuts
 from boardpulse.sources.files import Files, unique_name
+from boardpulse.sources.workspace import parquet_writer
 from boardpulse.streaming.runner import StreamJob
 
 
-def _slice_numbers(rows: DataFrame, order: Column, slices: int) -> Column:
-    """Which of ``slices`` about equally large ranges of ``order`` a row is in, from 0."""
-    quantiles = [number / slices for number in range(1, slices)]
-    cuts = rows.select(order.alias("position")).approxQuantile("position", quantiles, 0.01)
-    return sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-
-
 def replay(
     job: StreamJob, tables: Sequence[DataFrame], order: Column, slices: int = 3
 ) -> DataFrame:
@@ -30,11 +25,13 @@ def replay(
     files = Files(job.spark, job.folder)
     staging = f"{job.folder}/{unique_name('_replay')}"
     inboxes = {f"{staging}/{n}": f"{job.folder}/inbox-{n}" for n in range(len(tables))}
-    slice_number = _slice_numbers(tables[0], order, slices).alias("slice")
+    cuts = even_cuts(tables[0], order, slices)
+    slice_number = sum(((order > cut).cast("int") for cut in cuts), F.lit(0)).alias("slice")
     with ExitStack() as cleanup:
         cleanup.callback(files.remove_own, staging)
         for (staged, inbox), rows, schema in zip(inboxes.items(), tables, job.inputs, strict=True):
-            rows.select(*schema.names, slice_number).write.partitionBy("slice").parquet(staged)
+            sliced = rows.select(*schema.names, slice_number)
+            parquet_writer(sliced).partitionBy("slice").parquet(staged)
             files.make_folder(inbox)
 
         query = job.start(*inboxes.values(), every="0 seconds")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +39,8 @@ class SessionTracker(StreamJob):
             return
         still_open = self.table.read().where(F.col("outcome") == "open")
         carried = still_open.select("user_id", "login_time", F.lit("login"))
-        backwards = replace(user_timeline(), order=[F.desc("log_time")])
         events = auth_events(rows).union(carried)
-        events = with_previous(events, backwards, ["event_type", "log_time"])
+        events = with_previous(events, user_timeline().backwards(), ["event_type", "log_time"])
 
         following = F.col("previous")
         ended = is_recent("log_time", following.log_time)

@@ -55,8 +55,8 @@ def test_a_period_is_written_in_day_order_with_a_line_per_alert(spark, run, tmp_
         worked_example.REPORT
     )
     assert (tmp_path / ALERT_NAME).read_text().splitlines() == [
-        "2026-06-02 anon_message_share 1.0 is above 0.8",
-        "2026-06-02 error_rate 0.75 is above 0.5",
+        "2026-06-02 anon_message_share 1.0 exceeds 0.8",
+        "2026-06-02 error_rate 0.75 exceeds 0.5",
     ]
 
 

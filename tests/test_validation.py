@@ -9,7 +9,7 @@ from boardpulse.exceptions import SchemaMismatchError
 from boardpulse.functions.times import EPOCH
 from boardpulse.model import LOGS, TOPICS, USERS
 from boardpulse.operators.audits import object_audit
-from boardpulse.operators.constraints import column_constraints
+from boardpulse.operators.constraints import column_constraints, integrity_report, malformed_ids
 from boardpulse.operators.defaults import apply_defaults
 from boardpulse.operators.schema_rules import schema_validate
 from boardpulse.operators.sequence_rules import Policy, judge_logs
@@ -88,6 +88,19 @@ def test_lengths_are_counted_in_code_points(spark):
     assert rows(found, "record_no", "column_name", "rule") == [(2, "username", "max_length")]
 
 
+def test_only_the_usual_form_of_a_uuid_passes(spark):
+    usual = "0f8fad5b-d9cb-469f-a165-70867728950e"
+    ids = [usual, usual.upper(), None, usual + "\n", usual.replace("-", ""), ""]
+    found = malformed_ids(delivery_of(spark, USERS, *map(user, ids)), USERS)
+    assert values(found, "record_no") == [4, 5, 6]
+
+
+def test_the_integrity_report_counts_every_row_of_a_repeated_key(spark):
+    users = users_of(spark, user("a"), user("a"), user("b", created_at=None))
+    broken = integrity_report({USERS: users}).where("violations > 0").drop("table_name")
+    assert rows(broken) == [("created_at", "not_null", 1), ("user_id", "primary_key", 2)]
+
+
 def test_absent_columns_get_their_defaults(spark):
     load_time = at("08-10 06:00")
     topics = frame(spark, TOPICS.schema, [topic("t", "u")]).drop("is_deleted", "created_at")
