@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 from argparse import ArgumentParser, Namespace
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardpulse.functions.times import month_label
 from boardpulse.operators.sequence_rules import STANDARD, STRICT
 from boardpulse.period import Period
 from boardpulse.plans.database_job import ForumDatabase
@@ -78,7 +80,12 @@ def generation(parser: ArgumentParser) -> None:
 
 
 def cutoff(parser: ArgumentParser) -> None:
-    parser.add_argument("--before", required=True, metavar="YYYY-MM", help="the first month kept")
+    def month(text: str) -> str:
+        return month_label(datetime.strptime(text, "%Y-%m"))
+
+    parser.add_argument(
+        "--before", required=True, type=month, metavar="YYYY-MM", help="the first month to keep"
+    )
 
 
 def stream(parser: ArgumentParser) -> None:
@@ -109,8 +116,7 @@ def open_logs_and_users(
 ) -> tuple[DataFrame, DataFrame]:
     """The two tables from the chosen source. A database sends only the ``needed`` days."""
     if args.jdbc_url:
-        forum = open_database(spark, args)
-        return forum.logs(needed), forum.users()
+        return open_database(spark, args).snapshot(needed)
     if args.store:
         stored = ForumStore(spark, args.store)
         return stored.logs.read(), stored.users.read()

@@ -30,4 +30,4 @@ class ConvergenceError(BoardpulseError):
 
 
 class ConfigurationError(BoardpulseError):
-    """The Spark session lacks a setting that the job needs."""
+    """A job lacks a session setting or a location that it needs."""

@@ -1,15 +1,26 @@
-"""Predicates on log rows and users."""
+"""Predicates on log rows and users.
+
+Plans use these many times over, so the common ones are SQL text, which takes a single call into the
+JVM to build.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boardpulse.model import AUTH_EVENTS, MEMBER_EVENTS, OBJECT_TYPES, VISITOR_EVENTS
 
 
+def sql_list(words: Iterable[str]) -> str:
+    """Words of the forum's vocabularies as a SQL list, such as ``('login', 'logout')``."""
+    return f"({', '.join(map(repr, words))})"
+
+
 def is_event(*event_types: str) -> Column:
-    return F.col("event_type").isin(*event_types)
+    return F.expr(f"event_type IN {sql_list(event_types)}")
 
 
 def is_auth() -> Column:
@@ -18,11 +29,11 @@ def is_auth() -> Column:
 
 
 def succeeded() -> Column:
-    return F.col("server_response") == "success"
+    return F.expr("server_response = 'success'")
 
 
 def failed() -> Column:
-    return F.col("server_response") == "error"
+    return F.expr("server_response = 'error'")
 
 
 def is_topic_view() -> Column:
@@ -32,7 +43,7 @@ def is_topic_view() -> Column:
 
 def is_anonymous() -> Column:
     """``username`` is null or empty. White space is a name."""
-    return F.col("username").isNull() | (F.col("username") == "")
+    return F.expr("username IS NULL OR username = ''")
 
 
 def is_allowed(anonymous: Column) -> Column:

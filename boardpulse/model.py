@@ -79,6 +79,17 @@ ENVELOPE = schema_of(record_no=INTEGER, batch_id=INTEGER, received_at=TIME)
 
 DELETION_REQUESTS = schema_of(user_id=TEXT, requested_at=TIME)
 
+# The columns of the daily report, in the order of its CSV file.
+REPORT_SCHEMA = schema_of(
+    day=DAY,
+    new_accounts=INTEGER,
+    anon_messages_pct=REAL,
+    total_messages=INTEGER,
+    topics_growth_pct=REAL,
+    avg_session_duration_sec=INTEGER,
+    d1_retention_pct=REAL,
+)
+
 
 @dataclass(frozen=True, eq=False)
 class Entity:

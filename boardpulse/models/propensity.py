@@ -27,6 +27,8 @@ def _daily_counts() -> dict[str, Column]:
         "views": F.count_if(is_event("view_topic")),
         "messages": F.count_if(is_event("write_message")),
         "topics": F.count_if(is_event("create_topic")),
+        "logins": F.count_if(is_event("login")),
+        "logouts": F.count_if(is_event("logout")),
         "errors": F.count_if(failed()),
     }
 
@@ -55,7 +57,9 @@ def _features(anchor: Column) -> Column:
     that_day = F.filter("days", lambda entry: entry.day == anchor)[0]
     earlier = F.filter("days", lambda entry: entry.day < anchor)
     earlier_events = F.aggregate(earlier.events, F.lit(0).cast("long"), lambda total, n: total + n)
-    counts = [*[that_day[name] for name in _daily_counts()], F.size(earlier), earlier_events]
+    days_known = F.datediff(anchor, F.array_min("days.day"))
+    counts = [that_day[name] for name in _daily_counts()]
+    counts += [F.size(earlier), earlier_events, days_known]
     weekend_follows = F.weekday(anchor).isin(4, 5).cast("double")
     return F.array(*[F.log1p(count) for count in counts], weekend_follows)
 

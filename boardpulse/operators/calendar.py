@@ -8,7 +8,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardpulse.functions.ratios import sum_if
 from boardpulse.functions.times import day_of, month_label, wall_time
 from boardpulse.period import Period
 
@@ -70,16 +69,14 @@ def with_previous_day(daily: DataFrame, **counts: str) -> DataFrame:
     Each keyword names a new column and the column it is taken from. A missing day counts as 0,
     where ``lag`` would take an older day. Unlike a self-join, this computes ``daily`` once.
     """
-    own = F.col("_ahead") == 0
-    kept = [name for name in daily.columns if name != "day"]
+    ahead = F.col("_ahead")
     return (
         daily.withColumn("_ahead", F.explode(F.lit([0, 1])))
-        .groupBy(F.date_add("day", "_ahead").alias("day"))
+        .groupBy(F.date_add("day", ahead))
         .agg(
-            F.min("_ahead").alias("_ahead"),
-            *[F.max(F.when(own, F.col(name))).alias(name) for name in kept],
-            *[sum_if(~own, source).alias(name) for name, source in counts.items()],
+            F.max(F.when(ahead == 0, F.struct(*daily.columns))).alias("_own"),
+            *[F.sum(F.col(source) * ahead).alias(name) for name, source in counts.items()],
         )
-        .where(own)
-        .drop("_ahead")
+        .where(F.col("_own").isNotNull())
+        .select("_own.*", *counts)
     )

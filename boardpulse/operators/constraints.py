@@ -62,11 +62,11 @@ def orphan_references(
 ) -> DataFrame:
     """The values of an entity's foreign keys that are not among the parent's ``known_ids``.
 
-    A null passes. Rows are counted per value before the join, so a hot value joins once.
+    A null passes. Both sides shrink to one row per value before the join, so none can be hot.
     """
 
     def orphans(column: str, parent: Entity) -> DataFrame:
-        known = known_ids[parent].select(*parent.key).toDF("missing_id")
+        known = known_ids[parent].select(*parent.key).toDF("missing_id").distinct()
         return (
             records.dropna(subset=column)
             .groupBy(F.col(column).alias("missing_id"))
@@ -132,7 +132,7 @@ def _table_integrity(entity: Entity, tables: Mapping[Entity, DataFrame]) -> Iter
     yield _violations(shared_keys, {(",".join(entity.key), "primary_key"): F.sum("count")})
 
     for name, parent in entity.foreign_keys.items():
-        known = tables[parent].select(*parent.key).toDF(name)
+        known = tables[parent].select(*parent.key).toDF(name).distinct()
         orphans = rows.dropna(subset=name).groupBy(name).count().join(known, name, "left_anti")
         yield _violations(orphans, {(name, "foreign_key"): F.sum("count")})
 

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boardpulse.functions.times import time_slice
-from boardpulse.operators.skew import hot_key_hashes, is_hot
+from boardpulse.operators.skew import hot_key_hashes, is_hot, shuffle_partitions
 
-# Spreads an account that is always active over 144 groups a day.
-SLICE_WIDTH = timedelta(minutes=10)
+# A day has a slice of time for every so many shuffle partitions, and at least one for each hour.
+PARTITIONS_PER_SLICE = 8
 
 Named = Mapping[str, Column]
 Breaks = Callable[[Column, Column], Column]
@@ -46,9 +46,18 @@ class History:
         return Window.partitionBy(part, *self.keys).orderBy(*self.order)
 
 
-def user_timeline() -> History:
+def log_slice(logs: DataFrame) -> Column:
+    """The slice of time that a log row is in. Slices get shorter as the session's tasks get more.
+
+    An account with a third of two days' rows then has about an average task's rows in each slice.
+    """
+    slices_per_day = max(24, shuffle_partitions(logs) // PARTITIONS_PER_SLICE)
+    return time_slice("log_time", timedelta(days=1) / slices_per_day)
+
+
+def user_timeline(logs: DataFrame) -> History:
     """Each user's log rows in time order. The log's key rules out ties."""
-    return History(["user_id"], ["log_time"], time_slice("log_time", SLICE_WIDTH))
+    return History(["user_id"], ["log_time"], log_slice(logs))
 
 
 def _lane(before: str, after: str) -> Column:

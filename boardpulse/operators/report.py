@@ -17,7 +17,7 @@ from boardpulse.functions.ratios import (
     wide_sum,
 )
 from boardpulse.functions.times import day_of, enclosing_periods, micros_between
-from boardpulse.model import DAY, INTEGER, REAL, schema_of
+from boardpulse.model import REPORT_SCHEMA
 from boardpulse.operators.calendar import on_days, widen_days, with_previous_day
 from boardpulse.operators.extracts import members, with_anonymous
 from boardpulse.operators.histories import runs, user_timeline
@@ -32,15 +32,6 @@ from boardpulse.operators.sequence_rules import (
 )
 from boardpulse.operators.sessions import ends_session, is_recent
 
-REPORT_SCHEMA = schema_of(
-    day=DAY,
-    new_accounts=INTEGER,
-    anon_messages_pct=REAL,
-    total_messages=INTEGER,
-    topics_growth_pct=REAL,
-    avg_session_duration_sec=INTEGER,
-    d1_retention_pct=REAL,
-)
 METRICS = tuple(REPORT_SCHEMA.fieldNames()[1:])
 
 # The counts from which the error rate and the anonymous share follow, for any span of time.
@@ -281,7 +272,7 @@ def avg_auth_gap(logs: DataFrame, users: DataFrame) -> DataFrame:
     start, end = F.col("first.log_time"), F.col("following.log_time")
     spans = F.sequence(day_of(end), F.date_add(day_of(start), 1))
     gaps = (
-        runs(usable, user_timeline(), ["log_time", "event_type"], breaks=is_kept)
+        runs(usable, user_timeline(logs), ["log_time", "event_type"], breaks=is_kept)
         .where(is_recent(start, end))
         .select(F.explode(spans).alias("day"), micros_between(start, end).alias("gap_us"))
         .groupBy("day")

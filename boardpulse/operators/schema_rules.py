@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardpulse.functions.events import sql_list
 from boardpulse.functions.json_text import is_valid_json
 from boardpulse.functions.rules import Rules, all_broken, first_broken
 from boardpulse.functions.times import day_of
@@ -16,9 +17,9 @@ REQUIRED_COLUMNS = (*LOGS.required, "response_details")
 
 def schema_rules() -> Rules:
     """The eight rules on a log row. Text compares exactly, so padding makes a value unknown."""
-    nulls = {f"{name}_null": F.col(name).isNull() for name in REQUIRED_COLUMNS}
+    nulls = {f"{name}_null": F.expr(f"{name} IS NULL") for name in REQUIRED_COLUMNS}
     unknown = {
-        f"{name}_unknown": F.col(name).isNotNull() & ~F.col(name).isin(*values)
+        f"{name}_unknown": F.expr(f"{name} IS NOT NULL AND {name} NOT IN {sql_list(values)}")
         for name, values in LOGS.value_lists.items()
     }
     return nulls | unknown

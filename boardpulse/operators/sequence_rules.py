@@ -81,7 +81,7 @@ STRICT = Policy(drop=SEQUENCE_RULES, warn=(), success_only=True)
 
 def is_accepted() -> Column:
     """No rule has dropped the row."""
-    return F.col("reason").isNull()
+    return F.expr("reason IS NULL")
 
 
 def in_context(logs: DataFrame, policy: Policy) -> DataFrame:

@@ -43,11 +43,12 @@ def with_last_auth(logs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     ``last_event`` and ``last_time`` are the user's latest earlier login or logout, however old.
     """
     if not also:
-        rows = with_previous(auth_events(logs), user_timeline(), ["event_type", "log_time"])
+        rows = with_previous(auth_events(logs), user_timeline(logs), ["event_type", "log_time"])
         last = {"last_event": F.col("previous.event_type"), "last_time": F.col("previous.log_time")}
         return rows.withColumns(last).drop("previous")
     times = {f"_{event}": F.when(is_event(event), F.col("log_time")) for event in AUTH_EVENTS}
-    rows = with_running(logs.where(is_event(*AUTH_EVENTS, *also)), user_timeline(), maxima=times)
+    needed = logs.where(is_event(*AUTH_EVENTS, *also))
+    rows = with_running(needed, user_timeline(logs), maxima=times)
     last_time = F.greatest(*times)
     last_event = [F.when(F.col(f"_{event}") == last_time, event) for event in AUTH_EVENTS]
     last = {"last_event": F.coalesce(*last_event), "last_time": last_time}
@@ -66,7 +67,7 @@ def with_previous_auth(logs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
 def follows(event_type: str) -> Column:
     """The row's ``previous_event`` is ``event_type``; never null."""
-    return F.col("previous_event").eqNullSafe(event_type)
+    return F.expr(f"previous_event <=> '{event_type}'")
 
 
 def ends_session() -> Column:
@@ -90,7 +91,7 @@ def sessions(logs: DataFrame) -> DataFrame:
 
     stretches = runs(
         logs.where(is_event(*AUTH_EVENTS, *SESSION_ACTIONS.values())),
-        user_timeline(),
+        user_timeline(logs),
         ["log_time", "event_type"],
         breaks,
         sums={name: is_event(event).cast("int") for name, event in SESSION_ACTIONS.items()},
@@ -167,7 +168,7 @@ def idle_visits(logs: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataFram
     """Split each user's activity into visits wherever it pauses for more than ``idle_limit``."""
     visits = runs(
         logs,
-        user_timeline(),
+        user_timeline(logs),
         ["log_time", "event_type"],
         breaks=lambda earlier, later: later.log_time - earlier.log_time > interval(idle_limit),
         sums={"event_count": F.lit(1), "error_count": failed().cast("int")},
@@ -196,7 +197,7 @@ def failed_login_bursts(
 
     attempts = runs(
         logs.where(is_event("login")),
-        user_timeline(),
+        user_timeline(logs),
         ["log_time", "server_response"],
         breaks,
         sums={"failures": failed().cast("int")},
@@ -214,7 +215,7 @@ def failed_login_bursts(
 
 def event_transitions(logs: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataFrame:
     """Which action follows which within ``idle_limit``, how often and how soon."""
-    pairs = with_previous(logs, user_timeline(), ["event_type", "log_time"]).where(
+    pairs = with_previous(logs, user_timeline(logs), ["event_type", "log_time"]).where(
         F.col("log_time") - F.col("previous.log_time") <= interval(idle_limit)
     )
     counted = (

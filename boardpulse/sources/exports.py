@@ -6,8 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardpulse.model import DAY, REAL, TEXT, schema_of
-from boardpulse.operators.report import REPORT_SCHEMA
+from boardpulse.model import DAY, REAL, REPORT_SCHEMA, TEXT, schema_of
 from boardpulse.sources.files import Files, unique_name
 from boardpulse.sources.workspace import no_rows
 

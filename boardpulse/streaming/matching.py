@@ -64,10 +64,6 @@ def match_writes(sightings: DataFrame, max_delay: timedelta) -> DataFrame:
     )
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
-    return rows.hint("rebalance", "day")
-
-
 class MessageMatcher(StreamJob):
     """Keeps one row per logged message write and matching record, or one with nulls if none.
 
@@ -86,8 +82,8 @@ class MessageMatcher(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.max_delay = max_delay
-        self.sightings = Table(spark, f"{self.folder}/sightings", SIGHTINGS, "day", prepare=_by_day)
-        self.matches = Table(spark, f"{self.folder}/matches", MATCHES, "day", prepare=_by_day)
+        self.sightings = Table(spark, f"{self.folder}/sightings", SIGHTINGS, "day")
+        self.matches = Table(spark, f"{self.folder}/matches", MATCHES, "day")
 
     def transform(self, incoming_logs: DataFrame, incoming_messages: DataFrame) -> DataFrame:
         writes = incoming_logs.where(is_event("write_message") & succeeded()).select(
@@ -107,11 +103,12 @@ class MessageMatcher(StreamJob):
         return both.withColumn("day", day_of("time"))
 
     def store(self, rows: DataFrame, batch: StreamBatch) -> None:
-        self.sightings.append(rows, batch)
+        self.sightings.append(rows.distinct(), batch)
         earliest_write = F.when(F.col("is_write"), F.col("day")).otherwise(
             day_of(F.col("time") - interval(self.max_delay))
         )
-        days = distinct_days(rows.select(F.explode(F.sequence(earliest_write, "day"))), "col")
+        write_days = F.explode(F.sequence(earliest_write, "day")).alias("write_day")
+        days = distinct_days(rows.select(write_days), "write_day")
         needed = widen_days(days, after=self.max_delay.days + 1)
         nearby = self.sightings.read().where(F.col("day").isin(sorted(needed)))
         matches = match_writes(nearby, self.max_delay).where(F.col("day").isin(sorted(days)))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardpulse.model import LOGS
+from boardpulse.model import LOGS, REPORT_SCHEMA
 from boardpulse.operators.calendar import distinct_days
-from boardpulse.operators.report import REPORT_SCHEMA, days_affected_by, report_for_days
+from boardpulse.operators.report import days_affected_by, report_for_days
 from boardpulse.operators.sequence_rules import STANDARD, Policy
 from boardpulse.sources.atomic import StreamBatch, Table
 from boardpulse.sources.store import log_table

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from boardpulse.exceptions import ConfigurationError
 from boardpulse.model import INTEGER, LOGS, part_of, schema_of
 from boardpulse.operators.skew import one_per_key
 from boardpulse.sources.atomic import StreamBatch, Table
@@ -125,6 +126,8 @@ class StreamJob(ABC):
         self, *inboxes: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Start the job. With an interval such as ``"1 minute"`` it runs until it is stopped."""
+        if len(inboxes) != len(self.inputs):
+            raise ConfigurationError(f"{type(self).__name__} reads {len(self.inputs)} inbox(es)")
 
         def store_batch(rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -132,7 +135,7 @@ class StreamJob(ABC):
 
         streams = [
             read_inbox(self.spark, inbox, schema, files_per_batch)
-            for inbox, schema in zip(inboxes, self.inputs, strict=True)
+            for inbox, schema in zip(inboxes, self.inputs)
         ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _default_settings(self.spark, STATE_SETTINGS):

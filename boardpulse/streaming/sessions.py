@@ -40,7 +40,7 @@ class SessionTracker(StreamJob):
         still_open = self.table.read().where(F.col("outcome") == "open")
         carried = still_open.select("user_id", "login_time", F.lit("login"))
         events = auth_events(rows).union(carried)
-        events = with_previous(events, user_timeline().backwards(), ["event_type", "log_time"])
+        events = with_previous(events, user_timeline(rows).backwards(), ["event_type", "log_time"])
 
         following = F.col("previous")
         ended = is_recent("log_time", following.log_time)

@@ -9,7 +9,7 @@ import pytest
 
 from boardpulse.cli import main
 from boardpulse.queries import quality, reports, streams
-from boardpulse.sources.database import embedded_database
+from boardpulse.sources.embedded import embedded_database
 from boardpulse.sources.exports import read_report
 from boardpulse.sources.store import ForumStore
 from tests.compare import assert_matches_sql

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from boardpulse.model import REPORT_SCHEMA
 from boardpulse.operators import alerts, report
 from boardpulse.operators.sequence_rules import STANDARD, STRICT, Policy, judge_logs
 from boardpulse.sources.tables import ForumData
@@ -105,7 +106,7 @@ def test_range_checks_find_impossible_values_and_let_nulls_pass(spark):
         "topics_growth_pct": -100.0,
         "d1_retention_pct": 120.0,
     }
-    checks = alerts.metric_range_checks(frame(spark, report.REPORT_SCHEMA, [figures]))
+    checks = alerts.metric_range_checks(frame(spark, REPORT_SCHEMA, [figures]))
     assert checks.count() == len(report.METRICS)
     failing = values(checks.where(~F.col("in_range")), "metric")
     assert failing == ["anon_messages_pct", "d1_retention_pct", "new_accounts"]

@@ -62,8 +62,9 @@ def test_a_lookup_is_balanced(skewed, names):
 @pytest.mark.usefixtures("many_tasks")
 def test_histories_are_balanced(skewed):
     logs = skewed.dropna()
-    assert_balanced(with_previous(logs, user_timeline(), ["id"]), "previous")
-    assert_balanced(with_running(logs, user_timeline(), maxima={"top": F.col("id")}), "top")
+    timeline = user_timeline(logs)
+    assert_balanced(with_previous(logs, timeline, ["id"]), "previous")
+    assert_balanced(with_running(logs, timeline, maxima={"top": F.col("id")}), "top")
 
 
 def test_one_row_per_key_keeps_the_whole_row(skewed):
