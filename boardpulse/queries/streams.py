@@ -27,15 +27,12 @@ def _in_delivery_order(job: StreamJob, *deliveries: DataFrame) -> DataFrame:
     return replay(job, deliveries, order=F.col("record_no"))
 
 
-def _in_time_order(job: StreamJob, logs: DataFrame) -> DataFrame:
-    return replay(job, [logs], order=micros_between(wall_time(EPOCH), "log_time"))
-
-
 def incremental_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily report table, kept current as log files arrive."""
+    """The daily report table, kept current as log files arrive and corrected for late rows."""
     data = ForumData(spark, data_dir)
     job = IncrementalReport(spark, new_folder(spark, "report"), data.users)
-    return _in_time_order(job, data.logs)
+    # The rows arrive in the order in which they were stored, the late ones out of time order.
+    return replay(job, [data.logs], order=F.monotonically_increasing_id())
 
 
 INCREMENTAL_REPORT_SQL = DAILY_REPORT_SQL
@@ -80,7 +77,8 @@ WHERE value > threshold
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every login, tracked live until a logout, a newer login or expiry closes it."""
     job = SessionTracker(spark, new_folder(spark, "sessions"))
-    return _in_time_order(job, ForumData(spark, data_dir).logs)
+    by_time = micros_between(wall_time(EPOCH), "log_time")
+    return replay(job, [ForumData(spark, data_dir).logs], order=by_time)
 
 
 STREAM_SESSIONS_SQL = """

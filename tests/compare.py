@@ -49,10 +49,13 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order of rows."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _as_arrow(actual), _as_arrow(expected)
     assert found.schema.names == wanted.schema.names, (found.schema.names, wanted.schema.names)
     assert found.schema.types == wanted.schema.types, (found.schema.types, wanted.schema.types)
     assert found.num_rows == wanted.num_rows, (found.num_rows, wanted.num_rows)

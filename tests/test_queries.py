@@ -1,34 +1,71 @@
-"""Every named query against the SQL statement that says what it returns."""
+"""Every named query against the SQL statement that says what it returns.
+
+On tables this small a query mostly waits for its plans, so the queries of a class run side by side.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from boardpulse.exceptions import NoLogsError
 from boardpulse.queries.catalog import named_queries, sql_of
-from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql
 
 QUERIES = named_queries()
 STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := sql_of(query))}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_forum(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), STATEMENTS[name], sample)
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """The future result of each selected query, on the class's ``forum`` with its ``settings``."""
+    folder, session = request.getfixturevalue(request.cls.forum), spark.newSession()
+    for key, value in request.cls.settings.items():
+        session.conf.set(key, value)
+
+    def run(name):
+        return QUERIES[name](session, folder).toArrow()
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSampleForum:
+    forum, settings = "sample", {}
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_query(self, results, sample, name):
+        assert_same_rows(results[name].result(), run_sql(STATEMENTS[name], sample))
+
+
+class TestOnAwkwardRows:
+    """Also without broadcasts, and in a session whose zone is not even a whole hour from UTC."""
+
+    forum = "awkward"
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
 
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_query(self, results, awkward, name):
+        expected = run_sql(STATEMENTS[name], awkward)
+        assert expected.num_rows, "the awkward forum gives this query nothing to find"
+        assert_same_rows(results[name].result(), expected)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.usefixtures("no_broadcasts")
-def test_on_awkward_rows_in_another_time_zone(spark, configure, awkward, name):
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    expected = run_sql(STATEMENTS[name], awkward)
-    assert expected.num_rows, "the awkward forum gives this query nothing to find"
-    assert_same_rows(QUERIES[name](spark, awkward), expected)
 
+class TestOnEmptyTables:
+    forum, settings = "empty", {}
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not name.endswith("report_job")])
-def test_on_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty)
-    else:
-        assert result.collect() == []
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, results, empty, name):
+        if name.endswith("report_job"):
+            assert isinstance(results[name].exception(), NoLogsError)
+        elif name in STATEMENTS:
+            assert_same_rows(results[name].result(), run_sql(STATEMENTS[name], empty))
+        else:
+            assert results[name].result().num_rows == 0
