@@ -41,6 +41,16 @@ TRAFFIC_COUNTS = ("responses", "errors", "messages", "anon_messages")
 TOLERANCE = 1e-9
 
 
+def without_bulk(logs: DataFrame) -> DataFrame:
+    """Log rows that give the same report at a fraction of the size, for keeping a copy of them.
+
+    The report never reads ``object_id``, and only asks whether there are ``response_details``.
+    """
+    has_details = F.when(F.col("response_details").isNotNull(), "{}")
+    no_object = F.lit(None).cast("string")
+    return logs.withColumns({"response_details": has_details, "object_id": no_object})
+
+
 def user_days(
     logs: DataFrame, users: DataFrame, policy: Policy = STANDARD, count_rules: bool = False
 ) -> DataFrame:

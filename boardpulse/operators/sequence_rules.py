@@ -143,10 +143,12 @@ def repeated_logouts(logs: DataFrame) -> DataFrame:
     return rows.where(is_event("logout") & follows("logout")).drop("previous_event")
 
 
-def unregistered_topics(logs: DataFrame, *user_tables: DataFrame) -> DataFrame:
-    """The attempts to create a topic by users who have no name in any of ``user_tables``."""
+def unregistered_topics(
+    logs: DataFrame, member_ids: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """The attempts to create a topic by users who are not among ``member_ids``."""
     attempts = logs.where(is_event("create_topic"))
-    return lookup(attempts, members(*user_tables), ["user_id"], "log_time", how="left_anti")
+    return lookup(attempts, member_ids, ["user_id"], "log_time", "left_anti", skewed_like)
 
 
 def orphan_logouts(logs: DataFrame) -> DataFrame:
@@ -192,8 +194,11 @@ def sequence_violations(incoming_logs: DataFrame, *user_tables: DataFrame) -> Da
     """
     keyed = incoming_logs.dropna(subset=list(LOGS.key)).select("record_no", *LOGS.key, "event_type")
     records = one_per_log_key(keyed, keep="first")
+    topics = unregistered_topics(
+        records, members(*user_tables), skewed_like=keyed.where(is_event("create_topic"))
+    )
     found = [
         repeated_logouts(records).withColumn("rule", F.lit("repeated_logout")),
-        unregistered_topics(records, *user_tables).withColumn("rule", F.lit("unregistered_topic")),
+        topics.withColumn("rule", F.lit("unregistered_topic")),
     ]
     return union_all(found).select("record_no", "user_id", "log_time", "rule", "previous_time")

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions.times import wall_time
 from boardpulse.model import LOGS
-from boardpulse.operators.calendar import distinct_days, on_days
+from boardpulse.operators.calendar import distinct_days, on_days, widen_days
 from boardpulse.operators.extracts import one_per_log_key
-from boardpulse.operators.report import days_affected_by, report_changes, report_for_days
+from boardpulse.operators.report import (
+    days_affected_by,
+    report_changes,
+    report_for_days,
+    without_bulk,
+)
 from boardpulse.operators.schema_rules import is_loadable
 from boardpulse.operators.sequence_rules import STANDARD, Policy
-from boardpulse.sources.store import with_log_layout
 from boardpulse.sources.workspace import materialize
 
 
@@ -28,15 +32,17 @@ def restate_reports(
     """The report values that change once the late rows among ``incoming_logs`` are added.
 
     A late row is a loadable one from before ``published_before`` whose key the log lacks. Only the
-    days that such rows can affect are computed, with and without them.
+    days that such rows can affect are read, once, and computed with and without them.
     """
     past = incoming_logs.where(F.col("log_time") < wall_time(published_before))
-    days = distinct_days(past)
-    first_records = one_per_log_key(past.where(is_loadable()), keep="first")
-    late = first_records.join(on_days(logs, days), list(LOGS.key), "left_anti")
-    completed = logs.unionByName(materialize(with_log_layout(late).select(*logs.columns)))
-    affected = days_affected_by(days, policy)
+    affected = days_affected_by(distinct_days(past), policy)
+    needed = on_days(logs, widen_days(affected, before=policy.lookback_days))
+    stored = materialize(without_bulk(needed).select(*LOGS.columns))
+
+    first_records = one_per_log_key(without_bulk(past.where(is_loadable())), keep="first")
+    late = first_records.join(stored, list(LOGS.key), "left_anti")
+    completed = stored.unionByName(materialize(late.select(*LOGS.columns)))
     return report_changes(
-        report_for_days(logs, users, affected, policy),
+        report_for_days(stored, users, affected, policy),
         report_for_days(completed, users, affected, policy),
     )

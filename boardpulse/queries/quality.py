@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardpulse.model import ENTITIES, LOGS, TOPICS, USERS
 from boardpulse.operators import constraints, schema_rules, sequence_rules
+from boardpulse.operators.extracts import members
 from boardpulse.operators.skew import union_all
 from boardpulse.plans.validation_job import run_schema_validation, run_validation
 from boardpulse.queries.shared_sql import (
@@ -105,7 +106,7 @@ FROM {sequenced_sql("forum_logs")} WHERE event_type = 'logout' AND previous_even
 def unregistered_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored attempts to create a topic by users without a name."""
     data = ForumData(spark, data_dir)
-    found = sequence_rules.unregistered_topics(data.logs, data.users)
+    found = sequence_rules.unregistered_topics(data.logs, members(data.users))
     return found.select(*LOGS.key, "object_id", "server_response")
 
 

@@ -22,27 +22,22 @@ REFUSED_BATCHES = schema_of(
 )
 
 
-def with_log_layout(logs: DataFrame) -> DataFrame:
-    """Add the ``log_month`` and ``log_date`` by which stored log rows are found."""
-    return logs.withColumns({"log_date": day_of(), "log_month": month_of()})
-
-
 def _with_origin(rows: DataFrame) -> DataFrame:
     absent = [column for column in ORIGIN if column.name not in rows.columns]
     return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
 
 
+def _with_log_layout(logs: DataFrame) -> DataFrame:
+    return _with_origin(logs).withColumns({"log_date": day_of(), "log_month": month_of()})
+
+
 def log_table(spark: SparkSession, path: str) -> Table:
     """A log with one folder per calendar month. Months follow the data.
 
     Each file is sorted by day, so that reading a day skips the rest of its month. That needs no
     shuffle, and so neither a large month nor a busy account can unbalance a write.
     """
-
-    def complete(logs: DataFrame) -> DataFrame:
-        return with_log_layout(_with_origin(logs))
-
-    return Table(spark, path, STORED_LOGS, "log_month", sort_by=["log_date"], prepare=complete)
+    return Table(spark, path, STORED_LOGS, "log_month", ["log_date"], prepare=_with_log_layout)
 
 
 class ForumStore:

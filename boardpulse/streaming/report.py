@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boardpulse.model import LOGS, REPORT_SCHEMA
 from boardpulse.operators.calendar import distinct_days
-from boardpulse.operators.report import days_affected_by, report_for_days
+from boardpulse.operators.report import days_affected_by, report_for_days, without_bulk
 from boardpulse.operators.sequence_rules import STANDARD, Policy
 from boardpulse.sources.atomic import StreamBatch, Table
 from boardpulse.sources.store import log_table
@@ -33,10 +33,7 @@ class IncrementalReport(StreamJob):
         self.report = Table(spark, f"{self.folder}/report", REPORT_SCHEMA)
 
     def transform(self, logs: DataFrame) -> DataFrame:
-        """Leave out the bulk of each row. The report only asks whether there are details."""
-        has_details = F.when(F.col("response_details").isNotNull(), "{}")
-        no_object = F.lit(None).cast("string")
-        return logs.withColumns({"response_details": has_details, "object_id": no_object})
+        return without_bulk(logs)
 
     def store(self, rows: DataFrame, batch: StreamBatch) -> None:
         self.logs.append(rows, batch)
