@@ -63,6 +63,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.call_function("div", elapsed, interval(timedelta(microseconds=1)))
 
 
+def epoch_micros(time: Column | str) -> Column:
+    """The microseconds since 1970-01-01."""
+    return micros_between(wall_time(EPOCH), time)
+
+
 def time_slice(time: Column | str, width: timedelta) -> Column:
     """The number of the ``width``-long stretch that holds ``time``. It rises with the time."""
     return F.call_function("div", _column(time) - wall_time(EPOCH), interval(width))

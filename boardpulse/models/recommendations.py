@@ -84,7 +84,7 @@ def _scores(reads: DataFrame, readers: DataFrame, topics: DataFrame, groups: int
 
 def _rankings(scores: DataFrame) -> DataFrame:
     """Add each topic's ``rank`` within its group, from 0. Bands of score are sorted in parallel."""
-    by_score = History(["taste"], [F.desc("score"), "topic_id"], F.floor(-100 * F.log("score")))
+    by_score = History.of(scores, ["taste"], [F.desc("score"), "topic_id"], -F.col("score"))
     return with_running(scores, by_score, sums={"rank": F.lit(1)})
 
 

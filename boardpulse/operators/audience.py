@@ -16,7 +16,7 @@ from boardpulse.functions.events import failed, is_anonymous, is_event, succeede
 from boardpulse.functions.ratios import percent, sum_if
 from boardpulse.functions.times import MICROS_PER_SECOND, day_of, interval, micros_between
 from boardpulse.operators.calendar import log_calendar
-from boardpulse.operators.histories import log_slice
+from boardpulse.operators.histories import user_timeline
 from boardpulse.operators.skew import lookup
 
 # The stages of the sign-up funnel, in order, and the event that reaches each.
@@ -133,9 +133,7 @@ def _funnel_candidates(logs: DataFrame) -> DataFrame:
     """
     time = F.col("log_time")
     in_slice = Window.partitionBy("user_id", "slice")
-    rows = logs.where(succeeded() & is_event(*FUNNEL.values())).select(
-        "user_id", "event_type", "log_time", log_slice(logs).alias("slice")
-    )
+    rows = user_timeline(logs).sliced(logs.where(succeeded() & is_event(*FUNNEL.values())), "slice")
     candidates: list[str] = []
     stage_before: list[str] = []
     for stage, event in FUNNEL.items():

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions.events import failed, is_allowed, is_event, object_type_of, succeeded
 from boardpulse.functions.ratios import percent, sum_if
-from boardpulse.functions.times import day_of, wall_time
+from boardpulse.functions.times import day_of, epoch_micros, wall_time
 from boardpulse.model import EVENT_TYPES, OBJECT_TYPES
 from boardpulse.operators.calendar import log_calendar
 from boardpulse.operators.extracts import members, with_anonymous
-from boardpulse.operators.histories import History, log_slice, with_running
+from boardpulse.operators.histories import History, with_running
 from boardpulse.operators.skew import top_per_group, union_all
 
 
@@ -47,7 +47,9 @@ def object_audit(
         rows = rows.where(F.col("object_type") == object_type)
     if object_id is not None:
         rows = rows.where(F.col("object_id") == object_id)
-    history = History(["object_type", "object_id"], ["log_time", "user_id"], log_slice(logs))
+    history = History.of(
+        rows, ["object_id", "object_type"], ["log_time", "user_id"], epoch_micros("log_time")
+    )
     deletes = is_event("delete_topic") & succeeded()
     counters = {"steps": F.lit(1), "deletions": deletes.cast("int")}
     return with_running(rows, history, sums=counters).select(

@@ -1,25 +1,29 @@
 """Order-dependent calculations over a key's rows that never put a busy key into one task.
 
 A window partitioned by user hands everything that a busy account did to a single task. Here such a
-history is cut into short slices. A first window works inside the slices, in parallel. A second one
-joins them up, and sees at most two rows for each slice of a key. The results are exactly those of
-the plain window, whatever the width of the slices.
+history is cut into slices. A first window works inside the slices, in parallel. A second one joins
+them up, and sees at most two rows for each slice of a key.
+
+The cuts are quantiles of a sample, so a burst is cut as finely as it needs. They decide only how
+the work is spread: wherever they fall, the results are exactly those of the plain window.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boardpulse.functions.times import time_slice
-from boardpulse.operators.skew import hot_key_hashes, is_hot, shuffle_partitions
+from boardpulse.functions.times import epoch_micros
+from boardpulse.operators.skew import even_cuts, hot_key_hashes, is_hot, sample, shuffle_partitions
 
-# A day has a slice of time for every so many shuffle partitions, and at least one for each hour.
-PARTITIONS_PER_SLICE = 8
+# With several slices for each shuffle partition, it matters little which of them share a task.
+SLICES_PER_PARTITION = 8
+MAX_SLICES = 20_000
 
 Named = Mapping[str, Column]
 Breaks = Callable[[Column, Column], Column]
@@ -30,34 +34,41 @@ class History:
     """How rows form histories.
 
     Rows with equal, non-null ``keys`` belong together and ``order`` sorts them without ties.
-    ``slice`` numbers consecutive stretches of that order and is never null.
+    ``position`` is a non-null number that follows that order, and a slice begins at each of its
+    values in ``cuts``.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    slice: Column
+    position: Column
+    cuts: Sequence[float]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], position: Column
+    ) -> History:
+        """Histories whose slices hold about equal parts of ``rows``. This reads ``position``."""
+        slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
+        return cls(keys, order, position, even_cuts(sample(rows), position, slices))
 
     def backwards(self) -> History:
         """The same histories from their end, so that a row's previous one is really its next."""
         return replace(self, order=[F.desc(column) for column in self.order])
 
-    def window(self, part: str) -> WindowSpec:
-        # With the part first, the sort rarely has to compare the equal ids of a busy key.
-        return Window.partitionBy(part, *self.keys).orderBy(*self.order)
-
-
-def log_slice(logs: DataFrame) -> Column:
-    """The slice of time that a log row is in. Slices get shorter as the session's tasks get more.
+    def sliced(self, rows: DataFrame, name: str = "_slice") -> DataFrame:
+        """Add the number of each row's slice."""
+        splits = [-math.inf, *(self.cuts or [0.0]), math.inf]
+        slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
+        numbered = slicer.transform(rows.withColumn("_position", self.position))
+        return numbered.select(*rows.columns, F.col("_bucket").cast("int").alias(name))
 
-    An account with a third of two days' rows then has about an average task's rows in each slice.
-    """
-    slices_per_day = max(24, shuffle_partitions(logs) // PARTITIONS_PER_SLICE)
-    return time_slice("log_time", timedelta(days=1) / slices_per_day)
+    def window(self, part: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, part).orderBy(*self.order)
 
 
 def user_timeline(logs: DataFrame) -> History:
     """Each user's log rows in time order. The log's key rules out ties."""
-    return History(["user_id"], ["log_time"], log_slice(logs))
+    return History.of(logs, ["user_id"], ["log_time"], epoch_micros("log_time"))
 
 
 def _lane(before: str, after: str) -> Column:
@@ -74,7 +85,7 @@ def with_previous(rows: DataFrame, history: History, columns: Sequence[str]) ->
     in_slice, in_lane = history.window("_slice"), history.window("_lane")
     neighbours = {"previous": row_before.over(in_slice), "_next": F.lead("_slice").over(in_slice)}
     return (
-        rows.withColumn("_slice", history.slice)
+        history.sliced(rows)
         .withColumns(neighbours)
         .withColumn("_lane", _lane("previous", "_next"))
         .withColumn("previous", F.coalesce("previous", row_before.over(in_lane)))
@@ -93,7 +104,7 @@ def with_running(
 
     Every row of a slice needs the totals of the slices before, which takes a join. So only hot keys
     are sliced, and the rows are shuffled once. They are looked for in ``skewed_like`` if that is
-    cheaper to read than ``rows``. ``history.slice`` must rise with the order.
+    cheaper to read than ``rows``. ``history.position`` must rise with the order.
     """
     sums, maxima = sums or {}, maxima or {}
     folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
@@ -104,7 +115,7 @@ def with_running(
 
     sampled = rows if skewed_like is None else skewed_like
     hot = is_hot(history.keys, hot_key_hashes(sampled, history.keys))
-    sliced = rows.withColumn("_slice", F.when(hot, history.slice))
+    sliced = history.sliced(rows).withColumn("_slice", F.when(hot, F.col("_slice")))
     carry = [fold(name).over(earlier_slices).alias(name) for name, fold in folds.items()]
     carried = (
         sliced.where(hot)
@@ -161,13 +172,13 @@ def runs(
     """
     sums, row = sums or {}, F.struct(*columns)
     in_slice, in_lane = history.window("_slice"), history.window("_lane")
-    single_rows = rows.withColumns({"_slice": history.slice, **sums}).withColumns(
-        {
-            "preceding": F.lag(row).over(in_slice),
-            "following": F.lead(row).over(in_slice),
-        }
+    neighbours = {"preceding": F.lag(row).over(in_slice), "following": F.lead(row).over(in_slice)}
+    single_rows = (
+        history.sliced(rows)
+        .withColumns(dict(sums))
+        .withColumns(neighbours)
+        .withColumns({"first": row, "last": row})
     )
-    single_rows = single_rows.withColumns({"first": row, "last": row})
     pieces = _join_pieces(single_rows, in_slice, breaks, sums)
     pieces = pieces.withColumn("_lane", _lane("preceding", "following")).withColumns(
         {

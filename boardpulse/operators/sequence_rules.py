@@ -12,6 +12,7 @@ from boardpulse.functions.rules import Rules, first_broken
 from boardpulse.functions.times import day_of
 from boardpulse.model import AUTH_EVENTS, LOGS, require_columns
 from boardpulse.operators.extracts import enrich_logs, members, one_per_log_key, with_anonymous
+from boardpulse.operators.histories import History, user_timeline
 from boardpulse.operators.schema_rules import is_well_formed, schema_rules
 from boardpulse.operators.sessions import follows, is_recent, with_last_auth, with_previous_auth
 from boardpulse.operators.skew import lookup, union_all
@@ -93,9 +94,8 @@ def in_context(logs: DataFrame, policy: Policy) -> DataFrame:
     also = ["create_topic"] if "logged_out_topic" in (*policy.drop, *policy.warn) else []
     checked = logs.withColumn("reason", first_broken(policy.row_rules()))
     in_sequence = is_event(*AUTH_EVENTS, *also) & is_accepted()
-    return union_all(
-        [checked.where(~in_sequence), with_previous_auth(checked.where(in_sequence), also)]
-    )
+    sequenced = with_previous_auth(checked.where(in_sequence), user_timeline(logs), also)
+    return union_all([checked.where(~in_sequence), sequenced])
 
 
 def judge_logs(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -113,9 +113,9 @@ def judge_logs(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) ->
 
 
 def dropped_rows(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The rows that :func:`judge_logs` drops. Rows that cannot matter stay out of the join."""
-    matters = is_event(*AUTH_EVENTS, "create_topic") | first_broken(policy.row_rules()).isNotNull()
-    return judge_logs(logs.where(matters), users, policy.without_warnings()).where(~is_accepted())
+    """The rows that :func:`judge_logs` drops. Rows that are not at risk stay out of the join."""
+    at_risk = is_event("logout", "create_topic") | first_broken(policy.row_rules()).isNotNull()
+    return judge_logs(logs, users, policy.without_warnings()).where(at_risk & ~is_accepted())
 
 
 def accepted_counts(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -137,9 +137,9 @@ def accepted_counts(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD
     )
 
 
-def repeated_logouts(logs: DataFrame) -> DataFrame:
+def repeated_logouts(logs: DataFrame, timeline: History | None = None) -> DataFrame:
     """The logouts that follow a recent logout, with that one's ``previous_time``."""
-    rows = with_previous_auth(logs)
+    rows = with_previous_auth(logs, timeline or user_timeline(logs))
     return rows.where(is_event("logout") & follows("logout")).drop("previous_event")
 
 
@@ -158,7 +158,7 @@ def orphan_logouts(logs: DataFrame) -> DataFrame:
     """
     orphaned = F.col("last_time").isNull() | ~is_recent("last_time", "log_time")
     return (
-        with_last_auth(logs.where(is_well_formed()))
+        with_last_auth(logs.where(is_well_formed()), user_timeline(logs))
         .where(is_event("logout") & orphaned)
         .select(
             "user_id",
@@ -172,7 +172,7 @@ def orphan_logouts(logs: DataFrame) -> DataFrame:
 def logged_out_topics(logs: DataFrame, users: DataFrame) -> DataFrame:
     """The well-formed attempts to create a topic by members who were not logged in."""
     attempts = (
-        with_previous_auth(logs.where(is_well_formed()), also=["create_topic"])
+        with_previous_auth(logs.where(is_well_formed()), user_timeline(logs), also=["create_topic"])
         .where(is_event("create_topic") & ~follows("login"))
         .withColumnRenamed("previous_time", "logout_time")
         .select("user_id", "log_time", "object_id", "server_response", "logout_time")
@@ -194,11 +194,12 @@ def sequence_violations(incoming_logs: DataFrame, *user_tables: DataFrame) -> Da
     """
     keyed = incoming_logs.dropna(subset=list(LOGS.key)).select("record_no", *LOGS.key, "event_type")
     records = one_per_log_key(keyed, keep="first")
+    logouts = repeated_logouts(records, user_timeline(keyed))
     topics = unregistered_topics(
         records, members(*user_tables), skewed_like=keyed.where(is_event("create_topic"))
     )
     found = [
-        repeated_logouts(records).withColumn("rule", F.lit("repeated_logout")),
+        logouts.withColumn("rule", F.lit("repeated_logout")),
         topics.withColumn("rule", F.lit("unregistered_topic")),
     ]
     return union_all(found).select("record_no", "user_id", "log_time", "rule", "previous_time")

@@ -20,7 +20,7 @@ from boardpulse.functions.times import (
 )
 from boardpulse.model import AUTH_EVENTS
 from boardpulse.operators.extracts import auth_events, members, with_anonymous
-from boardpulse.operators.histories import runs, user_timeline, with_previous, with_running
+from boardpulse.operators.histories import History, runs, user_timeline, with_previous, with_running
 
 IDLE_LIMIT = timedelta(minutes=30)
 
@@ -37,32 +37,33 @@ def is_recent(earlier: Column | str, later: Column | str) -> Column:
     return F.datediff(day_of(later), day_of(earlier)) <= 1
 
 
-def with_last_auth(logs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def with_last_auth(logs: DataFrame, timeline: History, also: Sequence[str] = ()) -> DataFrame:
     """The logins, logouts and rows of the event types ``also``, with what came before them.
 
     ``last_event`` and ``last_time`` are the user's latest earlier login or logout, however old.
+    ``timeline`` is the :func:`user_timeline` of ``logs``, or of the table that they come from.
     """
     if not also:
-        rows = with_previous(auth_events(logs), user_timeline(logs), ["event_type", "log_time"])
+        rows = with_previous(auth_events(logs), timeline, ["event_type", "log_time"])
         last = {"last_event": F.col("previous.event_type"), "last_time": F.col("previous.log_time")}
         return rows.withColumns(last).drop("previous")
     times = {f"_{event}": F.when(is_event(event), F.col("log_time")) for event in AUTH_EVENTS}
-    needed = logs.where(is_event(*AUTH_EVENTS, *also))
-    rows = with_running(needed, user_timeline(logs), maxima=times)
+    rows = with_running(logs.where(is_event(*AUTH_EVENTS, *also)), timeline, maxima=times)
     last_time = F.greatest(*times)
     last_event = [F.when(F.col(f"_{event}") == last_time, event) for event in AUTH_EVENTS]
     last = {"last_event": F.coalesce(*last_event), "last_time": last_time}
     return rows.withColumns(last).drop(*times)
 
 
-def with_previous_auth(logs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def with_previous_auth(logs: DataFrame, timeline: History, also: Sequence[str] = ()) -> DataFrame:
     """Like :func:`with_last_auth`, but ``previous_event`` and ``previous_time`` must be recent."""
     recent = is_recent("last_time", "log_time")
     previous = {
         "previous_event": F.when(recent, F.col("last_event")),
         "previous_time": F.when(recent, F.col("last_time")),
     }
-    return with_last_auth(logs, also).withColumns(previous).drop("last_event", "last_time")
+    rows = with_last_auth(logs, timeline, also)
+    return rows.withColumns(previous).drop("last_event", "last_time")
 
 
 def follows(event_type: str) -> Column:
@@ -76,7 +77,7 @@ def ends_session() -> Column:
 
 def auth_gaps(logs: DataFrame) -> DataFrame:
     """Each login and logout with the user's previous one and the microseconds since."""
-    rows = with_previous_auth(logs.select("user_id", "log_time", "event_type"))
+    rows = with_previous_auth(logs.select("user_id", "log_time", "event_type"), user_timeline(logs))
     return rows.withColumn("gap_us", micros_between("previous_time", "log_time"))
 
 
@@ -127,7 +128,7 @@ def _session_count_changes(logs: DataFrame) -> DataFrame:
         change(F.when(reaches_last_day, logout), -1),
     )
     return (
-        with_previous_auth(logs)
+        auth_gaps(logs)
         .where(ends_session())
         .select(F.inline(changes))
         .dropna()
@@ -240,8 +241,9 @@ def logged_out_message_share(logs: DataFrame, users: DataFrame) -> DataFrame:
     Only successful logins and logouts change the login state.
     """
     is_message = is_event("write_message")
+    counted = logs.where(is_message | (is_auth() & succeeded()))
     tallies = (
-        with_previous_auth(logs.where(is_message | (is_auth() & succeeded())), ["write_message"])
+        with_previous_auth(counted, user_timeline(logs), also=["write_message"])
         .where(is_message)
         .groupBy("user_id", day_of().alias("day"), follows("login").alias("logged_in"))
         .agg(F.count("*").alias("messages"))

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Hot keys are looked for in a sample. It decides how rows are spread, never which rows come out.
-HOT_KEY_SAMPLE = 0.01
+# The share of rows in a sample. It decides how rows are spread, never which rows come out.
+SAMPLE_SHARE = 0.01
 # A key that misses this list holds under a thousandth of the rows, and joins without salt.
 MAX_HOT_KEYS = 1_000
 # A key with fewer rows than this troubles no task, whatever its share.
@@ -31,13 +31,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(SAMPLE_SHARE, seed=0)
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys that would fill over half of an average shuffle partition alone."""
-    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    sampled = sample(rows).select(F.xxhash64(*keys).alias("key"))
     largest = sampled.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
     counts = {row["key"]: row["count"] for row in largest}
     half_partition = counts.pop(None, 0) / (2 * shuffle_partitions(rows))
-    enough = max(half_partition, MIN_HOT_ROWS * HOT_KEY_SAMPLE)
+    enough = max(half_partition, MIN_HOT_ROWS * SAMPLE_SHARE)
     return [key for key, count in counts.items() if count > enough]
 
 
@@ -90,7 +94,7 @@ def even_cuts(rows: DataFrame, number: Column, ranges: int) -> list[float]:
     """Ascending values of ``number`` that cut the rows into about equally large ``ranges``."""
     shares = [place / ranges for place in range(1, ranges)]
     numbers = rows.select(number.alias("number"))
-    return sorted(set(numbers.approxQuantile("number", shares, relativeError=0.1 / ranges)))
+    return sorted(set(numbers.approxQuantile("number", shares, relativeError=0.2 / ranges)))
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str], lowest: Column | str) -> DataFrame:

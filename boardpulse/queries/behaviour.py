@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardpulse.model import EVENT_TYPES
 from boardpulse.operators import sessions as timelines
+from boardpulse.operators.histories import user_timeline
 from boardpulse.queries.shared_sql import ANONYMOUS, ENDED_SESSIONS, EVENT_TYPE_LIST, sequenced_sql
 from boardpulse.sources.tables import ForumData
 
@@ -13,7 +14,7 @@ from boardpulse.sources.tables import ForumData
 def prev_auth_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every action of a known type with its user's recent login or logout before it, if any."""
     actions = ForumData(spark, data_dir).logs.select("user_id", "log_time", "event_type")
-    return timelines.with_previous_auth(actions, also=EVENT_TYPES)
+    return timelines.with_previous_auth(actions, user_timeline(actions), also=EVENT_TYPES)
 
 
 PREV_AUTH_EVENT_SQL = f"""

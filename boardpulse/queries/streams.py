@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardpulse.functions.times import EPOCH, micros_between, wall_time
+from boardpulse.functions.times import epoch_micros
 from boardpulse.model import LOGS
 from boardpulse.operators.extracts import members
 from boardpulse.queries.reports import DAILY_REPORT_SQL
@@ -77,8 +77,7 @@ WHERE value > threshold
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every login, tracked live until a logout, a newer login or expiry closes it."""
     job = SessionTracker(spark, new_folder(spark, "sessions"))
-    by_time = micros_between(wall_time(EPOCH), "log_time")
-    return replay(job, [ForumData(spark, data_dir).logs], order=by_time)
+    return replay(job, [ForumData(spark, data_dir).logs], order=epoch_micros("log_time"))
 
 
 STREAM_SESSIONS_SQL = """

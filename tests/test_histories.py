@@ -37,7 +37,7 @@ def as_frame(spark, table):
 
 
 def history(width):
-    return History(["key"], ["position"], F.floor(F.col("position") / width))
+    return History(["key"], ["position"], F.col("position"), cuts=range(-40, 41, width))
 
 
 def by_key(table):
@@ -59,7 +59,7 @@ def test_previous_rows(spark, table, width):
 
 @pytest.fixture
 def small_keys_are_hot(monkeypatch):
-    monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 8)
 
 

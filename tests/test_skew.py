@@ -67,6 +67,14 @@ def test_histories_are_balanced(skewed):
     assert_balanced(with_running(logs, timeline, maxima={"top": F.col("id")}), "top")
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_burst_within_one_second_is_balanced_too(skewed):
+    in_burst = wall_time(at("06-02")) + F.col("id") * F.expr("INTERVAL 1 MICROSECOND")
+    log_time = F.when(F.col("user_id") == "busy", in_burst).otherwise(F.col("log_time"))
+    logs = skewed.dropna().withColumn("log_time", log_time)
+    assert_balanced(with_previous(logs, user_timeline(logs), ["id"]), "previous")
+
+
 def test_one_row_per_key_keeps_the_whole_row(skewed):
     chosen = one_per_key(skewed.where("user_id = 'busy'"), ["user_id"], lowest="id")
     assert rows(chosen) == [(0, "busy", at("06-01"))]
