@@ -1,4 +1,4 @@
-"""The daily report and the other figures that are computed from the validated log."""
+"""The daily report, for the whole log or for some days, and what differs between two of them."""
 
 from __future__ import annotations
 
@@ -8,29 +8,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boardpulse.functions.events import failed, is_auth, is_event
-from boardpulse.functions.ratios import (
-    fraction,
-    percent,
-    percent_change,
-    whole_seconds_each,
-    wide_sum,
-)
-from boardpulse.functions.times import day_of, enclosing_periods, micros_between
+from boardpulse.functions.events import failed, is_event
+from boardpulse.functions.ratios import percent, percent_change, whole_seconds_each, wide_sum
+from boardpulse.functions.times import day_of, micros_between
 from boardpulse.model import REPORT_SCHEMA
 from boardpulse.operators.calendar import on_days, widen_days, with_previous_day
 from boardpulse.operators.extracts import members, with_anonymous
-from boardpulse.operators.histories import runs, user_timeline
-from boardpulse.operators.schema_rules import is_well_formed
 from boardpulse.operators.sequence_rules import (
     STANDARD,
     Policy,
-    accepted_counts,
     in_context,
     is_accepted,
     sequence_rules,
 )
-from boardpulse.operators.sessions import ends_session, is_recent
+from boardpulse.operators.sessions import ends_session
 
 METRICS = tuple(REPORT_SCHEMA.fieldNames()[1:])
 
@@ -103,12 +94,12 @@ def user_days(
     )
 
 
-def _is_active() -> Column:
+def is_active() -> Column:
     """Validation left some of the rows that this one sums up."""
     return F.col("responses") > 0
 
 
-def _each_users_days() -> WindowSpec:
+def each_users_days() -> WindowSpec:
     """A window over :func:`user_days`, which is small even for the busiest account."""
     return Window.partitionBy("user_id").orderBy("day")
 
@@ -121,11 +112,11 @@ def daily_totals(
     ``count_rules`` adds a column for each of the policy's rules, with the rows that break it.
     """
     registration_day = F.when(F.col("registered"), F.col("day"))
-    registered_yesterday = F.lag(registration_day).over(_each_users_days()) == F.date_sub("day", 1)
+    registered_yesterday = F.lag(registration_day).over(each_users_days()) == F.date_sub("day", 1)
     rules = [*policy.row_rules(), *policy.drop, *policy.warn] if count_rules else []
     totals = (
         user_days(logs, users, policy, count_rules)
-        .withColumn("returned", registered_yesterday & _is_active())
+        .withColumn("returned", registered_yesterday & is_active())
         .groupBy("day")
         .agg(
             *[F.sum(name).alias(name) for name in (*TRAFFIC_COUNTS, "topics", "sessions", *rules)],
@@ -140,7 +131,7 @@ def daily_totals(
 def report_from_totals(totals: DataFrame) -> DataFrame:
     """The seven report columns for each day of :func:`daily_totals` that has accepted rows."""
     mean_session = whole_seconds_each(F.col("session_us"), F.col("sessions"))
-    return totals.where(_is_active()).select(
+    return totals.where(is_active()).select(
         "day",
         F.col("registrants").alias("new_accounts"),
         percent("anon_messages", "messages").alias("anon_messages_pct"),
@@ -195,101 +186,3 @@ def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return before.join(after, ["day", "metric"], "full").where(
         (old_value.isNull() != new_value.isNull()) | (F.abs(old_value - new_value) > TOLERANCE)
     )
-
-
-def report_rollup(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Weekly, monthly and all-time figures, with each user counted once per period."""
-    user_periods = (
-        user_days(logs, users, policy)
-        .where(_is_active())
-        .select("*", enclosing_periods("day", "week", "month", "all"))
-        .groupBy("user_id", "grain", "period")
-        .agg(
-            F.min("day").alias("day"),
-            F.max("registered").alias("registered"),
-            *[F.sum(name).alias(name) for name in (*TRAFFIC_COUNTS, "topics")],
-        )
-    )
-    return (
-        user_periods.groupBy("grain", "period")
-        .agg(
-            F.coalesce("period", F.min("day")).alias("period_start"),
-            F.count("*").alias("active_users"),
-            F.count_if("registered").alias("new_accounts"),
-            F.sum("messages").alias("total_messages"),
-            percent(F.sum("anon_messages"), F.sum("messages")).alias("anon_messages_pct"),
-            F.sum("topics").alias("topics_created"),
-            fraction(F.sum("errors"), F.sum("responses")).alias("error_rate"),
-        )
-        .drop("period")
-    )
-
-
-def error_rate(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The fraction of failed responses per day, for each event type and for ``all`` of them."""
-    return (
-        accepted_counts(logs, users, policy)
-        .withColumn("event_type", F.explode(F.array("event_type", F.lit("all"))))
-        .groupBy("day", "event_type")
-        .agg(F.sum("responses").alias("responses"), F.sum("errors").alias("errors"))
-        .withColumn("error_rate", fraction("errors", "responses"))
-    )
-
-
-def pre_registration_visitors(
-    logs: DataFrame, users: DataFrame, policy: Policy = STANDARD
-) -> DataFrame:
-    """How many of each day's registrants were active on the day before, and on any earlier day."""
-    registered, days_away = F.col("registered"), F.col("days_away")
-    return (
-        user_days(logs, users, policy)
-        .where(_is_active())
-        .withColumn("days_away", F.datediff("day", F.lag("day").over(_each_users_days())))
-        .groupBy("day")
-        .agg(
-            F.count_if(registered).alias("registrants"),
-            F.count_if(registered & (days_away == 1)).alias("active_day_before"),
-            F.count_if(registered & days_away.isNotNull()).alias("active_earlier"),
-        )
-    )
-
-
-def two_day_messages(logs: DataFrame) -> DataFrame:
-    """The messages of each day, alone and together with those of the calendar day before."""
-    daily = (
-        logs.where(is_well_formed())
-        .groupBy(day_of().alias("day"))
-        .agg(F.count_if(is_event("write_message")).alias("day_messages"))
-    )
-    return with_previous_day(daily, earlier="day_messages").select(
-        "day", "day_messages", (F.col("day_messages") + F.col("earlier")).alias("two_day_messages")
-    )
-
-
-def avg_auth_gap(logs: DataFrame, users: DataFrame) -> DataFrame:
-    """The mean time between consecutive logins and logouts over each day and the day before.
-
-    Unlike the session length, this also counts the time from a logout to the next login. A gap
-    counts for every day whose two-day span holds both of its ends.
-    """
-
-    def is_kept(earlier: Column, later: Column) -> Column:
-        both_logouts = (earlier.event_type == "logout") & (later.event_type == "logout")
-        return ~(both_logouts & is_recent(earlier.log_time, later.log_time))
-
-    # Each run is one accepted login or logout, with the repeated logouts that validation drops.
-    usable = logs.where(is_auth() & is_well_formed())
-    start, end = F.col("first.log_time"), F.col("following.log_time")
-    spans = F.sequence(day_of(end), F.date_add(day_of(start), 1))
-    gaps = (
-        runs(usable, user_timeline(logs), ["log_time", "event_type"], breaks=is_kept)
-        .where(is_recent(start, end))
-        .select(F.explode(spans).alias("day"), micros_between(start, end).alias("gap_us"))
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("gap_count"),
-            whole_seconds_each(wide_sum("gap_us"), F.count("*")).alias("avg_gap_sec"),
-        )
-    )
-    report_days = accepted_counts(logs, users).select("day").distinct()
-    return report_days.join(gaps, "day", "left").fillna({"gap_count": 0})

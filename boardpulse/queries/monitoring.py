@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardpulse.operators import alerts, errors, report
+from boardpulse.operators import alerts, errors, figures, report
 from boardpulse.period import Period, utc_now
 from boardpulse.plans.report_job import raise_alerts, warn_out_of_range
 from boardpulse.queries.reports import DAILY_REPORT_SQL, REPORT_PERIOD
@@ -90,7 +90,7 @@ UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE day)))
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of failed responses per day, overall and for each event type."""
     data = ForumData(spark, data_dir)
-    return report.error_rate(data.logs, data.users)
+    return figures.error_rate(data.logs, data.users)
 
 
 ERROR_RATE_SQL = f"""

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardpulse.operators import report
+from boardpulse.operators import figures, report
 from boardpulse.operators.sequence_rules import STRICT
 from boardpulse.period import Period, utc_now
 from boardpulse.plans import restatement
@@ -156,7 +156,7 @@ WHERE coalesce(abs(old_value - new_value) > 1e-9, true)
 def report_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly and all-time figures, with each user counted once per period."""
     data = ForumData(spark, data_dir)
-    return report.report_rollup(data.logs, data.users)
+    return figures.report_rollup(data.logs, data.users)
 
 
 REPORT_ROLLUP_SQL = f"""
@@ -177,7 +177,7 @@ FROM periods GROUP BY grain, period_start
 
 def two_day_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of each day, alone and together with those of the day before."""
-    return report.two_day_messages(ForumData(spark, data_dir).logs)
+    return figures.two_day_messages(ForumData(spark, data_dir).logs)
 
 
 TWO_DAY_MESSAGES_SQL = f"""
@@ -192,7 +192,7 @@ FROM daily d LEFT JOIN daily p ON p.day = d.day - 1
 def avg_auth_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean time between consecutive logins and logouts, over each day and the day before."""
     data = ForumData(spark, data_dir)
-    return report.avg_auth_gap(data.logs, data.users)
+    return figures.avg_auth_gap(data.logs, data.users)
 
 
 AVG_AUTH_GAP_SQL = f"""
@@ -211,7 +211,7 @@ FROM gaps GROUP BY day
 def pre_registration_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's registrants had used the forum before that day."""
     data = ForumData(spark, data_dir)
-    return report.pre_registration_visitors(data.logs, data.users)
+    return figures.pre_registration_visitors(data.logs, data.users)
 
 
 PRE_REGISTRATION_VISITORS_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,30 +37,27 @@ class Files:
         self._system.mkdirs(self._path(folder))
 
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = posixpath.join(posixpath.dirname(path), unique_name("_draft"))
-        stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            with closing(self._system.create(self._path(draft), False)) as stream:
+                stream.write(text.encode())
+            self.publish(draft, path)
         finally:
-            stream.close()
-        self.publish(draft, path)
+            self.remove_own(draft)
 
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             raise WriteConflictError(f"cannot publish {path}: it exists or cannot be created")
 
-    def remove_own(self, folder: str) -> None:
-        """Remove a folder that the caller has made in this run, under a name of its own choice."""
-        self._system.delete(self._path(folder), True)
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that the caller has made in this run, under a unique name."""
+        self._system.delete(self._path(path), True)
 
     def remove_own_at_exit(self, folder: str) -> None:
         """Like :meth:`remove_own`, once the application ends."""

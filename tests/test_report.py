@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardpulse.model import REPORT_SCHEMA
-from boardpulse.operators import alerts, report
+from boardpulse.operators import alerts, figures, report
 from boardpulse.operators.sequence_rules import STANDARD, STRICT, Policy, judge_logs
 from boardpulse.sources.tables import ForumData
 from tests import worked_example
@@ -25,12 +25,13 @@ def test_the_worked_example(example):
 
 def test_the_other_figures_of_the_worked_example(example):
     june_first = F.col("day") == on("06-01")
-    gaps = report.avg_auth_gap(*example).where(june_first)
+    gaps = figures.avg_auth_gap(*example).where(june_first)
     assert rows(gaps, "gap_count", "avg_gap_sec") == [(5, 18_420)]
-    visitors = report.pre_registration_visitors(*example).where(june_first)
+    visitors = figures.pre_registration_visitors(*example).where(june_first)
     assert values(visitors, "active_day_before") == [1]
-    assert values(report.two_day_messages(example[0]).where(june_first), "two_day_messages") == [3]
-    overall = report.error_rate(*example).where(F.col("event_type") == "all")
+    messages = figures.two_day_messages(example[0]).where(june_first)
+    assert values(messages, "two_day_messages") == [3]
+    overall = figures.error_rate(*example).where(F.col("event_type") == "all")
     assert [rate for _, rate in rows(overall, "day", "error_rate")] == [0.0, 0.1, 0.75, 0.0]
 
 
@@ -99,14 +100,14 @@ def test_a_ratio_at_its_threshold_does_not_alert(spark):
 
 
 def test_range_checks_find_impossible_values_and_let_nulls_pass(spark):
-    figures = {
+    row = {
         "day": on("06-01"),
         "new_accounts": -1,
         "anon_messages_pct": float("nan"),
         "topics_growth_pct": -100.0,
         "d1_retention_pct": 120.0,
     }
-    checks = alerts.metric_range_checks(frame(spark, REPORT_SCHEMA, [figures]))
+    checks = alerts.metric_range_checks(frame(spark, REPORT_SCHEMA, [row]))
     assert checks.count() == len(report.METRICS)
     failing = values(checks.where(~F.col("in_range")), "metric")
     assert failing == ["anon_messages_pct", "d1_retention_pct", "new_accounts"]
