@@ -23,6 +23,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -41,11 +45,14 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = posixpath.join(posixpath.dirname(path), unique_name("_draft"))
         try:
             with closing(self._system.create(self._path(draft), False)) as stream:
-                stream.write(text.encode())
+                stream.write(content)
             self.publish(draft, path)
         finally:
             self.remove_own(draft)
