@@ -1,0 +1,38 @@
+"""Makes the library importable in Python tasks, so that executors need not have it installed."""
+
+from __future__ import annotations
+
+import io
+import threading
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from boardpulse.sources.files import Files
+from boardpulse.sources.workspace import new_folder
+
+_PACKAGE = Path(__file__).parents[1]
+_served: set[str] = set()
+_lock = threading.Lock()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Hand the source to the executors through the shared folder, once per application.
+
+    A library that was itself imported from an archive, as with ``--py-files``, is there already.
+    """
+    context = spark.sparkContext
+    with _lock:
+        if context.applicationId in _served or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in _PACKAGE.rglob("*.py"):
+                archive.write(source, source.relative_to(_PACKAGE.parent))
+        path = f"{new_folder(spark, 'library')}.zip"
+        files = Files(spark, path)
+        files.publish_bytes(path, content.getvalue())
+        files.remove_own_at_exit(path)
+        context.addPyFile(files.qualified(path))
+        _served.add(context.applicationId)
