@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task's working memory is a fixed multiple of this many bytes of text, or of its longest text.
-SLICE_SIZE = 3 << 20
+SLICE_SIZE = 2_200_000
 
 SPACE = ord(" ")
 _FOLD = bytes.maketrans(
@@ -58,6 +58,8 @@ def slices(batches: Batches, by: str = "text", limit: int = SLICE_SIZE) -> Batch
     for batch in batches:
         for start, stop in runs_within(_sizes(batch[by]), limit):
             yield batch.slice(start, stop - start)
+        # A worker outlives its task, and would otherwise sit on the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True, eq=False)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from boardpulse.llm import loser_tree
 from boardpulse.llm.batches import Batches
-from boardpulse.llm.shipping import ship_library
+from boardpulse.llm.python_tasks import prepare_tasks
 from boardpulse.llm.task_files import TaskFile, claim_folder, locate, open_file
 from boardpulse.sources.files import Files
 from boardpulse.sources.workspace import new_folder
@@ -162,7 +162,7 @@ def merge_runs(
     """
     if fan_in < 2:
         raise ValueError("a merge needs at least two inputs")
-    ship_library(spark)
+    prepare_tasks(spark)
     folder, parts = claim_folder(spark, folder), []
     if total := _captures(runs):
         part_size = min(part_size, math.ceil(total / spark.sparkContext.defaultParallelism))
@@ -203,7 +203,7 @@ def read_histories(spark: SparkSession, folder: str) -> DataFrame:
     ``capture_number`` its place in the history of its URL, from 1. Captures in the same second are
     ordered by their page id as text.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
     folder = locate(spark, folder)
     manifest = spark.read.parquet(f"{folder}/manifest")
     lines = manifest.repartition(max(manifest.count(), 1)).mapInArrow(

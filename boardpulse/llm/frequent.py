@@ -18,18 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.llm.batches import Batches, slices
-from boardpulse.llm.shipping import ship_library
+from boardpulse.llm.python_tasks import prepare_tasks
 
 # A task hands its counts on once it holds this many.
-TALLY_ROWS = 1_200_000
+TALLY_ROWS = 800_000
 
 KeysOf = Callable[[pa.Array], pa.Array]
 
 
-def _add_up(tallies: list[pa.Table], at_least: int) -> Batches:
+def _totals(tallies: list[pa.Table], at_least: int) -> pa.Table:
     keys = pa.concat_tables(tallies).group_by("key", use_threads=False)
     totals = keys.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-    return totals.filter(pc.greater_equal(totals["count"], at_least)).to_batches(100_000)
+    return totals.filter(pc.greater_equal(totals["count"], at_least))
+
+
+def _hand_on(tallies: list[pa.Table], at_least: int) -> Batches:
+    yield from _totals(tallies, at_least).to_batches(100_000)
+    tallies.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _tally(keys_of: KeysOf, at_least: int, batches: Batches) -> Batches:
@@ -38,10 +44,9 @@ def _tally(keys_of: KeysOf, at_least: int, batches: Batches) -> Batches:
         keys, counts = pc.value_counts(keys_of(batch["text"])).flatten()
         tallies.append(pa.table({"key": keys, "count": counts}))
         if sum(map(len, tallies)) >= TALLY_ROWS:
-            yield from _add_up(tallies, at_least)
-            tallies = []
+            yield from _hand_on(tallies, at_least)
     if tallies:
-        yield from _add_up(tallies, at_least)
+        yield from _hand_on(tallies, at_least)
 
 
 def count_keys(
@@ -52,7 +57,7 @@ def count_keys(
     Counts are exact unless ``repeated_only``, which leaves out what a task meets just once. That
     is enough to find the frequent keys, and shuffles far less.
     """
-    ship_library(texts.sparkSession)
+    prepare_tasks(texts.sparkSession)
     tally = partial(_tally, keys_of, 2 if repeated_only else 1)
     tallies = texts.select("text").mapInArrow(tally, f"key {key_type}, count long")
     return tallies.groupBy("key").agg(F.sum("count").alias("count"))

@@ -21,7 +21,7 @@ from boardpulse.llm import ppm
 from boardpulse.llm.batches import Batches, Ragged, slices, split_words
 from boardpulse.llm.corpus import texts_of
 from boardpulse.llm.frequent import count_keys, find, most_frequent, not_found
-from boardpulse.llm.shipping import ship_library
+from boardpulse.llm.python_tasks import prepare_tasks
 from boardpulse.operators.skew import lookup
 from boardpulse.sources.workspace import Workspace, materialize
 
@@ -113,7 +113,7 @@ def score(documents: DataFrame, model: LanguageModel, broadcast_keys: int = 500_
     At most ``broadcast_keys`` words and as many grams are broadcast. The others are joined.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     words = model.word_counts.withColumn("weight", F.log10(F.col("count") + 1))
     grams = ppm.seen_grams(model.trie, model.order).withColumnRenamed("log_probability", "weight")
     frequent = [

@@ -21,7 +21,7 @@ from boardpulse.llm.corpus import whole_text
 from boardpulse.llm.frequent import count_keys, find, most_frequent, not_found
 from boardpulse.llm.piece_lattice import best_paths
 from boardpulse.llm.piece_model import Speller, WordSplitter, piece_table, read_model
-from boardpulse.llm.shipping import ship_library
+from boardpulse.llm.python_tasks import prepare_tasks
 from boardpulse.operators.skew import shuffle_partitions
 from boardpulse.sources.workspace import Workspace, materialize
 
@@ -75,7 +75,7 @@ def _fuse_unknown(ids: Ragged, unknown: int) -> Ragged:
 
 def _assemble(frequent: Broadcast, unknown: int, batches: Batches) -> Batches:
     frequent_ids = Ragged.of_lists(frequent.value["ids"].combine_chunks())
-    for batch in slices(batches, "numbers", 1 << 20):
+    for batch in slices(batches, "numbers", 1 << 19):
         numbers = _unpack(Ragged.of_bytes(batch["numbers"]))
         joined_words, joined_ids = batch["joined"].flatten().flatten()
         rows = numbers.values - 1
@@ -151,5 +151,5 @@ def decoded(ids: Column | str, model_path: str) -> Column:
         parts = [pa.array(speller.spell(part)) for part in column_slices(sequences, _IDS_AT_ONCE)]
         return pa.chunked_array(parts, pa.string()).combine_chunks()
 
-    ship_library(SparkSession.active())
+    prepare_tasks(SparkSession.active())
     return F.arrow_udf(spell, "string")(ids)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from boardpulse.llm.batches import Ragged, ranges
 from boardpulse.llm.links import lowest_reachable, split_into_blocks, with_components
-from boardpulse.llm.shipping import ship_library
+from boardpulse.llm.python_tasks import prepare_tasks
 from boardpulse.operators.skew import lookup, shuffle_partitions
 from boardpulse.sources.workspace import Workspace, materialize
 
@@ -174,7 +174,7 @@ def near_duplicate_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
-    ship_library(embeddings.sparkSession)
+    prepare_tasks(embeddings.sparkSession)
     # Exact copies are searched once. Two hashes make a key of 128 bits.
     identity = F.struct(
         F.xxhash64("label", "vector").alias("first"), F.xxhash64("vector", "label").alias("second")

@@ -1,4 +1,4 @@
-"""Makes the library importable in Python tasks, so that executors need not have it installed."""
+"""What a session needs before its tasks run this package's Python code."""
 
 from __future__ import annotations
 
@@ -12,12 +12,23 @@ from pyspark.sql import SparkSession
 from boardpulse.sources.files import Files
 from boardpulse.sources.workspace import new_folder
 
+# Spark's default of 64 MB is held several times over outside the heap, by every Python worker.
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _served: set[str] = set()
 _lock = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make the library importable in tasks, and limit Arrow batches unless the session does."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Hand the source to the executors through the shared folder, once per application.
 
     A library that was itself imported from an archive, as with ``--py-files``, is there already.

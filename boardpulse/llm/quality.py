@@ -13,7 +13,7 @@ from boardpulse.llm import byte_network
 from boardpulse.llm.batches import column_slices
 from boardpulse.llm.byte_network import Weights
 from boardpulse.llm.corpus import texts_of, whole_text
-from boardpulse.llm.shipping import ship_library
+from boardpulse.llm.python_tasks import prepare_tasks
 
 THRESHOLD = 0.3
 
@@ -67,7 +67,7 @@ def quality_score(weights: Weights) -> Column:
         scores = [byte_network.predict(weights, part.to_pylist()) for part in parts]
         return pa.array(np.concatenate([[], *scores]))
 
-    ship_library(SparkSession.active())
+    prepare_tasks(SparkSession.active())
     return F.arrow_udf(score_texts, "double")(whole_text())
 
 

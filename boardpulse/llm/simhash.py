@@ -28,7 +28,7 @@ from boardpulse.llm.batches import (
 )
 from boardpulse.llm.corpus import row_key, whole_text
 from boardpulse.llm.links import lowest_reachable, split_into_blocks, with_components
-from boardpulse.llm.shipping import ship_library
+from boardpulse.llm.python_tasks import prepare_tasks
 from boardpulse.operators.skew import fits_broadcast, lookup, shuffle_partitions
 from boardpulse.sources.workspace import Workspace, materialize
 
@@ -69,7 +69,7 @@ def fingerprint(shingle: int) -> Column:
         parts = [_fingerprints(part, shingle) for part in column_slices(texts, 1 << 18)]
         return pa.array(np.concatenate([np.zeros(0, np.int64), *parts]))
 
-    ship_library(SparkSession.active())
+    prepare_tasks(SparkSession.active())
     return F.arrow_udf(fingerprint_texts, "long")(whole_text())
 
 
@@ -108,7 +108,7 @@ def near_links(nodes: DataFrame, radius: int, tree_size: int, workspace: Workspa
     A shard of over ``tree_size`` fingerprints has several trees, and each pair of them is searched
     apart. The trees are broadcast if they are within the session's limit, and joined otherwise.
     """
-    ship_library(nodes.sparkSession)
+    prepare_tasks(nodes.sparkSession)
     masks = shard_masks(nodes.count(), radius)
     shards = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
     members = nodes.select("node", F.explode(F.array(*shards)).alias("shard"))

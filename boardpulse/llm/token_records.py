@@ -26,7 +26,7 @@ from boardpulse.llm.batches import SLICE_SIZE, Batches, Ragged, offsets_of, runs
 from boardpulse.llm.bulk_tokenizer import BulkTokenizer
 from boardpulse.llm.corpus import texts_of
 from boardpulse.llm.framing import FRAME_OVERHEAD, frame, unframe
-from boardpulse.llm.shipping import ship_library
+from boardpulse.llm.python_tasks import prepare_tasks
 from boardpulse.llm.task_files import TaskFile, claim_folder, locate, open_file, task_label
 from boardpulse.operators.skew import shuffle_partitions
 
@@ -95,7 +95,7 @@ def write_records(
     are ordered by a hash of their text, and other columns are ignored. Without rows the manifest is
     empty. A file is closed once it has ``file_bytes``. ``folder`` must be new or empty.
     """
-    ship_library(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     folder = claim_folder(documents.sparkSession, folder)
     order = ["doc_id", "text_hash"]
@@ -187,7 +187,7 @@ def read_records(
     index entries are shuffled, and each record is then read at its offset. With ``packed``, ``ids``
     is a string of little-endian 32-bit numbers instead of an array. Damage fails the read.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
     folder = locate(spark, folder)
     manifest = spark.read.parquet(f"{folder}/manifest")
     files = manifest.repartition(shuffle_partitions(manifest))

@@ -23,7 +23,7 @@ from boardpulse.llm import capture_index, warc_format
 from boardpulse.llm.batches import SLICE_SIZE, Batches, slices
 from boardpulse.llm.capture_index import index_line
 from boardpulse.llm.corpus import whole_text
-from boardpulse.llm.shipping import ship_library
+from boardpulse.llm.python_tasks import prepare_tasks
 from boardpulse.llm.task_files import TaskFile, claim_folder, locate, open_file, task_label
 from boardpulse.operators.skew import lookup
 from boardpulse.sources.workspace import Workspace, materialize
@@ -131,7 +131,7 @@ def write_archives(
     absent. Other columns are ignored. ``folder`` must be new or empty.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     folder = claim_folder(spark, folder)
     times = [F.col("captured_at").cast("timestamp_ntz")] if "captured_at" in pages.columns else []
     second = F.substring(F.coalesce(*times, wall_time(EPOCH)).cast("string"), 1, 19)
@@ -185,7 +185,7 @@ def _read_archives(folder: str, manifest: Batches) -> Batches:
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The responses and revisits as they are stored. A revisit has an ``original_id``, no payload."""
-    ship_library(spark)
+    prepare_tasks(spark)
     folder = locate(spark, folder)
     archives = spark.read.parquet(f"{folder}/manifest").select("filename")
     records = archives.coalesce(1).repartition(max(archives.count(), 1)).mapInArrow(
