@@ -77,8 +77,12 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
 def find(keys: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The place of each key among the ``known`` ones, or -1."""
     encoded = keys.dictionary_encode()
-    places = pc.index_in(encoded.dictionary, value_set=known).fill_null(-1)
-    return places.to_numpy()[encoded.indices.to_numpy()]
+    # The hash table is built anew for each call, so it is built over the few distinct keys.
+    matches = pc.index_in(known, value_set=encoded.dictionary).fill_null(-1).to_numpy()
+    present = np.flatnonzero(matches >= 0)
+    places = np.full(len(encoded.dictionary), -1, np.int32)
+    places[matches[present]] = present
+    return places[encoded.indices.to_numpy()]
 
 
 def not_found(keys: pa.Array, places: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

@@ -16,52 +16,78 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardpulse.llm.piece_model import POSITION_STEP
-
-# Ends every list of priorities, so that a path with one more merge comes first.
-_NO_MORE_MERGES = 2**63 - 1
+from boardpulse.llm.piece_model import ID_ENTRY, POSITION_STEP
 
 
 def lattice_edges(words: DataFrame, pieces: pa.Table) -> DataFrame:
-    """Every place, from ``start`` up to ``end``, at which a piece occurs in a ``word``.
+    """Every place, given by its ``end`` and ``length``, at which a piece occurs in a ``word``.
 
     The piece table is broadcast: its size is that of the model file.
     """
     longest = pc.max(pc.binary_length(pieces["piece"])).as_py()
-    start, end = F.col("start"), F.col("end")
+    end, length, part, piece = map(F.col, ["end", "length", "part", "piece"])
+    # Spark looks a number up twice as fast as a string. The range test rules out collisions.
+    same = (F.xxhash64(part) == F.xxhash64(piece)) & part.between(piece, piece)
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
-        .withColumn("piece", F.substring("word", start + 1, end - start))
-        .join(F.broadcast(words.sparkSession.createDataFrame(pieces)), "piece")
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
+        .withColumn("part", F.substring("word", end - length + 1, length))
+        .join(F.broadcast(words.sparkSession.createDataFrame(pieces)), same)
     )
 
 
-def _viterbi(edges: Column, by_merges: bool) -> Column:
-    """The ids on the best path over sorted edges. Of equal paths, the longer last piece wins."""
+class _SummedPaths:
+    """A path is its cost and its ids. Of two with equal costs, the longer last piece wins."""
 
-    def cost_with(path: Column, edge: Column) -> Column:
-        if not by_merges:
-            return path["cost"] + edge["cost"]
-        placed = F.transform(edge["cost"], lambda merge: merge + edge["start"] * POSITION_STEP)
-        return F.when(F.size(edge["cost"]) == 0, path["cost"]).otherwise(
-            F.sort_array(F.concat(path["cost"], placed))
-        )
+    def empty(self) -> Column:
+        path = F.struct(F.lit(0), F.lit(0), F.array())
+        return F.array(path).cast("array<struct<cost: float, tie: int, ids: array<int>>>")
 
-    def relax(best: Column, edge: Column) -> Column:
-        path = F.get(best, edge["start"])
-        longer = F.struct(
-            cost_with(path, edge).alias("cost"),
-            edge["start"].alias("start"),
+    def extend(self, path: Column, edge: Column) -> Column:
+        return F.struct(
+            (path["cost"] + edge["cost"]).alias("cost"),
+            (-edge["length"]).alias("tie"),
             F.array_append(path["ids"], edge["id"]).alias("ids"),
         )
-        better = F.least(F.get(best, edge["end"]), longer)
-        return F.array_append(F.slice(best, 1, edge["end"]), better)
 
-    free, cost = (F.array(F.lit(_NO_MORE_MERGES)), "array<long>") if by_merges else (F.lit(0), "float")
-    empty_path = F.array(F.struct(free, F.lit(0), F.array()))
-    initial = empty_path.cast(f"array<struct<cost: {cost}, start: int, ids: array<int>>>")
-    return F.aggregate(edges, initial, relax, lambda best: F.element_at(best, -1)["ids"])
+    extend_by_byte = extend
+
+    def ids(self, path: Column) -> Column:
+        return path["ids"]
+
+
+class _MergedPaths:
+    """A path is one sorted array: its merge priorities, and after them its ids by position."""
+
+    def empty(self) -> Column:
+        return F.array(F.array()).cast("array<array<long>>")
+
+    def extend(self, path: Column, edge: Column) -> Column:
+        shift = (edge["end"] - edge["length"]) * POSITION_STEP
+        return F.sort_array(F.concat(path, F.transform(edge["cost"], lambda entry: entry + shift)))
+
+    def extend_by_byte(self, path: Column, edge: Column) -> Column:
+        return F.array_append(path, edge["cost"][0] + (edge["end"] - 1) * POSITION_STEP)
+
+    def ids(self, path: Column) -> Column:
+        entries = F.filter(path, lambda entry: entry >= ID_ENTRY)
+        return F.transform(entries, lambda entry: entry.bitwiseAND(POSITION_STEP - 1).cast("int"))
+
+
+def _viterbi(edges: Column, paths: _SummedPaths | _MergedPaths) -> Column:
+    """The ids on the least path over edges sorted by end and length.
+
+    Every byte is an edge, so each position is first reached by its own byte.
+    """
+
+    def relax(best: Column, edge: Column) -> Column:
+        end, before = edge["end"], F.get(best, edge["end"] - edge["length"])
+        reached = F.array_append(best, paths.extend_by_byte(before, edge))
+        better = F.least(F.get(best, end), paths.extend(before, edge))
+        improved = F.array_append(F.slice(best, 1, end), better)
+        return F.when(edge["length"] == 1, reached).otherwise(improved)
+
+    return F.aggregate(edges, paths.empty(), relax, lambda best: paths.ids(F.element_at(best, -1)))
 
 
 def best_paths(words: DataFrame, pieces: pa.Table) -> DataFrame:
@@ -69,7 +95,7 @@ def best_paths(words: DataFrame, pieces: pa.Table) -> DataFrame:
 
     If ``words`` is partitioned by word, its edges are grouped without being shuffled.
     """
-    edges = F.sort_array(F.collect_list(F.struct("end", "start", "id", "cost")))
-    ids = _viterbi(edges, by_merges=pa.types.is_list(pieces["cost"].type))
+    paths = _MergedPaths() if pa.types.is_list(pieces["cost"].type) else _SummedPaths()
+    ids = _viterbi(F.sort_array(F.collect_list(F.struct("end", "length", "id", "cost"))), paths)
     in_order = words.sortWithinPartitions("word")
     return lattice_edges(in_order, pieces).groupBy(*words.columns).agg(ids.alias("ids"))

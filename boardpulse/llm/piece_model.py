@@ -27,6 +27,8 @@ UNKNOWN_PENALTY = 10.0
 # A merge's priority holds its rank, then its position, then a tie-break, in 20 bits each.
 POSITION_STEP = 1 << 20
 RANK_STEP = 1 << 40
+# A piece's id is written like a merge of a rank after all others.
+ID_ENTRY = 1 << 60
 
 _Kind = ModelProto.SentencePiece
 
@@ -80,7 +82,8 @@ def _merge_priorities(piece: str, ranks: dict[str, int]) -> list[int] | None:
 def piece_table(model: ModelProto) -> pa.Table:
     """Each ``piece`` with its ``id`` and ``cost``. Every single byte has a row.
 
-    A unigram model's cost is the negated score. A BPE model's is the list of merge priorities.
+    A unigram model's cost is the negated score. A BPE model's is the list of the piece's merge
+    priorities, which its id ends.
     """
     pieces = list(_ordinary(model))
     scores = sorted({score for _, _, score in pieces}, reverse=True)
@@ -100,6 +103,8 @@ def piece_table(model: ModelProto) -> pa.Table:
         if cost is not None:
             rows[text.encode()] = (number, cost)
     ids, costs = zip(*rows.values())
+    if pa.types.is_list(cost_type):
+        costs = [[*merges, ID_ENTRY + number] for number, merges in rows.values()]
     return pa.table(
         {"piece": list(rows), "id": pa.array(ids, pa.int32()), "cost": pa.array(costs, cost_type)}
     )
