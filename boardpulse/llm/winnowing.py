@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.llm.corpus import row_key, whole_text
-from boardpulse.operators.skew import lookup, union_all
+from boardpulse.operators.skew import fits_broadcast, lookup, union_all
 from boardpulse.sources.workspace import Workspace, materialize
 
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
@@ -64,25 +64,24 @@ class Winnowing:
 
     def with_minimum(self, windows: DataFrame) -> DataFrame:
         """Add the least of the ``hashes`` in the window at ``start``, and its last ``offset``."""
-        hashes = [F.get("hashes", F.col("start") + step) for step in range(self.width)]
-        offsets = [F.when(value == F.col("fingerprint"), step) for step, value in enumerate(hashes)]
-        least = F.least(*hashes) if self.width > 1 else hashes[0]
-        return windows.withColumn("fingerprint", least).withColumn(
-            "offset", F.coalesce(*reversed(offsets))
-        )
+        # Array functions keep the generated method short enough for the JIT compiler.
+        hashes = F.slice("hashes", F.col("start") + 1, self.width)
+        from_end = F.array_position(F.reverse(hashes), F.col("fingerprint")).cast("int")
+        chosen = windows.withColumn("fingerprint", F.array_min(hashes))
+        return chosen.withColumn("offset", self.width - from_end)
 
     def fingerprints(self, texts: DataFrame) -> DataFrame:
-        """Each kept ``fingerprint`` of ``(row, words)`` once, with its word ``position``."""
-        windows = texts.select("row", self.gram_hashes().alias("hashes")).withColumn(
+        """A row with ``words`` once for each kept ``fingerprint``, with its word ``position``."""
+        start, least = F.col("start"), F.col("fingerprint")
+        windows = texts.withColumn("hashes", self.gram_hashes()).withColumn(
             "start", F.explode(_starts("hashes", self.width))
         )
         # The choice moves only when the hash that enters takes over, or the chosen one has left.
-        left_behind = F.get("hashes", F.col("start") - 1)
-        moved = (F.col("offset") == self.width - 1) | (left_behind < F.col("fingerprint"))
+        entered, left = F.get("hashes", start + (self.width - 1)), F.get("hashes", start - 1)
         return (
             self.with_minimum(windows)
-            .where((F.col("start") == 0) | moved)
-            .select("row", "fingerprint", (F.col("start") + F.col("offset")).alias("position"))
+            .where((start == 0) | (entered == least) | (left < least))
+            .select(*texts.columns, "fingerprint", (start + F.col("offset")).alias("position"))
         )
 
 
@@ -98,12 +97,30 @@ def _item_windows(items: DataFrame, window: int, winnowing: Winnowing) -> DataFr
     )
 
 
-def _candidates(texts: DataFrame, anchors: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """The spans of ``texts`` in which a benchmark window would lie around a shared fingerprint."""
-    hits = lookup(winnowing.fingerprints(texts), anchors, ["fingerprint"], "row", how="inner")
-    span = F.struct((F.col("position") - F.col("offset")).alias("start"), "length")
-    spans = hits.select("row", "position", F.inline("reaches")).select("row", span.alias("span"))
-    return spans.where(F.col("span.start") >= 0)
+def _hits(texts: DataFrame, anchors: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Each fingerprint that a text shares with the benchmark, with the text's ``words``.
+
+    If the benchmark's fingerprints can be broadcast, a text never leaves the task that read it.
+    Otherwise the fingerprints are joined without the words, and the hits go back to their texts.
+    """
+    prints = winnowing.fingerprints(texts.select("row", _words().alias("words")))
+    if fits_broadcast(anchors):
+        return prints.join(F.broadcast(anchors), "fingerprint")
+    found = lookup(prints.drop("words"), anchors, ["fingerprint"], spread_by="row", how="inner")
+    per_text = found.groupBy("row").agg(F.collect_set(F.struct("position", "reaches")).alias("hits"))
+    suspects = texts.join(per_text, "row").select("row", "hits", _words().alias("words"))
+    return suspects.select("row", "words", F.inline("hits"))
+
+
+def _extend(hits: DataFrame) -> DataFrame:
+    """Each ``span`` around a hit in which a benchmark window could lie, with its ``passage``."""
+    start, length = F.col("position") - F.col("offset"), F.col("length")
+    span = F.struct(start.alias("start"), (start + length).alias("end"))
+    return (
+        hits.select("row", "words", "position", F.inline("reaches"))
+        .where((start >= 0) & (start + length <= F.size("words")))
+        .select("row", _passage(start, length).alias("passage"), span.alias("span"))
+    )
 
 
 def _merged(spans: Column) -> Column:
@@ -128,8 +145,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFr
     """The ``spans`` and ``item_ids`` of each ``row`` that holds a benchmark window."""
     if window < 1:
         raise ValueError("a window needs at least one word")
-    keyed = documents.select(row_key().alias("row"), "text")
-    texts = keyed.select("row", _words().alias("words"))
+    texts = documents.select(row_key().alias("row"), "text")
     with Workspace(documents.sparkSession) as workspace:
         items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
         items = workspace.save(items.where(F.size("words") > 0))
@@ -144,29 +160,16 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFr
             windows.append(workspace.save(_item_windows(items.where(belongs), window, winnowing)))
             reaches = F.collect_set(F.struct("offset", "length")).alias("reaches")
             anchors = workspace.save(windows[-1].groupBy("fingerprint").agg(reaches))
-            candidates.append(_candidates(texts, anchors, winnowing))
+            candidates.append(_extend(_hits(texts, anchors, winnowing)))
 
-        spans = union_all(candidates).groupBy("row").agg(F.collect_set("span").alias("spans"))
-        suspects = lookup(keyed, workspace.save(spans), ["row"], spread_by="row", how="inner")
         passages = union_all(windows).groupBy("passage").agg(F.collect_set("item_id").alias("ids"))
-        return materialize(_verify(suspects, workspace.save(passages), workspace))
+        return materialize(_verify(workspace.save(union_all(candidates)), workspace.save(passages)))
 
 
-def _verify(suspects: DataFrame, passages: DataFrame, workspace: Workspace) -> DataFrame:
+def _verify(candidates: DataFrame, passages: DataFrame) -> DataFrame:
     """Keep the candidate spans whose words are those of a benchmark window."""
-    start, length = F.col("start"), F.col("length")
-    extended = workspace.save(
-        suspects.select("row", "spans", _words().alias("words"))
-        .select("row", "words", F.inline("spans"))
-        .where(start + length <= F.size("words"))
-        .select(
-            "row",
-            _passage(start, length).alias("passage"),
-            F.struct(start, (start + length).alias("end")).alias("span"),
-        )
-    )
     return (
-        lookup(extended, passages, ["passage"], spread_by="row", how="inner")
+        lookup(candidates, passages, ["passage"], spread_by="row", how="inner")
         .groupBy("row")
         .agg(
             _merged(F.sort_array(F.collect_set("span"))).alias("spans"),
