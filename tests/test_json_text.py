@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions.json_text import is_valid_json, string_member
 from boardpulse.model import TEXT, schema_of
-from tests.builders import frame
-from tests.compare import rows
+from boardpulse.queries import insights, log_store, monitoring, quality
+from tests.builders import action, delivered, frame, user, write_forum
+from tests.compare import rows, values
 
 VALID = [
     "{}",
@@ -24,6 +25,7 @@ VALID = [
     '{"reason": "[1]", "b": null}',
     '{"reason": true}',
     '[{"reason": "in a list"}, [], [[]]]',
+    '{"a": {}, "reason": "\\ud83d\\ude00 \\\\u0041", "b": {"reason": "inner", "c": [{}]}}',
     '"text"',
     "-12",
     "null",
@@ -52,7 +54,7 @@ def by_python(text):
     except ValueError:
         return False, None
     reason = value.get("reason") if isinstance(value, dict) else None
-    return True, reason if isinstance(reason, str) else None
+    return True, reason.encode(errors="replace").decode() if isinstance(reason, str) else None
 
 
 def by_spark(spark, texts):
@@ -69,3 +71,19 @@ def test_validity_and_members_agree_with_python(spark):
 
 def test_null_is_neither_valid_nor_broken(spark):
     assert by_spark(spark, [None]) == [(None, None, None)]
+
+
+def test_no_depth_or_length_changes_what_the_jobs_find(spark, tmp_path):
+    extremes = [f'"a":{"[" * 1_001}{"]" * 1_001}', f'"a":[{"7" * 1_500}]', f'"{"a" * 60_000}":[]']
+    details = [f'{{{extreme},"reason":"x","cookie":"c"}}' for extreme in extremes]
+    users = [user(f"u{number}") for number in range(3)]
+    logs = [
+        action(f"u{number}", "07-01", "login", server_response="error", response_details=text)
+        for number, text in enumerate(details)
+    ]
+    tables = {"incoming_logs": delivered(logs), "incoming_users": delivered(users)}
+    folder = write_forum(tmp_path, forum_logs=logs, forum_users=users, **tables)
+    assert rows(quality.column_constraints(spark, folder)) == []
+    assert values(monitoring.error_reasons(spark, folder), "reason") == ["x"]
+    assert {row[1] for row in rows(insights.linked_identities(spark, folder))} == {"u0"}
+    assert log_store.load_users_and_logs(spark, folder).count() == 3
