@@ -11,8 +11,9 @@ from boardpulse.functions.json_text import is_valid_json
 from boardpulse.model import Entity
 from boardpulse.operators.skew import union_all
 
-# A UUID in its usual 8-4-4-4-12 form, in either case.
-UUID_PATTERN = r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
+# A UUID as PostgreSQL reads it: 32 digits, optional hyphens after any four, optional braces.
+_UUID_DIGITS = r"[0-9a-fA-F]{4}(?:-?[0-9a-fA-F]{4}){7}"
+UUID_PATTERN = rf"\A(?:{_UUID_DIGITS}|\{{{_UUID_DIGITS}\}})\z"
 
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:

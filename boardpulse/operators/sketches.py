@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpulse.functions.times import (
@@ -15,6 +15,7 @@ from boardpulse.functions.times import (
     week_of,
 )
 from boardpulse.operators.sessions import auth_gaps, ends_session
+from boardpulse.operators.skew import shuffle_partitions
 
 # Sketches of 2^14 entries count distinct values with a standard error under 1%.
 SKETCH_BITS = 14
@@ -25,6 +26,11 @@ QUANTILES = {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99}
 TRACKED_IDS = 10_000
 
 
+def _merge_group(logs: DataFrame) -> Column:
+    """Spreads the tasks' sketches over a first merge, so that no task takes in all of them."""
+    return (F.spark_partition_id() % math.isqrt(shuffle_partitions(logs))).alias("merge_group")
+
+
 def daily_user_sketches(logs: DataFrame) -> DataFrame:
     """For each day, its row count and a HyperLogLog sketch of its users, of a few kilobytes.
 
@@ -55,8 +61,12 @@ def approx_weekly_return(logs: DataFrame) -> DataFrame:
 
     Theta sketches can be intersected, so one sketch per week answers every pair of weeks.
     """
-    weeks = logs.groupBy(week_of().alias("week")).agg(
-        F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("sketch")
+    weeks = (
+        logs.select("user_id", week_of().alias("week"), _merge_group(logs))
+        .groupBy("week", "merge_group")
+        .agg(F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("sketch"))
+        .groupBy("week")
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
     )
     last_week = F.max("week").over(Window.partitionBy())
     following = F.sequence("week", "last_week", F.expr("INTERVAL 7 DAYS"))
@@ -105,18 +115,26 @@ def approx_heavy_hitters(logs: DataFrame, share: float = 0.0045) -> DataFrame:
     }
     # No more ids than this can reach the share, even with each estimate at its highest.
     most = math.ceil(1.25 / share)
+    tracked = F.lit(TRACKED_IDS)
     summaries = [
         F.struct(
             F.lit(kind).alias("kind"),
             F.count(key).alias("total_rows"),
-            F.call_function("approx_top_k", key, F.lit(most), F.lit(TRACKED_IDS)).alias("top"),
+            F.call_function("approx_top_k_accumulate", key, tracked).alias("sketch"),
         )
         for kind, key in ids.items()
     ]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        logs.groupBy(month_of().alias("log_month"))
+        logs.select("*", _merge_group(logs))
+        .groupBy(month_of().alias("log_month"), "merge_group")
         .agg(F.array(*summaries).alias("summaries"))
         .select("log_month", F.inline("summaries"))
+        .groupBy("log_month", "kind")
+        .agg(
+            F.sum("total_rows").alias("total_rows"),
+            F.call_function("approx_top_k_estimate", merged, F.lit(most)).alias("top"),
+        )
         .select("*", F.inline("top").alias("key_id", "estimated_rows"))
         .dropna(subset="key_id")
         .where(F.col("estimated_rows") >= share * F.col("total_rows"))

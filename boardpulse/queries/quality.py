@@ -261,7 +261,8 @@ FROM (
     UNION ALL BY NAME SELECT 'incoming_topics' AS table_name, * FROM incoming_topics
     UNION ALL BY NAME SELECT 'incoming_messages' AS table_name, * FROM incoming_messages)
 UNPIVOT (value FOR column_name IN (id, user_id, topic_id, object_id))
-WHERE lower(value) IS DISTINCT FROM try_cast(value AS UUID)::VARCHAR
+WHERE NOT regexp_full_match(
+    if(value LIKE '{%}', value[2:-2], value), '([0-9a-fA-F]{4}-?){7}[0-9a-fA-F]{4}')
 """
 
 
