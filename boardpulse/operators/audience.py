@@ -133,7 +133,8 @@ def _funnel_candidates(logs: DataFrame) -> DataFrame:
     """
     time = F.col("log_time")
     in_slice = Window.partitionBy("user_id", "slice")
-    rows = user_timeline(logs).sliced(logs.where(succeeded() & is_event(*FUNNEL.values())), "slice")
+    rows = user_timeline(logs).sliced(logs.where(succeeded() & is_event(*FUNNEL.values())))
+    rows = rows.withColumnRenamed("_slice", "slice")
     candidates: list[str] = []
     stage_before: list[str] = []
     for stage, event in FUNNEL.items():

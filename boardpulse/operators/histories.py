@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boardpulse.functions.times import epoch_micros
-from boardpulse.operators.skew import even_cuts, hot_key_hashes, is_hot, sample, shuffle_partitions
+from boardpulse.operators.skew import even_cuts, hot_in_sample, is_hot, sample, shuffle_partitions
 
 # With several slices for each shuffle partition, it matters little which of them share a task.
 SLICES_PER_PARTITION = 8
@@ -34,36 +34,58 @@ class History:
     """How rows form histories.
 
     Rows with equal, non-null ``keys`` belong together and ``order`` sorts them without ties.
-    ``position`` is a non-null number that follows that order, and a slice begins at each of its
-    values in ``cuts``.
+    ``position`` is a non-null number that rises in that order, and a slice begins at each of its
+    values in ``cuts``. ``hot_keys`` are the hashes of the keys that are too busy for one task.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
     position: Column
     cuts: Sequence[float]
+    hot_keys: Sequence[int]
+    descending: bool = False
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], position: Column
     ) -> History:
-        """Histories whose slices hold about equal parts of ``rows``. This reads ``position``."""
+        """Histories whose slices hold about equal parts of ``rows``, which are sampled once."""
         slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
-        return cls(keys, order, position, even_cuts(sample(rows), position, slices))
+        sampled = sample(rows).select(*keys, position.alias("_position")).persist()
+        try:
+            hot_keys = hot_in_sample(sampled, keys)
+            cuts = even_cuts(sampled, F.col("_position"), slices) if hot_keys else []
+        finally:
+            sampled.unpersist()
+        return cls(keys, order, position, cuts, hot_keys)
 
     def backwards(self) -> History:
         """The same histories from their end, so that a row's previous one is really its next."""
-        return replace(self, order=[F.desc(column) for column in self.order])
+        return replace(self, descending=not self.descending)
 
-    def sliced(self, rows: DataFrame, name: str = "_slice") -> DataFrame:
-        """Add the number of each row's slice."""
+    @property
+    def is_hot(self) -> Column:
+        return is_hot(self.keys, self.hot_keys)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's ``_slice``. A key that is not hot has only slice 0."""
+        if not self.hot_keys:
+            return rows.withColumn("_slice", F.lit(0))
         splits = [-math.inf, *(self.cuts or [0.0]), math.inf]
         slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
         numbered = slicer.transform(rows.withColumn("_position", self.position))
-        return numbered.select(*rows.columns, F.col("_bucket").cast("int").alias(name))
+        number = F.when(self.is_hot, F.col("_bucket").cast("int")).otherwise(0)
+        return numbered.select(*rows.columns, number.alias("_slice"))
+
+    def _directed(self, columns: Sequence[Column | str]) -> Sequence[Column | str]:
+        return [F.desc(column) for column in columns] if self.descending else columns
 
     def window(self, part: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, part).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, part).orderBy(*self._directed(self.order))
+
+    def across_slices(self) -> WindowSpec:
+        """A window over a table with one row per key and slice."""
+        return Window.partitionBy(*self.keys).orderBy(*self._directed(["_slice"]))
 
 
 def user_timeline(logs: DataFrame) -> History:
@@ -80,54 +102,54 @@ def _lane(before: str, after: str) -> Column:
 
 
 def with_previous(rows: DataFrame, history: History, columns: Sequence[str]) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the row before, null for a key's first row."""
-    row_before = F.lag(F.struct(*columns))
-    in_slice, in_lane = history.window("_slice"), history.window("_lane")
-    neighbours = {"previous": row_before.over(in_slice), "_next": F.lead("_slice").over(in_slice)}
-    return (
-        history.sliced(rows)
-        .withColumns(neighbours)
-        .withColumn("_lane", _lane("previous", "_next"))
-        .withColumn("previous", F.coalesce("previous", row_before.over(in_lane)))
-        .drop("_slice", "_next", "_lane")
+    """Add ``previous``: a struct of ``columns`` from the row before, null for a key's first row.
+
+    The rows are shuffled once. The last row of each slice of a hot key is joined to the next slice.
+    """
+    row, group, sliced = F.struct(*columns), [*history.keys, "_slice"], history.sliced(rows)
+    in_slice = sliced.withColumn("previous", F.lag(row).over(history.window("_slice")))
+    if not history.hot_keys:
+        return in_slice.drop("_slice")
+    last = (F.min_by if history.descending else F.max_by)(row, F.struct(*history.order))
+    carried = (
+        sliced.where(history.is_hot)
+        .groupBy(*group)
+        .agg(last.alias("_last"))
+        .select(*group, F.lag("_last").over(history.across_slices()).alias("_carry"))
     )
+    joined = in_slice.join(carried, group, "left")
+    return joined.select(*rows.columns, F.coalesce("previous", "_carry").alias("previous"))
 
 
 def with_running(
-    rows: DataFrame,
-    history: History,
-    sums: Named | None = None,
-    maxima: Named | None = None,
-    skewed_like: DataFrame | None = None,
+    rows: DataFrame, history: History, sums: Named | None = None, maxima: Named | None = None
 ) -> DataFrame:
     """Add the named sums (0 without rows) and maxima (null) over each row's earlier rows.
 
-    Every row of a slice needs the totals of the slices before, which takes a join. So only hot keys
-    are sliced, and the rows are shuffled once. They are looked for in ``skewed_like`` if that is
-    cheaper to read than ``rows``. ``history.position`` must rise with the order.
+    The rows are shuffled once. Each slice of a hot key is joined to the totals of those before it.
     """
     sums, maxima = sums or {}, maxima or {}
     folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
-    values, group = {**sums, **maxima}, ["_slice", *history.keys]
+    values, group, sliced = {**sums, **maxima}, [*history.keys, "_slice"], history.sliced(rows)
     before = (Window.unboundedPreceding, -1)
     earlier_rows = history.window("_slice").rowsBetween(*before)
-    earlier_slices = Window.partitionBy(*history.keys).orderBy("_slice").rowsBetween(*before)
+    in_slice = sliced.withColumns(
+        {name: fold(values[name]).over(earlier_rows) for name, fold in folds.items()}
+    )
+    if not history.hot_keys:
+        return in_slice.withColumns({name: F.zeroifnull(name) for name in sums}).drop("_slice")
 
-    sampled = rows if skewed_like is None else skewed_like
-    hot = is_hot(history.keys, hot_key_hashes(sampled, history.keys))
-    sliced = history.sliced(rows).withColumn("_slice", F.when(hot, F.col("_slice")))
+    earlier_slices = history.across_slices().rowsBetween(*before)
     carry = [fold(name).over(earlier_slices).alias(name) for name, fold in folds.items()]
     carried = (
-        sliced.where(hot)
+        sliced.where(history.is_hot)
         .groupBy(*group)
         .agg(*[fold(values[name]).alias(name) for name, fold in folds.items()])
         .select(*group, F.struct(*carry).alias("_carry"))
     )
-
-    in_slice = {name: fold(values[name]).over(earlier_rows) for name, fold in folds.items()}
     overall = {name: F.zeroifnull(name) + F.zeroifnull(f"_carry.{name}") for name in sums}
     overall |= {name: F.greatest(name, f"_carry.{name}") for name in maxima}
-    joined = sliced.withColumns(in_slice).join(carried, group, "left")
+    joined = in_slice.join(carried, group, "left")
     return joined.withColumns(overall).select(*rows.columns, *overall)
 
 
@@ -180,11 +202,11 @@ def runs(
         .withColumns({"first": row, "last": row})
     )
     pieces = _join_pieces(single_rows, in_slice, breaks, sums)
-    pieces = pieces.withColumn("_lane", _lane("preceding", "following")).withColumns(
-        {
+    if history.hot_keys:
+        across = {
             "preceding": F.coalesce("preceding", F.lag("last").over(in_lane)),
             "following": F.coalesce("following", F.lead("first").over(in_lane)),
         }
-    )
-    whole = _join_pieces(pieces, in_lane, breaks, sums)
-    return whole.select(*history.keys, "first", "last", "following", *sums)
+        pieces = pieces.withColumn("_lane", _lane("preceding", "following")).withColumns(across)
+        pieces = _join_pieces(pieces, in_lane, breaks, sums)
+    return pieces.select(*history.keys, "first", "last", "following", *sums)

@@ -35,12 +35,22 @@ def sample(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_SHARE, seed=0)
 
 
+def is_drawn() -> Column:
+    """Marks the rows of a :func:`sample`, for a pass that has other work to do as well."""
+    return F.rand(seed=0) < SAMPLE_SHARE
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys that would fill over half of an average shuffle partition alone."""
-    sampled = sample(rows).select(F.xxhash64(*keys).alias("key"))
-    largest = sampled.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    return hot_in_sample(sample(rows), keys)
+
+
+def hot_in_sample(sampled: DataFrame, keys: Sequence[str]) -> list[int]:
+    """:func:`hot_key_hashes` for rows that are a :func:`sample` already."""
+    hashes = sampled.select(F.xxhash64(*keys).alias("key"))
+    largest = hashes.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
     counts = {row["key"]: row["count"] for row in largest}
-    half_partition = counts.pop(None, 0) / (2 * shuffle_partitions(rows))
+    half_partition = counts.pop(None, 0) / (2 * shuffle_partitions(sampled))
     enough = max(half_partition, MIN_HOT_ROWS * SAMPLE_SHARE)
     return [key for key, count in counts.items() if count > enough]
 
@@ -77,17 +87,20 @@ def lookup(
     spread_by: str,
     how: str = "left",
     skewed_like: DataFrame | None = None,
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``dimension`` with one row per key.
 
     A dimension within the broadcast limit is broadcast; beyond it the join is a
     :func:`salted_join`. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-    ``skewed_like`` is a frame with the same hot keys that is cheaper to sample than ``facts``.
+    ``skewed_like`` is a frame with the same hot keys that is cheaper to sample than ``facts``,
+    and ``sampled`` a :func:`sample` that has been taken already.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    hot_keys = hot_key_hashes(facts if skewed_like is None else skewed_like, keys)
-    return salted_join(facts, dimension, keys, spread_by, hot_keys, how)
+    if sampled is None:
+        sampled = sample(facts if skewed_like is None else skewed_like)
+    return salted_join(facts, dimension, keys, spread_by, hot_in_sample(sampled, keys), how)
 
 
 def even_cuts(rows: DataFrame, number: Column, ranges: int) -> list[float]:

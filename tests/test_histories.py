@@ -5,13 +5,12 @@ from __future__ import annotations
 from datetime import timedelta
 from itertools import groupby
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse.model import INTEGER, TEXT, schema_of
-from boardpulse.operators import skew
 from boardpulse.operators.histories import History, runs, with_previous, with_running
 from tests.builders import frame
 from tests.compare import rows
@@ -37,7 +36,10 @@ def as_frame(spark, table):
 
 
 def history(width):
-    return History(["key"], ["position"], F.col("position"), cuts=range(-40, 41, width))
+    """Two of the three keys are hot. With the widest slices none is."""
+    hashes = SparkSession.active().sql("SELECT xxhash64(''), xxhash64('a')").first()
+    cuts, hot_keys = range(-40, 41, width), list(hashes) if width < 1000 else []
+    return History(["key"], ["position"], F.col("position"), cuts, hot_keys)
 
 
 def by_key(table):
@@ -55,15 +57,11 @@ def test_previous_rows(spark, table, width):
     ]
     found = with_previous(as_frame(spark, table), history(width), ["value"])
     assert rows(found, "key", "position", "previous.value") == expected
+    mirrored = as_frame(spark, table).withColumn("position", -F.col("position"))
+    found = with_previous(mirrored, history(width).backwards(), ["value"])
+    assert rows(found.select("key", -F.col("position"), "previous.value")) == expected
 
 
-@pytest.fixture
-def small_keys_are_hot(monkeypatch):
-    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 8)
-
-
-@pytest.mark.usefixtures("small_keys_are_hot")
 @few_examples
 @given(tables, widths)
 def test_running_sums_and_maxima(spark, table, width):

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from boardpulse.exceptions import NoLogsError
+from boardpulse.operators import skew
 from boardpulse.queries.catalog import named_queries, sql_of
 from tests.compare import assert_same_rows, run_sql
 
@@ -29,9 +30,12 @@ def results(request, spark):
 
     selected = [item for item in request.session.items if item.cls is request.cls]
     names = [item.callspec.params["name"] for item in selected]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        for constant, value in getattr(request.cls, "skew_settings", {}).items():
+            patch.setattr(skew, constant, value)
+        pool = ThreadPoolExecutor(max_workers=6)
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 class TestOnTheSampleForum:
@@ -46,6 +50,8 @@ class TestOnAwkwardRows:
     """Also without broadcasts, and in a session whose zone is not even a whole hour from UTC."""
 
     forum = "awkward"
+    # Even here the busier keys count as hot, so that they are salted and sliced.
+    skew_settings = {"SAMPLE_SHARE": 1.0, "MIN_HOT_ROWS": 8}
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
