@@ -7,11 +7,9 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from boardpulse.cli import options
-from boardpulse.model import ENTITIES
-from boardpulse.operators.synthetic import synthetic_user_ids
-from boardpulse.period import Period, utc_now
+from boardpulse.model import ENTITIES, LOGS, MESSAGES, TOPICS, USERS
+from boardpulse.period import Period
 from boardpulse.plans import entity_loads, log_loads, upkeep
-from boardpulse.plans.generate_job import GENERATED_DAYS, generate_forum
 from boardpulse.plans.load_job import load_users_and_logs
 from boardpulse.plans.report_job import run_report
 from boardpulse.plans.validation_job import run_validation
@@ -36,27 +34,21 @@ def report(spark: SparkSession, args: Namespace) -> None:
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Write the accepted log rows and the dropped ones, with their rule, into two folders."""
     logs, users = options.open_logs_and_users(spark, args)
-    validated = run_validation(logs, users, f"{args.out}/dropped", args.policy)
-    validated.accepted.drop("reason").write.parquet(f"{args.out}/accepted")
+    run_validation(logs, users, f"{args.out}/logs", args.policy)
 
 
 def import_tables(spark: SparkSession, args: Namespace) -> None:
     """Make the four forum_* tables the store's whole contents."""
     store, data = _store_and_data(spark, args)
     store.fill(**{entity.name: data.stored(entity) for entity in ENTITIES})
+    upkeep.report_replaced(store)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Validate the delivered users and logs, then store the users and after them the logs."""
     store, data = _store_and_data(spark, args)
     load_users_and_logs(store, data.incoming_users, data.incoming_logs)
-
-
-def generate(spark: SparkSession, args: Namespace) -> None:
-    """Fill a store with invented users and activity."""
-    period = args.period or Period.of_day(utc_now().date()).with_lookback(GENERATED_DAYS - 1)
-    user_ids = synthetic_user_ids(spark, args.users, args.seed)
-    generate_forum(ForumStore(spark, args.store), user_ids, period, args.seed)
+    upkeep.report_replaced(store)
 
 
 def append_logs(spark: SparkSession, args: Namespace) -> None:
@@ -75,6 +67,7 @@ def correct_logs(spark: SparkSession, args: Namespace) -> None:
     """Merge late rows and corrections into the months of the log that they touch."""
     store, data = _store_and_data(spark, args)
     log_loads.replace_months(store.logs, data.incoming_logs)
+    upkeep.report_replaced(store)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -85,12 +78,14 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     entity_loads.upsert_topics(store, data.incoming_topics, user_ids)
     topic_ids = store.topics.read().select("id")
     entity_loads.append_messages(store, data.incoming_messages, topic_ids, user_ids)
+    upkeep.report_replaced(store)
 
 
 def delete_users(spark: SparkSession, args: Namespace) -> None:
     """Carry out the requests in user_deletions, unless log rows or topics block them."""
     store, data = _store_and_data(spark, args)
     entity_loads.delete_users(store, data.deletion_requests, store.logs.read(), store.topics.read())
+    upkeep.report_replaced(store)
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
@@ -104,11 +99,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def to_database(spark: SparkSession, args: Namespace) -> None:
-    """Bulk-insert the store's users and then its log into a relational database."""
+    """Send a relational database the store's users, and then the log rows, that it lacks."""
     store, forum = ForumStore(spark, args.store), options.open_database(spark, args)
+    entities = (USERS, TOPICS, MESSAGES, LOGS) if args.all_tables else (USERS, LOGS)
     if args.create_tables:
-        forum.create_tables()
-    forum.append(store.users.read(), store.logs.read())
+        forum.create_tables(entities)
+    for entity in entities:
+        forum.append_new(entity, store.table(entity).read(), args.period)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -119,8 +116,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query."""
-    result = named_queries()[args.name](spark, args.data)
+    """Run a named query on a data folder or on a store."""
+    result = named_queries()[args.name](spark, args.store or args.data)
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -133,7 +130,6 @@ COMMANDS = {
     "validate": (validate, options.validation),
     "import": (import_tables, options.data, options.store),
     "load": (load, options.data, options.store),
-    "generate": (generate, options.store, options.generation),
     "append-logs": (append_logs, options.data, options.store),
     "append-batches": (append_batches, options.data, options.store),
     "correct-logs": (correct_logs, options.data, options.store),
@@ -143,5 +139,5 @@ COMMANDS = {
     "compact": (compact, options.store),
     "to-database": (to_database, options.store, options.database),
     "stream": (stream, options.stream, options.store),
-    "query": (query, options.query, options.data),
+    "query": (query, options.query),
 }

@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from boardpulse.functions.times import month_label
+from boardpulse.model import ENTITIES
 from boardpulse.operators.sequence_rules import STANDARD, STRICT
 from boardpulse.period import Period
 from boardpulse.plans.database_job import ForumDatabase
@@ -23,6 +24,7 @@ DATA_HELP = "a folder with the tables as <name>.parquet"
 STORE_HELP = "the folder of the forum store"
 JDBC_HELP = "the JDBC URL of a database with the user and log tables"
 PERIOD_FORM = "DAY[..DAY]"
+TABLE_OPTIONS = [f"{entity.name}_table" for entity in ENTITIES]
 
 
 def data(parser: ArgumentParser) -> None:
@@ -37,13 +39,17 @@ def _database_details(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password"
     )
-    parser.add_argument("--users-table", default=ForumDatabase.users_table)
-    parser.add_argument("--logs-table", default=ForumDatabase.logs_table)
+    for table in TABLE_OPTIONS:
+        parser.add_argument(f"--{table.replace('_', '-')}", default=getattr(ForumDatabase, table))
 
 
 def database(parser: ArgumentParser) -> None:
     parser.add_argument("--jdbc-url", required=True, help=JDBC_HELP)
-    parser.add_argument("--create-tables", action="store_true", help="create both tables first")
+    parser.add_argument("--create-tables", action="store_true", help="create the tables first")
+    parser.add_argument("--all-tables", action="store_true", help="also send topics and messages")
+    parser.add_argument(
+        "--period", type=Period.parse, metavar=PERIOD_FORM, help="send only these days of the log"
+    )
     _database_details(parser)
 
 
@@ -71,14 +77,6 @@ def report(parser: ArgumentParser) -> None:
     parser.add_argument("--fail-on-alert", action="store_true", help="exit with 1 after an alert")
 
 
-def generation(parser: ArgumentParser) -> None:
-    parser.add_argument("--users", type=int, default=500, help="how many users to invent")
-    parser.add_argument(
-        "--period", type=Period.parse, metavar=PERIOD_FORM, help="by default the last 35 days"
-    )
-    parser.add_argument("--seed", type=int, default=0)
-
-
 def cutoff(parser: ArgumentParser) -> None:
     def month(text: str) -> str:
         return month_label(datetime.strptime(text, "%Y-%m"))
@@ -102,13 +100,17 @@ def stream(parser: ArgumentParser) -> None:
 
 def query(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--store", help=STORE_HELP)
+    source.add_argument("--data", help=DATA_HELP)
     parser.add_argument("--out", help="a new folder for the result; without it, show some rows")
 
 
 def open_database(spark: SparkSession, args: Namespace) -> ForumDatabase:
     """Passwords come from a file, because other users can read a command line."""
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return ForumDatabase(Database(spark, args.jdbc_url, options), args.users_table, args.logs_table)
+    tables = {table: getattr(args, table) for table in TABLE_OPTIONS}
+    return ForumDatabase(Database(spark, args.jdbc_url, options), **tables)
 
 
 def open_logs_and_users(
@@ -121,4 +123,4 @@ def open_logs_and_users(
         stored = ForumStore(spark, args.store)
         return stored.logs.read(), stored.users.read()
     tables = ForumData(spark, args.data)
-    return tables.logs, tables.users
+    return tables.dated_logs, tables.users

@@ -32,7 +32,6 @@ EVENT_TYPES = (
 )
 MEMBER_EVENTS = ("login", "logout", "create_topic", "view_topic", "delete_topic", "write_message")
 VISITOR_EVENTS = ("first_visit", "registration", "view_topic", "write_message")
-VISITOR_REFUSED_EVENTS = ("create_topic", "delete_topic")
 AUTH_EVENTS = ("login", "logout")
 
 # What an action can be about, and how the server can answer it.
@@ -77,6 +76,9 @@ def require_columns(actual: StructType, declared: StructType, what: str) -> None
 # The columns that the delivery queue puts in front of every raw record.
 ENVELOPE = schema_of(record_no=INTEGER, batch_id=INTEGER, received_at=TIME)
 
+# The columns by which a stored log may be partitioned or sorted. Both follow from its times.
+LOG_LAYOUT = schema_of(log_date=DAY, log_month=TEXT)
+
 DELETION_REQUESTS = schema_of(user_id=TEXT, requested_at=TIME)
 
 # The columns of the daily report, in the order of its CSV file.

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boardpulse.functions.events import failed, is_event
-from boardpulse.functions.ratios import percent, percent_change, whole_seconds_each, wide_sum
+from boardpulse.functions.ratios import (
+    percent,
+    percent_change,
+    sum_if,
+    whole_seconds_each,
+    wide_sum,
+)
 from boardpulse.functions.times import day_of, micros_between
 from boardpulse.model import REPORT_SCHEMA
 from boardpulse.operators.calendar import on_days, widen_days, with_previous_day
@@ -17,11 +23,12 @@ from boardpulse.operators.extracts import members, with_anonymous
 from boardpulse.operators.sequence_rules import (
     STANDARD,
     Policy,
-    in_context,
     is_accepted,
     sequence_rules,
+    tally_logs,
 )
 from boardpulse.operators.sessions import ends_session
+from boardpulse.sources.workspace import Save, materialize
 
 METRICS = tuple(REPORT_SCHEMA.fieldNames()[1:])
 
@@ -43,7 +50,11 @@ def without_bulk(logs: DataFrame) -> DataFrame:
 
 
 def user_days(
-    logs: DataFrame, users: DataFrame, policy: Policy = STANDARD, count_rules: bool = False
+    logs: DataFrame,
+    users: DataFrame,
+    policy: Policy = STANDARD,
+    count_rules: bool = False,
+    save: Save = materialize,
 ) -> DataFrame:
     """Validate the log and sum up what each user did on each day.
 
@@ -55,7 +66,7 @@ def user_days(
     usable = is_accepted()
 
     def counts(conditions: Mapping[str, Column]) -> list[Column]:
-        return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        return [sum_if(condition, "rows").alias(name) for name, condition in conditions.items()]
 
     def as_role(anonymous: Column) -> Column:
         kept = policy.reason(anonymous).isNull()
@@ -74,7 +85,7 @@ def user_days(
         for_any_role |= {name: F.col("reason") == name for name in policy.row_rules()}
     session_us = F.when(ends_session(), micros_between("previous_time", "log_time"))
     tallies = (
-        in_context(logs, policy)
+        tally_logs(logs, policy, save)
         .groupBy("user_id", day_of().alias("day"))
         .agg(
             *counts(for_any_role),
@@ -105,7 +116,11 @@ def each_users_days() -> WindowSpec:
 
 
 def daily_totals(
-    logs: DataFrame, users: DataFrame, policy: Policy = STANDARD, count_rules: bool = False
+    logs: DataFrame,
+    users: DataFrame,
+    policy: Policy = STANDARD,
+    count_rules: bool = False,
+    save: Save = materialize,
 ) -> DataFrame:
     """The counts behind both the report and the alerts, one row per day with log rows.
 
@@ -115,7 +130,7 @@ def daily_totals(
     registered_yesterday = F.lag(registration_day).over(each_users_days()) == F.date_sub("day", 1)
     rules = [*policy.row_rules(), *policy.drop, *policy.warn] if count_rules else []
     totals = (
-        user_days(logs, users, policy, count_rules)
+        user_days(logs, users, policy, count_rules, save)
         .withColumn("returned", registered_yesterday & is_active())
         .groupBy("day")
         .agg(
@@ -162,11 +177,16 @@ def days_affected_by(log_days: Collection[date], policy: Policy = STANDARD) -> s
 
 
 def report_for_days(
-    logs: DataFrame, users: DataFrame, days: Collection[date], policy: Policy = STANDARD
+    logs: DataFrame,
+    users: DataFrame,
+    days: Collection[date],
+    policy: Policy = STANDARD,
+    save: Save = materialize,
 ) -> DataFrame:
     """The rows of :func:`daily_report` for some days, read from those days and their lookback."""
     needed = on_days(logs, widen_days(days, before=policy.lookback_days))
-    return daily_report(needed, users, policy).where(F.col("day").isin(sorted(days)))
+    totals = daily_totals(needed, users, policy, save=save)
+    return report_from_totals(totals).where(F.col("day").isin(sorted(days)))
 
 
 def metric_values(report: DataFrame) -> DataFrame:

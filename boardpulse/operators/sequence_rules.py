@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.functions.events import failed, is_anonymous, is_event, succeeded
+from boardpulse.functions.ratios import sum_if
 from boardpulse.functions.rules import Rules, first_broken
-from boardpulse.functions.times import day_of
+from boardpulse.functions.times import day_of, midnight_of
 from boardpulse.model import AUTH_EVENTS, LOGS, require_columns
-from boardpulse.operators.extracts import enrich_logs, members, one_per_log_key, with_anonymous
+from boardpulse.operators.extracts import members, one_per_log_key, with_anonymous
 from boardpulse.operators.histories import History, user_timeline
 from boardpulse.operators.schema_rules import is_well_formed, schema_rules
 from boardpulse.operators.sessions import follows, is_recent, with_last_auth, with_previous_auth
-from boardpulse.operators.skew import lookup, union_all
+from boardpulse.operators.skew import is_drawn, lookup, union_all
+from boardpulse.sources.workspace import Save, materialize
 
 SEQUENCE_RULES = ("repeated_logout", "unregistered_topic", "orphan_logout", "logged_out_topic")
 
@@ -56,6 +58,15 @@ class Policy:
         """
         return 2 if "logged_out_topic" in self.drop else 1
 
+    @property
+    def actions_in_sequence(self) -> list[str]:
+        """The event types, besides logins and logouts, whose verdict depends on earlier rows."""
+        return ["create_topic"] if "logged_out_topic" in (*self.drop, *self.warn) else []
+
+    def is_in_sequence(self) -> Column:
+        """The row has to be sorted into its user's history. Never null."""
+        return is_event(*AUTH_EVENTS, *self.actions_in_sequence) & is_accepted()
+
     def without_warnings(self) -> Policy:
         """The same verdicts, minus the work that only serves to warn."""
         return replace(self, warn=())
@@ -66,12 +77,12 @@ class Policy:
         return {**schema_rules(), **failures}
 
     def reason(self, anonymous: Column) -> Column:
-        """For a row of :func:`in_context`, the rule that drops it, or null."""
+        """For a row with its ``reason`` and ``previous_event``, the rule that drops it, or null."""
         rules = sequence_rules(anonymous)
         return F.coalesce("reason", first_broken({name: rules[name] for name in self.drop}))
 
     def warning(self, anonymous: Column) -> Column:
-        """For a row of :func:`in_context`, the rule that warns of it, or null."""
+        """For such a row, the rule that warns of it, or null."""
         rules = sequence_rules(anonymous)
         return F.when(is_accepted(), first_broken({name: rules[name] for name in self.warn}))
 
@@ -85,26 +96,50 @@ def is_accepted() -> Column:
     return F.expr("reason IS NULL")
 
 
-def in_context(logs: DataFrame, policy: Policy) -> DataFrame:
-    """Add the broken row rule as ``reason``, and the previous login or logout where it matters.
+def _checked(logs: DataFrame, policy: Policy) -> DataFrame:
+    require_columns(logs.schema, LOGS.schema, "log rows")
+    return logs.withColumn("reason", first_broken(policy.row_rules()))
+
+
+def _sequenced(rows: DataFrame, policy: Policy) -> DataFrame:
+    in_sequence = rows.where(policy.is_in_sequence())
+    return with_previous_auth(in_sequence, user_timeline(in_sequence), policy.actions_in_sequence)
+
 
-    Only the event types that the policy's rules look at are shuffled and sorted.
+def tally_logs(logs: DataFrame, policy: Policy, save: Save = materialize) -> DataFrame:
+    """The log as counts of ``rows``, with the broken row rule and the previous login or logout.
+
+    The log is read once, into narrow rows that are saved. Those that the sequence rules look at
+    keep their time, and all others are summed up by user and day.
     """
-    require_columns(logs.schema, LOGS.schema, "log rows")
-    also = ["create_topic"] if "logged_out_topic" in (*policy.drop, *policy.warn) else []
-    checked = logs.withColumn("reason", first_broken(policy.row_rules()))
-    in_sequence = is_event(*AUTH_EVENTS, *also) & is_accepted()
-    sequenced = with_previous_auth(checked.where(in_sequence), user_timeline(logs), also)
-    return union_all([checked.where(~in_sequence), sequenced])
+    time = F.when(policy.is_in_sequence(), F.col("log_time")).otherwise(midnight_of("log_time"))
+    tallies = save(
+        _checked(logs, policy)
+        .groupBy("user_id", time.alias("log_time"), "event_type", "server_response", "reason")
+        .agg(F.count("*").alias("rows"))
+    )
+    ones = F.array_repeat(F.lit(1).cast("long"), F.col("rows").cast("int"))
+    single = tallies.withColumn("rows", F.explode(ones))
+    return union_all([tallies.where(~policy.is_in_sequence()), _sequenced(single, policy)])
 
 
-def judge_logs(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def judge_logs(
+    logs: DataFrame, users: DataFrame, policy: Policy = STANDARD, save: Save = materialize
+) -> DataFrame:
     """Every log row with its ``username``, the ``reason`` that drops it and any ``warning``.
 
     Schema rules come first, and a row that they drop is no part of any sequence. A logout that a
     sequence rule drops still precedes the next one.
+
+    One pass over the log saves the rows that have to be sorted, and a sample that shows the busy
+    accounts. A second pass reads the other rows.
     """
-    return enrich_logs(in_context(logs, policy), users, skewed_like=logs).select(
+    checked, drawn = _checked(logs, policy), F.col("_drawn")
+    marked = checked.withColumn("_drawn", is_drawn())
+    saved = save(marked.where(policy.is_in_sequence() | drawn))
+    rows = union_all([checked.where(~policy.is_in_sequence()), _sequenced(saved, policy)])
+    names = users.select("user_id", "username")
+    return lookup(rows, names, ["user_id"], "log_time", sampled=saved.where(drawn)).select(
         *logs.columns,
         "username",
         policy.reason(is_anonymous()).alias("reason"),
@@ -112,12 +147,6 @@ def judge_logs(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) ->
     )
 
 
-def dropped_rows(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The rows that :func:`judge_logs` drops. Rows that are not at risk stay out of the join."""
-    at_risk = is_event("logout", "create_topic") | first_broken(policy.row_rules()).isNotNull()
-    return judge_logs(logs, users, policy.without_warnings()).where(at_risk & ~is_accepted())
-
-
 def accepted_counts(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The ``responses`` and ``errors`` that :func:`judge_logs` accepts, per day and event type.
 
@@ -125,9 +154,9 @@ def accepted_counts(logs: DataFrame, users: DataFrame, policy: Policy = STANDARD
     """
     author = F.when(is_event("create_topic"), F.col("user_id")).alias("user_id")
     tallies = (
-        in_context(logs, policy.without_warnings())
+        tally_logs(logs, policy.without_warnings())
         .groupBy(day_of().alias("day"), "event_type", "previous_event", "reason", author)
-        .agg(F.count("*").alias("responses"), F.count_if(failed()).alias("errors"))
+        .agg(F.sum("rows").alias("responses"), sum_if(failed(), "rows").alias("errors"))
     )
     return (
         with_anonymous(tallies, members(users))

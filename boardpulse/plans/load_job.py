@@ -8,12 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardpulse.model import LOGS, USERS
-from boardpulse.operators.defaults import normalize_users
-from boardpulse.operators.deliveries import check_log_records, refuse, refuse_unknown
-from boardpulse.operators.merges import check_user_records, refuse_superseded
-from boardpulse.operators.sequence_rules import dropped_rows, is_accepted
-from boardpulse.operators.skew import union_all
+from boardpulse.functions.events import is_anonymous, is_event
+from boardpulse.functions.rules import first_broken
+from boardpulse.model import LOGS, USERS, require_columns
+from boardpulse.operators.calendar import distinct_days, on_days, widen_days
+from boardpulse.operators.deliveries import refuse
+from boardpulse.operators.extracts import auth_events
+from boardpulse.operators.merges import check_user_records, merge_users, refuse_superseded
+from boardpulse.operators.schema_rules import load_rules
+from boardpulse.operators.sequence_rules import is_accepted, repeated_logouts
+from boardpulse.operators.skew import lookup, one_per_key, union_all
 from boardpulse.plans.log_loads import check_keys
 from boardpulse.plans.validation_job import log_reasons
 from boardpulse.sources.store import ForumStore
@@ -28,19 +32,52 @@ class LoadRun:
     dropped_logs: Mapping[str, int]
 
 
-def _held_back(records: DataFrame, users: DataFrame) -> DataFrame:
+def _claims(incoming_logs: DataFrame, users: DataFrame) -> DataFrame:
+    """The little that a verdict needs to know of each log record, and of its user."""
+    broken = first_broken(load_rules()).alias("reason")
+    records = incoming_logs.select("record_no", *LOGS.key, "event_type", broken).distinct()
+    roles = users.select("user_id", is_anonymous().alias("anonymous"))
+    joined = lookup(records, roles, ["user_id"], spread_by="record_no", skewed_like=incoming_logs)
+    return refuse(joined, unknown_user=F.col("anonymous").isNull())
+
+
+def _with_earlier_loads(new: DataFrame, store: ForumStore, workspace: Workspace) -> DataFrame:
+    """New logins and logouts, and those of their days and the day before that the store knows.
+
+    A logout that was dropped as repeated still precedes the next one, so the quarantine counts too.
+    """
+    if not store.logs.folders:
+        return new
+    days = widen_days(distinct_days(new), before=1)
+    dropped = store.quarantine(LOGS).read().where(F.col("reason") == "repeated_logout")
+    earlier = [
+        auth_events(on_days(rows, days)).select(*LOGS.key, "event_type")
+        for rows in (store.logs.read(), dropped)
+    ]
+    ranked = [rows.withColumn("rank", F.lit(rank)) for rank, rows in enumerate([new, *earlier])]
+    return workspace.save(one_per_key(union_all(ranked), LOGS.key, lowest="rank"))
+
+
+def _held_back(claims: DataFrame, store: ForumStore, workspace: Workspace) -> DataFrame:
     """The ``record_no`` and ``reason`` of the log records that are not to be stored.
 
-    ``records`` carry their key status. One that an earlier run has stored has no reason.
+    One that an earlier run has stored has no reason.
     """
-    records = refuse(
-        records,
+    stored_before = F.col("self_stored")
+    judged = refuse(
+        check_keys(workspace.save(claims), store.logs, workspace),
         duplicate=F.col("key_repeated"),
-        already_stored=F.col("key_stored") & ~F.col("self_stored"),
+        already_stored=F.col("key_stored") & ~stored_before,
+        unregistered_topic=is_event("create_topic") & F.col("anonymous") & ~stored_before,
+    )
+    is_new = is_accepted() & ~stored_before
+    new = workspace.save(
+        auth_events(judged).where(is_new).select("record_no", *LOGS.key, "event_type")
     )
-    out_of_sequence = dropped_rows(records.where(is_accepted()).drop("reason"), users)
-    found = union_all([records.where(~is_accepted() | F.col("self_stored")), out_of_sequence])
-    return found.select("record_no", "reason")
+    repeated = repeated_logouts(_with_earlier_loads(new, store, workspace))
+    repeated = repeated.dropna(subset="record_no")
+    settled = judged.where(~is_new).select("record_no", "reason")
+    return settled.union(repeated.select("record_no", F.lit("repeated_logout")))
 
 
 def load_users_and_logs(
@@ -48,31 +85,35 @@ def load_users_and_logs(
 ) -> LoadRun:
     """Store each user's latest valid record and those users' valid log rows.
 
-    A log record must be loadable, belong to a stored user, be the first with its key and pass the
-    sequence rules, which look at this delivery alone. Everything is validated before the first
-    write, and dropped records go to the quarantine. Users are published before logs, so a failed
-    write never leaves a log row without its user. A rerun stores no row twice.
+    A null in a user record leaves a stored value as it is. A log record must be loadable, belong to
+    a stored user, be the first with its key and pass the sequence rules, which also see the rows of
+    earlier loads. Those rows are not judged again.
+
+    Everything is validated before the first write, and dropped records go to the quarantine. Users
+    are published before logs, so a failed write never leaves a log row without its user. A rerun
+    stores no row twice. Verdicts are reached on narrow rows, and whole records are shuffled once.
     """
-    user_records = refuse_superseded(check_user_records(incoming_users))
-    log_records = check_log_records(incoming_logs)
+    require_columns(incoming_logs.schema, LOGS.incoming_schema, LOGS.incoming_name)
+    outcome = F.col("outcome")
     with Workspace(store.spark) as workspace:
-        user_records = workspace.save(user_records)
-        delivered = normalize_users(user_records.where(is_accepted())).select(*USERS.columns)
-        users = delivered.unionByName(store.users.read().join(delivered, "user_id", "left_anti"))
-
-        user_ids = users.select("user_id")
+        user_records = workspace.save(refuse_superseded(check_user_records(incoming_users)))
+        users = workspace.save(merge_users(store.users.read(), user_records))
+        held_back = workspace.save(_held_back(_claims(incoming_logs, users), store, workspace))
         log_records = workspace.save(
-            refuse_unknown(log_records, "user_id", user_ids, "unknown_user", incoming_logs)
+            incoming_logs.select(*LOGS.incoming_schema.names)
+            .dropDuplicates(["record_no"])
+            .join(held_back.withColumn("held_back", F.lit(True)), "record_no", "left")
         )
-        keyed = check_keys(log_records, store.logs, workspace)
-        held_back = workspace.save(_held_back(keyed, users))
         run = LoadRun(
             dropped_users=log_reasons("user records", user_records),
             dropped_logs=log_reasons("log records", held_back),
         )
 
         store.keep_refused(USERS, user_records)
-        store.keep_refused(LOGS, log_records.drop("reason").join(held_back, "record_no"))
-        store.users.replace(users)
-        store.logs.append(log_records.join(held_back, "record_no", "left_anti"))
+        store.keep_refused(LOGS, log_records)
+        if store.users.folders and users.where(outcome == "updated").isEmpty():
+            store.users.append(users.where(outcome == "inserted"))
+        else:
+            store.users.replace(users)
+        store.logs.append(log_records.where(F.col("held_back").isNull()))
     return run

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,16 +15,14 @@ from boardpulse.exceptions import AnomalyError
 from boardpulse.operators.alerts import THRESHOLDS, metric_range_checks, threshold_breaches
 from boardpulse.operators.calendar import in_period
 from boardpulse.operators.extracts import require_logs
-from boardpulse.operators.report import daily_totals, report_from_totals, without_bulk
+from boardpulse.operators.report import daily_totals, report_from_totals
 from boardpulse.operators.sequence_rules import STANDARD, Policy
 from boardpulse.period import Period, utc_now
 from boardpulse.sources.exports import export_alerts, export_report
+from boardpulse.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-# A period of up to this many days is a small enough part of the log to cache.
-CACHED_DAYS = 7
-
 
 @dataclass(frozen=True)
 class ReportRun:
@@ -52,17 +49,11 @@ def raise_alerts(alerts: DataFrame, folder: str, run_time: datetime) -> str | No
 
 
 def _totals(logs: DataFrame, users: DataFrame, period: Period, policy: Policy) -> pa.Table:
-    """One row for each day of the period, whatever the size of the log.
-
-    The check and the validation read the extract several times, so a short one is cached.
-    """
+    """One row for each day of the period, whatever the size of the log."""
+    require_logs(logs, period)
     extract = in_period(logs, period.with_lookback(policy.lookback_days))
-    with ExitStack() as cleanup:
-        if period.day_count <= CACHED_DAYS:
-            extract = without_bulk(extract).persist()
-            cleanup.callback(extract.unpersist)
-        require_logs(extract, period)
-        totals = daily_totals(extract, users, policy, count_rules=True)
+    with Workspace(logs.sparkSession) as workspace:
+        totals = daily_totals(extract, users, policy, count_rules=True, save=workspace.save)
         return totals.where(F.col("day") >= period.first).toArrow()
 
 

@@ -12,15 +12,23 @@ import re
 
 from pyspark.sql import functions as F
 
+from boardpulse.model import ENTITIES
 from boardpulse.sources.atomic import Table
+from boardpulse.sources.store import ForumStore
 
 logger = logging.getLogger(__name__)
 
 
-def _clean_up(log: Table) -> None:
-    log.discard_unused()
-    if left_behind := log.unused_folders():
-        logger.warning("no longer part of the log and safe to delete: %s", ", ".join(left_behind))
+def _clean_up(table: Table) -> None:
+    table.discard_unused()
+    if left_behind := table.unused_folders():
+        logger.warning("out of the table but on disk until you delete: %s", ", ".join(left_behind))
+
+
+def report_replaced(store: ForumStore) -> None:
+    """Name the folders of all four tables that still hold replaced or deleted rows."""
+    for entity in ENTITIES:
+        _clean_up(store.table(entity))
 
 
 def expire_months(log: Table, cutoff: str) -> list[str]:

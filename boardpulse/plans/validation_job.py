@@ -10,13 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.operators.schema_rules import schema_validate
-from boardpulse.operators.sequence_rules import (
-    STANDARD,
-    Policy,
-    dropped_rows,
-    is_accepted,
-    judge_logs,
-)
+from boardpulse.operators.sequence_rules import STANDARD, Policy, is_accepted, judge_logs
+from boardpulse.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -37,27 +32,23 @@ def log_reasons(what: str, rows: DataFrame, reason: str = "reason") -> dict[str,
     return counts
 
 
-def run_schema_validation(logs: DataFrame, folder: str) -> Validated:
-    """Split raw rows by the schema rules alone; ``violations`` lists all that a row breaks.
-
-    One pass writes both parts into a new ``folder``, as ``accepted=true`` and ``accepted=false``.
-    """
-    checked = schema_validate(logs)
+def _split(checked: DataFrame, folder: str, reason: str) -> Validated:
+    """One pass writes both parts into a new folder, as ``accepted=true`` and ``accepted=false``."""
     checked.write.partitionBy("accepted").parquet(folder)
-    stored = logs.sparkSession.read.schema(checked.schema).parquet(folder)
+    stored = checked.sparkSession.read.schema(checked.schema).parquet(folder)
     accepted, dropped = stored.where("accepted"), stored.where(~F.col("accepted"))
-    return Validated(accepted, dropped, log_reasons("log rows", dropped, "violations"))
+    return Validated(accepted, dropped, log_reasons("log rows", dropped, reason))
+
+
+def run_schema_validation(logs: DataFrame, folder: str) -> Validated:
+    """Split raw rows by the schema rules alone; ``violations`` lists all that a row breaks."""
+    return _split(schema_validate(logs), folder, "violations")
 
 
 def run_validation(
     logs: DataFrame, users: DataFrame, folder: str, policy: Policy = STANDARD
 ) -> Validated:
-    """Split a log by the schema and then the sequence rules.
-
-    The dropped rows are written into a new ``folder``, each with the rule as its ``reason``. The
-    accepted ones, which are nearly the whole log, are not copied but left for the next stage.
-    """
-    dropped_rows(logs, users, policy).hint("rebalance").write.parquet(folder)
-    judged = judge_logs(logs, users, policy)
-    dropped = logs.sparkSession.read.schema(judged.schema).parquet(folder)
-    return Validated(judged.where(is_accepted()), dropped, log_reasons("log rows", dropped))
+    """Split a log by the schema and then the sequence rules. ``reason`` is the rule that drops."""
+    with Workspace(logs.sparkSession) as workspace:
+        judged = judge_logs(logs, users, policy, workspace.save)
+        return _split(judged.withColumn("accepted", is_accepted()), folder, "reason")

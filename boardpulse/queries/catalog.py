@@ -20,7 +20,6 @@ from boardpulse.queries import (
     monitoring,
     quality,
     reports,
-    staging,
     streams,
 )
 
@@ -40,7 +39,6 @@ MODULES = (
     entity_store,
     databases,
     streams,
-    staging,
 )
 
 

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardpulse.model import ENTITIES
+from boardpulse.model import ENTITIES, LOGS
 from boardpulse.operators import calendar, constraints, defaults, extracts
 from boardpulse.operators.skew import union_all
 from boardpulse.period import Period
@@ -40,7 +40,7 @@ def data_availability(
     spark: SparkSession, data_dir: str, period: Period = MAY_TO_AUGUST
 ) -> DataFrame:
     """Which days of a period have logs."""
-    return extracts.data_availability(ForumData(spark, data_dir).logs, period)
+    return extracts.data_availability(ForumData(spark, data_dir).dated_logs, period)
 
 
 DATA_AVAILABILITY_SQL = """
@@ -54,7 +54,7 @@ LEFT JOIN forum_logs ON log_time::DATE = day GROUP BY day
 
 def period_filter(spark: SparkSession, data_dir: str, period: Period = JUNE) -> DataFrame:
     """The log rows of a range of days."""
-    return calendar.in_period(ForumData(spark, data_dir).logs, period)
+    return calendar.in_period(ForumData(spark, data_dir).dated_logs, period).select(*LOGS.columns)
 
 
 PERIOD_FILTER_SQL = f"""
@@ -96,7 +96,7 @@ SELECT {LOG_COLUMNS}, username, email, created_at FROM forum_logs JOIN forum_use
 def extract_logs(spark: SparkSession, data_dir: str, period: Period = JUNE) -> DataFrame:
     """The log rows of a period and the day before, each with its user's name."""
     data = ForumData(spark, data_dir)
-    return extracts.extract_logs(data.logs, data.users, period)
+    return extracts.extract_logs(data.dated_logs, data.users, period)
 
 
 EXTRACT_LOGS_SQL = f"""

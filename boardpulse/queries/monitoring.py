@@ -102,7 +102,7 @@ FROM {ACCEPTED} kept GROUP BY GROUPING SETS ((day, kept.event_type), (day))
 
 def error_analysis(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Who ran into errors in a period, on which days, how often and when."""
-    return errors.error_analysis(ForumData(spark, data_dir).logs, period)
+    return errors.error_analysis(ForumData(spark, data_dir).dated_logs, period)
 
 
 ERROR_ANALYSIS_SQL = """

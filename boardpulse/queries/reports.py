@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardpulse.operators import figures, report
+from boardpulse.operators import figures, metrics, report
 from boardpulse.operators.sequence_rules import STRICT
 from boardpulse.period import Period, utc_now
 from boardpulse.plans import restatement
@@ -54,7 +54,7 @@ def period_report_job(
 ) -> DataFrame:
     """Run the report job for a range of days, and return the rows of the CSV that it wrote."""
     data = ForumData(spark, data_dir)
-    run = run_report(data.logs, data.users, new_folder(spark, "report"), period)
+    run = run_report(data.dated_logs, data.users, new_folder(spark, "report"), period)
     return read_report(spark, run.report_path)
 
 
@@ -78,52 +78,77 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_CSV_SQL = DAILY_REPORT_SQL
 
 
+def _per_day_sql(metric: str) -> str:
+    return f"SELECT day, {metric} FROM {well_formed_sql()} GROUP BY day"
+
+
 def new_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct users who registered on each day."""
-    return daily_report(spark, data_dir).select("day", "new_accounts")
+    return metrics.new_accounts(ForumData(spark, data_dir).logs)
 
 
-NEW_ACCOUNTS_SQL = f"SELECT day, new_accounts FROM ({DAILY_REPORT_SQL})"
+NEW_ACCOUNTS_SQL = _per_day_sql(
+    "count(DISTINCT user_id) FILTER (event_type = 'registration') AS new_accounts"
+)
 
 
 def total_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages written on each day."""
-    return daily_report(spark, data_dir).select("day", "total_messages")
+    return metrics.total_messages(ForumData(spark, data_dir).logs)
 
 
-TOTAL_MESSAGES_SQL = f"SELECT day, total_messages FROM ({DAILY_REPORT_SQL})"
+TOTAL_MESSAGES_SQL = _per_day_sql(
+    "count(*) FILTER (event_type = 'write_message') AS total_messages"
+)
 
 
 def anon_messages_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of each day's messages that users without a name wrote."""
-    return daily_report(spark, data_dir).select("day", "anon_messages_pct")
+    data = ForumData(spark, data_dir)
+    return metrics.anon_messages_pct(data.logs, data.users)
 
 
-ANON_MESSAGES_PCT_SQL = f"SELECT day, anon_messages_pct FROM ({DAILY_REPORT_SQL})"
+ANON_MESSAGES_PCT_SQL = _per_day_sql(
+    "100 * avg(anonymous::INT) FILTER (event_type = 'write_message') AS anon_messages_pct"
+)
 
 
 def topics_growth_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percent change in topics created against the previous calendar day."""
-    return daily_report(spark, data_dir).select("day", "topics_growth_pct")
+    data = ForumData(spark, data_dir)
+    return metrics.topics_growth_pct(data.logs, data.users)
 
 
-TOPICS_GROWTH_PCT_SQL = f"SELECT day, topics_growth_pct FROM ({DAILY_REPORT_SQL})"
+TOPICS_GROWTH_PCT_SQL = f"""
+WITH daily AS (
+    {_per_day_sql("count(*) FILTER (event_type = 'create_topic' AND NOT anonymous) AS n")})
+SELECT d.day, 100 * (d.n - p.n) / nullif(p.n, 0) AS topics_growth_pct
+FROM daily d LEFT JOIN daily p ON p.day = d.day - 1
+"""
 
 
 def avg_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean time from login to logout, in whole seconds, by the day of the logout."""
-    return daily_report(spark, data_dir).select("day", "avg_session_duration_sec")
+    return metrics.avg_session_duration(ForumData(spark, data_dir).logs)
 
 
-AVG_SESSION_DURATION_SQL = f"SELECT day, avg_session_duration_sec FROM ({DAILY_REPORT_SQL})"
+AVG_SESSION_DURATION_SQL = f"""
+SELECT day, avg_session_duration_sec
+FROM ({_per_day_sql("count(*)")}) LEFT JOIN ({DAILY_REPORT_SQL}) USING (day)
+"""
 
 
 def d1_retention_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of the previous day's registrants who are active on each day."""
-    return daily_report(spark, data_dir).select("day", "d1_retention_pct")
+    data = ForumData(spark, data_dir)
+    return metrics.d1_retention_pct(data.logs, data.users)
 
 
-D1_RETENTION_PCT_SQL = f"SELECT day, d1_retention_pct FROM ({DAILY_REPORT_SQL})"
+D1_RETENTION_PCT_SQL = f"""
+WITH daily AS ({NEW_ACCOUNTS_SQL})
+SELECT d.day, if(p.new_accounts > 0, coalesce(d1_retention_pct, 0), NULL) AS d1_retention_pct
+FROM daily d LEFT JOIN ({DAILY_REPORT_SQL}) r USING (day) LEFT JOIN daily p ON p.day = d.day - 1
+"""
 
 
 def restate_reports(
@@ -131,7 +156,9 @@ def restate_reports(
 ) -> DataFrame:
     """The published report values that change once late log rows are added."""
     data = ForumData(spark, data_dir)
-    return restatement.restate_reports(data.logs, data.users, data.incoming_logs, published_before)
+    return restatement.restate_reports(
+        data.dated_logs, data.users, data.incoming_logs, published_before
+    )
 
 
 COMPLETED_LOG = f"""(

@@ -24,6 +24,8 @@ from boardpulse.model import require_columns
 from boardpulse.sources.files import Files
 from boardpulse.sources.workspace import no_rows, parquet_writer
 
+VERSIONS = "_versions"
+
 
 class StreamBatch(NamedTuple):
     """Identifies one micro-batch of one streaming query, across restarts."""
@@ -60,7 +62,7 @@ class Table:
 
     @property
     def _versions(self) -> str:
-        return f"{self.path}/_versions"
+        return f"{self.path}/{VERSIONS}"
 
     @property
     def folders(self) -> list[str]:

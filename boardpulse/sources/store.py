@@ -8,14 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse.functions.times import day_of, month_of
-from boardpulse.model import DAY, INTEGER, LOGS, MESSAGES, TEXT, TOPICS, USERS, Entity, schema_of
-from boardpulse.sources.atomic import Table
+from boardpulse.model import (
+    ENTITIES,
+    INTEGER,
+    LOG_LAYOUT,
+    LOGS,
+    MESSAGES,
+    TEXT,
+    TOPICS,
+    USERS,
+    Entity,
+    schema_of,
+)
+from boardpulse.sources.atomic import VERSIONS, Table
+from boardpulse.sources.files import Files
 from boardpulse.sources.workspace import new_folder
 
 # The delivery that a stored row came from, by which a load that is run again knows its own rows.
 ORIGIN = schema_of(record_no=INTEGER, batch_id=INTEGER)
 
-STORED_LOGS = schema_of(LOGS.schema, ORIGIN, log_date=DAY, log_month=TEXT)
+STORED_LOGS = schema_of(LOGS.schema, ORIGIN, LOG_LAYOUT)
 STORED_MESSAGES = schema_of(MESSAGES.schema, ORIGIN)
 REFUSED_BATCHES = schema_of(
     batch_id=INTEGER, records=INTEGER, invalid_records=INTEGER, conflicting_records=INTEGER
@@ -27,8 +39,12 @@ def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
 
 
-def _with_log_layout(logs: DataFrame) -> DataFrame:
-    return _with_origin(logs).withColumns({"log_date": day_of(), "log_month": month_of()})
+def with_log_layout(logs: DataFrame) -> DataFrame:
+    return logs.withColumns({"log_date": day_of(), "log_month": month_of()})
+
+
+def _as_stored_logs(logs: DataFrame) -> DataFrame:
+    return with_log_layout(_with_origin(logs))
 
 
 def log_table(spark: SparkSession, path: str) -> Table:
@@ -37,7 +53,7 @@ def log_table(spark: SparkSession, path: str) -> Table:
     Each file is sorted by day, so that reading a day skips the rest of its month. That needs no
     shuffle, and so neither a large month nor a busy account can unbalance a write.
     """
-    return Table(spark, path, STORED_LOGS, "log_month", ["log_date"], prepare=_with_log_layout)
+    return Table(spark, path, STORED_LOGS, "log_month", ["log_date"], prepare=_as_stored_logs)
 
 
 class ForumStore:
@@ -67,6 +83,14 @@ class ForumStore:
         """The log deliveries that were refused as a whole, with what was wrong with each."""
         return Table(self.spark, f"{self.root}/quarantine/batches", REFUSED_BATCHES)
 
+    def exists(self) -> bool:
+        """Whether a load has published any of the four tables here."""
+        files = Files(self.spark, self.root)
+        return any(files.exists(f"{self.root}/{entity.name}/{VERSIONS}") for entity in ENTITIES)
+
+    def table(self, entity: Entity) -> Table:
+        return getattr(self, entity.name)
+
     def fill(self, **contents: DataFrame) -> None:
         """Make the given rows the whole of the table that each keyword names."""
         for name, rows in contents.items():

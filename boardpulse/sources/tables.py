@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from boardpulse.exceptions import ConfigurationError
 from boardpulse.model import (
     DELETION_REQUESTS,
+    LOG_LAYOUT,
     LOGS,
     MESSAGES,
     TOPICS,
@@ -14,24 +18,30 @@ from boardpulse.model import (
     Entity,
     require_columns,
 )
+from boardpulse.sources.store import ForumStore
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet file or folder.
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, optional: StructType = StructType()
+) -> DataFrame:
+    """The declared columns of a Parquet file or folder, and those of ``optional`` that it has.
 
     Spark would read a missing column as nulls, so the stored schema is compared with the declared
     one first. No value is converted.
     """
     stored = spark.read.parquet(path)
     require_columns(stored.schema, schema, path)
-    return stored.select(*schema.fieldNames())
+    found = {(column.name, column.dataType) for column in stored.schema}
+    extras = [column.name for column in optional if (column.name, column.dataType) in found]
+    return stored.select(*schema.fieldNames(), *extras)
 
 
 class ForumData:
-    """A folder that holds each table as ``<name>.parquet``.
+    """A folder that holds each table as ``<name>.parquet``, or a store that the loads maintain.
 
     ``forum_*`` are the stored tables, ``incoming_*`` the raw deliveries, and ``user_deletions`` the
-    requests to delete a user. A table is opened when it is first asked for.
+    requests to delete a user. A store has only the stored tables. A table is opened when it is
+    first asked for.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -39,13 +49,25 @@ class ForumData:
         self._folder = folder
         self._opened: dict[str, DataFrame] = {}
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
+    @cached_property
+    def _store(self) -> ForumStore | None:
+        store = ForumStore(self._spark, self._folder)
+        return store if store.exists() else None
+
+    def _read(self, name: str, *schemas: StructType) -> DataFrame:
+        if self._store:
+            raise ConfigurationError(f"{self._folder} is a store, and so has no {name}")
         if name not in self._opened:
-            self._opened[name] = read_table(self._spark, f"{self._folder}/{name}.parquet", schema)
+            self._opened[name] = read_table(self._spark, f"{self._folder}/{name}.parquet", *schemas)
         return self._opened[name]
 
+    def _with_layout(self, entity: Entity) -> DataFrame:
+        if self._store:
+            return self._store.table(entity).read()
+        return self._read(entity.stored_name, entity.schema, LOG_LAYOUT)
+
     def stored(self, entity: Entity) -> DataFrame:
-        return self._read(entity.stored_name, entity.schema)
+        return self._with_layout(entity).select(*entity.columns)
 
     def incoming(self, entity: Entity) -> DataFrame:
         return self._read(entity.incoming_name, entity.incoming_schema)
@@ -59,6 +81,11 @@ class ForumData:
     def logs(self) -> DataFrame:
         return self.stored(LOGS)
 
+    @property
+    def dated_logs(self) -> DataFrame:
+        """The log with its ``log_month`` and ``log_date``, if any, for pruning by period."""
+        return self._with_layout(LOGS)
+
     @property
     def users(self) -> DataFrame:
         return self.stored(USERS)

@@ -7,6 +7,7 @@ size, on which the choice between a broadcast and a shuffle rests.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -18,6 +19,9 @@ from boardpulse.sources.files import Files, unique_name
 
 ROWS_PER_GROUP = 200_000
 
+# How an operator keeps a result that it reads again: :func:`materialize` or a workspace's ``save``.
+Save = Callable[[DataFrame], DataFrame]
+
 
 def parquet_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer of moderate row groups, so that several tasks can share a file or skip parts."""

@@ -50,6 +50,8 @@ def no_broadcasts(configure: Callable[[str, object], None]) -> None:
 
 
 def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 

@@ -8,11 +8,13 @@ from pathlib import Path
 import pytest
 
 from boardpulse.cli import main
+from boardpulse.model import ENTITIES
 from boardpulse.queries import quality, reports, streams
+from boardpulse.queries.catalog import named_queries
 from boardpulse.sources.embedded import embedded_database
 from boardpulse.sources.exports import read_report
 from boardpulse.sources.store import ForumStore
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -21,7 +23,7 @@ def run(*arguments):
     assert main([str(argument) for argument in arguments]) == 0
 
 
-def test_a_store_is_imported_reported_on_and_maintained(spark, small_sample, tmp_path):
+def test_a_store_is_imported_reported_on_and_maintained(spark, small_sample, tmp_path, caplog):
     store, data = ("--store", tmp_path / "store"), ("--data", small_sample)
     run("import", *data, *store)
     run("report", *store, "--out", tmp_path, "--period", "2026-06-01..2026-07-15")
@@ -30,6 +32,8 @@ def test_a_store_is_imported_reported_on_and_maintained(spark, small_sample, tmp
 
     for command in ("merge", "append-batches", "append-logs", "correct-logs", "delete-users"):
         run(command, *data, *store)
+    replaced = ForumStore(spark, f"{tmp_path}/store").users.unused_folders()
+    assert replaced and all(folder in caplog.text for folder in replaced)
     run("expire", *store, "--before", "2026-07")
     run("compact", *store)
     log = ForumStore(spark, f"{tmp_path}/store").logs
@@ -37,15 +41,19 @@ def test_a_store_is_imported_reported_on_and_maintained(spark, small_sample, tmp
     assert log.read().count() == log.read().select("user_id", "log_time").distinct().count()
 
 
-def test_an_invented_forum_gives_one_report_from_the_store_and_from_a_database(spark, tmp_path):
+def test_a_loaded_forum_gives_one_report_from_the_store_and_from_a_database(
+    spark, small_sample, tmp_path
+):
     store, options = ("--store", tmp_path / "store"), tmp_path / "options.json"
     options.write_text('{"pushDownPredicate": "false"}')
-    run("generate", *store, "--users", 40)
-    run("report", *store, "--out", tmp_path / "from_store")
+    day = "--period", "2026-07-25"
+    run("load", "--data", small_sample, *store)
+    run("report", *store, *day, "--out", tmp_path / "from_store")
     with embedded_database(spark) as database:
         connection = "--jdbc-url", database.url, "--jdbc-options", options
-        run("to-database", *store, *connection, "--create-tables")
-        run("report", *connection, "--out", tmp_path / "from_database")
+        run("to-database", *store, *connection, "--create-tables", "--all-tables", *day)
+        run("to-database", *store, *connection)
+        run("report", *connection, *day, "--out", tmp_path / "from_database")
     first, second = (path.read_text() for path in tmp_path.glob("from_*/*.csv"))
     assert first == second and len(first.splitlines()) == 2
 
@@ -58,7 +66,7 @@ def test_a_day_without_logs_exits_with_an_error(small_sample, tmp_path, caplog):
 
 def test_validate_and_query_write_their_rows(spark, small_sample, tmp_path):
     run("validate", "--data", small_sample, "--out", tmp_path)
-    accepted = spark.read.parquet(f"{tmp_path}/accepted").drop("warning")
+    accepted = spark.read.parquet(f"{tmp_path}/logs/accepted=true").drop("reason", "warning")
     assert_matches_sql(accepted, quality.CLEAN_LOGS_SQL, small_sample)
     run("query", "duplicate_keys", "--data", small_sample, "--out", tmp_path / "keys")
     keys = spark.read.parquet(f"{tmp_path}/keys")
@@ -71,3 +79,17 @@ def test_a_stream_works_off_its_inbox(spark, small_sample, tmp_path):
     run("stream", "ingest", "--inbox", inbox, "--store", tmp_path / "store")
     stored = ForumStore(spark, f"{tmp_path}/store").logs.read().drop("batch_id", "log_date")
     assert_matches_sql(stored, streams.STREAM_INGEST_LOGS_SQL, small_sample)
+
+
+def test_queries_see_a_loaded_and_corrected_store_as_it_stands(spark, small_sample, tmp_path):
+    store, data = ("--store", tmp_path / "store"), ("--data", small_sample)
+    run("load", *data, *store)
+    run("correct-logs", *data, *store)
+    stored = ForumStore(spark, f"{tmp_path}/store")
+    for entity in ENTITIES:
+        stored.table(entity).read().write.parquet(f"{tmp_path}/copy/{entity.stored_name}.parquet")
+    for name in ("object_audit", "error_analysis", "store_integrity"):
+        run("query", name, *store, "--out", tmp_path / name)
+        expected = named_queries()[name](spark, f"{tmp_path}/copy")
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), expected)
+    assert main(["query", "duplicate_keys", "--store", stored.root]) == 1

@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from boardpulse.exceptions import SchemaMismatchError
+from boardpulse.functions.times import wall_time
 from boardpulse.model import LOGS, MESSAGES, TOPICS, USERS
 from boardpulse.plans import entity_loads, log_loads
 from boardpulse.plans.load_job import load_users_and_logs
-from boardpulse.sources.store import ForumStore
-from tests.builders import action, delivery_of, frame, logs_of, message, topic, user, users_of
-from tests.compare import files_below, rows, values
+from boardpulse.sources.store import ForumStore, new_store
+from boardpulse.sources.tables import ForumData
+from tests.builders import (
+    action,
+    delivered,
+    delivery_of,
+    frame,
+    logs_of,
+    message,
+    topic,
+    user,
+    users_of,
+)
+from tests.compare import assert_same_rows, files_below, rows, values
 from tests.failures import stopping_at
 
 
@@ -197,3 +210,27 @@ def test_a_stopped_deletion_leaves_no_message_with_a_missing_author(spark, store
     entity_loads.delete_users(store(), requests, *blockers)
     assert values(store().users.read(), "user_id") == ["active"]
     assert rows(store().messages.read(), "id", "user_id") == [("m1", None), ("m2", "active")]
+
+
+def test_a_log_loaded_in_two_halves_is_the_log_loaded_whole(spark, store, awkward):
+    data, whole = ForumData(spark, awkward), new_store(spark)
+    load_users_and_logs(whole, data.incoming_users, data.incoming_logs)
+    times = values(whole.logs.read(), "log_time")
+    early = (F.col("log_time") < wall_time(times[len(times) // 2])).eqNullSafe(True)
+    for half in (early, ~early):
+        load_users_and_logs(store(), data.incoming_users, data.incoming_logs.where(half))
+    assert_same_rows(store().logs.read(), whole.logs.read())
+
+
+def test_a_later_load_sees_earlier_logouts_and_erases_no_name(spark, store):
+    first = [action("a", "07-01", "logout"), action("a", "07-02", "logout")]
+    first.append(action("b", "07-03 09:00", "login"))
+    second = [action("a", "07-03", "logout"), action("a", "07-04", "create_topic")]
+    second += [action("b", "07-03 08:00", "logout"), action("b", "07-03 10:00", "logout")]
+    profiles = [user("a", "Ann"), user("b")], [user("a")]
+    for users, logs in zip(profiles, [delivered(first), delivered(second, first_no=4)]):
+        records = frame(spark, LOGS.incoming_schema, logs)
+        load_users_and_logs(store(), delivery_of(spark, USERS, *users), records)
+    assert rows(store().users.read(), "user_id", "username") == [("a", "Ann"), ("b", None)]
+    assert values(store().logs.read(), "record_no") == [1, 3, 5, 6, 7]
+    assert refused(store, LOGS) == [(2, "repeated_logout"), (4, "repeated_logout")]

@@ -3,18 +3,32 @@
 from __future__ import annotations
 
 import re
+import shutil
 
 import pytest
 
 from boardpulse.operators.calendar import in_period
 from boardpulse.period import Period
 from boardpulse.queries import audits, behaviour, engagement, extracts, reports
-from boardpulse.queries.catalog import named_queries
-from boardpulse.sources.store import new_store
+from boardpulse.queries.catalog import named_queries, sql_of
+from boardpulse.sources.store import new_store, with_log_layout
 from boardpulse.sources.tables import ForumData
+from boardpulse.sources.workspace import materialize
+from tests.compare import assert_matches_sql, assert_same_rows
 
 READ_ONLY_MODULES = {module.__name__ for module in (audits, behaviour, engagement, extracts)}
 READ_ONLY = [query for query in named_queries().values() if query.__module__ in READ_ONLY_MODULES]
+PERIOD_QUERIES = (
+    "daily_report_job",
+    "period_report_job",
+    "period_filter",
+    "extract_logs",
+    "data_availability",
+    "error_analysis",
+    "restate_reports",
+)
+# The test for an empty period is a scan too, but it stops at the first row.
+GATE = 1
 
 
 @pytest.fixture
@@ -28,6 +42,31 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def executed(spark, configure):
+    """Runs a query, and gives the plans of all of the actions that it took."""
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    configure("spark.sql.adaptive.enabled", "false")
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def newest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    def run(query, folder):
+        spark.range(1).collect()
+        before = newest()
+        query(spark, folder).write.format("noop").mode("append").save()
+        actions = [history.execution(number).get() for number in range(before + 1, newest() + 1)]
+        return "\n\n".join(action.physicalPlanDescription() for action in actions)
+
+    return run
+
+
+def log_scans(plans):
+    return [node for node in plans.split("\n\n") if re.search("Location: .*forum_logs", node)]
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("query", [reports.daily_report, reports.strict_daily_report, *READ_ONLY])
 def test_no_python_no_cross_join_and_no_unchecked_broadcast(spark, small_sample, plan_of, query):
@@ -43,11 +82,80 @@ def test_reading_a_day_of_the_store_prunes_months_and_pages(spark, small_sample,
 
 
 def test_the_report_sorts_only_logins_and_logouts_and_reads_no_unused_column(
-    spark, small_sample, plan_of
+    spark, small_sample, executed
 ):
-    plan = plan_of(reports.daily_report(spark, small_sample))
-    assert "In(event_type, [login,logout])" in plan
-    assert "object_id" not in plan and "email" not in plan
+    plans = executed(reports.daily_report, small_sample)
+    assert "In(event_type, [login,logout])" in plans
+    assert "object_id" not in plans and "email" not in plans
+
+
+@pytest.fixture(scope="module")
+def partitioned(spark, small_sample, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("partitioned")
+    for name in ("forum_users", "incoming_logs"):
+        shutil.copy(f"{small_sample}/{name}.parquet", folder)
+    logs = with_log_layout(ForumData(spark, small_sample).logs)
+    logs.write.partitionBy("log_month", "log_date").parquet(f"{folder}/forum_logs.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", PERIOD_QUERIES)
+def test_period_queries_prune_a_partitioned_log(spark, small_sample, partitioned, executed, name):
+    query = named_queries()[name]
+    scans = log_scans(executed(query, partitioned))
+    assert scans and all(re.search("PartitionFilters: .*log_month.*log_date", s) for s in scans)
+    assert_matches_sql(query(spark, partitioned), sql_of(query), small_sample)
+
+
+def test_a_query_on_a_store_prunes_its_months(spark, small_sample, plan_of):
+    store = new_store(spark, logs=ForumData(spark, small_sample).logs)
+    plan = plan_of(named_queries()["error_analysis"](spark, store.root))
+    assert re.search(r"PartitionFilters: \[[^\]]*log_month#\d+ >= 2026-06", plan)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [
+        ("daily_report", 1),
+        ("anomaly_alerts", 1),
+        ("period_report_job", 1 + GATE),
+        ("clean_logs", 2),
+    ],
+)
+def test_how_often_the_log_is_read(sample, executed, name, passes):
+    assert len(log_scans(executed(named_queries()[name], sample))) == passes
+
+
+@pytest.mark.parametrize("query", [reports.total_messages, reports.new_accounts])
+def test_a_plain_count_needs_no_window_and_no_users(spark, small_sample, plan_of, query):
+    assert not re.search("Window|Join", plan_of(query(spark, small_sample)))
+
+
+def test_single_metrics_agree_with_the_report(spark, awkward):
+    report = materialize(reports.daily_report(spark, awkward))
+    for metric in report.columns[1:]:
+        alone = named_queries()[metric.removesuffix("_sec")](spark, awkward)
+        assert_same_rows(alone.join(report, "day", "left_semi"), report.select("day", metric))
+
+
+def shuffles_of_raw_rows(node):
+    """How many exchanges of a physical plan have no aggregation below them."""
+    below = [node.children().apply(place) for place in range(node.children().size())]
+    is_raw = node.nodeName() == "Exchange" and "Aggregate" not in node.toString()
+    return is_raw + sum(map(shuffles_of_raw_rows, below))
+
+
+def test_transitions_shuffle_the_log_once_even_with_a_busy_account(spark, sample, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    plan = behaviour.event_transitions(spark, sample)._jdf.queryExecution().executedPlan()
+    assert "_carry" in plan.toString() and shuffles_of_raw_rows(plan) == 1
+
+
+@pytest.mark.parametrize("name", ["approx_heavy_hitters", "approx_weekly_return"])
+def test_sketches_are_merged_in_two_levels(spark, small_sample, plan_of, name):
+    plan = plan_of(named_queries()[name](spark, small_sample))
+    assert re.search(r"hashpartitioning\(.*merge_group", plan)
 
 
 def test_top_rows_are_chosen_before_the_shuffle(spark, small_sample, plan_of):

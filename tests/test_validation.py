@@ -50,9 +50,10 @@ def test_raw_rows_are_split_with_every_rule_that_they_break(spark, tmp_path):
 
 def test_accepted_and_dropped_rows_add_up_to_the_log(spark, awkward, tmp_path):
     data = ForumData(spark, awkward)
-    validated = run_validation(data.logs, data.users, f"{tmp_path}/dropped")
+    validated = run_validation(data.logs, data.users, f"{tmp_path}/logs")
     assert_same_rows(validated.accepted.union(validated.dropped).select(LOGS.columns), data.logs)
-    assert sum(validated.counts.values()) == spark.read.parquet(f"{tmp_path}/dropped").count()
+    dropped = spark.read.parquet(f"{tmp_path}/logs/accepted=false")
+    assert sum(validated.counts.values()) == dropped.count()
 
 
 def test_which_rows_precede_a_logout(spark):
@@ -88,11 +89,12 @@ def test_lengths_are_counted_in_code_points(spark):
     assert rows(found, "record_no", "column_name", "rule") == [(2, "username", "max_length")]
 
 
-def test_only_the_usual_form_of_a_uuid_passes(spark):
+def test_the_spellings_of_a_uuid_that_a_database_reads_pass(spark):
     usual = "0f8fad5b-d9cb-469f-a165-70867728950e"
-    ids = [usual, usual.upper(), None, usual + "\n", usual.replace("-", ""), ""]
-    found = malformed_ids(delivery_of(spark, USERS, *map(user, ids)), USERS)
-    assert values(found, "record_no") == [4, 5, 6]
+    read = [usual, usual.upper(), None, usual.replace("-", ""), f"{{0f8f-{usual[4:]}}}"]
+    refused = [usual + "\n", "", "{" + usual, f"0f8-{usual[3:]}", usual + "-"]
+    found = malformed_ids(delivery_of(spark, USERS, *map(user, read + refused)), USERS)
+    assert values(found, "value") == sorted(refused)
 
 
 def test_the_integrity_report_counts_every_row_of_a_repeated_key(spark):
