@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardpulse.functions.times import hour_of
+from boardpulse.functions.times import day_of, hour_of
 from boardpulse.model import INTEGER, LOGS, REAL, SERVER_RESPONSES, TEXT, TIME, schema_of
 from boardpulse.operators.alerts import THRESHOLDS, threshold_breaches, traffic_totals
 from boardpulse.operators.report import TRAFFIC_COUNTS
 from boardpulse.sources.atomic import StreamBatch, Table
-from boardpulse.streaming.runner import StreamJob, drain, each_record_once, log_records
+from boardpulse.streaming.runner import StreamJob, log_records
+from boardpulse.streaming.seen import SeenRows
 
 HOURLY_TOTALS = schema_of(hour_start=TIME, **dict.fromkeys(TRAFFIC_COUNTS, INTEGER))
 HOURLY_ALERTS = schema_of(
@@ -23,8 +24,8 @@ HOURLY_ALERTS = schema_of(
 class HourlyAlerts(StreamJob):
     """Keeps a table of the clock hours whose anonymous message share or error rate is too high.
 
-    Each micro-batch is added to stored totals of one row per hour, and the alert table is derived
-    from those again. So an alert is withdrawn when later rows bring its ratio back down.
+    A micro-batch's days are counted again into stored totals of one row per hour, from which the
+    alert table is derived. So an alert is withdrawn when later rows bring its ratio back down.
     """
 
     inputs = (log_records("user_id", "event_type", "server_response", "log_time"),)
@@ -35,31 +36,24 @@ class HourlyAlerts(StreamJob):
         folder: str,
         member_ids: DataFrame,
         thresholds: Mapping[str, float] = THRESHOLDS,
-        redelivery_limit: str | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.member_ids, self.thresholds = member_ids, thresholds
-        self.redelivery_limit = redelivery_limit
+        self.seen = SeenRows(spark, f"{self.folder}/records", self.inputs[0], ["record_no"])
         self.totals = Table(spark, f"{self.folder}/totals", HOURLY_TOTALS)
         self.alerts = Table(spark, f"{self.folder}/alerts", HOURLY_ALERTS)
 
     def transform(self, incoming_logs: DataFrame) -> DataFrame:
         answered = F.col("server_response").isin(*SERVER_RESPONSES)
-        usable = incoming_logs.dropna(subset=list(LOGS.key)).where(answered)
-        return each_record_once(usable, self.redelivery_limit)
+        return incoming_logs.dropna(subset=list(LOGS.key)).where(answered)
 
     def store(self, rows: DataFrame, batch: StreamBatch) -> None:
-        if self.totals.has_applied(batch):
-            drain(rows)
+        days = sorted(self.seen.add(rows, batch))
         for table in (self.totals, self.alerts):
             table.discard_unused()
-        totals = (
-            traffic_totals(rows, self.member_ids, "hour_start", hour_of())
-            .unionByName(self.totals.read())
-            .groupBy("hour_start")
-            .agg(*[F.sum(name).alias(name) for name in TRAFFIC_COUNTS])
-        )
-        self.totals.replace(totals, batch)
+        recounted = traffic_totals(self.seen.on(days), self.member_ids, "hour_start", hour_of())
+        untouched = self.totals.read().where(~day_of("hour_start").isin(days))
+        self.totals.replace(untouched.unionByName(recounted).hint("rebalance"), batch)
         breaches = threshold_breaches(self.totals.read(), "hour_start", self.thresholds)
         self.alerts.replace(breaches, batch)
 

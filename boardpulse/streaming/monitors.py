@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardpulse.functions.events import is_topic_view
 from boardpulse.functions.times import day_of, interval, micros_between, midnight_of
 from boardpulse.model import DAY, INTEGER, TEXT, TIME, schema_of
-from boardpulse.operators.topics import topic_views
-from boardpulse.streaming.runner import AggregateJob, each_record_once, log_records
+from boardpulse.operators.calendar import widen_days
+from boardpulse.sources.atomic import StreamBatch
+from boardpulse.streaming.runner import AggregateJob, log_records
+from boardpulse.streaming.seen import SeenRows
 
 
 class BusyTopics(AggregateJob):
@@ -27,24 +31,32 @@ class BusyTopics(AggregateJob):
         self,
         spark: SparkSession,
         folder: str,
-        length: str = "6 hours",
-        slide: str = "2 hours",
+        length: timedelta = timedelta(hours=6),
+        slide: timedelta = timedelta(hours=2),
         min_views: int = 5,
-        redelivery_limit: str | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.length, self.slide, self.min_views = length, slide, min_views
-        self.redelivery_limit = redelivery_limit
+        views = log_records("object_id", "log_time")
+        self.seen = SeenRows(spark, f"{self.folder}/records", views, ["record_no"])
 
     def transform(self, incoming_logs: DataFrame) -> DataFrame:
-        views = topic_views(incoming_logs).drop("event_type", "server_response").dropna()
-        return (
-            each_record_once(views, self.redelivery_limit)
-            .groupBy(F.window("log_time", self.length, self.slide), "topic_id")
-            .agg(F.count("*").alias("views"), F.max("log_time").alias("last_view"))
-            .where(F.col("views") >= self.min_views)
-            .select(F.col("window.start").alias("window_start"), "topic_id", "views", "last_view")
+        return incoming_logs.where(is_topic_view()).drop("event_type", "server_response")
+
+    def store(self, rows: DataFrame, batch: StreamBatch) -> None:
+        days, reach = self.seen.add(rows, batch), math.ceil(self.length / timedelta(days=1))
+        length, slide = (f"{span.total_seconds():f} seconds" for span in (self.length, self.slide))
+        windows = (
+            self.seen.on(widen_days(days, before=reach, after=reach))
+            .groupBy(F.window("log_time", length, slide), F.col("object_id").alias("topic_id"))
+            .agg(
+                F.count("*").alias("views"),
+                F.max("log_time").alias("last_view"),
+                F.max(F.col("log_date").isin(sorted(days))).alias("touched"),
+            )
+            .where(F.col("touched") & (F.col("views") >= self.min_views))
         )
+        super().store(windows.withColumn("window_start", F.col("window.start")), batch)
 
 
 class LateRows(AggregateJob):
@@ -69,16 +81,15 @@ class LateRows(AggregateJob):
         spark: SparkSession,
         folder: str,
         due_after: timedelta = timedelta(days=1, hours=6),
-        redelivery_limit: str | None = None,
     ) -> None:
         super().__init__(spark, folder)
-        self.due_after, self.redelivery_limit = due_after, redelivery_limit
+        self.due_after = due_after
+        self.seen = SeenRows(spark, f"{self.folder}/records", self.inputs[0], ["record_no"])
 
-    def transform(self, incoming_logs: DataFrame) -> DataFrame:
-        timed = incoming_logs.dropna(subset="log_time")
+    def store(self, rows: DataFrame, batch: StreamBatch) -> None:
         received, due = F.col("received_at"), midnight_of("log_time") + interval(self.due_after)
-        return (
-            each_record_once(timed, self.redelivery_limit)
+        days = (
+            self.seen.on(self.seen.add(rows, batch))
             .groupBy(day_of().alias("day"))
             .agg(
                 F.count_if(received <= due).alias("on_time"),
@@ -88,3 +99,4 @@ class LateRows(AggregateJob):
                 F.max(received).alias("complete_at"),
             )
         )
+        super().store(days, batch)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse.model import LOGS, REPORT_SCHEMA
-from boardpulse.operators.calendar import distinct_days
+from boardpulse.operators.calendar import widen_days
 from boardpulse.operators.report import days_affected_by, report_for_days, without_bulk
 from boardpulse.operators.sequence_rules import STANDARD, Policy
 from boardpulse.sources.atomic import StreamBatch, Table
-from boardpulse.sources.store import log_table
+from boardpulse.sources.workspace import Workspace
 from boardpulse.streaming.runner import StreamJob
+from boardpulse.streaming.seen import SeenRows
 
 
 class IncrementalReport(StreamJob):
@@ -19,7 +20,7 @@ class IncrementalReport(StreamJob):
 
     A late login can change the verdict on a logout that is long since counted, so no running total
     would stay right. Instead the affected days are computed again from the stored rows. That needs
-    no watermark, and no row is ever too late.
+    no watermark, no row is ever too late, and a row that is delivered again counts once.
     """
 
     inputs = (LOGS.schema,)
@@ -29,19 +30,20 @@ class IncrementalReport(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.users, self.policy = users, policy
-        self.logs = log_table(spark, f"{self.folder}/logs")
+        self.logs = SeenRows(spark, f"{self.folder}/logs", LOGS.schema, LOGS.key)
         self.report = Table(spark, f"{self.folder}/report", REPORT_SCHEMA)
 
     def transform(self, logs: DataFrame) -> DataFrame:
         return without_bulk(logs)
 
     def store(self, rows: DataFrame, batch: StreamBatch) -> None:
-        self.logs.append(rows, batch)
-        days = days_affected_by(distinct_days(rows), self.policy)
-        refreshed = report_for_days(self.logs.read(), self.users, days, self.policy)
+        days = days_affected_by(self.logs.add(rows, batch), self.policy)
+        needed = self.logs.on(widen_days(days, before=self.policy.lookback_days))
         untouched = self.report.read().where(~F.col("day").isin(sorted(days)))
         self.report.discard_unused()
-        self.report.replace(untouched.unionByName(refreshed).hint("rebalance"), batch)
+        with Workspace(self.spark) as workspace:
+            refreshed = report_for_days(needed, self.users, days, self.policy, workspace.save)
+            self.report.replace(untouched.unionByName(refreshed).hint("rebalance"), batch)
 
     def result(self) -> DataFrame:
         return self.report.read()

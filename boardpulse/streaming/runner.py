@@ -11,8 +11,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,39 +49,6 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
-def _thin_out_copies(records: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
-
-    A stream's ``dropDuplicates`` shuffles every row, so a record that a stuck sender repeats
-    without end would otherwise swamp one task.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch["record_no"], return_index=True)
-            yield batch.take(first_places)
-
-    return records.mapInArrow(first_copies, records.schema)
-
-
-def each_record_once(records: DataFrame, redelivery_limit: str | None = None) -> DataFrame:
-    """Drop the copies of records that a stream has already seen.
-
-    By default every ``record_no`` is remembered, which is exact for any order of arrival. A limit
-    such as ``"7 days"`` bounds that state: records received that much earlier than the newest are
-    taken for copies. It applies to ``received_at``, so a log row may still be late by any time.
-    """
-    records = _thin_out_copies(records)
-    if redelivery_limit is None:
-        return records.dropDuplicates(["record_no"])
-    return (
-        records.withColumn("_received", F.col("received_at").cast("timestamp"))
-        .withWatermark("_received", redelivery_limit)
-        .dropDuplicates(["record_no", "_received"])
-        .drop("_received")
-    )
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
@@ -150,7 +115,7 @@ class StreamJob(ABC):
 
 
 class AggregateJob(StreamJob):
-    """A streaming aggregation whose groups are kept in a stored table, one row per ``keys``.
+    """An aggregation over a stream whose groups are kept in a stored table, one row per ``keys``.
 
     A micro-batch appends only the groups that it changed, so its cost does not grow with the
     table. Readers take each key's newest row, and now and then the table is compacted to those.

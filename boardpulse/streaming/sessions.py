@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse.functions.events import is_auth, is_event, succeeded
-from boardpulse.functions.times import day_of, micros_between
+from boardpulse.functions.times import micros_between, wall_time
 from boardpulse.model import FLAG, INTEGER, LOGS, TEXT, TIME, part_of, schema_of
 from boardpulse.operators.extracts import auth_events
 from boardpulse.operators.histories import user_timeline, with_previous
 from boardpulse.operators.sessions import is_recent
+from boardpulse.operators.skew import union_all
 from boardpulse.sources.atomic import StreamBatch, Table
 from boardpulse.streaming.runner import AggregateJob, StreamJob, log_records
 
+logger = logging.getLogger(__name__)
+
+# The part of the table whose one row holds, as its end time, how far the stream has come.
+CLOCK = "clock"
+
 TRACKED_SESSIONS = schema_of(
     user_id=TEXT, login_time=TIME, end_time=TIME, outcome=TEXT, duration_us=INTEGER
 )
@@ -25,6 +33,9 @@ class SessionTracker(StreamJob):
     Micro-batches must follow ``log_time``. The table is split by outcome, and its ``open`` part is
     the job's only state: one step replaces it and adds the sessions that have just ended. Unlike a
     state function per user, this spreads a busy account's micro-batch over many tasks.
+
+    A login or logout from before an earlier micro-batch's end could change sessions that are
+    closed. It is kept out of them, put into the table ``late`` and warned of.
     """
 
     inputs = (part_of(LOGS.schema, "user_id", "log_time", "event_type"),)
@@ -32,10 +43,25 @@ class SessionTracker(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = Table(spark, f"{self.folder}/sessions", TRACKED_SESSIONS, "outcome")
+        self.late = Table(spark, f"{self.folder}/late", self.inputs[0])
+
+    def _without_late(self, rows: DataFrame, batch: StreamBatch) -> DataFrame:
+        clock = self.table.read().where(F.col("outcome") == CLOCK).first()
+        if clock is None:
+            return rows
+        is_late = F.col("log_time") < wall_time(clock.end_time)
+        late = auth_events(rows).where(is_late)
+        if count := late.count():
+            self.late.append(late, batch)
+            logger.warning("%s logins and logouts came out of order, see %s", count, self.late.path)
+        return rows.where(~is_late)
 
     def store(self, rows: DataFrame, batch: StreamBatch) -> None:
-        today = rows.agg(day_of(F.max("log_time"))).first()[0]
-        if today is None:
+        if self.table.has_applied(batch):
+            return
+        rows = self._without_late(rows, batch)
+        now = rows.agg(F.max("log_time")).first()[0]
+        if now is None:
             return
         still_open = self.table.read().where(F.col("outcome") == "open")
         carried = still_open.select("user_id", "login_time", F.lit("login"))
@@ -48,7 +74,7 @@ class SessionTracker(StreamJob):
         outcome = (
             F.when(logged_out, "logged_out")
             .when(ended, "replaced")
-            .when(is_recent("log_time", F.lit(today)), "open")
+            .when(is_recent("log_time", wall_time(now)), "open")
             .otherwise("expired")
         )
         logins = events.where(is_event("login")).select(
@@ -59,10 +85,13 @@ class SessionTracker(StreamJob):
             F.when(logged_out, micros_between("log_time", following.log_time)).alias("duration_us"),
         )
         self.table.discard_unused()
-        self.table.replace_partitions(logins, ["open"], batch)
+        clock = self.spark.range(1, numPartitions=1).select(
+            wall_time(now).alias("end_time"), F.lit(CLOCK).alias("outcome")
+        )
+        self.table.replace_partitions(union_all([logins, clock]), ["open", CLOCK], batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where(F.col("outcome") != CLOCK)
 
 
 class LoginState(AggregateJob):

@@ -139,14 +139,36 @@ def test_an_alert_is_withdrawn_when_later_rows_undo_it(spark, tmp_path):
     assert rows(catch_up(job, inbox)) == []
 
 
-def test_a_redelivery_limit_drops_copies_but_no_late_rows(spark, tmp_path, monkeypatch):
+def test_a_record_counts_once_however_old_it_is_and_leaves_no_state(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
     inbox = Inbox(tmp_path / "inbox", LOGS.incoming_schema)
-    job = LateRows(spark, f"{tmp_path}/job", redelivery_limit="1 day")
-    arrivals = ["06-02 06:00", "08-01"]
-    on_time, late = delivered(action("u", "06-01", "login", received_at=at(t)) for t in arrivals)
-    for records in ([on_time], [on_time, late], [on_time, late]):
+    arrivals = ["06-02 06:00", "08-01", "06-01 03:00"]
+    first, late, old = delivered(action("u", "06-01", "login", received_at=at(t)) for t in arrivals)
+    for records in ([first], [first, late], [old, first, old, late]):
         inbox.add(*records)
+        job = LateRows(spark, f"{tmp_path}/job")
         result = catch_up(job, inbox)
-    assert rows(result, "day", "on_time", "late") == [(on("06-01"), 1, 1)]
+    assert rows(result, "day", "on_time", "late") == [(on("06-01"), 2, 1)]
     assert len(job.table.folders) == 1
+    assert not (tmp_path / "job/checkpoint/state").exists()
+
+
+def test_a_file_that_is_delivered_again_does_not_change_the_report(spark, tmp_path):
+    inbox = Inbox(tmp_path / "inbox", LOGS.schema)
+    for _ in range(2):
+        inbox.add(action("u", "06-01", "write_message"))
+        report = catch_up(IncrementalReport(spark, f"{tmp_path}/job", users_of(spark)), inbox)
+    assert values(report, "total_messages") == [1]
+
+
+def test_a_logout_that_comes_out_of_order_is_set_aside_with_a_warning(spark, tmp_path, caplog):
+    inbox = Inbox(tmp_path / "inbox", LOGS.schema)
+    logins = [action("u", "06-01 10:00", "login"), action("u", "06-01 12:00", "login")]
+    logouts = [action("u", "06-01 11:00", "logout"), action("u", "06-01 13:00", "logout")]
+    for records in (logins, logouts):
+        inbox.add(*records)
+        job = SessionTracker(spark, f"{tmp_path}/job")
+        result = catch_up(job, inbox)
+    assert values(result, "outcome") == ["logged_out", "replaced"]
+    assert values(job.late.read(), "log_time") == [at("06-01 11:00")]
+    assert "1 logins and logouts came out of order" in caplog.text
