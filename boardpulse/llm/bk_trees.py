@@ -1,8 +1,8 @@
 """Burkhard-Keller trees over 64-bit fingerprints, built and searched many at a time.
 
 A node has at most one child for each Hamming distance, and everything below that child lies at that
-distance from the node. So by the triangle inequality, a probe at distance ``d`` from a node can have
-matches within ``radius`` only below the edges from ``d - radius`` to ``d + radius``.
+distance from the node. So by the triangle inequality, a probe at distance ``d`` from a node can
+have matches within ``radius`` only below the edges from ``d - radius`` to ``d + radius``.
 """
 
 from __future__ import annotations

@@ -33,7 +33,9 @@ _LINES_PER_BATCH = 10_000
 # Sorts after every line, since UTF-8 never uses this byte.
 _AFTER_ALL = b"\xff"
 
-_URL = re.compile(r"([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?")
+_URL = re.compile(
+    r"([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?"
+)
 _DEFAULT_PORTS = {"http": "80", "https": "443"}
 
 _MERGES = "run long, part long, low binary, high binary, inputs array<array<string>>"
@@ -89,7 +91,9 @@ def _lines_between(uri: str, low: bytes = b"", high: bytes = _AFTER_ALL) -> Iter
 def _merge_ranges(folder: str, batches: Batches) -> Batches:
     for task in chain.from_iterable(batch.to_pylist() for batch in batches):
         in_range = partial(_lines_between, low=task["low"], high=task["high"])
-        lines = loser_tree.merge([chain.from_iterable(map(in_range, run)) for run in task["inputs"]])
+        lines = loser_tree.merge(
+            [chain.from_iterable(map(in_range, run)) for run in task["inputs"]]
+        )
         if (first := next(lines, None)) is None:
             continue
         merged, last, captures, tail = TaskFile(folder), first, 0, 0

@@ -44,9 +44,9 @@ GNU = {
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
 }
 GNU_HEADER = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "{} as published by the Free Software Foundation, either version {} of the License, or (at your "
-    "option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the {} as published by the Free Software Foundation, either version {} of the License, or (at "
+    "your option) any later version."
 )
 
 # The Creative Commons licences, their versions and what their abbreviations stand for.
@@ -60,12 +60,12 @@ COMMONS_TERMS = {
 }
 
 _BSD_GRANT = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the "
-    "distribution. "
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code must "
+    "retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. "
 )
 _BSD_ENDORSEMENT = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to "
@@ -75,8 +75,8 @@ _BSD_ENDORSEMENT = (
 _BSD_DISCLAIMER = (
     "This software is provided by the copyright holders and contributors as is and any express or "
     "implied warranties, including, but not limited to, the implied warranties of merchantability "
-    "and fitness for a particular purpose are disclaimed. In no event shall the copyright holder or "
-    "contributors be liable for any direct, indirect, incidental, special, exemplary, or "
+    "and fitness for a particular purpose are disclaimed. In no event shall the copyright holder "
+    "or contributors be liable for any direct, indirect, incidental, special, exemplary, or "
     "consequential damages (including, but not limited to, procurement of substitute goods or "
     "services; loss of use, data, or profits; or business interruption) however caused and on any "
     "theory of liability, whether in contract, strict liability, or tort (including negligence or "
@@ -101,8 +101,8 @@ STANDARD_TEXTS = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files (the Software), to deal in the Software "
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions:"
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:"
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "

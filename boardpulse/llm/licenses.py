@@ -96,7 +96,9 @@ def _passages(files: DataFrame, anchors: Collection[str]) -> DataFrame:
     """The ``terms`` of each passage that could match, with a digest of them as ``passage``."""
     text = F.col("text")
     whole = F.when(F.col("is_license_file"), text).otherwise(F.regexp_extract(text, _HEADER, 0))
-    parts = F.concat(F.array(whole), F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
+    parts = F.concat(
+        F.array(whole), F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK)
+    )
     return (
         files.where(F.size(_among(_terms(text), anchors)) > 0)
         .withColumn("text", F.regexp_replace(text, _COPYRIGHT, " "))
@@ -110,7 +112,9 @@ def _passages(files: DataFrame, anchors: Collection[str]) -> DataFrame:
 def _best_templates(passages: DataFrame, model: TemplateVectors, threshold: float) -> DataFrame:
     """The closest template of each passage. One that many files repeat is compared once."""
     spark = passages.sparkSession
-    idf = spark.createDataFrame(pa.table([list(model.idf), list(model.idf.values())], ["term", "idf"]))
+    idf = spark.createDataFrame(
+        pa.table([list(model.idf), list(model.idf.values())], ["term", "idf"])
+    )
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(_idf(0)))
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("passage")))
     cosine = F.sum(F.col("weight") * F.col("template_weight")) / F.col("norm")

@@ -171,7 +171,7 @@ class Speller:
 
     @classmethod
     def of(cls, model: ModelProto) -> Speller:
-        """The first half of ``spellings`` holds the pieces, and the second how each opens a text."""
+        """Each piece is spelled twice: within a text, and in the second half at its opening."""
         spelled = [b""] * len(model.pieces)
         spelled[model.trainer_spec.unk_id] = model.trainer_spec.unk_surface.encode()
         for byte, number in _byte_ids(model).items():

@@ -55,7 +55,8 @@ def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
     columns = ranges(np.zeros(len(rows), np.int64), rows.lengths) % width
     largest = np.maximum.reduceat(np.abs(rows.values), rows.offsets[:-1]).astype(np.float64)
     scaled = rows.values / largest[rows.owners]
-    matrix = np.bincount(rows.owners * width + columns, scaled, len(rows) * width).reshape(-1, width)
+    matrix = np.bincount(rows.owners * width + columns, scaled, len(rows) * width)
+    matrix = matrix.reshape(-1, width)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-300)
 
 

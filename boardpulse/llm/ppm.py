@@ -47,7 +47,7 @@ def _last_bytes(packed: Column, count: Column) -> Column:
 
 
 def _at_every_depth(grams: DataFrame, order: int) -> DataFrame:
-    """Each gram's last byte, ``symbol``, with every node on the way from the root to its context."""
+    """Each gram's last byte, ``symbol``, with every node from the root to its context."""
     context = _last_bytes(F.shiftright("key", 8), F.col("depth"))
     symbol = F.col("key").bitwiseAND(0xFF).cast("short")
     return grams.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order)))).withColumns(

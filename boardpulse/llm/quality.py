@@ -52,9 +52,9 @@ def train(
     """Fit the network to the ``quality`` (0 or 1) that ``labels`` gives each ``doc_id``.
 
     It learns from a random sample of whole texts, of at most ``max_rows`` rows and ``max_bytes``
-    bytes, which does not depend on the order or partitioning of the rows. Only the text is an input.
-    Null labels and ids are passed over, repeated rows count once, and a document with both labels
-    is an example of each. Without examples every text scores one half.
+    bytes, which does not depend on the order or partitioning of the rows. Only the text is an
+    input. Null labels and ids are passed over, repeated rows count once, and a document with both
+    labels is an example of each. Without examples every text scores one half.
     """
     return byte_network.fit(*_examples(documents, labels, max_rows, max_bytes), steps)
 

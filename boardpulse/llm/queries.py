@@ -57,7 +57,8 @@ items AS (
     SELECT CAST(item_id AS VARCHAR) AS item_id, words, least(len(words), 10) AS width
     FROM (SELECT item_id, {_WORDS_SQL} AS words FROM benchmark) WHERE len(words) > 0),
 windows AS (
-    SELECT item_id, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id,
+           unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items),
 runs AS (
     SELECT n, unnest([{{'first': i, 'run': words[i:i + width - 1]}}

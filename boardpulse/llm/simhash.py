@@ -1,8 +1,9 @@
 """Groups near-duplicate documents by their SimHash fingerprints, with a search in BK-trees.
 
-One tree over all fingerprints would be neither small nor selective, so they are sharded. The 64 bits
-are cut into more bands than two linked fingerprints have differing bits. Some bands of such a pair
-must then agree, and every choice of that many bands keys a shard. The search is therefore exact.
+One tree over all fingerprints would be neither small nor selective, so they are sharded. The 64
+bits are cut into more bands than two linked fingerprints have differing bits. Some bands of such a
+pair must then agree, and every choice of that many bands keys a shard. The search is therefore
+exact.
 """
 
 from __future__ import annotations
@@ -60,9 +61,9 @@ def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
 def fingerprint(shingle: int) -> Column:
     """The SimHash of the whole column ``text``, as a signed 64-bit number.
 
-    Words are separated by ASCII white space, with A-Z lower-cased. A bit is set if it is set in over
-    half of the XXH64 hashes of the runs of ``shingle`` words, repeats included. A shorter text is
-    one run, and a null or blank text has the fingerprint zero.
+    Words are separated by ASCII white space, with A-Z lower-cased. A bit is set if it is set in
+    over half of the XXH64 hashes of the runs of ``shingle`` words, repeats included. A shorter text
+    is one run, and a null or blank text has the fingerprint zero.
     """
 
     def fingerprint_texts(texts: pa.Array) -> pa.Array:

@@ -108,7 +108,9 @@ def write_records(
     )
     # The running totals are over one row per file.
     so_far = Window.orderBy("file")
-    totals = {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in files.columns[3:]}
+    totals = {
+        f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in ("records", "tokens")
+    }
     files.withColumns(totals).write.parquet(f"{folder}/manifest")
 
 
@@ -162,7 +164,9 @@ def _fetch(folder: str, packed: bool, locations: Batches) -> Batches:
         for first, stop in runs_within(batch["length"].to_numpy(), SLICE_SIZE):
             part = batch.slice(first, stop - first)
             payloads, id_bytes = _payloads(folder, part), part["id_bytes"][0].as_py()
-            doc_ids = [number if has else None for has, number in map(_HEADER.unpack_from, payloads)]
+            doc_ids = [
+                number if has else None for has, number in map(_HEADER.unpack_from, payloads)
+            ]
             joined = b"".join(payload[_HEADER.size :] for payload in payloads)
             values = np.frombuffer(joined, f"<u{id_bytes}").astype("<i4")
             offsets = offsets_of(_tokens_in(part["length"].to_numpy(), 1, id_bytes))
@@ -181,7 +185,7 @@ def _fetch(folder: str, packed: bool, locations: Batches) -> Batches:
 def read_records(
     spark: SparkSession, folder: str, shuffle_seed: int | None = None, packed: bool = False
 ) -> DataFrame:
-    """Every record: ``doc_id``, its number, the tokens before it (``start``), ``n_tokens``, ``ids``.
+    """Every ``record`` with its ``doc_id``, ``ids``, ``n_tokens`` and ``start`` among all tokens.
 
     With ``shuffle_seed`` the rows come in a random order that depends on that seed alone. Only the
     index entries are shuffled, and each record is then read at its offset. With ``packed``, ``ids``

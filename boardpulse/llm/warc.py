@@ -1,7 +1,7 @@
 """Archives web pages as WARC files that hold each payload once, with a merged capture index.
 
-A folder holds the ``*.warc.gz`` archives, a sorted ``*.cdxj`` run of captures beside each, a Parquet
-``manifest`` of both, and in ``index`` the merge of all runs.
+A folder holds the ``*.warc.gz`` archives, a sorted ``*.cdxj`` run of captures beside each, a
+Parquet ``manifest`` of both, and in ``index`` the merge of all runs.
 """
 
 from __future__ import annotations
@@ -104,7 +104,9 @@ def _write_archives(folder: str, archive_bytes: int, batches: Batches) -> Batche
         for page in chain([first], pages):
             record = _page_record(page)
             place = {"digest": page["digest"], "offset": archive.size, "length": len(record)}
-            captures.append(partial(index_line, _target(page), page["date"], page["page_id"], **place))
+            captures.append(
+                partial(index_line, _target(page), page["date"], page["page_id"], **place)
+            )
             archive.write(record)
             if archive.size >= archive_bytes or len(captures) == MAX_RUN_CAPTURES:
                 break
@@ -184,7 +186,7 @@ def _read_archives(folder: str, manifest: Batches) -> Batches:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses and revisits as they are stored. A revisit has an ``original_id``, no payload."""
+    """The responses and revisits as stored. A revisit has an ``original_id``, no payload."""
     prepare_tasks(spark)
     folder = locate(spark, folder)
     archives = spark.read.parquet(f"{folder}/manifest").select("filename")

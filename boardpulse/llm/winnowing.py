@@ -107,7 +107,9 @@ def _hits(texts: DataFrame, anchors: DataFrame, winnowing: Winnowing) -> DataFra
     if fits_broadcast(anchors):
         return prints.join(F.broadcast(anchors), "fingerprint")
     found = lookup(prints.drop("words"), anchors, ["fingerprint"], spread_by="row", how="inner")
-    per_text = found.groupBy("row").agg(F.collect_set(F.struct("position", "reaches")).alias("hits"))
+    per_text = found.groupBy("row").agg(
+        F.collect_set(F.struct("position", "reaches")).alias("hits")
+    )
     suspects = texts.join(per_text, "row").select("row", "hits", _words().alias("words"))
     return suspects.select("row", "words", F.inline("hits"))
 

@@ -71,7 +71,9 @@ def test_an_empty_corpus_gives_the_uniform_model_and_no_scores(spark):
     nothing, rows = documents_of(spark, []), [(1, "a b"), (2, None)]
     model = language_model.train(nothing)
     assert language_model.score(nothing, model).isEmpty()
-    assert_scores(language_model.score(documents_of(spark, rows), model), expected_scores([], rows, 4))
+    assert_scores(
+        language_model.score(documents_of(spark, rows), model), expected_scores([], rows, 4)
+    )
 
 
 def test_exclusion_gives_the_published_example_and_loses_no_probability(spark):

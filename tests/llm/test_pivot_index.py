@@ -39,7 +39,9 @@ def compare_with_brute_force(spark, vectors, labels, index=PivotIndex()):
 def test_recall_of_pairs_that_barely_reach_the_threshold(spark, closeness):
     draw = np.random.default_rng(1)
     bases = turned(unit(np.ones((1_500, 64))), closeness, draw)
-    vectors = np.vstack([bases, turned(bases[:1_000], 0.9801, draw), turned(bases[1_000:], 0.979, draw)])
+    vectors = np.vstack(
+        [bases, turned(bases[:1_000], 0.9801, draw), turned(bases[1_000:], 0.979, draw)]
+    )
     found, true = compare_with_brute_force(spark, vectors, np.zeros(len(vectors), int))
     assert np.all(found[:, 0] <= true[:, 0])
     assert found[:, 0].sum() >= 0.95 * true[:, 0].sum() > 0

@@ -88,6 +88,8 @@ def test_without_examples_nothing_is_rejected(spark):
 
 def test_held_out_documents_are_classified_well(spark, large_sample):
     scores = queries.quality_scores(spark, large_sample).where("held_out")
-    outcomes = tally(scores.join(read(spark, large_sample, "labels"), "doc_id")["quality", "predicted"])
+    outcomes = tally(
+        scores.join(read(spark, large_sample, "labels"), "doc_id")["quality", "predicted"]
+    )
     assert outcomes[1, 1] >= 0.99 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 0] >= 0.93 * (outcomes[0, 0] + outcomes[0, 1])

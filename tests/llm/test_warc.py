@@ -23,7 +23,9 @@ def pages_of(spark, rows):
 def expected_records(pages):
     payloads = [(page[0], (page[2] or "").encode()) for page in pages]
     for page_id, payload in payloads:
-        first = min((n for n, other in payloads if other == payload and n is not None), default=None)
+        first = min(
+            (n for n, other in payloads if other == payload and n is not None), default=None
+        )
         revisit = len(payload) >= 100 and page_id != first
         kind = ("revisit", first) if revisit else ("response", None)
         yield page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind

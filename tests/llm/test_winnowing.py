@@ -75,7 +75,8 @@ def test_no_window_is_missed_when_hashes_tie_all_the_time(spark, window, shortes
     def babble(length):
         return " ".join(draw.choices("aaab", k=length))
 
-    items = [(0, "c " * shortest), *((n, babble(draw.randint(window - 2, 15))) for n in range(1, 9))]
+    items = [(n, babble(draw.randint(window - 2, 15))) for n in range(1, 9)]
+    items.append((0, "c " * shortest))
     documents = [(n, f"{babble(draw.randint(0, 60))} {'c ' * (n % 9)}") for n in range(150)]
     result = found(spark, documents, items, window).drop("spans")
     assert tally(result) == tally(brute_force(documents, items, window))
@@ -86,7 +87,9 @@ def test_fingerprints_are_sparse_leave_no_gap_and_need_no_python(spark):
     scheme = winnowing.Winnowing.catching(10)
     kept = scheme.fingerprints(text.toDF("row", "words"))
     positions = sorted(row.position for row in kept.collect())
-    assert all(0 < after - before <= scheme.width for before, after in zip(positions, positions[1:]))
+    assert all(
+        0 < after - before <= scheme.width for before, after in zip(positions, positions[1:])
+    )
     assert len(positions) / positions[-1] == pytest.approx(2 / (scheme.width + 1), rel=0.1)
     assert not uses_python(kept)
 
