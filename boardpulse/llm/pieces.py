@@ -70,7 +70,9 @@ def _fuse_unknown(ids: Ragged, unknown: int) -> Ragged:
     """A run of unknown ids within a text becomes one."""
     places = np.flatnonzero(ids.values == unknown)
     repeats = np.setdiff1d(places[1:][np.diff(places) == 1], ids.offsets)
-    return Ragged(np.delete(ids.values, repeats), ids.offsets - np.searchsorted(repeats, ids.offsets))
+    return Ragged(
+        np.delete(ids.values, repeats), ids.offsets - np.searchsorted(repeats, ids.offsets)
+    )
 
 
 def _assemble(frequent: Broadcast, unknown: int, batches: Batches) -> Batches:
@@ -81,7 +83,9 @@ def _assemble(frequent: Broadcast, unknown: int, batches: Batches) -> Batches:
         rows = numbers.values - 1
         rows[rows < 0] = len(frequent_ids) + find(batch["rare"].flatten(), joined_words)
         ids = frequent_ids.append(Ragged.of_lists(joined_ids)).take(rows).merge(numbers.offsets)
-        yield pa.record_batch({"kept": batch["kept"], "ids": _fuse_unknown(ids, unknown).to_lists()})
+        yield pa.record_batch(
+            {"kept": batch["kept"], "ids": _fuse_unknown(ids, unknown).to_lists()}
+        )
 
 
 def _frequent_paths(
@@ -97,6 +101,26 @@ def _frequent_paths(
     return ordered.drop_columns("count").combine_chunks()
 
 
+def _rare_paths(documents: DataFrame, pieces: pa.Table) -> DataFrame:
+    """For each ``route``, the hash and the ids of its ``rare`` words.
+
+    The hash only has to tell apart the few thousand words that a task assembles at once.
+    """
+    by_word = (
+        documents.select("route", F.explode("rare").alias("word"))
+        .where("route IS NOT NULL AND word IS NOT NULL")
+        .repartition(shuffle_partitions(documents), "word")
+    )
+    # As the distinct words also depend on the routes, both sides of the join read one shuffle.
+    asked = by_word.groupBy("word").agg(F.min("route").alias("first_route"))
+    distinct = asked.where(F.col("first_route").isNotNull()).select("word")
+    return (
+        by_word.join(best_paths(distinct, pieces).hint("merge"), "word")
+        .groupBy("route")
+        .agg(F.collect_set(F.struct(F.xxhash64("word").alias("hash"), "ids")).alias("joined"))
+    )
+
+
 def encode(
     documents: DataFrame,
     model_path: str,
@@ -106,9 +130,9 @@ def encode(
     """For each row, the columns in ``keep`` and the piece ``ids`` of its whole ``text``.
 
     The ids are those of the sentencepiece library, without start and end marks. The exception is a
-    word of over 512 bytes, which is encoded in parts: it decodes to the same text, but the ids beside
-    a cut can differ. A null or empty text has no ids. Repeated rows and rows with a null or shared
-    id each get their own result. At most ``broadcast_words`` words are broadcast.
+    word of over 512 bytes, which is encoded in parts: it decodes to the same text, but the ids
+    beside a cut can differ. A null or empty text has no ids. Repeated rows and rows with a null or
+    shared id each get their own result. At most ``broadcast_words`` words are broadcast.
     """
     if not keep or "ids" in keep or broadcast_words > MAX_BROADCAST_WORDS:
         raise ValueError(f"keep columns other than ids, and broadcast up to {MAX_BROADCAST_WORDS}")
@@ -119,22 +143,18 @@ def encode(
         _frequent_paths(texts, splitter, pieces, broadcast_words)
     )
     kept = f"kept {texts.schema['kept'].dataType.simpleString()}"
-    # Rare words come back by name, so it does no harm if two documents share a route.
+    # Rare words come back with their hash, so it does no harm if two documents share a route.
     numbered = texts.withColumn("route", F.xxhash64("kept", "text")).mapInArrow(
         partial(_number_words, splitter, frequent),
         f"{kept}, route long, numbers binary, rare array<binary>",
     )
-    rare = materialize(numbered.select("route", "rare"))
-    wanted = rare.select("route", F.explode("rare").alias("word"))
-    distinct = wanted.select("word").repartition(shuffle_partitions(texts), "word").distinct()
-    joined = (
-        wanted.join(best_paths(distinct, pieces).hint("merge"), "word")
-        .groupBy("route")
-        .agg(F.collect_set(F.struct("word", "ids")).alias("joined"))
-    )
-    assemble = partial(_assemble, frequent, model.trainer_spec.unk_id)
-    encoded = numbered.join(joined.hint("merge"), "route", "left").mapInArrow(
-        assemble, f"{kept}, ids array<int>"
+    joined = _rare_paths(materialize(numbered.select("route", "rare")), pieces)
+    encoded = (
+        numbered.withColumn("rare", F.transform("rare", lambda word: F.xxhash64(word)))
+        .join(joined.hint("merge"), "route", "left")
+        .mapInArrow(
+            partial(_assemble, frequent, model.trainer_spec.unk_id), f"{kept}, ids array<int>"
+        )
     )
     return encoded.select("kept.*", "ids")
 
