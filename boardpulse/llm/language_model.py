@@ -58,7 +58,8 @@ def _grams_of(order: int, texts: pa.Array) -> pa.Array:
 def train(documents: DataFrame, order: int = 4) -> LanguageModel:
     """Count the words, and the contexts of up to ``order`` bytes, of every whole ``text``.
 
-    A null text is empty and a repeated row counts again. Without rows, all bytes are equally likely.
+    A null text is empty and a repeated row counts again. Without rows, all bytes are equally
+    likely.
     """
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {ppm.MAX_ORDER}")
@@ -127,8 +128,12 @@ def score(documents: DataFrame, model: LanguageModel, broadcast_keys: int = 500_
             .mapInArrow(first_pass, _PARTIAL_SCORES)
             .withColumn("row", F.monotonically_increasing_id())
         )
-        rare = workspace.save(partial_scores.select(F.explode("rare_grams").alias("key")).distinct())
-        predicted = workspace.save(ppm.predict(rare, model.trie, model.order).toDF("key", "weight"))
+        rare = partial_scores.select(F.explode("rare_grams").alias("key")).distinct()
+        rare = workspace.save(rare.join(grams.drop("count"), "key", "left"))
+        unseen = rare.where(F.col("weight").isNull()).select("key")
+        predicted = workspace.save(
+            rare.dropna().union(ppm.predict(unseen, model.trie, model.order))
+        )
         totals = (
             partial_scores.join(_sum_rare(partial_scores, "rare_words", words), "row", "left")
             .join(_sum_rare(partial_scores, "rare_grams", predicted), "row", "left")
