@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boardpulse.functions.times import epoch_micros
-from boardpulse.operators.skew import even_cuts, hot_in_sample, is_hot, sample, shuffle_partitions
+from boardpulse.operators.skew import (
+    even_cuts,
+    fits_broadcast,
+    hot_in_sample,
+    is_hot,
+    sample,
+    shuffle_partitions,
+)
 
 # With several slices for each shuffle partition, it matters little which of them share a task.
 SLICES_PER_PARTITION = 8
@@ -49,7 +56,12 @@ class History:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], position: Column
     ) -> History:
-        """Histories whose slices hold about equal parts of ``rows``, which are sampled once."""
+        """Histories whose slices hold about equal parts of ``rows``, which are sampled once.
+
+        Rows that are few enough to be broadcast overload no task, and are not sampled at all.
+        """
+        if fits_broadcast(rows):
+            return cls(keys, order, position, cuts=[], hot_keys=[])
         slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
         sampled = sample(rows).select(*keys, position.alias("_position")).persist()
         try:
