@@ -75,7 +75,14 @@ def _fuse_unknown(ids: Ragged, unknown: int) -> Ragged:
     )
 
 
-def _assemble(frequent: Broadcast, unknown: int, batches: Batches) -> Batches:
+def _spell(speller: Speller, sequences: pa.Array) -> pa.Array:
+    parts = [pa.array(speller.spell(part)) for part in column_slices(sequences, _IDS_AT_ONCE)]
+    return pa.chunked_array(parts, pa.string()).combine_chunks()
+
+
+def _assemble(
+    frequent: Broadcast, unknown: int, speller: Speller | None, batches: Batches
+) -> Batches:
     frequent_ids = Ragged.of_lists(frequent.value["ids"].combine_chunks())
     for batch in slices(batches, "numbers", 1 << 19):
         numbers = _unpack(Ragged.of_bytes(batch["numbers"]))
@@ -83,9 +90,10 @@ def _assemble(frequent: Broadcast, unknown: int, batches: Batches) -> Batches:
         rows = numbers.values - 1
         rows[rows < 0] = len(frequent_ids) + find(batch["rare"].flatten(), joined_words)
         ids = frequent_ids.append(Ragged.of_lists(joined_ids)).take(rows).merge(numbers.offsets)
-        yield pa.record_batch(
-            {"kept": batch["kept"], "ids": _fuse_unknown(ids, unknown).to_lists()}
-        )
+        columns = {"kept": batch["kept"], "ids": _fuse_unknown(ids, unknown).to_lists()}
+        if speller is not None:
+            columns["decoded"] = _spell(speller, columns["ids"])
+        yield pa.record_batch(columns)
 
 
 def _frequent_paths(
@@ -126,6 +134,7 @@ def encode(
     model_path: str,
     keep: Sequence[str] = ("doc_id",),
     broadcast_words: int = 500_000,
+    also_decode: bool = False,
 ) -> DataFrame:
     """For each row, the columns in ``keep`` and the piece ``ids`` of its whole ``text``.
 
@@ -133,9 +142,13 @@ def encode(
     word of over 512 bytes, which is encoded in parts: it decodes to the same text, but the ids
     beside a cut can differ. A null or empty text has no ids. Repeated rows and rows with a null or
     shared id each get their own result. At most ``broadcast_words`` words are broadcast.
+
+    ``also_decode`` adds the column :func:`decoded`, without the cost of a second Python worker.
     """
-    if not keep or "ids" in keep or broadcast_words > MAX_BROADCAST_WORDS:
-        raise ValueError(f"keep columns other than ids, and broadcast up to {MAX_BROADCAST_WORDS}")
+    if not keep or {"ids", "decoded"} & set(keep):
+        raise ValueError("keep at least one column, and none that is named ids or decoded")
+    if broadcast_words > MAX_BROADCAST_WORDS:
+        raise ValueError(f"at most {MAX_BROADCAST_WORDS} words can be broadcast")
     model = read_model(model_path)
     splitter, pieces = WordSplitter.of(model), piece_table(model)
     texts = documents.select(F.struct(*keep).alias("kept"), whole_text().alias("text"))
@@ -149,14 +162,16 @@ def encode(
         f"{kept}, route long, numbers binary, rare array<binary>",
     )
     joined = _rare_paths(materialize(numbered.select("route", "rare")), pieces)
+    speller = Speller.of(model) if also_decode else None
     encoded = (
         numbered.withColumn("rare", F.transform("rare", lambda word: F.xxhash64(word)))
         .join(joined.hint("merge"), "route", "left")
         .mapInArrow(
-            partial(_assemble, frequent, model.trainer_spec.unk_id), f"{kept}, ids array<int>"
+            partial(_assemble, frequent, model.trainer_spec.unk_id, speller),
+            f"{kept}, ids array<int>" + (", decoded string" if also_decode else ""),
         )
     )
-    return encoded.select("kept.*", "ids")
+    return encoded.select("kept.*", *encoded.columns[1:])
 
 
 def decoded(ids: Column | str, model_path: str) -> Column:
@@ -166,10 +181,5 @@ def decoded(ids: Column | str, model_path: str) -> Column:
     spell its unknown mark, and bytes that are not UTF-8 become U+FFFD.
     """
     speller = Speller.of(read_model(model_path))
-
-    def spell(sequences: pa.Array) -> pa.Array:
-        parts = [pa.array(speller.spell(part)) for part in column_slices(sequences, _IDS_AT_ONCE)]
-        return pa.chunked_array(parts, pa.string()).combine_chunks()
-
     prepare_tasks(SparkSession.active())
-    return F.arrow_udf(spell, "string")(ids)
+    return F.arrow_udf(lambda sequences: _spell(speller, sequences), "string")(ids)

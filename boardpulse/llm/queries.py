@@ -116,11 +116,11 @@ def checked_piece_ids(documents: DataFrame, tokenizers: str | None = None) -> Da
     """The piece ids of each document, and whether decoding them gives its text back."""
     model = tokenizer_file(PIECE_VOCABULARY, tokenizers)
     texts = texts_of(documents).withColumn("text_hash", F.xxhash64("text"))
-    return pieces.encode(texts, model, keep=["doc_id", "text_hash"]).select(
+    return pieces.encode(texts, model, keep=["doc_id", "text_hash"], also_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
-        (F.xxhash64(pieces.decoded("ids", model)) == F.col("text_hash")).alias("round_trip"),
+        (F.xxhash64("decoded") == F.col("text_hash")).alias("round_trip"),
     )
 
 
