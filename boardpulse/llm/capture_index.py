@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from boardpulse.llm import loser_tree
 from boardpulse.llm.batches import Batches
 from boardpulse.llm.python_tasks import prepare_tasks
-from boardpulse.llm.task_files import TaskFile, claim_folder, locate, open_file
+from boardpulse.llm.task_files import TaskFile, claim_folder, locate, of_unknown_size, open_file
 from boardpulse.sources.files import Files
 from boardpulse.sources.workspace import new_folder
 
@@ -214,7 +214,7 @@ def read_histories(spark: SparkSession, folder: str) -> DataFrame:
         partial(_read_parts, folder), "position long, capture_number long, line string"
     )
     fields = F.split("line", " ", 3)
-    return lines.select(
+    return of_unknown_size(lines).select(
         "position",
         fields[0].alias("url_key"),
         fields[1].alias("timestamp"),

@@ -14,7 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from boardpulse.exceptions import WriteConflictError
 from boardpulse.sources.files import Files
@@ -34,6 +34,11 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
     return files.qualified(folder)
 
 
+def of_unknown_size(contents: DataFrame) -> DataFrame:
+    """Rule out a broadcast: Spark takes the files' contents to be as small as their listing."""
+    return contents.hint("merge")
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)

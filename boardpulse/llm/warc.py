@@ -24,7 +24,14 @@ from boardpulse.llm.batches import SLICE_SIZE, Batches, slices
 from boardpulse.llm.capture_index import index_line
 from boardpulse.llm.corpus import whole_text
 from boardpulse.llm.python_tasks import prepare_tasks
-from boardpulse.llm.task_files import TaskFile, claim_folder, locate, open_file, task_label
+from boardpulse.llm.task_files import (
+    TaskFile,
+    claim_folder,
+    locate,
+    of_unknown_size,
+    open_file,
+    task_label,
+)
 from boardpulse.operators.skew import lookup
 from boardpulse.sources.workspace import Workspace, materialize
 
@@ -193,7 +200,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     records = archives.coalesce(1).repartition(max(archives.count(), 1)).mapInArrow(
         partial(_read_archives, folder), from_arrow_schema(_RECORDS)
     )
-    return records.where(F.col("record_type").isin("response", "revisit"))
+    return of_unknown_size(records).where(F.col("record_type").isin("response", "revisit"))
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:

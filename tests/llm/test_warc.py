@@ -97,6 +97,13 @@ def test_histories_are_in_order_across_parts_and_merge_passes(spark, tmp_path):
         assert (row.position, row.capture_number) == (position, seen[row.url_key])
 
 
+def test_the_index_is_not_broadcast_for_the_size_of_its_manifest(spark, tmp_path):
+    warc.write_archives(pages_of(spark, [(1, "http://example.org", "")]), str(tmp_path))
+    histories = capture_index.read_histories(spark, f"{tmp_path}/index")
+    joined = histories.join(spark.range(10**12).toDF("page_id"), "page_id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cut_and_altered_records_are_noticed():
     record = warc_format.compress_record({"WARC-Type": "response"}, b"content")
     # Both are damaged on purpose.
