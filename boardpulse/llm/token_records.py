@@ -27,7 +27,14 @@ from boardpulse.llm.bulk_tokenizer import BulkTokenizer
 from boardpulse.llm.corpus import texts_of
 from boardpulse.llm.framing import FRAME_OVERHEAD, frame, unframe
 from boardpulse.llm.python_tasks import prepare_tasks
-from boardpulse.llm.task_files import TaskFile, claim_folder, locate, open_file, task_label
+from boardpulse.llm.task_files import (
+    TaskFile,
+    claim_folder,
+    locate,
+    of_unknown_size,
+    open_file,
+    task_label,
+)
 from boardpulse.operators.skew import shuffle_partitions
 
 _HEADER = struct.Struct("<?q")
@@ -99,10 +106,13 @@ def write_records(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     folder = claim_folder(documents.sparkSession, folder)
     order = ["doc_id", "text_hash"]
+    # A task encodes each of its distinct words once, so fewer and larger tasks do less work.
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, shuffle_partitions(documents) // 3)
     files = (
         texts_of(documents)
         .withColumn("text_hash", F.xxhash64("text"))
-        .repartitionByRange(*order)
+        .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_write_files, folder, definition, end_id, file_bytes), _FILES)
     )
@@ -197,10 +207,9 @@ def read_records(
     files = manifest.repartition(shuffle_partitions(manifest))
     ids = "binary" if packed else "array<int>"
     schema = f"doc_id long, record long, start long, n_tokens long, ids {ids}"
+    fetch, locations = partial(_fetch, folder, packed), partial(_locations, folder)
     if shuffle_seed is None:
-        return files.mapInArrow(lambda own: _fetch(folder, packed, _locations(folder, own)), schema)
-    return (
-        files.mapInArrow(partial(_locations, folder), _LOCATIONS)
-        .orderBy(F.xxhash64(F.lit(shuffle_seed), "record"), "record")
-        .mapInArrow(partial(_fetch, folder, packed), schema)
-    )
+        return of_unknown_size(files.mapInArrow(lambda own: fetch(locations(own)), schema))
+    drawn = F.xxhash64(F.lit(shuffle_seed), "record")
+    shuffled = files.mapInArrow(locations, _LOCATIONS).orderBy(drawn, "record")
+    return of_unknown_size(shuffled.mapInArrow(fetch, schema))
