@@ -27,8 +27,9 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """A join key that tells documents apart even if their ids are null or repeated."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash"))
+    # The type is that of a key read back from Parquet. Joining another type costs a shuffle.
+    key = F.struct("doc_id", F.xxhash64(whole_text()))
+    return key.cast("struct<doc_id: long, text_hash: long>")
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -172,4 +172,4 @@ def drop_near_duplicates(
     groups = _grouped(documents, shingle, max_distance, tree_size).groupBy("root")
     keepers = groups.agg(F.min(preference)["row"].alias("row"))
     keyed = documents.select(row_key().alias("row"), F.struct("*").alias("document"))
-    return keyed.dropDuplicates(["row"]).join(keepers, "row", "left_semi").select("document.*")
+    return keyed.dropDuplicates(["row"]).join(keepers, "row").select("document.*")

@@ -93,11 +93,13 @@ def test_odd_rows_match_brute_force(spark):
     )
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_and_is_shuffled_once(spark, no_broadcasts):
     documents = documents_of(spark, NEAR_COPIES)
     kept = simhash.drop_near_duplicates(documents)
     prints = [fingerprint(text) for _, text in NEAR_COPIES]
     first_rows = set(lowest_ids(range(len(prints)), near_pairs(prints)))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(row") == 2 == plan.count("Exchange") - 1
     assert kept.columns == documents.columns
     assert tally(kept.select("doc_id", "text")) == tally(NEAR_COPIES[row] for row in first_rows)
 
