@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,17 +12,20 @@ from boardpulse.functions.events import is_anonymous, is_event
 from boardpulse.functions.rules import first_broken
 from boardpulse.model import LOGS, USERS, require_columns
 from boardpulse.operators.calendar import distinct_days, on_days, widen_days
-from boardpulse.operators.deliveries import refuse
+from boardpulse.operators.deliveries import contested_keys, refuse, with_key_status
 from boardpulse.operators.extracts import auth_events
 from boardpulse.operators.merges import check_user_records, merge_users, refuse_superseded
 from boardpulse.operators.schema_rules import load_rules
-from boardpulse.operators.sequence_rules import is_accepted, repeated_logouts
+from boardpulse.operators.sequence_rules import STANDARD, is_accepted, repeated_logouts
 from boardpulse.operators.skew import lookup, one_per_key, union_all
 from boardpulse.plans.log_loads import check_keys
 from boardpulse.plans.validation_job import log_reasons
 from boardpulse.sources.store import ForumStore
 from boardpulse.sources.workspace import Workspace
 
+# Adds their key status to log records, and refuses those that may not have their key.
+KeyRule = Callable[[DataFrame, ForumStore, Workspace], DataFrame]
+
 
 @dataclass(frozen=True)
 class LoadRun:
@@ -58,18 +61,42 @@ def _with_earlier_loads(new: DataFrame, store: ForumStore, workspace: Workspace)
     return workspace.save(one_per_key(union_all(ranked), LOGS.key, lowest="rank"))
 
 
-def _held_back(claims: DataFrame, store: ForumStore, workspace: Workspace) -> DataFrame:
+def _refuse_stored_keys(claims: DataFrame, store: ForumStore, workspace: Workspace) -> DataFrame:
+    """A key belongs to the stored row, or else to the delivery's first record with it."""
+    return refuse(
+        check_keys(workspace.save(claims), store.logs, workspace),
+        duplicate=F.col("key_repeated"),
+        already_stored=F.col("key_stored") & ~F.col("self_stored"),
+    )
+
+
+def _refuse_claimed_keys(claims: DataFrame, store: ForumStore, workspace: Workspace) -> DataFrame:
+    """Earlier verdicts stand, and a record that a sequence rule dropped goes on holding its key."""
+    quarantine = store.quarantine(LOGS).read()
+    verdicts = quarantine.select("record_no", F.col("reason").alias("verdict"))
+    records = workspace.save(
+        claims.join(verdicts, "record_no", "left")
+        .withColumn("reason", F.coalesce("verdict", "reason"))
+        .drop("verdict")
+    )
+    days = distinct_days(records.where(is_accepted()))
+    holders = union_all(
+        on_days(rows, days).select(*LOGS.key, "record_no")
+        for rows in (store.logs.read(), quarantine.where(F.col("reason").isin(*STANDARD.drop)))
+    )
+    keyed = with_key_status(records, workspace.save(contested_keys(records, holders)))
+    taken = F.col("key_stored") | F.col("key_repeated")
+    return refuse(keyed, duplicate=taken & ~F.col("self_stored"))
+
+
+def _held_back(keyed: DataFrame, store: ForumStore, workspace: Workspace) -> DataFrame:
     """The ``record_no`` and ``reason`` of the log records that are not to be stored.
 
     One that an earlier run has stored has no reason.
     """
     stored_before = F.col("self_stored")
-    judged = refuse(
-        check_keys(workspace.save(claims), store.logs, workspace),
-        duplicate=F.col("key_repeated"),
-        already_stored=F.col("key_stored") & ~stored_before,
-        unregistered_topic=is_event("create_topic") & F.col("anonymous") & ~stored_before,
-    )
+    judged = refuse(keyed, unregistered_topic=is_event("create_topic") & F.col("anonymous"))
+    judged = judged.withColumn("reason", F.when(~stored_before, F.col("reason")))
     is_new = is_accepted() & ~stored_before
     new = workspace.save(
         auth_events(judged).where(is_new).select("record_no", *LOGS.key, "event_type")
@@ -80,25 +107,20 @@ def _held_back(claims: DataFrame, store: ForumStore, workspace: Workspace) -> Da
     return settled.union(repeated.select("record_no", F.lit("repeated_logout")))
 
 
-def load_users_and_logs(
-    store: ForumStore, incoming_users: DataFrame, incoming_logs: DataFrame
+def _load(
+    store: ForumStore, user_records: DataFrame, incoming_logs: DataFrame, key_rule: KeyRule
 ) -> LoadRun:
-    """Store each user's latest valid record and those users' valid log rows.
+    """Judge everything, then write the quarantine, the users and the logs, in that order.
 
-    A null in a user record leaves a stored value as it is. A log record must be loadable, belong to
-    a stored user, be the first with its key and pass the sequence rules, which also see the rows of
-    earlier loads. Those rows are not judged again.
-
-    Everything is validated before the first write, and dropped records go to the quarantine. Users
-    are published before logs, so a failed write never leaves a log row without its user. A rerun
-    stores no row twice. Verdicts are reached on narrow rows, and whole records are shuffled once.
+    Verdicts are reached on narrow rows, and whole records are shuffled once.
     """
     require_columns(incoming_logs.schema, LOGS.incoming_schema, LOGS.incoming_name)
     outcome = F.col("outcome")
     with Workspace(store.spark) as workspace:
-        user_records = workspace.save(refuse_superseded(check_user_records(incoming_users)))
+        user_records = workspace.save(user_records)
         users = workspace.save(merge_users(store.users.read(), user_records))
-        held_back = workspace.save(_held_back(_claims(incoming_logs, users), store, workspace))
+        keyed = key_rule(_claims(incoming_logs, users), store, workspace)
+        held_back = workspace.save(_held_back(keyed, store, workspace))
         log_records = workspace.save(
             incoming_logs.select(*LOGS.incoming_schema.names)
             .dropDuplicates(["record_no"])
@@ -117,3 +139,42 @@ def load_users_and_logs(
             store.users.replace(users)
         store.logs.append(log_records.where(F.col("held_back").isNull()))
     return run
+
+
+def load_users_and_logs(
+    store: ForumStore, incoming_users: DataFrame, incoming_logs: DataFrame
+) -> LoadRun:
+    """Store each user's latest valid record and those users' valid log rows.
+
+    A null in a user record leaves a stored value as it is. A log record must be loadable, belong to
+    a stored user, be the first with its key and pass the sequence rules, which also see the rows of
+    earlier loads. Those rows are not judged again, but a dropped record that is sent again is.
+
+    Everything is validated before the first write, and dropped records go to the quarantine. Users
+    are published before logs, so a failed write never leaves a log row without its user. A rerun
+    stores no row twice.
+    """
+    user_records = refuse_superseded(check_user_records(incoming_users))
+    return _load(store, user_records, incoming_logs, _refuse_stored_keys)
+
+
+def load_next_delivery(
+    store: ForumStore, incoming_users: DataFrame, incoming_logs: DataFrame
+) -> LoadRun:
+    """One run of a scheduled load, whose verdicts no later run changes.
+
+    It differs from :func:`load_users_and_logs` where the cut between two runs would otherwise
+    matter. All valid records of a user are merged, not only the latest. A log record that a
+    sequence rule has dropped keeps its key, so a later one with that key is a ``duplicate``, just
+    as if both had come together. Run the deliveries in the order in which they were received.
+    """
+    return _load(store, check_user_records(incoming_users), incoming_logs, _refuse_claimed_keys)
+
+
+def load_outcomes(store: ForumStore) -> DataFrame:
+    """The key and ``outcome`` of every log record that the store has taken in or quarantined."""
+    inserted = store.logs.read().dropna(subset="record_no").withColumn("outcome", F.lit("inserted"))
+    reason = F.col("reason")
+    outcome = F.when(reason.isin(*load_rules()), "invalid").otherwise(reason)
+    dropped = store.quarantine(LOGS).read().withColumn("outcome", outcome)
+    return union_all(rows.select("record_no", *LOGS.key, "outcome") for rows in (inserted, dropped))

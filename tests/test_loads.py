@@ -9,7 +9,7 @@ from boardpulse.exceptions import SchemaMismatchError
 from boardpulse.functions.times import wall_time
 from boardpulse.model import LOGS, MESSAGES, TOPICS, USERS
 from boardpulse.plans import entity_loads, log_loads
-from boardpulse.plans.load_job import load_users_and_logs
+from boardpulse.plans.load_job import load_next_delivery, load_outcomes, load_users_and_logs
 from boardpulse.sources.store import ForumStore, new_store
 from boardpulse.sources.tables import ForumData
 from tests.builders import (
@@ -234,3 +234,25 @@ def test_a_later_load_sees_earlier_logouts_and_erases_no_name(spark, store):
     assert rows(store().users.read(), "user_id", "username") == [("a", "Ann"), ("b", None)]
     assert values(store().logs.read(), "record_no") == [1, 3, 5, 6, 7]
     assert refused(store, LOGS) == [(2, "repeated_logout"), (4, "repeated_logout")]
+
+
+def test_no_later_or_repeated_run_changes_a_verdict(spark, store):
+    first = [action("a", "07-01", "logout"), action("a", "07-02", "logout")]
+    first += [action("a", "07-05", "create_topic"), action("b", "07-05", "login")]
+    second = [action("a", "07-02", "login"), action("a", "07-03", "logout")]
+    second += [action("a", "07-05", "create_topic"), action("a", "07-06", "create_topic")]
+    users = [user("a")], [user("a", "Ann"), user("a"), user("b")]
+    runs = [
+        (delivery_of(spark, USERS, *profiles), frame(spark, LOGS.incoming_schema, logs))
+        for profiles, logs in zip(users, [delivered(first), delivered(second, first_no=5)])
+    ]
+    first_run = load_next_delivery(store(), *runs[0])
+    stored_files = files_below(store().logs.path)
+    with stopping_at("store/logs"):
+        load_next_delivery(store(), *runs[1])
+    load_next_delivery(store(), *runs[1])
+    assert load_next_delivery(store(), *runs[0]) == first_run
+    outcomes = ["inserted", "repeated_logout", "unregistered_topic", "unknown_user"]
+    outcomes += ["duplicate", "repeated_logout", "duplicate", "inserted"]
+    assert rows(load_outcomes(store()), "record_no", "outcome") == list(enumerate(outcomes, 1))
+    assert stored_files.items() <= files_below(store().logs.path).items()
