@@ -4,33 +4,27 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.functions.events import failed, is_allowed, is_event, object_type_of, succeeded
 from boardpulse.functions.ratios import percent, sum_if
-from boardpulse.functions.times import day_of, epoch_micros, wall_time
-from boardpulse.model import EVENT_TYPES, OBJECT_TYPES
+from boardpulse.functions.times import day_of, wall_time
+from boardpulse.model import EVENT_TYPES
+from boardpulse.operators import lookups
 from boardpulse.operators.calendar import log_calendar
 from boardpulse.operators.extracts import members, with_anonymous
-from boardpulse.operators.histories import History, with_running
-from boardpulse.operators.skew import top_per_group, union_all
-
-
-def _newest_first() -> list[Column]:
-    return [F.desc("log_time"), F.asc("user_id")]
+from boardpulse.operators.skew import union_all
 
 
 def recent_first_visits(logs: DataFrame, k: int) -> DataFrame:
-    """The ``k`` newest first visits. Each task keeps ``k`` rows; the winners are numbered."""
-    newest = logs.where(is_event("first_visit")).orderBy(*_newest_first()).limit(k)
-    place = F.row_number().over(Window.orderBy(*_newest_first())).cast("long")
-    return newest.select(place.alias("place"), "user_id", "log_time", "server_response")
+    """Who made the ``k`` newest first visits, and when."""
+    return lookups.first_visits(logs, k).select("place", "user_id", "log_time", "server_response")
 
 
 def latest_events(logs: DataFrame, k: int) -> DataFrame:
-    """The ``k`` newest rows of each event type."""
-    return top_per_group(logs, ["event_type"], _newest_first(), k).select(
+    """The ``k`` newest rows of each event type, without their details."""
+    return lookups.latest_events(logs, k).select(
         "event_type", "place", "user_id", "object_id", "server_response", "log_time"
     )
 
@@ -42,20 +36,11 @@ def object_audit(
 
     ``after_deletion`` marks the steps that follow a successful deletion.
     """
-    rows = logs.where(F.col("object_type").isin(*OBJECT_TYPES) & F.col("object_id").isNotNull())
-    if object_type is not None:
-        rows = rows.where(F.col("object_type") == object_type)
-    if object_id is not None:
-        rows = rows.where(F.col("object_id") == object_id)
-    history = History.of(
-        rows, ["object_id", "object_type"], ["log_time", "user_id"], epoch_micros("log_time")
-    )
-    deletes = is_event("delete_topic") & succeeded()
-    counters = {"steps": F.lit(1), "deletions": deletes.cast("int")}
-    return with_running(rows, history, sums=counters).select(
+    deletions = {"deletions": (is_event("delete_topic") & succeeded()).cast("int")}
+    return lookups.object_history(logs, object_type, object_id, deletions).select(
         "object_type",
         "object_id",
-        (F.col("steps") + 1).alias("step"),
+        F.col("place").alias("step"),
         "user_id",
         "event_type",
         "server_response",

@@ -8,16 +8,26 @@ to delete once nobody is reading them.
 from __future__ import annotations
 
 import logging
+import math
 import re
 
 from pyspark.sql import functions as F
 
+from boardpulse.functions.times import month_label
 from boardpulse.model import ENTITIES
+from boardpulse.period import utc_now
 from boardpulse.sources.atomic import Table
 from boardpulse.sources.store import ForumStore
 
 logger = logging.getLogger(__name__)
 
+ROWS_PER_FILE = 1_000_000
+
+
+def _require_month(text: str, what: str) -> None:
+    if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", text):
+        raise ValueError(f"{what} must be a month as yyyy-MM, not {text!r}")
+
 
 def _clean_up(table: Table) -> None:
     table.discard_unused()
@@ -36,8 +46,7 @@ def expire_months(log: Table, cutoff: str) -> list[str]:
 
     No row is read or rewritten.
     """
-    if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", cutoff):
-        raise ValueError(f"the cut-off must be a month as yyyy-MM, not {cutoff!r}")
+    _require_month(cutoff, "the cut-off")
     expired = [month for month in log.partitions if month < cutoff]
     log.drop_partitions(expired)
     logger.info("expired the months %s of %s", expired, log.path)
@@ -45,16 +54,36 @@ def expire_months(log: Table, cutoff: str) -> list[str]:
     return expired
 
 
-def compact_months(log: Table, max_writes: int = 1) -> list[str]:
-    """Rewrite each month that more than ``max_writes`` loads added to, and return those months.
+def _rewrite_month(log: Table, month: str, files: int) -> None:
+    """Cut a month into about equal stretches of time, one for each file.
+
+    A row's place in the scan breaks ties, so that even the copies of one row can be split.
+    """
+    rows = log.read().where(F.col("log_month") == month)
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    log.replace_partitions(placed.repartitionByRange(files, "log_time", "_place"), [month])
+
+
+def compact_months(
+    log: Table, open_month: str | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> list[str]:
+    """Merge the small files of the months before ``open_month``, and return those it rewrote.
 
-    The new files are clustered by day. Rebalancing splits a large day over many tasks and files,
-    and merges small days.
+    By default the open month is the current one. A month is rewritten only if it has more files
+    than its rows need at ``rows_per_file``, so a second run does nothing. Each month is published
+    by itself, in one step, and a run that stops keeps the months that it has finished.
     """
-    months = [month for month, writes in log.writes_by_partition.items() if writes > max_writes]
-    if months:
-        rows = log.read().where(F.col("log_month").isin(months))
-        log.replace_partitions(rows.hint("rebalance", "log_date"), months)
+    open_month = open_month or month_label(utc_now())
+    _require_month(open_month, "the open month")
+    if rows_per_file < 1:
+        raise ValueError(f"a file must hold at least one row, not {rows_per_file}")
+    files = log.count_files()
+    split = [month for month, count in files.items() if month < open_month and count > 1]
+    sizes = log.read().where(F.col("log_month").isin(split)).groupBy("log_month").count()
+    needed = {month: math.ceil(rows / rows_per_file) for month, rows in sizes.collect()}
+    months = sorted(month for month in needed if files[month] > needed[month])
+    for month in months:
+        _rewrite_month(log, month, needed[month])
     logger.info("compacted the months %s of %s", months, log.path)
     _clean_up(log)
     return months

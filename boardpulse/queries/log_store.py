@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse.functions.events import failed
-from boardpulse.functions.times import month_of
-from boardpulse.model import LOGS, USERS
+from boardpulse.functions.times import day_of, month_of
+from boardpulse.model import INTEGER, LOGS, TEXT, USERS, schema_of
+from boardpulse.operators.calendar import distinct_days
 from boardpulse.operators.extracts import known_user_logs
+from boardpulse.operators.skew import union_all
+from boardpulse.period import Period
 from boardpulse.plans import load_job, log_loads, upkeep
-from boardpulse.queries.shared_sql import KNOWN_USERS, LOADABLE, LOG_COLUMNS, accepted_sql
-from boardpulse.sources.store import new_store
+from boardpulse.plans.lookup_job import LOOKUPS, look_up
+from boardpulse.queries.shared_sql import (
+    ANONYMOUS,
+    KNOWN_USERS,
+    LOADABLE,
+    LOG_COLUMNS,
+    accepted_sql,
+)
+from boardpulse.sources.store import ForumStore, new_store
 from boardpulse.sources.tables import ForumData
-from boardpulse.sources.workspace import materialize
+from boardpulse.sources.workspace import Workspace, materialize
+
+LATER_RUNS = (date(2026, 7, 27), date(2026, 8, 3))
+LOOKUP_PERIOD = Period(date(2026, 7, 10), date(2026, 7, 31))
 
 
 def load_users_and_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +54,68 @@ FROM {accepted_sql("logs", "users")} JOIN users USING (user_id)
 """
 
 
+def recurring_load_job(
+    spark: SparkSession, data_dir: str, later_runs: Sequence[date] = LATER_RUNS
+) -> DataFrame:
+    """Load the deliveries into a filled store in several runs, and account for each log record.
+
+    Each day in ``later_runs`` is the first whose deliveries go to the next run.
+    """
+    data, outcomes = ForumData(spark, data_dir), []
+    root = new_store(spark, users=data.users, logs=data.logs).root
+    runs_begun = [(day_of("received_at") >= day).cast("int") for day in later_runs]
+    for run_no in range(1, len(later_runs) + 2):
+        store, due = ForumStore(spark, root), sum(runs_begun, F.lit(1)) == run_no
+        users, logs = data.incoming_users.where(due), data.incoming_logs.where(due)
+        load_job.load_next_delivery(store, users, logs)
+        outcomes.append(load_job.load_outcomes(store).withColumn("run_no", F.lit(run_no)))
+    return (
+        union_all(outcomes)
+        .groupBy("record_no", *LOGS.key, "outcome")
+        .agg(F.min("run_no").alias("run_no"))
+        .select("record_no", "run_no", *LOGS.key, "outcome")
+    )
+
+
+RUN_OF_RECORD = "1 + (received_at >= '2026-07-27')::INT + (received_at >= '2026-08-03')::INT"
+
+RECURRING_LOAD_JOB_SQL = f"""
+WITH runs AS (SELECT unnest([1, 2, 3]) AS run_no),
+users AS (
+    SELECT run_no, user_id, true AS known,
+        any_value(username ORDER BY record_no DESC NULLS LAST) AS username
+    FROM runs JOIN (
+        SELECT user_id, username, record_no, {RUN_OF_RECORD} AS sent_in FROM incoming_users
+        WHERE NOT coalesce(length(username) > 50 OR length(email) > 100, false)
+        UNION ALL SELECT user_id, username, NULL, 0 FROM forum_users) ON sent_in <= run_no
+    GROUP BY run_no, user_id),
+records AS MATERIALIZED (
+    SELECT record_no, run_no, user_id, log_time, event_type, username,
+        CASE WHEN NOT loadable THEN 'invalid' WHEN known IS NULL THEN 'unknown_user'
+            WHEN taken OR row_number() OVER (
+                PARTITION BY user_id, log_time, loadable, known ORDER BY run_no, record_no) > 1
+            THEN 'duplicate' END AS reason
+    FROM (SELECT DISTINCT *, {RUN_OF_RECORD} AS run_no, {LOADABLE} AS loadable FROM incoming_logs)
+    LEFT JOIN users USING (run_no, user_id)
+    LEFT JOIN (SELECT user_id, log_time, true AS taken FROM forum_logs) USING (user_id, log_time)),
+repeated AS (
+    SELECT record_no FROM runs JOIN (
+        SELECT user_id, log_time, event_type, record_no, run_no AS sent_in
+        FROM records WHERE reason IS NULL
+        UNION ALL SELECT user_id, log_time, event_type, NULL, 0 FROM forum_logs)
+        ON sent_in <= run_no
+    WHERE event_type IN ('login', 'logout')
+    WINDOW w AS (PARTITION BY run_no, user_id ORDER BY log_time)
+    QUALIFY sent_in = run_no AND event_type = 'logout' AND lag(event_type) OVER w = 'logout'
+        AND log_time::DATE - (lag(log_time) OVER w)::DATE <= 1)
+SELECT record_no, run_no, user_id, log_time,
+    CASE WHEN reason IS NOT NULL THEN reason
+        WHEN event_type = 'create_topic' AND {ANONYMOUS} THEN 'unregistered_topic'
+        WHEN record_no IN (FROM repeated) THEN 'repeated_logout' ELSE 'inserted' END AS outcome
+FROM records
+"""
+
+
 def monthly_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log with one folder per calendar month, and describe each day as it reads back."""
     store = new_store(spark, logs=ForumData(spark, data_dir).logs)
@@ -135,6 +213,89 @@ FROM merged GROUP BY log_date, log_month
 """
 
 
+def loaded_log_lookups(
+    spark: SparkSession, data_dir: str, period: Period | None = LOOKUP_PERIOD
+) -> DataFrame:
+    """Apply corrections, then look up errors, object histories, first visits and latest events."""
+    data = ForumData(spark, data_dir)
+    store = new_store(spark, logs=data.logs)
+    log_loads.replace_months(store.logs, data.incoming_logs)
+    store.logs.discard_unused()
+    return union_all(
+        look_up(store, name, period).select(F.lit(name).alias("lookup"), "*") for name in LOOKUPS
+    )
+
+
+LOADED_LOG_LOOKUPS_SQL = f"""
+WITH logs AS MATERIALIZED (
+    SELECT {LOG_COLUMNS} FROM (
+        SELECT {LOG_COLUMNS}, record_no FROM incoming_logs WHERE {LOADABLE}
+        UNION ALL SELECT {LOG_COLUMNS}, NULL FROM forum_logs)
+    WHERE log_time >= '2026-07-10' AND log_time < '2026-08-01'
+    QUALIFY
+        row_number() OVER (PARTITION BY user_id, log_time ORDER BY record_no DESC NULLS LAST) = 1)
+SELECT 'errors' AS lookup, row_number() OVER (PARTITION BY user_id ORDER BY log_time) AS place, *
+FROM logs WHERE server_response = 'error'
+UNION ALL
+SELECT 'object_history',
+    row_number() OVER (PARTITION BY object_type, object_id ORDER BY log_time, user_id), *
+FROM logs WHERE object_type IN ('topic', 'message') AND object_id IS NOT NULL
+UNION ALL
+SELECT 'first_visits', row_number() OVER (ORDER BY log_time DESC, user_id) AS place, *
+FROM logs WHERE event_type = 'first_visit' QUALIFY place <= 100
+UNION ALL
+SELECT 'latest_events',
+    row_number() OVER (PARTITION BY event_type ORDER BY log_time DESC, user_id) AS place, *
+FROM logs QUALIFY place <= 20
+"""
+
+
+def compact_months(
+    spark: SparkSession,
+    data_dir: str,
+    open_month: str = "2026-08",
+    rows_per_file: int = upkeep.ROWS_PER_FILE,
+) -> DataFrame:
+    """Append the deliveries day by day, merge the closed months' files and describe each month."""
+    data = ForumData(spark, data_dir)
+    log = new_store(spark, logs=data.logs).logs
+    with Workspace(spark) as workspace:
+        dated = data.incoming_logs.withColumn("day", day_of("received_at"))
+        deliveries = workspace.save(dated.dropna(subset="log_time").sortWithinPartitions("day"))
+        for day in sorted(distinct_days(deliveries, "day")):
+            log.append(deliveries.where(F.col("day") == day))
+    before = log.count_files()
+    upkeep.compact_months(log, open_month, rows_per_file)
+    files = spark.createDataFrame(
+        [(month, before[month], after) for month, after in log.count_files().items()],
+        schema_of(log_month=TEXT, files_before=INTEGER, files_after=INTEGER),
+    )
+    return (
+        log.read()
+        .groupBy("log_month")
+        .agg(
+            (F.col("log_month") < open_month).alias("compacted"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("user_id").alias("user_count"),
+            F.zeroifnull(F.sum(F.char_length("response_details"))).alias("details_chars"),
+            F.min("log_time").alias("first_time"),
+            F.max("log_time").alias("last_time"),
+        )
+        .join(files, "log_month")
+    )
+
+
+# What ``compact_months`` returns apart from the file counts, which depend on the cluster.
+COMPACTED_MONTH_CONTENTS_SQL = """
+SELECT strftime(log_time, '%Y-%m') AS log_month, log_month < '2026-08' AS compacted,
+    count(*) AS row_count, count(DISTINCT user_id) AS user_count,
+    coalesce(sum(length(response_details)), 0)::BIGINT AS details_chars,
+    min(log_time) AS first_time, max(log_time) AS last_time
+FROM (FROM forum_logs UNION ALL BY NAME FROM incoming_logs)
+WHERE log_time IS NOT NULL GROUP BY log_month
+"""
+
+
 def expire_months(spark: SparkSession, data_dir: str, cutoff: str = "2026-06") -> DataFrame:
     """Remove the log's months before a cut-off, and count each month's rows before and after."""
     log = new_store(spark, logs=ForumData(spark, data_dir).logs).logs

@@ -78,6 +78,15 @@ class Table:
     def partitions(self) -> list[str]:
         return list(self.writes_by_partition)
 
+    def count_files(self) -> Counter[str]:
+        """How many data files a reader opens for each partition."""
+        return Counter(
+            self._partition_of(folder)
+            for folder in self.folders
+            for name in self._files.names_in(f"{self.path}/{folder}")
+            if name.endswith(".parquet")
+        )
+
     def has_applied(self, batch: StreamBatch) -> bool:
         """Whether a change of this micro-batch is already in the table."""
         return self._listing["streams"].get(batch.query_id, -1) >= batch.number

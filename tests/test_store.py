@@ -11,12 +11,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from boardpulse.exceptions import ConfigurationError, WriteConflictError
+from boardpulse.period import Period
+from boardpulse.plans.lookup_job import LOOKUPS, look_up
 from boardpulse.plans.upkeep import compact_months, expire_months
+from boardpulse.queries import log_store
 from boardpulse.sources import workspace
 from boardpulse.sources.atomic import StreamBatch
 from boardpulse.sources.store import ForumStore, log_table
 from tests.builders import action, at, logs_of
-from tests.compare import files_below, rows, values
+from tests.compare import assert_matches_sql, files_below, rows, values
+from tests.failures import stopping_at
 
 MAY = action("u", "05-31 23:59:59.999999", "login")
 JUNE = action("u", "06-01 00:00", "logout")
@@ -106,11 +110,48 @@ def test_compaction_rewrites_fragmented_months_only(spark, open_log):
         open_log().append(logs_of(spark, *logs))
     log = open_log()
     before, may_folder = rows(log.read()), log.folders[0]
-    assert compact_months(log) == ["2026-06"]
+    assert compact_months(log, "2026-07") == ["2026-06"]
     assert rows(log.read()) == before
     assert log.writes_by_partition == {"2026-05": 1, "2026-06": 1} and may_folder in log.folders
 
 
+def test_compaction_splits_copies_spares_the_open_month_and_survives_a_stop(spark, open_log):
+    for _ in range(4):
+        open_log().append(logs_of(spark, *[MAY] * 7, JUNE))
+    before, files = rows(open_log().read()), open_log().count_files()
+    june_files = files_below(june := f"{open_log().path}/log_month=2026-06")
+    with stopping_at("logs"):
+        compact_months(open_log(), "2026-06", rows_per_file=10)
+    assert open_log().count_files() == files
+
+    assert compact_months(open_log(), "2026-06", rows_per_file=10) == ["2026-05"]
+    assert compact_months(open_log(), "2026-06", rows_per_file=10) == []
+    assert open_log().count_files() == {"2026-05": 3, "2026-06": files["2026-06"]}
+    assert rows(open_log().read()) == before and files_below(june) == june_files
+
+
+def test_daily_appends_are_compacted_without_changing_a_month(spark, awkward):
+    months = log_store.compact_months(spark, awkward)
+    contents = months.drop("files_before", "files_after")
+    assert_matches_sql(contents, log_store.COMPACTED_MONTH_CONTENTS_SQL, awkward)
+    for compacted, before, after in rows(months, "compacted", "files_before", "files_after"):
+        assert before > 1 and after == (1 if compacted else before)
+
+
+def test_a_lookup_opens_only_its_months_and_can_follow_one_object(spark, tmp_path):
+    views = [
+        action(user_id, "06-02", "view_topic", object_type="topic", object_id=topic_id)
+        for user_id, topic_id in [("b", "t"), ("a", "t"), ("c", "other")]
+    ]
+    store, june = ForumStore(spark, str(tmp_path)), Period.parse("2026-06-01..2026-06-30")
+    store.fill(logs=logs_of(spark, MAY, *views))
+    for path in files_below(tmp_path / "logs/log_month=2026-05"):
+        path.write_text("damage that is made up for the test")
+    assert [look_up(store, name, june).count() for name in LOOKUPS] == [0, 3, 0, 3]
+    history = look_up(store, "object_history", june, only_object=("topic", "t"))
+    assert rows(history, "place", "user_id") == [(1, "a"), (2, "b")]
+
+
 def test_a_workspace_lies_in_the_shared_folder_and_is_gone_afterwards(spark):
     with workspace.Workspace(spark) as steps:
         (file, *_) = steps.save(spark.range(3)).inputFiles()
