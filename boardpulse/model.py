@@ -109,6 +109,8 @@ class Entity:
     value_lists: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     json_columns: tuple[str, ...] = ()
     foreign_keys: Mapping[str, Entity] = field(default_factory=dict)
+    # The foreign keys that become null when their parent is deleted. The others forbid that.
+    cleared_on_delete: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -157,6 +159,7 @@ MESSAGES = Entity(
     time_column="created_at",
     required=("id", "content"),
     foreign_keys={"topic_id": TOPICS, "user_id": USERS},
+    cleared_on_delete=("user_id",),
 )
 
 LOGS = Entity(
@@ -183,3 +186,6 @@ LOGS = Entity(
 )
 
 ENTITIES = (LOGS, USERS, TOPICS, MESSAGES)
+
+# An order of writing in which no row comes before one that it refers to.
+PARENTS_FIRST = (USERS, TOPICS, MESSAGES, LOGS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse.functions.times import epoch_micros
-from boardpulse.model import LOGS
+from boardpulse.model import ENTITIES, LOGS
 from boardpulse.operators.extracts import members
 from boardpulse.queries.reports import DAILY_REPORT_SQL
 from boardpulse.queries.shared_sql import LOADABLE, LOG_COLUMNS, NAMED_USERS
@@ -14,6 +14,7 @@ from boardpulse.sources.store import new_store
 from boardpulse.sources.tables import ForumData
 from boardpulse.sources.workspace import new_folder
 from boardpulse.streaming.alerts import HourlyAlerts
+from boardpulse.streaming.holding import ParentGate
 from boardpulse.streaming.ingest import LogIngest
 from boardpulse.streaming.matching import MessageMatcher
 from boardpulse.streaming.monitors import BusyTopics, LateRows
@@ -163,3 +164,42 @@ SELECT day, count(*) FILTER (received_at <= day + INTERVAL 30 HOUR) AS on_time,
 FROM (SELECT DISTINCT *, log_time::DATE AS day FROM incoming_logs WHERE log_time IS NOT NULL)
 GROUP BY day
 """
+
+
+def stream_hold_for_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logs, topics and messages held until the users and topics that they refer to have arrived."""
+    data = ForumData(spark, data_dir)
+    job = ParentGate(spark, new_folder(spark, "holding"), data.users, data.topics)
+    deliveries = [data.incoming(entity) for entity in ENTITIES]
+    return replay(job, deliveries, order=epoch_micros("received_at"))
+
+
+STREAM_HOLD_FOR_PARENTS_SQL = """
+WITH users AS (
+    SELECT user_id, min(received_at) AS user_since FROM (
+        SELECT user_id, received_at FROM incoming_users
+        UNION ALL SELECT user_id, TIMESTAMP '-infinity' FROM forum_users)
+    GROUP BY user_id),
+records AS (
+    SELECT *, if(user_id IS NULL OR user_since IS NOT NULL, greatest(received_at, user_since), NULL)
+        AS has_user_at
+    FROM (
+        SELECT 'incoming_messages' AS table_name, record_no, received_at, user_id, topic_id, id
+        FROM incoming_messages
+        UNION SELECT 'incoming_topics', record_no, received_at, user_id, NULL, id
+        FROM incoming_topics
+        UNION SELECT 'incoming_logs', record_no, received_at, user_id, NULL, NULL
+        FROM incoming_logs)
+    LEFT JOIN users USING (user_id)),
+topics AS (
+    SELECT id AS topic_id, min(has_user_at) AS topic_since FROM (
+        SELECT id, has_user_at FROM records WHERE table_name = 'incoming_topics'
+        UNION ALL SELECT id, TIMESTAMP '-infinity' FROM forum_topics)
+    GROUP BY id)
+SELECT table_name, record_no, received_at,
+    if(has_user_at IS NOT NULL AND (topic_id IS NULL OR topic_since IS NOT NULL),
+        greatest(has_user_at, topic_since), NULL) AS released_at,
+    CASE WHEN released_at IS NULL THEN 'waiting' WHEN released_at > received_at THEN 'delayed'
+        ELSE 'direct' END AS outcome
+FROM records LEFT JOIN topics USING (topic_id)
+"""

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from boardpulse.operators.extracts import members
 from boardpulse.sources.store import ForumStore
 from boardpulse.streaming.alerts import HourlyAlerts
+from boardpulse.streaming.holding import ParentGate
 from boardpulse.streaming.ingest import LogIngest
 from boardpulse.streaming.matching import MessageMatcher
 from boardpulse.streaming.monitors import BusyTopics, LateRows
@@ -23,4 +24,7 @@ STREAM_JOBS: dict[str, Callable[[ForumStore, str], StreamJob]] = {
     "busy-topics": lambda store, folder: BusyTopics(store.spark, folder),
     "message-matching": lambda store, folder: MessageMatcher(store.spark, folder),
     "late-rows": lambda store, folder: LateRows(store.spark, folder),
+    "hold-for-parents": lambda store, folder: ParentGate(
+        store.spark, folder, store.users.read(), store.topics.read()
+    ),
 }

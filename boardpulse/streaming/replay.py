@@ -21,12 +21,19 @@ def replay(
 
     ``order`` is a non-null number for each row; earlier deliveries get the lower ones. All slices
     are written by the whole cluster, and each is then moved into the job's inbox in one step.
+    A job with several inboxes rests while they are filled, so that its streams advance together.
     """
     files = Files(job.spark, job.folder)
     staging = f"{job.folder}/{unique_name('_replay')}"
     inboxes = {f"{staging}/{n}": f"{job.folder}/inbox-{n}" for n in range(len(tables))}
     cuts = even_cuts(tables[0], order, slices)
     slice_number = sum(((order > cut).cast("int") for cut in cuts), F.lit(0)).alias("slice")
+
+    def deliver(number: int) -> None:
+        for staged, inbox in inboxes.items():
+            if files.exists(part := f"{staged}/slice={number}"):
+                files.publish(part, f"{inbox}/{unique_name('slice')}")
+
     with ExitStack() as cleanup:
         cleanup.callback(files.remove_own, staging)
         for (staged, inbox), rows, schema in zip(inboxes.items(), tables, job.inputs, strict=True):
@@ -34,11 +41,14 @@ def replay(
             parquet_writer(sliced).partitionBy("slice").parquet(staged)
             files.make_folder(inbox)
 
-        query = job.start(*inboxes.values(), every="0 seconds")
-        cleanup.callback(query.stop)
-        for number in range(slices):
-            for staged, inbox in inboxes.items():
-                if files.exists(part := f"{staged}/slice={number}"):
-                    files.publish(part, f"{inbox}/{unique_name('slice')}")
-            query.processAllAvailable()
+        if len(inboxes) > 1:
+            for number in range(slices):
+                deliver(number)
+                job.start(*inboxes.values()).awaitTermination()
+        else:
+            query = job.start(*inboxes.values(), every="0 seconds")
+            cleanup.callback(query.stop)
+            for number in range(slices):
+                deliver(number)
+                query.processAllAvailable()
     return job.result()

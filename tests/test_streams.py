@@ -5,19 +5,20 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from boardpulse.model import LOGS
+from boardpulse.model import ENTITIES, LOGS, MESSAGES
 from boardpulse.operators.extracts import members
 from boardpulse.queries import streams
 from boardpulse.sources.store import ForumStore
 from boardpulse.sources.tables import ForumData
 from boardpulse.streaming import runner
 from boardpulse.streaming.alerts import HourlyAlerts
+from boardpulse.streaming.holding import ParentGate
 from boardpulse.streaming.ingest import LogIngest
 from boardpulse.streaming.matching import MessageMatcher
 from boardpulse.streaming.monitors import BusyTopics, LateRows
 from boardpulse.streaming.report import IncrementalReport
 from boardpulse.streaming.sessions import LoginState, SessionTracker
-from tests.builders import action, at, delivered, on, user, users_of, write_rows
+from tests.builders import action, at, delivered, message, on, topic, user, users_of, write_rows
 from tests.compare import assert_same_rows, rows, run_sql, values
 from tests.failures import stopping_at
 
@@ -172,3 +173,33 @@ def test_a_logout_that_comes_out_of_order_is_set_aside_with_a_warning(spark, tmp
     assert values(result, "outcome") == ["logged_out", "replaced"]
     assert values(job.late.read(), "log_time") == [at("06-01 11:00")]
     assert "1 logins and logouts came out of order" in caplog.text
+
+
+def test_a_message_waits_for_a_topic_that_waits_for_its_author(spark, empty, tmp_path):
+    def gate():
+        nothing = ForumData(spark, empty)
+        return ParentGate(spark, f"{tmp_path}/job", nothing.users, nothing.topics)
+
+    inboxes = [Inbox(tmp_path / entity.name, entity.incoming_schema) for entity in ENTITIES]
+    logs, users, topics, messages = inboxes
+    replies = delivered([message("m1", "t", None), message("m2", None, None)])
+    logs.add(*delivered([action("", "08-01", "login")]))
+    users.add()
+    topics.add(*delivered([topic("t", "late")]))
+    messages.add(*replies)
+    catch_up(gate(), *inboxes)
+    held = rows(gate().waiting(MESSAGES), "id", "missing_topic_id", "missing_user_id")
+    assert held == [("m1", "t", None)]
+
+    users.add(*delivered([user("late", received_at=at("12-01"))]))
+    messages.add(*replies)
+    with stopping_at("job/topics"):
+        catch_up(gate(), *inboxes)
+    assert values(gate().released(MESSAGES), "id") == ["m2"]
+    assert rows(catch_up(gate(), *inboxes), "table_name", "outcome", "released_at") == [
+        ("incoming_logs", "waiting", None),
+        ("incoming_messages", "delayed", at("12-01")),
+        ("incoming_messages", "direct", at("08-01")),
+        ("incoming_topics", "delayed", at("12-01")),
+    ]
+    assert rows(gate().released(MESSAGES), "id", "content") == [("m1", "Hi"), ("m2", "Hi")]
