@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from boardpulse.cli import options
-from boardpulse.model import ENTITIES, LOGS, MESSAGES, TOPICS, USERS
+from boardpulse.model import ENTITIES, LOGS, USERS
 from boardpulse.period import Period
 from boardpulse.plans import entity_loads, log_loads, upkeep
-from boardpulse.plans.load_job import load_users_and_logs
+from boardpulse.plans.database_sync import sync_database
+from boardpulse.plans.load_job import load_next_delivery, load_users_and_logs
+from boardpulse.plans.lookup_job import look_up
 from boardpulse.plans.report_job import run_report
 from boardpulse.plans.validation_job import run_validation
 from boardpulse.queries.catalog import named_queries
@@ -23,6 +25,13 @@ def _store_and_data(spark: SparkSession, args: Namespace) -> tuple[ForumStore, F
     return ForumStore(spark, args.store), ForumData(spark, args.data)
 
 
+def _write_or_show(result: DataFrame, out: str | None) -> None:
+    if out:
+        result.write.parquet(out)
+    else:
+        result.show(truncate=40)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write the report for a day or a range of days as CSV, and any alerts beside it."""
     period = args.period or Period.yesterday()
@@ -51,6 +60,13 @@ def load(spark: SparkSession, args: Namespace) -> None:
     upkeep.report_replaced(store)
 
 
+def load_next(spark: SparkSession, args: Namespace) -> None:
+    """Load the next of a series of deliveries, leaving all earlier verdicts as they are."""
+    store, data = _store_and_data(spark, args)
+    load_next_delivery(store, data.incoming_users, data.incoming_logs)
+    upkeep.report_replaced(store)
+
+
 def append_logs(spark: SparkSession, args: Namespace) -> None:
     """Append each delivered log record that is loadable, has a free key and a stored user."""
     store, data = _store_and_data(spark, args)
@@ -94,18 +110,20 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the months of the log that many small loads have fragmented."""
-    upkeep.compact_months(ForumStore(spark, args.store).logs)
+    """Merge the small files that many loads have left in the log's closed months."""
+    upkeep.compact_months(ForumStore(spark, args.store).logs, args.open_month, args.rows_per_file)
 
 
 def to_database(spark: SparkSession, args: Namespace) -> None:
-    """Send a relational database the store's users, and then the log rows, that it lacks."""
+    """Send a relational database the new and changed users, and then the log rows that it lacks."""
     store, forum = ForumStore(spark, args.store), options.open_database(spark, args)
-    entities = (USERS, TOPICS, MESSAGES, LOGS) if args.all_tables else (USERS, LOGS)
-    if args.create_tables:
-        forum.create_tables(entities)
-    for entity in entities:
-        forum.append_new(entity, store.table(entity).read(), args.period)
+    sync_database(store, forum, args.period, ENTITIES if args.all_tables else (USERS, LOGS))
+
+
+def lookup(spark: SparkSession, args: Namespace) -> None:
+    """Search the stored log for errors, object histories, first visits or the latest events."""
+    found = look_up(ForumStore(spark, args.store), args.name, args.period, args.object)
+    _write_or_show(found if args.out else found.orderBy("place", *LOGS.key), args.out)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -117,11 +135,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder or on a store."""
-    result = named_queries()[args.name](spark, args.store or args.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(truncate=40)
+    _write_or_show(named_queries()[args.name](spark, args.store or args.data), args.out)
 
 
 # Each command's function, followed by the groups of options that it takes.
@@ -130,14 +144,16 @@ COMMANDS = {
     "validate": (validate, options.validation),
     "import": (import_tables, options.data, options.store),
     "load": (load, options.data, options.store),
+    "load-next": (load_next, options.data, options.store),
     "append-logs": (append_logs, options.data, options.store),
     "append-batches": (append_batches, options.data, options.store),
     "correct-logs": (correct_logs, options.data, options.store),
     "merge": (merge, options.data, options.store),
     "delete-users": (delete_users, options.data, options.store),
     "expire": (expire, options.store, options.cutoff),
-    "compact": (compact, options.store),
+    "compact": (compact, options.store, options.compaction),
     "to-database": (to_database, options.store, options.database),
+    "lookup": (lookup, options.lookup, options.store),
     "stream": (stream, options.stream, options.store),
     "query": (query, options.query),
 }

@@ -14,6 +14,8 @@ from boardpulse.model import ENTITIES
 from boardpulse.operators.sequence_rules import STANDARD, STRICT
 from boardpulse.period import Period
 from boardpulse.plans.database_job import ForumDatabase
+from boardpulse.plans.lookup_job import LOOKUPS
+from boardpulse.plans.upkeep import ROWS_PER_FILE
 from boardpulse.queries.catalog import named_queries
 from boardpulse.sources.database import Database
 from boardpulse.sources.store import ForumStore
@@ -23,6 +25,7 @@ from boardpulse.streaming.catalog import STREAM_JOBS
 DATA_HELP = "a folder with the tables as <name>.parquet"
 STORE_HELP = "the folder of the forum store"
 JDBC_HELP = "the JDBC URL of a database with the user and log tables"
+OUT_HELP = "a new folder for the result; without it, show some rows"
 PERIOD_FORM = "DAY[..DAY]"
 TABLE_OPTIONS = [f"{entity.name}_table" for entity in ENTITIES]
 
@@ -45,7 +48,6 @@ def _database_details(parser: ArgumentParser) -> None:
 
 def database(parser: ArgumentParser) -> None:
     parser.add_argument("--jdbc-url", required=True, help=JDBC_HELP)
-    parser.add_argument("--create-tables", action="store_true", help="create the tables first")
     parser.add_argument("--all-tables", action="store_true", help="also send topics and messages")
     parser.add_argument(
         "--period", type=Period.parse, metavar=PERIOD_FORM, help="send only these days of the log"
@@ -77,22 +79,47 @@ def report(parser: ArgumentParser) -> None:
     parser.add_argument("--fail-on-alert", action="store_true", help="exit with 1 after an alert")
 
 
-def cutoff(parser: ArgumentParser) -> None:
-    def month(text: str) -> str:
-        return month_label(datetime.strptime(text, "%Y-%m"))
+def month(text: str) -> str:
+    return month_label(datetime.strptime(text, "%Y-%m"))
+
 
+def cutoff(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--before", required=True, type=month, metavar="YYYY-MM", help="the first month to keep"
     )
 
 
+def compaction(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--open-month",
+        type=month,
+        metavar="YYYY-MM",
+        help="the first month to leave alone; by default the current one, in UTC",
+    )
+    parser.add_argument(
+        "--rows-per-file", type=int, default=ROWS_PER_FILE, help="by default %(default)s"
+    )
+
+
+def lookup(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=LOOKUPS)
+    parser.add_argument(
+        "--period", type=Period.parse, metavar=PERIOD_FORM, help="search only these days"
+    )
+    parser.add_argument(
+        "--object", nargs=2, metavar=("TYPE", "ID"), help="search only one topic or message"
+    )
+    parser.add_argument("--out", help=OUT_HELP)
+
+
 def stream(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=STREAM_JOBS)
     parser.add_argument(
         "--inbox",
         required=True,
         nargs="+",
-        help="where files arrive; message-matching takes the log's inbox, then the messages'",
+        help="where files arrive; message-matching takes the inboxes of logs and messages, and "
+        "hold-for-parents those of logs, users, topics and messages",
     )
     parser.add_argument("--every", help='keep running, at an interval such as "1 minute"')
     parser.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
@@ -103,7 +130,7 @@ def query(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--store", help=STORE_HELP)
     source.add_argument("--data", help=DATA_HELP)
-    parser.add_argument("--out", help="a new folder for the result; without it, show some rows")
+    parser.add_argument("--out", help=OUT_HELP)
 
 
 def open_database(spark: SparkSession, args: Namespace) -> ForumDatabase:

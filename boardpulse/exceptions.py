@@ -22,7 +22,7 @@ class WriteConflictError(BoardpulseError):
 
 
 class DatabaseWriteError(BoardpulseError):
-    """A bulk insert failed and left its table as it was."""
+    """A write to a database failed and left its table as it was."""
 
 
 class ConvergenceError(BoardpulseError):

@@ -101,6 +101,11 @@ class ForumStore:
         schema = schema_of(entity.incoming_schema, reason=TEXT)
         return Table(self.spark, f"{self.root}/quarantine/{entity.name}", schema)
 
+    def unsent(self, entity: Entity) -> Table:
+        """The stored rows that a database could not take at the time, each with its ``reason``."""
+        schema = schema_of(entity.schema, reason=TEXT)
+        return Table(self.spark, f"{self.root}/quarantine/unsent_{entity.name}", schema)
+
     def keep_refused(self, entity: Entity, records: DataFrame) -> None:
         """Quarantine those of ``records`` that have a ``reason``, unless they are there already."""
         table = self.quarantine(entity)

@@ -35,7 +35,7 @@ def test_a_store_is_imported_reported_on_and_maintained(spark, small_sample, tmp
     replaced = ForumStore(spark, f"{tmp_path}/store").users.unused_folders()
     assert replaced and all(folder in caplog.text for folder in replaced)
     run("expire", *store, "--before", "2026-07")
-    run("compact", *store)
+    run("compact", *store, "--open-month", "2026-09")
     log = ForumStore(spark, f"{tmp_path}/store").logs
     assert log.writes_by_partition == {"2026-07": 1, "2026-08": 1}
     assert log.read().count() == log.read().select("user_id", "log_time").distinct().count()
@@ -51,7 +51,7 @@ def test_a_loaded_forum_gives_one_report_from_the_store_and_from_a_database(
     run("report", *store, *day, "--out", tmp_path / "from_store")
     with embedded_database(spark) as database:
         connection = "--jdbc-url", database.url, "--jdbc-options", options
-        run("to-database", *store, *connection, "--create-tables", "--all-tables", *day)
+        run("to-database", *store, *connection, "--all-tables", *day)
         run("to-database", *store, *connection)
         run("report", *connection, *day, "--out", tmp_path / "from_database")
     first, second = (path.read_text() for path in tmp_path.glob("from_*/*.csv"))
@@ -83,7 +83,7 @@ def test_a_stream_works_off_its_inbox(spark, small_sample, tmp_path):
 
 def test_queries_see_a_loaded_and_corrected_store_as_it_stands(spark, small_sample, tmp_path):
     store, data = ("--store", tmp_path / "store"), ("--data", small_sample)
-    run("load", *data, *store)
+    run("load-next", *data, *store)
     run("correct-logs", *data, *store)
     stored = ForumStore(spark, f"{tmp_path}/store")
     for entity in ENTITIES:
@@ -93,3 +93,8 @@ def test_queries_see_a_loaded_and_corrected_store_as_it_stands(spark, small_samp
         expected = named_queries()[name](spark, f"{tmp_path}/copy")
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), expected)
     assert main(["query", "duplicate_keys", "--store", stored.root]) == 1
+
+    run("lookup", "errors", *store, "--period", "2026-07-25", "--out", tmp_path / "errors")
+    errors = stored.logs.read().where("server_response = 'error' AND log_date = '2026-07-25'")
+    assert spark.read.parquet(f"{tmp_path}/errors").count() == errors.count() > 0
+    assert main(["lookup", "errors", "--store", f"{tmp_path}/nowhere"]) == 1
