@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from boardpulse.llm.batches import SPACE, Ragged, cut_texts, ranges
+from boardpulse.llm.batches import SPACE, Ragged, cut_texts, offsets_of
 
 SPACE_MARK = "▁"
 # A run of bytes that pieces could span without a break is cut about this often.
@@ -110,16 +111,27 @@ def piece_table(model: ModelProto) -> pa.Table:
     )
 
 
+def _without_normalization(model: ModelProto) -> SentencePieceProcessor:
+    plain = ModelProto(pieces=model.pieces, trainer_spec=model.trainer_spec)
+    plain.normalizer_spec.add_dummy_prefix = plain.normalizer_spec.remove_extra_whitespaces = False
+    return SentencePieceProcessor(model_proto=plain.SerializeToString())
+
+
 @dataclass(frozen=True, eq=False)
 class WordSplitter:
     """Normalizes texts, and cuts them between any two bytes that no piece holds side by side.
 
     No path through the lattice crosses such a cut, so the parts, or words, can be encoded alone.
+
+    The fold's work grows with the square of a word's length. So the rare run that has no such place
+    for ``MAX_WORD_BYTES`` is cut where one of its pieces ends, which leaves its best path as it is.
+    Those places can depend on the whole run, and the sentencepiece library is asked for them.
     """
 
     separate: np.ndarray
     space_prefix: bool
     normalizer: SentencePieceProcessor | None
+    model_file: bytes
 
     @classmethod
     def of(cls, model: ModelProto) -> WordSplitter:
@@ -129,7 +141,24 @@ class WordSplitter:
         rules, normalizer = model.normalizer_spec, None
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces:
             normalizer = SentencePieceProcessor(model_proto=model.SerializeToString())
-        return cls(separate, rules.add_dummy_prefix and normalizer is None, normalizer)
+        space_prefix = rules.add_dummy_prefix and normalizer is None
+        return cls(separate, space_prefix, normalizer, model.SerializeToString())
+
+    @cached_property
+    def _segmenter(self) -> SentencePieceProcessor:
+        return _without_normalization(ModelProto.FromString(self.model_file))
+
+    def _inner_cuts(self, run: np.ndarray) -> np.ndarray:
+        """The first start of a piece in each ``MAX_WORD_BYTES`` of a run but the first."""
+        # A run can begin or end within a character that has no piece.
+        first_whole = np.argmax(run >> 6 != 2)
+        library, text = self._segmenter, run.tobytes().decode(errors="ignore")
+        lengths = [
+            1 if library.is_byte(library[piece]) else len(piece.replace(SPACE_MARK, " ").encode())
+            for piece in library.encode(text, out_type=str)
+        ]
+        starts = first_whole + offsets_of(np.array(lengths))[:-1]
+        return starts[1:][np.diff(starts // MAX_WORD_BYTES) > 0]
 
     def _normalize(self, texts: pa.Array) -> Ragged:
         if self.normalizer is not None:
@@ -151,13 +180,9 @@ class WordSplitter:
         cuts[1:] = self.separate.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         words, per_text = cut_texts(normal, cuts)
         long = np.flatnonzero(words.lengths > MAX_WORD_BYTES)
+        for start, end in zip(words.offsets[long], words.offsets[long + 1]):
+            cuts[start + self._inner_cuts(data[start:end])] = True
         if len(long):
-            extra = (words.lengths[long] - 1) // MAX_WORD_BYTES
-            steps = ranges(np.ones_like(extra), extra) * MAX_WORD_BYTES
-            forced = np.repeat(words.offsets[long], extra) + steps
-            for _ in range(3):
-                forced -= data[forced] >> 6 == 2
-            cuts[forced] = True
             words, per_text = cut_texts(normal, cuts)
         return words.to_binary(), per_text
 

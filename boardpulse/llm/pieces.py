@@ -138,10 +138,9 @@ def encode(
 ) -> DataFrame:
     """For each row, the columns in ``keep`` and the piece ``ids`` of its whole ``text``.
 
-    The ids are those of the sentencepiece library, without start and end marks. The exception is a
-    word of over 512 bytes, which is encoded in parts: it decodes to the same text, but the ids
-    beside a cut can differ. A null or empty text has no ids. Repeated rows and rows with a null or
-    shared id each get their own result. At most ``broadcast_words`` words are broadcast.
+    The ids are those of the sentencepiece library, without start and end marks, however long a text
+    or a word is. A null or empty text has no ids. Repeated rows and rows with a null or shared id
+    each get their own result. At most ``broadcast_words`` words are broadcast.
 
     ``also_decode`` adds the column :func:`decoded`, without the cost of a second Python worker.
     """

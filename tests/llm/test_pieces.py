@@ -31,7 +31,7 @@ def test_ids_are_those_of_the_library_wherever_words_are_looked_up(
     spark, vocabulary, broadcast_words
 ):
     library = SentencePieceProcessor(model_file=vocabulary)
-    rows = [row for row in odd_documents() if row[0] != 26] + tricky_texts(vocabulary)
+    rows = odd_documents() + tricky_texts(vocabulary)
     encoded = pieces.encode(documents_of(spark, rows), vocabulary, broadcast_words=broadcast_words)
     assert tally(encoded) == tally((key, library.encode(text or "")) for key, text in rows)
 
@@ -46,7 +46,8 @@ def test_a_unigram_model_without_byte_pieces_matches_the_library(spark, vocabula
             model.pieces.add(piece=text, score=-draw.randrange(64, 1024) / 64)
     path = tmp_path / "unigram.model"
     path.write_bytes(model.SerializeToString())
-    library, rows = SentencePieceProcessor(model_file=str(path)), odd_documents()
+    library = SentencePieceProcessor(model_file=str(path))
+    rows = [*odd_documents(), (99, "".join(draw.choices("aenrst", k=3_000)))]
 
     encoded = pieces.encode(documents_of(spark, rows), str(path))
     expected = [(key, library.encode(text or "")) for key, text in rows]
@@ -55,10 +56,14 @@ def test_a_unigram_model_without_byte_pieces_matches_the_library(spark, vocabula
     )
 
 
-def test_endless_words_still_decode_to_their_text(spark):
-    rows = [(1, "x" * 300_000), (2, "é" * 2_001), (3, " " * 3_000), (4, None)]
-    checked = queries.checked_piece_ids(documents_of(spark, rows))
-    assert tally(checked.select("doc_id", "round_trip")) == tally((key, True) for key, _ in rows)
+def test_endless_words_get_the_ids_of_the_library_and_decode_to_their_text(spark, vocabulary):
+    draw, library = random.Random(4), SentencePieceProcessor(model_file=vocabulary)
+    texts = ["x" * 300_000, "é" * 2_001, " " * 3_000, "a" + "=" * 1_025, "🙩" + "the" * 700, None]
+    texts += ["".join(draw.choices(letters, k=4_000)) for letters in ("acgt", "etaoin", "аеотн")]
+    checked = queries.checked_piece_ids(documents_of(spark, list(enumerate(texts))))
+    assert tally(checked.drop("n_tokens")) == tally(
+        (key, library.encode(text or ""), True) for key, text in enumerate(texts)
+    )
 
 
 def test_decoding_is_defined_for_any_ids(spark, vocabulary):
