@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,13 @@ from boardpulse.functions.events import is_event, succeeded
 from boardpulse.functions.times import day_of, interval, micros_between, time_slice
 from boardpulse.model import DAY, FLAG, INTEGER, MESSAGES, TEXT, TIME, part_of, schema_of
 from boardpulse.operators.calendar import distinct_days, widen_days
-from boardpulse.operators.skew import union_all
+from boardpulse.operators.skew import (
+    fits_broadcast,
+    hot_key_hashes,
+    is_hot,
+    shuffle_partitions,
+    union_all,
+)
 from boardpulse.sources.atomic import StreamBatch, Table
 from boardpulse.streaming.runner import StreamJob, log_records
 
@@ -30,38 +37,62 @@ MATCHES = schema_of(
 )
 
 
+def _in_cells(sightings: DataFrame, hot_ids: list[int]) -> DataFrame:
+    """Lay each hot id out on a square grid: a write along one row, and a record along one column.
+
+    Any write and record then meet in exactly one ``cell``. Other ids have a single cell.
+    """
+    grid_side = math.ceil(math.sqrt(shuffle_partitions(sightings)))
+    side = F.when(is_hot(["message_id"], hot_ids), grid_side).otherwise(1)
+    own, other = F.pmod(F.xxhash64("record_no"), side), F.col("_other")
+    cell = F.when(F.col("is_write"), own * side + other).otherwise(other * side + own)
+    copied = sightings.withColumn("_other", F.explode(F.sequence(F.lit(0), side - 1)))
+    return copied.withColumn("cell", cell)
+
+
 def match_writes(sightings: DataFrame, max_delay: timedelta) -> DataFrame:
     """Each write with every record of its message from up to ``max_delay`` later, or with nulls.
 
-    The join is on the id and a stretch of time, so an id that is used again and again is spread
-    over many tasks and never compared with records from far away.
+    The join is on the id and a stretch of time, so an id that is used again and again is never
+    compared with records from far away. A burst on one id, on either side, is spread over a grid.
     """
-    seen = sightings.distinct()
+    hot_ids = [] if fits_broadcast(sightings) else hot_key_hashes(sightings, ["message_id"])
+    seen = _in_cells(sightings.distinct(), hot_ids)
     writes = seen.where("is_write").select(
         F.col("record_no").alias("log_record_no"),
         "message_id",
         F.col("time").alias("log_time"),
         "day",
+        "cell",
     )
     own_stretch = time_slice("time", max_delay)
     records = seen.where(~F.col("is_write")).select(
         F.col("record_no").alias("message_record_no"),
         F.col("message_id").alias("id"),
         F.col("time").alias("created_at"),
+        F.col("cell").alias("record_cell"),
         "topic_id",
         F.explode(F.array(own_stretch - 1, own_stretch)).alias("stretch"),
     )
     log_time = F.col("log_time")
     matches = (
         (F.col("message_id") == F.col("id"))
+        & (F.col("cell") == F.col("record_cell"))
         & (time_slice(log_time, max_delay) == F.col("stretch"))
         & F.col("created_at").between(log_time, log_time + interval(max_delay))
     )
-    return (
+    per_cell = (
         writes.join(records, matches, "left")
         .withColumn("delay_us", micros_between(log_time, "created_at"))
         .select(*MATCHES.names)
     )
+    if not hot_ids:
+        return per_cell
+    # A write is unmatched only if it is so in all of its cells.
+    matched = per_cell.dropna(subset="message_record_no")
+    lonely = per_cell.where(F.col("message_record_no").isNull()).distinct()
+    with_match = matched.select("log_record_no").distinct()
+    return matched.unionByName(lonely.join(with_match, "log_record_no", "left_anti"))
 
 
 class MessageMatcher(StreamJob):

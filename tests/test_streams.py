@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 
 from boardpulse.model import ENTITIES, LOGS, MESSAGES
+from boardpulse.operators import skew
 from boardpulse.operators.extracts import members
 from boardpulse.queries import streams
 from boardpulse.sources.store import ForumStore
@@ -14,11 +17,22 @@ from boardpulse.streaming import runner
 from boardpulse.streaming.alerts import HourlyAlerts
 from boardpulse.streaming.holding import ParentGate
 from boardpulse.streaming.ingest import LogIngest
-from boardpulse.streaming.matching import MessageMatcher
+from boardpulse.streaming.matching import SIGHTINGS, MessageMatcher, match_writes
 from boardpulse.streaming.monitors import BusyTopics, LateRows
 from boardpulse.streaming.report import IncrementalReport
 from boardpulse.streaming.sessions import LoginState, SessionTracker
-from tests.builders import action, at, delivered, message, on, topic, user, users_of, write_rows
+from tests.builders import (
+    action,
+    at,
+    delivered,
+    frame,
+    message,
+    on,
+    topic,
+    user,
+    users_of,
+    write_rows,
+)
 from tests.compare import assert_same_rows, rows, run_sql, values
 from tests.failures import stopping_at
 
@@ -203,3 +217,20 @@ def test_a_message_waits_for_a_topic_that_waits_for_its_author(spark, empty, tmp
         ("incoming_topics", "delayed", at("12-01")),
     ]
     assert rows(gate().released(MESSAGES), "id", "content") == [("m1", "Hi"), ("m2", "Hi")]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_burst_on_one_message_is_spread_without_losing_or_doubling_a_match(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 8)
+    writes, records = range(60), range(20, 40)
+    burst = [
+        {"is_write": is_write, "record_no": n, "message_id": "m", "time": at(f"08-01 10:{n:02d}")}
+        for is_write, minutes in [(True, writes), (False, records)]
+        for n in minutes
+    ]
+    sightings = frame(spark, SIGHTINGS, burst)
+    assert skew.hot_key_hashes(sightings, ["message_id"])
+    expected = [(w, r) for w in writes for r in [r for r in records if w <= r <= w + 10] or [None]]
+    found = match_writes(sightings, timedelta(minutes=10))
+    assert rows(found, "log_record_no", "message_record_no") == expected
