@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, tasks ask for classes over the network while they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One load generates more than the 100 classes that Spark would keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

@@ -21,7 +21,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         # Generated code that does not compile should fail a test instead of running slowly.
         "spark.sql.codegen.fallback": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
