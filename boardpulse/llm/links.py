@@ -1,4 +1,4 @@
-"""What the near-duplicate searches share: bounded blocks, and groups from the links they find."""
+"""Parts of the near-duplicate searches: bounded blocks, and groups from the links they find."""
 
 from __future__ import annotations
 

@@ -4,6 +4,10 @@ Close vectors see a set of reference points, the pivots, in nearly the same orde
 and Navarro, 2008). Each vector is described by its nearest pivots in that order, and posted to the
 inverted lists of the first few. Two vectors in one list are candidates if their descriptions share
 enough pivots, and are linked if their exact cosine then reaches the threshold.
+
+A large group of near copies draws a pivot into its middle. The vectors within half the linking
+angle of that pivot are its core. By the triangle inequality they are all linked to one another, so
+their links are counted without a comparison, and they meet only the other vectors of their lists.
 """
 
 from __future__ import annotations
@@ -13,11 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpulse.llm.batches import Ragged, ranges
-from boardpulse.llm.links import lowest_reachable, split_into_blocks, with_components
+from boardpulse.llm.links import lowest_reachable, with_components
 from boardpulse.llm.python_tasks import prepare_tasks
 from boardpulse.operators.skew import lookup, shuffle_partitions
 from boardpulse.sources.workspace import Workspace, materialize
@@ -26,6 +30,11 @@ SAMPLE_PER_PIVOT = 2
 # Pivots lie this many times the linking angle apart. Among closer ones, duplicates would disagree.
 PIVOT_SPACING = 3
 RANKED_AT_ONCE = 256
+# A core ends this far, in cosine, inside half the linking angle, so that rounding adds no link.
+CORE_MARGIN = 1e-9
+
+_NO_CORE = -1
+_LIST = ["label", "width", "pivot"]
 
 
 @dataclass(frozen=True)
@@ -36,6 +45,7 @@ class PivotIndex:
     at most ``max_pivots``. They are chosen from a sample of at most twice as many vectors. A vector
     is described by ``described`` pivots and posted to the lists of the nearest ``posted``, and
     candidates share ``min_shared``. A list of over ``block_size`` is compared block by block.
+    A core of fewer than ``min_core`` vectors is compared like any others.
     """
 
     described: int = 12
@@ -43,12 +53,18 @@ class PivotIndex:
     min_shared: int = 3
     max_pivots: int = 16_384
     block_size: int = 1024
+    min_core: int = 256
 
     def __post_init__(self) -> None:
         if not (1 <= self.posted <= self.described and self.min_shared <= self.described):
             raise ValueError("posted and shared pivots must be among the described ones")
 
 
+def _normalized(matrix: np.ndarray) -> np.ndarray:
+    matrix = matrix.astype(np.float64, copy=False)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-300)
+
+
 def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Unit vectors in double precision. Those of another length are wrapped around ``width``."""
     rows = Ragged.of_lists(vectors)
@@ -56,12 +72,14 @@ def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
     largest = np.maximum.reduceat(np.abs(rows.values), rows.offsets[:-1]).astype(np.float64)
     scaled = rows.values / largest[rows.owners]
     matrix = np.bincount(rows.owners * width + columns, scaled, len(rows) * width)
-    matrix = matrix.reshape(-1, width)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-300)
+    return _normalized(matrix.reshape(-1, width))
 
 
 def _choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    """Well-spaced sample vectors, filled up with random directions if there are too few."""
+    """Well-spaced sample vectors, filled up with random directions if there are too few.
+
+    Each is moved to the mean of itself and the sample vectors that were too close to it.
+    """
     total = vectors.count()
     wanted = min(index.max_pivots, math.ceil(2 * math.sqrt(total)) + index.described)
     size = SAMPLE_PER_PIVOT * wanted
@@ -70,31 +88,94 @@ def _choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> n
     width = int(Ragged.of_lists(sample).lengths.max(initial=1))
     too_close = math.cos(min(PIVOT_SPACING * math.acos(threshold), math.pi))
     pivots = np.random.default_rng(0).normal(size=(max(wanted, index.described), width))
-    pivots = (pivots / np.linalg.norm(pivots, axis=1, keepdims=True)).astype(np.float32)
-    chosen = 0
+    pivots = _normalized(pivots).astype(np.float32)
+    chosen, neighbours = 0, np.zeros_like(pivots)
     for candidate in _directions(sample, width).astype(np.float32):
-        if chosen < wanted and np.all(pivots[:chosen] @ candidate < too_close):
+        cosines = pivots[:chosen] @ candidate
+        if np.any(cosines >= too_close):
+            neighbours[cosines.argmax()] += candidate
+        elif chosen < wanted:
             pivots[chosen] = candidate
             chosen += 1
-    return pivots[: max(chosen, index.described)]
+    return _normalized((pivots + neighbours)[: max(chosen, index.described)]).astype(np.float32)
 
 
-def _nearest_pivots(vectors: DataFrame, pivots: np.ndarray, count: int) -> Column:
-    """The ``count`` pivots nearest to ``vector``, the nearest first."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+def _describe(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Each vector's nearest ``pivots`` in order, and whether it is ``central`` to the first."""
+    shared = vectors.sparkSession.sparkContext.broadcast(_choose_pivots(vectors, threshold, index))
+    count, at_half_angle = index.described, math.sqrt((1 + threshold) / 2)
 
     def describe(batch: pa.Array) -> pa.Array:
-        orders = np.empty((len(batch), count), np.int32)
+        pivots, width = shared.value, shared.value.shape[1]
+        orders, cosines = np.empty((len(batch), count), np.int32), np.empty(len(batch))
         for start in range(0, len(batch), RANKED_AT_ONCE):
             part = slice(start, start + RANKED_AT_ONCE)
-            directions = _directions(batch[part], shared.value.shape[1]).astype(np.float32)
-            distances = -directions @ shared.value.T
+            directions = _directions(batch[part], width)
+            distances = -directions.astype(np.float32) @ pivots.T
             nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
             ranks = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
             orders[part] = np.take_along_axis(nearest, ranks, axis=1)
-        return Ragged(orders.ravel(), np.arange(len(batch) + 1) * count).to_lists()
+            cosines[part] = (directions * _normalized(pivots[orders[part, 0]])).sum(axis=1)
+        unwrapped = Ragged.of_lists(batch).lengths == width
+        central = unwrapped & (cosines >= at_half_angle + CORE_MARGIN)
+        lists = Ragged(orders.ravel(), np.arange(len(batch) + 1) * count).to_lists()
+        return pa.StructArray.from_arrays([lists, pa.array(central)], ["pivots", "central"])
+
+    description = F.arrow_udf(describe, "pivots array<int>, central boolean")("vector")
+    return vectors.withColumn("description", description).select(
+        "node", "copies", "label", "vector", "description.*"
+    )
 
-    return F.arrow_udf(describe, "array<int>")("vector")
+
+def _with_cores(described: DataFrame, min_core: int, workspace: Workspace) -> DataFrame:
+    """Add each vector's ``core``, named by its lowest node, and the ``core_copies`` in it."""
+    home = ["label", "nearest"]
+    described = described.withColumn("nearest", F.col("pivots")[0])
+    cores = workspace.save(
+        described.where("central")
+        .groupBy(*home)
+        .agg(
+            F.min("node").alias("core"),
+            F.sum("copies").alias("core_copies"),
+            F.count("*").alias("size"),
+        )
+        .where(F.col("size") >= min_core)
+        .drop("size")
+    )
+    core = F.coalesce(F.when(F.col("central"), F.col("core")), F.lit(_NO_CORE))
+    return lookup(described, cores, home, spread_by="node").withColumn("core", core)
+
+
+def _cells(members: DataFrame, index: PivotIndex, workspace: Workspace) -> DataFrame:
+    """Each vector once for every pair of blocks, ``low`` and ``high``, in which it is compared.
+
+    Within a list, each core and the remaining vectors have their ``own`` blocks from ``first`` on.
+    A block faces all blocks of its list, except those of its own core.
+    """
+    pivot = F.explode(F.slice("pivots", 1, index.posted)).alias("pivot")
+    width = F.size("vector").alias("width")
+    postings = members.select("node", "copies", "label", "vector", "pivots", "core", width, pivot)
+    own, first, blocks = map(F.col, ["own", "first", "blocks"])
+    # A list has at most one core for each pivot.
+    parts_of_list = Window.partitionBy(*_LIST)
+    layout = workspace.save(
+        postings.groupBy(*_LIST, "core")
+        .agg(F.ceil(F.count("*") / index.block_size).alias("own"))
+        .withColumn("first", F.sum(own).over(parts_of_list.orderBy("core")) - own)
+        .withColumn("blocks", F.sum(own).over(parts_of_list))
+        .where(blocks > 1)
+    )
+    skipped = F.when(F.col("core") != _NO_CORE, own).otherwise(0)
+    facing = (first + F.col("step")) % blocks
+    return (
+        lookup(postings, layout, [*_LIST, "core"], spread_by="node")
+        .fillna({"own": 1, "first": 0, "blocks": 1})
+        .where(skipped < blocks)
+        .withColumn("block", first + F.pmod(F.xxhash64("node"), own))
+        .withColumn("step", F.explode(F.sequence(skipped, blocks - 1)))
+        .withColumns({"low": F.least("block", facing), "high": F.greatest("block", facing)})
+        .drop("core", "own", "first", "blocks", "step")
+    )
 
 
 def _shared_counts(left: np.ndarray, right: np.ndarray, below: float = math.inf) -> np.ndarray:
@@ -134,25 +215,18 @@ def _compare(cell: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
 def _search(
     vectors: DataFrame, threshold: float, index: PivotIndex, workspace: Workspace
 ) -> DataFrame:
-    pivots = _nearest_pivots(vectors, _choose_pivots(vectors, threshold, index), index.described)
-    described = workspace.save(
-        vectors.select("node", "copies", "label", "vector", pivots.alias("pivots"))
-    )
-    postings = described.withColumn("width", F.size("vector")).withColumn(
-        "pivot", F.explode(F.slice("pivots", 1, index.posted))
-    )
-    inverted_list = ["label", "width", "pivot"]
-    cell = [*inverted_list, "low", "high"]
-    return (
-        split_into_blocks(postings, inverted_list, index.block_size, workspace)
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+    described = workspace.save(_describe(vectors, threshold, index))
+    members, cell = _with_cores(described, index.min_core, workspace), [*_LIST, "low", "high"]
+    compared = (
+        _cells(members, index, workspace)
         .repartition(shuffle_partitions(vectors), *cell)
         .groupBy(*cell)
         .applyInArrow(
             lambda rows: _compare(rows, threshold, index), "node long, other long, partners long"
         )
     )
+    in_cores = members.where(F.col("core") != _NO_CORE)
+    return compared.union(in_cores.select("node", "core", F.col("core_copies") - F.col("copies")))
 
 
 def _can_link() -> Column:

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from boardpulse.llm import pivot_index
 from boardpulse.llm.pivot_index import PivotIndex, near_duplicate_vectors
 from tests.llm.corpora import frame_of, lowest_ids, tally
 
@@ -56,6 +57,49 @@ def test_a_large_group_is_split_into_blocks_and_counted_exactly(spark, no_broadc
     assert found.tolist() == true.tolist()
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_a_core_and_the_vectors_around_it_are_counted_exactly(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    draw = np.random.default_rng(3)
+    rings = [
+        turned(unit(sign * np.ones((size, 16))), cosine, draw)
+        for sign in (1, -1)
+        for size, cosine in [(200, 0.999), (60, 0.995), (60, 0.99), (20, 0.98)]
+    ]
+    vectors = np.vstack([draw.normal(size=(20, 16)), *rings, rings[0][:30]])
+    index = PivotIndex(block_size=40, min_core=10)
+    found, true = compare_with_brute_force(spark, vectors, np.arange(len(vectors)) % 2, index)
+    assert found.tolist() == true.tolist()
+
+
+def test_a_third_of_all_rows_in_one_tight_group_are_not_compared(spark, monkeypatch):
+    cells, compared = pivot_index._cells, []
+
+    def counted_cells(*arguments):
+        rows = cells(*arguments)
+        compared.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(pivot_index, "_cells", counted_cells)
+    draw, size, index = np.random.default_rng(4), 4_000, PivotIndex(block_size=128)
+    crowd = turned(unit(np.ones((size, 32))), 0.998, draw)
+    rows = [(key, vector, 0) for key, vector in enumerate(crowd.tolist())]
+    others = enumerate(draw.normal(size=(2 * size, 32)).tolist(), start=size)
+    rows += [(key, vector, key % 10) for key, vector in others]
+    found = near_duplicate_vectors(embeddings_of(spark, rows), index=index)
+    assert tally(found) == tally(
+        (key, size - 1, 0, key == 0) if key < size else (key, 0, key, True) for key, *_ in rows
+    )
+    # Beyond one row per posting, only the few other vectors in the core's lists are copied.
+    assert compared[0] < 1.1 * index.posted * len(rows)
+
+
+def test_vectors_of_different_lengths_never_share_a_core(spark):
+    rows = [(key, [1.0, 1.0, key / 1_000, *[0.0] * (key % 2)], 0) for key in range(20)]
+    found = near_duplicate_vectors(embeddings_of(spark, rows), index=PivotIndex(min_core=2))
+    assert tally(found) == tally((key, 9, key % 2, key < 2) for key in range(20))
+
+
 def test_odd_rows(spark):
     same = [1.0, 2.0, 3.0]
     cases = [
