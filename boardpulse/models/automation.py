@@ -12,6 +12,8 @@ from boardpulse.functions.ratios import sum_if
 from boardpulse.functions.times import day_of
 from boardpulse.operators.alerts import threshold_breaches, traffic_totals
 from boardpulse.operators.extracts import members, with_anonymous
+from boardpulse.operators.skew import lookup
+from boardpulse.sources.workspace import materialize
 
 # People rarely take this many actions within one clock minute.
 BURST_EVENTS = 4
@@ -63,9 +65,9 @@ def detect_automated_users(
     """
     member_ids = members(users)
     overtime = F.greatest(F.max("hours") - WAKING_HOURS, F.lit(0))
+    alert_days = materialize(_alert_days(logs, member_ids))
     activity = (
-        _user_days(logs)
-        .join(F.broadcast(_alert_days(logs, member_ids)), "day", "left")
+        lookup(_user_days(logs), alert_days, ["day"], spread_by="user_id")
         .groupBy("user_id")
         .agg(
             F.sum("events").alias("event_count"),
