@@ -166,9 +166,20 @@ def load_next_delivery(
     It differs from :func:`load_users_and_logs` where the cut between two runs would otherwise
     matter. All valid records of a user are merged, not only the latest. A log record that a
     sequence rule has dropped keeps its key, so a later one with that key is a ``duplicate``, just
-    as if both had come together. Run the deliveries in the order in which they were received.
+    as if both had come together.
+
+    Finish the deliveries in the order in which they were received. A finished one can be repeated
+    at any time, because its user records are not merged again over those of later runs.
     """
-    return _load(store, check_user_records(incoming_users), incoming_logs, _refuse_claimed_keys)
+    merged = store.merged_user_records
+    user_records = (
+        check_user_records(incoming_users)
+        .withColumn("record_hash", F.xxhash64(*USERS.incoming_schema.names))
+        .join(merged.read(), merged.schema.names, "left_anti")
+    )
+    run = _load(store, user_records, incoming_logs, _refuse_claimed_keys)
+    merged.append(user_records.where(is_accepted()))
+    return run
 
 
 def load_outcomes(store: ForumStore) -> DataFrame:

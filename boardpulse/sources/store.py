@@ -29,6 +29,7 @@ ORIGIN = schema_of(record_no=INTEGER, batch_id=INTEGER)
 
 STORED_LOGS = schema_of(LOGS.schema, ORIGIN, LOG_LAYOUT)
 STORED_MESSAGES = schema_of(MESSAGES.schema, ORIGIN)
+MERGED_RECORDS = schema_of(record_no=INTEGER, record_hash=INTEGER)
 REFUSED_BATCHES = schema_of(
     batch_id=INTEGER, records=INTEGER, invalid_records=INTEGER, conflicting_records=INTEGER
 )
@@ -83,6 +84,11 @@ class ForumStore:
         """The log deliveries that were refused as a whole, with what was wrong with each."""
         return Table(self.spark, f"{self.root}/quarantine/batches", REFUSED_BATCHES)
 
+    @cached_property
+    def merged_user_records(self) -> Table:
+        """The number and hash of each user record that a finished scheduled load has merged."""
+        return Table(self.spark, f"{self.root}/merged_user_records", MERGED_RECORDS)
+
     def exists(self) -> bool:
         """Whether a load has published any of the four tables here."""
         files = Files(self.spark, self.root)

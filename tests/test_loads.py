@@ -256,3 +256,11 @@ def test_no_later_or_repeated_run_changes_a_verdict(spark, store):
     outcomes += ["duplicate", "repeated_logout", "duplicate", "inserted"]
     assert rows(load_outcomes(store()), "record_no", "outcome") == list(enumerate(outcomes, 1))
     assert stored_files.items() <= files_below(store().logs.path).items()
+
+
+def test_repeating_an_earlier_scheduled_run_leaves_a_later_name_in_place(spark, store):
+    records = delivered([user("a", "Ann"), user("b", "Bo"), user("a", "Anna")])
+    first, second = (frame(spark, USERS.incoming_schema, run) for run in (records[:2], records[2:]))
+    for users in (first, second, first):
+        load_next_delivery(store(), users, delivery_of(spark, LOGS))
+    assert rows(store().users.read(), "user_id", "username") == [("a", "Anna"), ("b", "Bo")]
