@@ -63,12 +63,16 @@ def count_keys(
     return tallies.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows with the highest ``count``, found from a histogram without a sort."""
+def most_frequent(counts: DataFrame, limit: int, key_bytes: int | None = None) -> DataFrame:
+    """At most ``limit`` rows with the highest ``count``, found from a histogram without a sort.
+
+    A ``key`` of over ``key_bytes`` counts as several rows, which bounds the size of the result.
+    """
     band = F.floor(8 * F.log2("count")).alias("band")
+    rows = F.sum(F.ceil(F.length("key") / key_bytes)) if key_bytes else F.count("*")
     taken = 0
-    for row in sorted(counts.groupBy(band).count().collect(), reverse=True):
-        taken += row["count"]
+    for row in sorted(counts.groupBy(band).agg(rows.alias("rows")).collect(), reverse=True):
+        taken += row["rows"]
         if taken > limit:
             return counts.where(band > row["band"])
     return counts

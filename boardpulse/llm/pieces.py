@@ -25,7 +25,7 @@ from boardpulse.llm.python_tasks import prepare_tasks
 from boardpulse.operators.skew import shuffle_partitions
 from boardpulse.sources.workspace import Workspace, materialize
 
-# Longer words are never broadcast, so the number of words bounds the size of the broadcast.
+# A longer word counts as several, so the number of words bounds the size of the broadcast.
 BROADCAST_WORD_BYTES = 32
 # A word's number takes up to three bytes of seven bits, and 0 stands for a rare word.
 MAX_BROADCAST_WORDS = (1 << 21) - 1
@@ -99,11 +99,14 @@ def _assemble(
 def _frequent_paths(
     texts: DataFrame, splitter: WordSplitter, pieces: pa.Table, limit: int
 ) -> pa.Table:
-    """The ``ids`` of up to ``limit`` words, the most frequent first."""
+    """The ``ids`` of up to ``limit`` words, the most frequent first.
+
+    Words of any length are among them, because all occurrences of another word meet in one task.
+    """
     counts = count_keys(texts, lambda batch: splitter.split(batch)[0], "binary", repeated_only=True)
     with Workspace(texts.sparkSession) as workspace:
-        short = workspace.save(counts.where(F.length("key") <= BROADCAST_WORD_BYTES))
-        words = most_frequent(short, limit).withColumnRenamed("key", "word")
+        frequent = most_frequent(workspace.save(counts), limit, BROADCAST_WORD_BYTES)
+        words = frequent.withColumnRenamed("key", "word")
         paths = best_paths(words.repartition(shuffle_partitions(texts), "word"), pieces).toArrow()
     ordered = paths.sort_by([("count", "descending"), ("word", "ascending")])
     return ordered.drop_columns("count").combine_chunks()

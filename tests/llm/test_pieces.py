@@ -88,6 +88,14 @@ def test_the_lattice_is_not_shuffled(spark, vocabulary):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_a_frequent_long_word_is_broadcast_and_counts_by_its_size(spark, vocabulary):
+    model, word = piece_model.read_model(vocabulary), "the" * 100
+    splitter, table = piece_model.WordSplitter.of(model), piece_model.piece_table(model)
+    texts = documents_of(spark, [(number, f"{word} a a") for number in range(30)])
+    for limit, expected in [(11, [b" a", f" {word}".encode()]), (10, [b" a"])]:
+        assert pieces._frequent_paths(texts, splitter, table, limit)["word"].to_pylist() == expected
+
+
 def test_an_empty_table(spark, vocabulary):
     assert pieces.encode(documents_of(spark, []), vocabulary).isEmpty()
 
