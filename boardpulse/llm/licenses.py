@@ -24,6 +24,8 @@ from boardpulse.sources.workspace import Workspace, materialize
 
 # Terms in fewer than about this share of the files weigh the same, whatever the number of files.
 RARE_SHARE = 0.01
+# The weight of a term that no file holds.
+_UNSEEN_IDF = 1 + math.log((1 + RARE_SHARE) / RARE_SHARE)
 
 _TERM = r"[a-z]++|[0-9]++(?:\.[0-9]++)*+|[^\x00-\xbf -⁯]++"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser))?$"
@@ -41,8 +43,15 @@ def _among(terms: Column, wanted: Collection[str]) -> Column:
     return F.filter(terms, lambda term: term.isin(sorted(wanted)))
 
 
-def _idf(share: float) -> float:
-    return 1 + math.log((1 + RARE_SHARE) / (share + RARE_SHARE))
+def _idf_table(files: DataFrame) -> DataFrame:
+    """The ``idf`` of every ``term`` in the files, from the share of all files that hold it."""
+    share = F.col("count") / max(files.count(), 1)
+    return (
+        files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+        .groupBy("term")
+        .count()
+        .select("term", (1 + F.log((1 + RARE_SHARE) / (share + RARE_SHARE))).alias("idf"))
+    )
 
 
 @dataclass(frozen=True)
@@ -53,16 +62,15 @@ class TemplateVectors:
     vectors: list[tuple[str, dict[str, float]]]
 
     @classmethod
-    def fit(cls, files: DataFrame, templates: Sequence[Template]) -> TemplateVectors:
-        """Weigh each term of the templates by the share of all files that hold it."""
+    def fit(cls, idf_table: DataFrame, templates: Sequence[Template]) -> TemplateVectors:
+        """Weigh each term of the templates as ``idf_table`` does."""
         counts = [Counter(re.findall(_TERM, template.text.lower())) for template in templates]
         if not counts or not all(counts):
             raise ValueError("there must be a template, and each needs a word")
         vocabulary = set().union(*counts)
-        present = F.array_distinct(_among(_terms(F.col("text")), vocabulary))
-        holders = dict(files.select(F.explode(present)).groupBy("col").count().collect())
-        total = max(files.count(), 1)
-        idf = {term: _idf(holders.get(term, 0) / total) for term in vocabulary}
+        wanted = idf_table.sparkSession.createDataFrame(pa.table({"term": sorted(vocabulary)}))
+        seen = dict(idf_table.join(F.broadcast(wanted), "term", "left_semi").collect())
+        idf = {term: seen.get(term, _UNSEEN_IDF) for term in vocabulary}
         vectors = []
         for template, terms in zip(templates, counts):
             weights = {term: (1 + math.log(count)) * idf[term] for term, count in terms.items()}
@@ -109,21 +117,22 @@ def _passages(files: DataFrame, anchors: Collection[str]) -> DataFrame:
     )
 
 
-def _best_templates(passages: DataFrame, model: TemplateVectors, threshold: float) -> DataFrame:
+def _best_templates(
+    passages: DataFrame, idf_table: DataFrame, model: TemplateVectors, threshold: float
+) -> DataFrame:
     """The closest template of each passage. One that many files repeat is compared once."""
     spark = passages.sparkSession
-    idf = spark.createDataFrame(
-        pa.table([list(model.idf), list(model.idf.values())], ["term", "idf"])
-    )
-    weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(_idf(0)))
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("passage")))
-    cosine = F.sum(F.col("weight") * F.col("template_weight")) / F.col("norm")
-    return (
+    counts = (
         passages.dropDuplicates(["passage"])
         .select("passage", F.explode("terms").alias("term"))
         .groupBy("passage", "term")
         .count()
-        .join(F.broadcast(idf), "term", "left")
+    )
+    weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(_UNSEEN_IDF))
+    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("passage")))
+    cosine = F.sum(F.col("weight") * F.col("template_weight")) / F.col("norm")
+    return (
+        lookup(counts, idf_table, ["term"], spread_by="passage")
         .select("passage", "term", weight.alias("weight"), norm.alias("norm"))
         .join(F.broadcast(spark.createDataFrame(model.postings())), "term")
         .groupBy("passage", "norm", "template", "license")
@@ -187,9 +196,9 @@ def scan_licenses(
     first four are null if nothing matches.
 
     Of several matches in a file or directory, a grant beats a reservation of rights, then the match
-    with more weight wins, then the last by name. Terms outside the templates count as rare. A null
-    text is empty, a file without a path inherits nothing, a licence file that matches nothing is
-    passed over, repeated rows are all returned, and other columns are ignored.
+    with more weight wins, then the last by name. A null text is empty, a file without a path
+    inherits nothing, a licence file that matches nothing is passed over, repeated rows are all
+    returned, and other columns are ignored.
     """
     path = F.col("path").cast("string")
     files = files.select(
@@ -199,10 +208,12 @@ def scan_licenses(
         F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         F.lower(whole_text()).alias("text"),
     )
-    model = TemplateVectors.fit(files, standard_templates() if templates is None else templates)
+    templates = standard_templates() if templates is None else templates
     with Workspace(files.sparkSession) as workspace:
+        idf_table = workspace.save(_idf_table(files))
+        model = TemplateVectors.fit(idf_table, templates)
         passages = workspace.save(_passages(files, model.anchors(threshold)))
-        matches = workspace.save(_best_templates(passages, model, threshold))
+        matches = workspace.save(_best_templates(passages, idf_table, model, threshold))
         own = workspace.save(_own_licenses(passages, matches))
         listed = workspace.save(files.select("doc_id", "file", "directory"))
         inherited = workspace.save(_inherited(listed.select("directory"), own, workspace))

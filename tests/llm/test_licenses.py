@@ -62,35 +62,53 @@ def test_a_licence_file_at_the_top_covers_all_files_with_a_path(spark):
     assert tally(rows.select("path", "license")) == tally(expected)
 
 
-def test_similarities_match_a_dense_comparison_of_all_pairs(spark):
-    def letters(seed, length):
-        return " ".join(re.findall("[a-z]", prose(seed, length))[:length])
-
-    templates = [Template(f"T{seed}", letters(seed, 9)) for seed in range(500, 506)]
-    files = [(f"f{seed}", letters(seed, 2 + seed % 12)) for seed in range(150)]
-    holders = Counter(term for _, text in files for term in set(text.split()))
-    known = {term for template in templates for term in template.text.split()}
+def plain_similarities(files, templates):
+    """Each file's highest cosine with a template, by TF-IDF over all words of all files."""
+    holders = Counter(term for _, text in files for term in set(text.lower().split()))
 
     def unit_vector(text):
-        shares = {term: holders[term] / len(files) * (term in known) for term in text.split()}
+        counts = Counter(text.lower().split())
+        shares = {term: holders[term] / len(files) for term in counts}
         weights = {
             term: (1 + math.log(count)) * (1 + math.log(1.01 / (shares[term] + 0.01)))
-            for term, count in Counter(text.split()).items()
+            for term, count in counts.items()
         }
         return Counter({term: w / math.hypot(*weights.values()) for term, w in weights.items()})
 
     def cosine(one, other):
         return sum(weight * other[term] for term, weight in one.items())
 
-    best = {
+    return {
         path: max(cosine(unit_vector(text), unit_vector(template.text)) for template in templates)
         for path, text in files
     }
+
+
+def test_similarities_match_a_dense_comparison_of_all_pairs(spark):
+    def letters(seed, length):
+        return " ".join(re.findall("[a-z]", prose(seed, length))[:length])
+
+    templates = [Template(f"T{seed}", letters(seed, 9)) for seed in range(500, 506)]
+    files = [(f"f{seed}", letters(seed, 2 + seed % 12)) for seed in range(150)]
+    best = plain_similarities(files, templates)
     found = scan_licenses(files_of(spark, files), templates, threshold=0.7).dropna(subset="license")
     expected = {path: similarity for path, similarity in best.items() if similarity >= 0.7}
     assert len(expected) > 10
     assert dict(found.select("path", "similarity").collect()) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", [10 << 20, -1])
+def test_a_reworded_notice_in_a_third_of_the_files(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    # Made up for the test: a notice with one word more than its template, among unrelated files.
+    notice = "Freely distributed under the terms of the MIT License"
+    files = [(f"f{number}", "plain code" if number % 3 else notice) for number in range(30)]
+    closest = Template("MIT", "Distributed under the terms of the MIT License")
+    best = plain_similarities(files, [closest])
+    expected = {path: best[path] for path, text in files if text == notice}
+    found = scan_licenses(files_of(spark, files)).where("license = 'MIT' AND origin = 'notice'")
+    assert dict(found.select("path", "similarity").collect()) == pytest.approx(expected)
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(files_of(spark, [])).isEmpty()
