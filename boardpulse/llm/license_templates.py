@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from importlib import resources
 from typing import NamedTuple
 
 # A bare reservation of rights. Any licence that the same file grants takes precedence over it.
@@ -11,6 +13,10 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 class Template(NamedTuple):
     license: str
     text: str
+    # Whether this is the licence's whole text, which is compared with whole licence files.
+    whole: bool = False
+    # For a title: the licences whose whole texts a file under this title resembles but is not.
+    rules_out: tuple[str, ...] = ()
 
 
 # The sentences in which a short notice names its licence.
@@ -35,6 +41,9 @@ NAMES = {
     "MPL-2.0": ("Mozilla Public License Version 2.0",),
 }
 
+# Other texts often follow the Apache licence in its file, which then matches by this title alone.
+APACHE_TITLE = "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"
+
 # The GNU licences: name, version and the date under the title.
 GNU = {
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
@@ -113,22 +122,44 @@ STANDARD_TEXTS = {
 }
 
 
+def whole_texts() -> dict[str, str]:
+    """The licences whose whole text comes with the package, in ``license_texts``."""
+    folder = resources.files(__package__) / "license_texts"
+    return {
+        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+        for file in sorted(folder.iterdir(), key=lambda file: file.name)
+        if file.name.endswith(".txt")
+    }
+
+
 def standard_templates() -> list[Template]:
-    """Titles, short notices, SPDX tags and standard headers of the common licences."""
+    """Whole texts, titles, short notices, SPDX tags and standard headers of the common licences."""
     names = dict(NAMES)
+    texts = whole_texts()
+
+    def title(spdx: str, text: str, relatives: Iterable[str]) -> Template:
+        """Without a whole text of its own, a licence differs from its relatives by its title."""
+        return Template(spdx, text, rules_out=() if spdx in texts else tuple(relatives))
+
     templates = [Template(*entry) for entry in STANDARD_TEXTS.items()]
+    templates.append(Template("Apache-2.0", APACHE_TITLE))
+    templates += [Template(*entry, whole=True) for entry in texts.items()]
     for spdx, (name, version, date) in GNU.items():
         family = spdx.partition("-")[0]
         names[spdx] = (f"{name}, version {version}", f"GNU {family} v{version}")
         templates.append(Template(spdx, GNU_HEADER.format(name, version)))
-        templates.append(Template(spdx, f"{name} Version {version}, {date}"))
+        templates.append(title(spdx, f"{name} Version {version}, {date}", GNU))
+    commons = [spdx for spdx in texts if spdx.startswith("CC-")]
     for terms in COMMONS:
         spelled = " ".join(COMMONS_TERMS[term] for term in terms.split("-"))
         for version, scope in COMMONS_VERSIONS.items():
-            long_name = f"Creative Commons {spelled} {version} {scope} License"
-            names[f"CC-{terms}-{version}"] = (long_name, f"CC {terms} {version}")
+            spdx, heading = f"CC-{terms}-{version}", f"{spelled} {version} {scope}"
+            names[spdx] = (f"Creative Commons {heading} License", f"CC {terms} {version}")
+            if version == "3.0":
+                heading = heading.replace("NoDerivatives", "NoDerivs")
+            templates.append(title(spdx, heading, commons))
     for spdx, known_as in names.items():
         templates.append(Template(spdx, f"SPDX-License-Identifier: {spdx}"))
-        templates.append(Template(spdx, known_as[0]))
+        templates.append(title(spdx, known_as[0], commons if spdx.startswith("CC-") else ()))
         templates += [Template(spdx, form.format(name)) for name in known_as for form in PHRASINGS]
     return templates

@@ -2,7 +2,8 @@
 
 Passages and licence templates are compared by the cosine of their sparse TF-IDF vectors. The
 passages of a file are its header comment, or all of it if it is a licence file, and each of its
-paragraphs and sentences. So a notice is found wherever it stands.
+paragraphs and sentences. So a notice is found wherever it stands. All of a licence file is also
+compared with the whole texts of the licences.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ class TemplateVectors:
     """The templates as unit vectors. Its size depends on the templates alone."""
 
     idf: dict[str, float]
-    vectors: list[tuple[str, dict[str, float]]]
+    vectors: list[tuple[Template, dict[str, float]]]
 
     @classmethod
     def fit(cls, idf_table: DataFrame, templates: Sequence[Template]) -> TemplateVectors:
@@ -75,13 +76,16 @@ class TemplateVectors:
         for template, terms in zip(templates, counts):
             weights = {term: (1 + math.log(count)) * idf[term] for term, count in terms.items()}
             norm = math.hypot(*weights.values())
-            vectors.append((template.license, {term: w / norm for term, w in weights.items()}))
+            vectors.append((template, {term: w / norm for term, w in weights.items()}))
         return cls(idf, vectors)
 
     def anchors(self, threshold: float) -> set[str]:
         """Terms of which a passage needs one: no template's other terms can reach ``threshold``."""
         anchors = set()
-        for _, vector in self.vectors:
+        for template, vector in self.vectors:
+            # Whole licence files are compared whatever their terms.
+            if template.whole:
+                continue
             remaining = 1.0
             for term in sorted(vector, key=lambda term: (-self.idf[term], term)):
                 if remaining < threshold**2 - 1e-9:
@@ -93,12 +97,22 @@ class TemplateVectors:
     def postings(self) -> pa.Table:
         return pa.Table.from_pylist(
             [
-                {"term": term, "template": number, "license": license, "template_weight": weight}
-                for number, (license, vector) in enumerate(self.vectors)
-                for term, weight in vector.items()
+                {"term": term, "template": number, "whole": template.whole, "template_weight": w}
+                for number, (template, vector) in enumerate(self.vectors)
+                for term, w in vector.items()
             ]
         )
 
+    def labels(self) -> pa.Table:
+        templates = [template for template, _ in self.vectors]
+        return pa.table(
+            {
+                "template": range(len(templates)),
+                "license": [template.license for template in templates],
+                "rules_out": pa.array([t.rules_out for t in templates], pa.list_(pa.string())),
+            }
+        )
+
 
 def _passages(files: DataFrame, anchors: Collection[str]) -> DataFrame:
     """The ``terms`` of each passage that could match, with a digest of them as ``passage``."""
@@ -107,13 +121,15 @@ def _passages(files: DataFrame, anchors: Collection[str]) -> DataFrame:
     parts = F.concat(
         F.array(whole), F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK)
     )
+    numbered = F.posexplode(F.array_distinct(parts)).alias("pos", "text")
+    is_whole = F.col("is_license_file") & (F.col("pos") == 0)
     return (
-        files.where(F.size(_among(_terms(text), anchors)) > 0)
+        files.where(F.col("is_license_file") | (F.size(_among(_terms(text), anchors)) > 0))
         .withColumn("text", F.regexp_replace(text, _COPYRIGHT, " "))
-        .select("file", "is_license_file", F.explode(F.array_distinct(parts)).alias("text"))
-        .select("file", "is_license_file", _terms(text).alias("terms"))
-        .where(F.size(_among(F.col("terms"), anchors)) > 0)
-        .withColumn("passage", F.md5(F.concat_ws(" ", "terms")))
+        .select("file", "is_license_file", numbered)
+        .select("file", "is_license_file", is_whole.alias("is_whole"), _terms(text).alias("terms"))
+        .where(F.col("is_whole") | (F.size(_among(F.col("terms"), anchors)) > 0))
+        .withColumn("passage", F.md5(F.concat_ws(" ", F.col("is_whole").cast("string"), "terms")))
     )
 
 
@@ -124,8 +140,8 @@ def _best_templates(
     spark = passages.sparkSession
     counts = (
         passages.dropDuplicates(["passage"])
-        .select("passage", F.explode("terms").alias("term"))
-        .groupBy("passage", "term")
+        .select("passage", "is_whole", F.explode("terms").alias("term"))
+        .groupBy("passage", "is_whole", "term")
         .count()
     )
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(_UNSEEN_IDF))
@@ -133,13 +149,15 @@ def _best_templates(
     cosine = F.sum(F.col("weight") * F.col("template_weight")) / F.col("norm")
     return (
         lookup(counts, idf_table, ["term"], spread_by="passage")
-        .select("passage", "term", weight.alias("weight"), norm.alias("norm"))
+        .select("passage", "is_whole", "term", weight.alias("weight"), norm.alias("norm"))
         .join(F.broadcast(spark.createDataFrame(model.postings())), "term")
-        .groupBy("passage", "norm", "template", "license")
+        .where(F.col("is_whole") | ~F.col("whole"))
+        .groupBy("passage", "norm", "template", "whole")
         .agg(F.round(cosine, 9).alias("similarity"))
         .where(F.col("similarity") >= threshold)
+        .join(F.broadcast(spark.createDataFrame(model.labels())), "template")
         .groupBy("passage")
-        .agg(F.max(F.struct("similarity", "license", "norm")).alias("best"))
+        .agg(F.max(F.struct("similarity", "license", "norm", "whole", "rules_out")).alias("best"))
         .select("passage", "best.*")
     )
 
@@ -153,10 +171,23 @@ def _own_licenses(passages: DataFrame, matches: DataFrame) -> DataFrame:
         "similarity",
         F.col("file.path").alias("found_in"),
     )
+    standing = F.filter(
+        "matches",
+        lambda match: ~(match.whole & F.array_contains("ruled_out", match.finding.license)),
+    )
     return (
         lookup(passages.drop("terms"), matches, ["passage"], spread_by="file", how="inner")
         .groupBy("file", "is_license_file")
-        .agg(F.max(finding).alias("finding"), F.collect_set("license").alias("mentions"))
+        .agg(
+            F.collect_set(F.struct(finding.alias("finding"), "whole")).alias("matches"),
+            F.flatten(F.collect_set("rules_out")).alias("ruled_out"),
+        )
+        .select(
+            "file",
+            "is_license_file",
+            F.array_max(standing["finding"]).alias("finding"),
+            F.array_distinct(standing["finding"]["license"]).alias("mentions"),
+        )
     )
 
 
@@ -196,9 +227,10 @@ def scan_licenses(
     first four are null if nothing matches.
 
     Of several matches in a file or directory, a grant beats a reservation of rights, then the match
-    with more weight wins, then the last by name. A null text is empty, a file without a path
-    inherits nothing, a licence file that matches nothing is passed over, repeated rows are all
-    returned, and other columns are ignored.
+    with more weight wins, then the last by name. A match with a whole licence text does not count
+    under the title of a close relative. A null text is empty, a file without a path inherits
+    nothing, a licence file that matches nothing is passed over, repeated rows are all returned, and
+    other columns are ignored.
     """
     path = F.col("path").cast("string")
     files = files.select(

@@ -1,11 +1,19 @@
 import math
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from boardpulse.llm.license_templates import GNU_HEADER, RESERVED, STANDARD_TEXTS, Template
+from boardpulse.llm.license_templates import (
+    GNU_HEADER,
+    RESERVED,
+    STANDARD_TEXTS,
+    Template,
+    whole_texts,
+)
 from boardpulse.llm.licenses import scan_licenses
 from tests.llm.corpora import frame_of, prose, tally
 
@@ -62,6 +70,41 @@ def test_a_licence_file_at_the_top_covers_all_files_with_a_path(spark):
     assert tally(rows.select("path", "license")) == tally(expected)
 
 
+def test_an_apache_licence_without_its_appendix_covers_its_directory(spark):
+    # The LICENSE file of the requests package, as it is shipped.
+    apache = (Path(__file__).parent / "license_files/apache_without_appendix.txt").read_text()
+    files = [("LICENSE", MIT), ("vendor/LICENSE", apache), ("vendor/a.py", "print(1)")]
+    rows = scan_licenses(files_of(spark, files)).where("path LIKE 'vendor/%'")
+    assert tally(rows.select("license", "found_in")) == {("Apache-2.0", "vendor/LICENSE"): 2}
+
+
+def test_a_bundled_paragraph_does_not_count_as_a_whole_licence_file(spark):
+    # Made up for the test: a licence file that quotes a dependency's licence at its end.
+    bundled = " ".join(whole_texts()["0BSD"].split())
+    files = [("LICENSE", f"{MIT}\n\n{prose(3, 300)}\n\n{bundled}"), ("lib/LICENSE", bundled)]
+    rows = scan_licenses(files_of(spark, files)).select("path", "license")
+    assert dict(rows.collect()) == {"LICENSE": "MIT", "lib/LICENSE": "0BSD"}
+
+
+def test_licence_files_are_known_by_their_body_and_relatives_by_their_title(spark):
+    def body(text):
+        words = text.split()
+        return textwrap.fill(" ".join(words[len(words) // 20 : -len(words) // 20]), 60)
+
+    # Made up for the test: texts without their two ends, and texts under a relative's title.
+    texts = {name: body(text) for name, text in whole_texts().items()}
+    affero = "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007"
+    texts["AGPL-3.0"] = f"{affero}\n\n{texts['GPL-3.0']}"
+    texts["CC-BY-ND-3.0"] = f"Attribution-NoDerivs 3.0 Unported\n\n{texts['CC-BY-3.0']}"
+    texts["CC-BY-NC-4.0"] = whole_texts()["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial")
+    boost = "Boost Software License - Version 1.0 - August 17th, 2003\n" + whole_texts()["BSL-1.0"]
+    files = [(f"{name}/LICENSE", text) for name, text in [*texts.items(), ("boost", boost)]]
+    rows = {row.path.split("/")[0]: row for row in scan_licenses(files_of(spark, files)).collect()}
+    expected = {name: name for name in texts} | {"boost": "BSL-1.0"}
+    assert {name: row.license for name, row in rows.items()} == expected
+    assert "CC-BY-SA-4.0" not in rows["CC-BY-NC-4.0"].mentions
+
+
 def plain_similarities(files, templates):
     """Each file's highest cosine with a template, by TF-IDF over all words of all files."""
     holders = Counter(term for _, text in files for term in set(text.lower().split()))
