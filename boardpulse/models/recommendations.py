@@ -3,10 +3,13 @@
 Comparing users with users, or topics with topics, makes all pairs within every popular topic and
 every busy account. Instead users are sorted into a fixed number of taste groups, and each group
 gets one ranking of the topics. All work is linear in the number of distinct views.
+
+The views are gone through many times, so they carry the numbers ``user`` and ``topic``, not ids.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 from boardpulse.functions.ratios import index_of_max, sum_if
 from boardpulse.functions.times import MICROS_PER_SECOND, micros_between, wall_time
 from boardpulse.operators.histories import History, with_running
+from boardpulse.operators.layouts import Layout
+from boardpulse.operators.numbering import Numbering
 from boardpulse.operators.skew import lookup, top_per_group
 from boardpulse.operators.topics import topic_views
 from boardpulse.sources.workspace import Workspace, materialize
@@ -25,28 +30,26 @@ FADE_DAYS = 3
 OUTSIDER_WEIGHT = 0.05
 # A user's candidates are made in blocks of this many, which different tasks work on.
 CANDIDATE_BLOCK = 10_000
+# A task gets about this many distinct views at most, so that its sums fit in memory.
+READS_PER_TASK = 1_000_000
 
 
-def _reads(logs: DataFrame, before: date) -> DataFrame:
+def _reads(views: DataFrame, before: date) -> DataFrame:
     """One row per user and viewed topic, with the ``freshness`` of the latest view."""
     age_days = micros_between(F.max("log_time"), wall_time(before)) / (86_400 * MICROS_PER_SECOND)
-    return (
-        topic_views(logs)
-        .where(F.col("log_time") < wall_time(before))
-        .groupBy("user_id", "topic_id")
-        .agg(((1 + age_days / FADE_DAYS) ** -2).alias("freshness"))
-    )
+    return views.groupBy("user", "topic").agg(((1 + age_days / FADE_DAYS) ** -2).alias("freshness"))
 
 
-def _regroup(reads: DataFrame, readers: DataFrame, groups: int, workspace: Workspace) -> DataFrame:
+def _regroup(reads: DataFrame, by_topic: Layout, groups: int, workspace: Workspace) -> DataFrame:
     """Move each reader to the group that is most overrepresented among their fellow readers.
 
     A reader has one vote, split over their topics, so an account that reads everything sways none.
+    ``reads`` are held ``by_topic``, each with its reader's ``read`` and ``taste``.
     """
     numbers, taste = range(groups), F.col("taste")
-    votes = lookup(reads, readers, ["user_id"], "topic_id").withColumn("vote", 1 / F.col("read"))
+    votes = reads.withColumn("vote", 1 / F.col("read"))
     audiences, totals = workspace.save_and_measure(
-        votes.groupBy("topic_id").agg(
+        votes.groupBy("topic").agg(
             F.sum("vote").alias("all_votes"),
             F.array(*[sum_if(taste == n, "vote") for n in numbers]).alias("votes"),
         ),
@@ -59,45 +62,61 @@ def _regroup(reads: DataFrame, readers: DataFrame, groups: int, workspace: Works
         "pulls", F.lit(totals["shares"]), lambda pull, share: pull / F.col("read") - share
     )
     return (
-        lookup(votes, audiences, ["topic_id"], spread_by="user_id", skewed_like=reads)
-        .groupBy("user_id", "read")
+        by_topic.lookup(votes, audiences)
+        .groupBy("user", "read")
         .agg(F.array(*pulls).alias("pulls"))
-        .select("user_id", "read", excess.alias("excess"))
-        .select("user_id", "read", index_of_max(F.col("excess")).alias("taste"))
+        .select("user", "read", excess.alias("excess"))
+        .select("user", "read", index_of_max(F.col("excess")).alias("taste"))
     )
 
 
-def _scores(reads: DataFrame, readers: DataFrame, topics: DataFrame, groups: int) -> DataFrame:
+def _scores(reads: DataFrame, topic_ids: DataFrame, topics: DataFrame, groups: int) -> DataFrame:
     """The ``score`` of every live, viewed topic for each taste group. It is always above zero."""
     insiders = F.array(*[sum_if(F.col("taste") == n, "freshness") for n in range(groups)])
     live = topics.where(~F.col("is_deleted").eqNullSafe(True)).select(F.col("id").alias("topic_id"))
     score = (1 - OUTSIDER_WEIGHT) * F.col("inside") + OUTSIDER_WEIGHT * F.col("overall")
     return (
-        lookup(reads, readers, ["user_id"], spread_by="topic_id")
-        .groupBy("topic_id")
+        reads.groupBy("topic")
         .agg(F.sum("freshness").alias("overall"), insiders.alias("insiders"))
-        .join(live, "topic_id")
-        .select("topic_id", "overall", F.posexplode("insiders").alias("taste", "inside"))
-        .select("taste", "topic_id", score.alias("score"))
+        .join(topic_ids.join(live, "topic_id"), "topic")
+        .select("topic", "topic_id", "overall", F.posexplode("insiders").alias("taste", "inside"))
+        .select("taste", "topic", "topic_id", score.alias("score"))
     )
 
 
-def _rankings(scores: DataFrame) -> DataFrame:
-    """Add each topic's ``rank`` within its group, from 0. Bands of score are sorted in parallel."""
+def _rankings(scores: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add each topic's ``rank`` within its group, from 0. Bands of score are sorted in parallel.
+
+    A ranking ends with the ``last`` rank that any ``wanted`` reader of its group can need.
+    """
     by_score = History.of(scores, ["taste"], [F.desc("score"), "topic_id"], -F.col("score"))
-    return with_running(scores, by_score, sums={"rank": F.lit(1)})
+    needed = wanted.groupBy("taste").agg(F.max("last").alias("last"))
+    return (
+        with_running(scores, by_score, sums={"rank": F.lit(1)})
+        .join(F.broadcast(needed), "taste")
+        .where(F.col("rank") <= F.col("last"))
+        .drop("last")
+    )
 
 
-def _candidate_ranks(readers: DataFrame, k: int) -> DataFrame:
-    """The first ``read + k`` ranks for each reader, which must hold their ``k`` best unread."""
-    last, start = F.col("read") + k - 1, F.col("start")
-    starts = F.sequence(F.lit(0), last, F.lit(CANDIDATE_BLOCK))
-    ranks = F.sequence(start, F.least(last, start + CANDIDATE_BLOCK - 1))
-    return (
-        readers.withColumn("start", F.explode(starts))
-        .repartition("user_id", "start")
-        .select("user_id", "taste", F.explode(ranks).alias("rank"))
+def _unread_ranks(wanted: DataFrame, reads: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` ranks of each ``wanted`` reader that no topic in their ``reads`` takes."""
+    rank, start, last = F.col("rank"), F.col("start"), F.col("last")
+    taken = (
+        lookup(reads, rankings, ["taste", "topic"], spread_by="user", how="inner")
+        .where(rank <= last)
+        .groupBy("user", (rank - rank % CANDIDATE_BLOCK).alias("start"))
+        .agg(F.collect_list("rank").alias("taken"))
     )
+    block = F.sequence(start, F.least(last, start + CANDIDATE_BLOCK - 1))
+    free = F.array_except(block, F.coalesce("taken", F.array()))
+    candidates = (
+        wanted.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(CANDIDATE_BLOCK))))
+        .repartition("user", "start")
+        .join(taken, ["user", "start"], "left")
+        .select("user", "taste", F.explode(F.slice(free, 1, k)).alias("rank"))
+    )
+    return top_per_group(candidates, ["user"], ["rank"], k)
 
 
 def recommend_topics(
@@ -113,18 +132,35 @@ def recommend_topics(
 
     Only views from before the day ``before`` are learned from.
     """
-    with Workspace(logs.sparkSession) as workspace:
-        # Ranges keep most readers' rows in one task, where they are summed before any shuffle.
-        reads = workspace.save(_reads(logs, before).repartitionByRange("user_id", "topic_id"))
-        any_group = F.pmod(F.xxhash64("user_id"), groups).cast("int")
-        readers = reads.groupBy("user_id").agg(F.count("*").alias("read"), any_group.alias("taste"))
-        for _ in range(iterations):
-            readers = workspace.save(_regroup(reads, readers, groups, workspace))
-        scores = workspace.save(_scores(reads, readers, topics, groups))
-        rankings = workspace.save(_rankings(scores))
-
-        wanted = _candidate_ranks(readers.where(F.col("read") >= min_read), k)
-        candidates = lookup(wanted, rankings, ["taste", "rank"], spread_by="user_id", how="inner")
-        unread = candidates.join(reads, ["user_id", "topic_id"], "left_anti")
-        best = top_per_group(unread, ["user_id"], ["rank"], k)
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        """The rows of readers who get a list. Ranks up to ``last`` must hold their best unread."""
+        return rows.where(F.col("read") >= min_read).withColumn("last", F.col("read") + k - 1)
+
+    spark = logs.sparkSession
+    with Workspace(spark) as workspace:
+        views = topic_views(logs).where(F.col("log_time") < wall_time(before))
+        user_ids = Numbering.of(views, "user_id", "user", workspace)
+        topic_ids = Numbering.of(views, "topic_id", "topic", workspace)
+        numbered = topic_ids.apply(user_ids.apply(views, "log_time"), "log_time")
+        reads, size = workspace.save_and_measure(_reads(numbered, before), rows=F.count("*"))
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size["rows"] / READS_PER_TASK))
+        by_user = Layout.of(reads, "user", spread_by="topic", partitions=tasks)
+        by_topic = Layout.of(reads, "topic", spread_by="user", partitions=tasks)
+
+        with by_user.hold(reads) as user_reads:
+            any_group = F.pmod(F.xxhash64("user_id"), groups).cast("int").alias("taste")
+            counts = user_reads.groupBy("user").agg(F.count("*").alias("read"))
+            readers = workspace.save(counts.join(user_ids.table.select("user", any_group), "user"))
+            for _ in range(iterations):
+                with by_topic.hold(by_user.lookup(user_reads.drop("freshness"), readers)) as votes:
+                    readers = workspace.save(_regroup(votes, by_topic, groups, workspace))
+
+            with by_topic.hold(by_user.lookup(user_reads, readers)) as topic_reads:
+                scores = workspace.save(_scores(topic_reads, topic_ids.table, topics, groups))
+                rankings = workspace.save(_rankings(scores, wanted(readers)))
+                unread = _unread_ranks(wanted(readers), wanted(topic_reads), rankings, k)
+                places = workspace.save(unread.join(user_ids.table, "user").drop("user"))
+
+        best = lookup(places, rankings, ["taste", "rank"], spread_by="user_id", how="inner")
         return materialize(best.select("user_id", "place", "topic_id", "score"))

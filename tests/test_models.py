@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 
 from boardpulse.functions.times import day_of
-from boardpulse.model import EVENT_TYPES, MESSAGES
-from boardpulse.models import automation, clustering, forecast, propensity
+from boardpulse.model import EVENT_TYPES, MESSAGES, TOPICS
+from boardpulse.models import automation, clustering, forecast, propensity, recommendations
 from boardpulse.period import Period
 from boardpulse.queries import insights
 from boardpulse.sources.tables import ForumData
@@ -135,6 +135,27 @@ def test_recommendations_are_eligible_and_keep_up_with_popularity(spark, any_for
         assert hits >= popular_hits
 
 
+def test_recommendations_pass_over_read_topics_in_every_block(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "CANDIDATE_BLOCK", 2)
+    read = {"all": "abcdefg", "most": "abcdef", "some": "abd", "few": "a", None: "abcg"}
+    views = [
+        action(user_id, "07-10", "view_topic", object_id=topic_id)
+        for user_id, topic_ids in read.items()
+        for topic_id in topic_ids
+    ]
+    topics = frame(spark, TOPICS.schema, [{"id": name, "title": "A title"} for name in "abcdefgh"])
+    found = recommendations.recommend_topics(
+        logs_of(spark, *views), topics, on("07-13"), k=3, groups=1, iterations=1
+    )
+    # Each view counts 0.25, but that of the reader without an id only as an outsider's, 0.0125.
+    assert rows(found) == [
+        ("most", 1, "g", pytest.approx(0.2625)),
+        ("some", 1, "c", pytest.approx(0.5125)),
+        ("some", 2, "e", pytest.approx(0.5)),
+        ("some", 3, "f", pytest.approx(0.5)),
+    ]
+
+
 def test_the_forecast_beats_the_hourly_mean(spark, large_sample):
     sql = "SELECT event_type, date_trunc('hour', log_time), count(*) FROM forum_logs GROUP BY ALL"
     hourly = {(event, hour): count for event, hour, count in sql_rows(sql, large_sample)}

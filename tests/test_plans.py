@@ -7,6 +7,7 @@ import shutil
 
 import pytest
 
+from boardpulse.models.recommendations import recommend_topics
 from boardpulse.operators.calendar import in_period
 from boardpulse.period import Period
 from boardpulse.queries import audits, behaviour, engagement, extracts, reports
@@ -14,6 +15,7 @@ from boardpulse.queries.catalog import named_queries, sql_of
 from boardpulse.sources.store import new_store, with_log_layout
 from boardpulse.sources.tables import ForumData
 from boardpulse.sources.workspace import materialize
+from tests.builders import on
 from tests.compare import assert_matches_sql, assert_same_rows
 
 READ_ONLY_MODULES = {module.__name__ for module in (audits, behaviour, engagement, extracts)}
@@ -163,3 +165,16 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_sample, plan_of):
     assert "TakeOrderedAndProject" in plan_of(audits.recent_first_visits(spark, small_sample))
     latest = plan_of(audits.latest_events(spark, small_sample))
     assert re.search("WindowGroupLimit .* Partial", latest)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_regrouping_readers_shuffles_no_text_ids(executed, small_sample):
+    def shuffles_of_ids(iterations):
+        def query(spark, folder):
+            data = ForumData(spark, folder)
+            return recommend_topics(data.logs, data.topics, on("07-13"), iterations=iterations)
+
+        plans = executed(query, small_sample)
+        return len(re.findall(r"\) Exchange\nInput .*\b(?:user|topic)_id#", plans))
+
+    assert shuffles_of_ids(iterations=2) == shuffles_of_ids(iterations=1) > 0

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardpulse.functions.times import wall_time
+from boardpulse.operators import numbering
 from boardpulse.operators.histories import user_timeline, with_previous, with_running
+from boardpulse.operators.layouts import Layout
 from boardpulse.operators.skew import hot_key_hashes, lookup, one_per_key, top_per_group
+from boardpulse.sources.workspace import Workspace
 from tests.builders import at
 from tests.compare import assert_same_rows, rows
 
@@ -59,6 +62,28 @@ def test_a_lookup_is_balanced(skewed, names):
     assert_balanced(lookup(skewed, names, ["user_id"], spread_by="id"), "name")
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_held_rows_are_balanced_and_stay_in_place_when_joined(skewed, names):
+    layout = Layout.of(skewed, "user_id", spread_by="id", partitions=PARTITIONS)
+    with layout.hold(skewed) as held:
+        assert_balanced(held, "id")
+        assert_same_rows(layout.lookup(held, names), skewed.join(names, "user_id", "left"))
+        joined = layout.lookup(held, names).select("id", F.spark_partition_id(), "name")
+        places = held.select("id", F.spark_partition_id())
+        assert sorted(row[:2] for row in joined.collect()) == sorted(map(tuple, places.collect()))
+    assert not held.is_cached
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_ids_with_equal_hashes_get_numbers_of_their_own(spark, skewed, monkeypatch):
+    monkeypatch.setattr(numbering, "_hash", lambda column: F.crc32(column) % 1000)
+    with Workspace(spark) as workspace:
+        users = numbering.Numbering.of(skewed, "user_id", "user", workspace)
+        numbered = users.apply(skewed, spread_by="id")
+        assert users.has_clashes
+        assert_same_rows(numbered.join(users.table, "user", "left").select(skewed.columns), skewed)
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_histories_are_balanced(skewed):
     logs = skewed.dropna()
